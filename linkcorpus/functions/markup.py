@@ -24,7 +24,11 @@ _LANGUAGE_LINKS = rf"{_LANGUAGE_LINK}(?:\n{_LANGUAGE_LINK})*+"
 
 # A run of language links goes if it ends the text; any other run is written back whole.
 LANGUAGE_BLOCK = (
-    Sweep(("\n[[",), rf"\n(?:{_LANGUAGE_LINKS}(?=\n?\z)|(?<=(\n))({_LANGUAGE_LINKS}))", "$1$2"),
+    Sweep(
+        ("\n[[",),
+        rf"\n(?={_LANGUAGE_LINK})(?:{_LANGUAGE_LINKS}(?=\n?\z)|(?<=(\n))({_LANGUAGE_LINKS}))",
+        "$1$2",
+    ),
 )
 
 NON_PROSE = (
@@ -65,24 +69,49 @@ def _emphasis(quote: str) -> tuple[Rule, ...]:
 EMPHASIS = (*_emphasis(PLACEHOLDER), Replace(PLACEHOLDER, '"'))
 
 
+def _marked_captions(namespace: str) -> tuple[Rule, ...]:
+    """Replace each embed of a namespace by its caption between two marks.
+
+    If an embed never ends, every later ``]]`` closes an inner link of it, so a later embed can
+    only end at its own first ``]]``. The first sweep therefore stops at such an embed, and the
+    second finds the embeds without inner links in the rest of the text.
+    """
+    openings = (f"[[{namespace}:", f"[[{namespace.lower()}:")
+    head = rf"(?:{namespace}|{namespace.lower()}):[^\[\]|\n]*+\|(?:[^\[\]|]*+\|)*+"
+    words = r"[^\[\]]++|\[(?!\[)|\](?!\])"
+    inner_link = r"\[\[.*?\]\]"
+    return (
+        Sweep(
+            openings,
+            rf"(?s)\[\[(?={head})(?:{head}((?:{words}|{inner_link})*+)\]\]|(?<=(\[\[))(.*))",
+            f"{OPEN}$1{CLOSE}$2$3",
+        ),
+        Sweep(
+            openings,
+            rf"{OPEN}([^{CLOSE}]*+){CLOSE}|\[\[{head}((?:{words})*+)\]\]",
+            f"{OPEN}$1$2{CLOSE}",
+        ),
+    )
+
+
+# Blank and finished captions lose both marks; the others get a full stop for their closing one.
+_CAPTIONS_AS_SENTENCES = (
+    Sweep((OPEN,), rf"{OPEN}(?:(?:[ \]]*+|([^{CLOSE}]*\.[ \]]*+)){CLOSE})?", "$1"),
+    Replace(CLOSE, "."),
+)
+_NO_CAPTIONS = (Sweep((OPEN,), f"{OPEN}[^{CLOSE}]*+{CLOSE}"),)
+
+
 def embeds(keep_captions: bool) -> tuple[Rule, ...]:
     """Replace file embeds and then image embeds by their caption as a sentence, or by nothing."""
-    name_and_options = r"[^\[\]|\n]*+\|(?:[^\[\]|]*+\|)*+"
-    caption = r"(?:[^\[\]]++|\[\[(?s:.*?)\]\]|\[(?!\[)|\](?!\]))*+"
-    rules: list[Rule] = [Replace("\N{BOX DRAWINGS LIGHT VERTICAL}", "|")]
-    for namespace in ("File", "Image"):
-        openings = (f"[[{namespace}:", f"[[{namespace.lower()}:")
-        embed = rf"\[\[(?:{namespace}|{namespace.lower()}):{name_and_options}({caption})\]\]"
-        if keep_captions:
-            rules += [
-                Sweep(openings, embed, f"{OPEN}$1{CLOSE}"),
-                # Blank and finished captions lose their closing mark; the others get a full stop.
-                Sweep((OPEN,), rf"{OPEN}(?:(?:[ \]]*+|([^{CLOSE}]*\.[ \]]*+)){CLOSE})?", "$1"),
-                Replace(CLOSE, "."),
-            ]
-        else:
-            rules.append(Sweep(openings, embed))
-    return tuple(rules)
+    captions = _CAPTIONS_AS_SENTENCES if keep_captions else _NO_CAPTIONS
+    return (
+        Replace("\N{BOX DRAWINGS LIGHT VERTICAL}", "|"),
+        *_marked_captions("File"),
+        *captions,
+        *_marked_captions("Image"),
+        *captions,
+    )
 
 
 def closing_language_links(text: str) -> str:

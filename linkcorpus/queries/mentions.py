@@ -63,9 +63,14 @@ def mention_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentions.mention_contexts(*_corpus(spark, data_dir), PREFIX)
 
 
+# DuckDB lower-cases letter by letter. Unicode makes exceptions for dotted I and final sigma.
+_LOWER_CASE_WORD = r"""
+lower(regexp_replace(replace(word, 'İ', 'i' || chr(775)),
+                     '([\p{Lu}\p{Ll}])Σ($|[^\p{Lu}\p{Ll}])', '\1ς\2', 'g'))"""
+
 ENTITY_CONTEXT_TERMS_SQL = rf"""
 WITH terms AS (
-    SELECT entity, lower(word) AS term, count(*) AS term_count
+    SELECT entity, {_LOWER_CASE_WORD} AS term, count(*) AS term_count
     FROM (SELECT entity, unnest(regexp_extract_all(left_context, '[\pL\pN]+')
                                 || regexp_extract_all(right_context, '[\pL\pN]+')) AS word
           FROM ({MENTION_CONTEXTS_SQL}))
