@@ -69,7 +69,8 @@ def _parser() -> argparse.ArgumentParser:
     wiki.add_argument("--wiki", default=DEFAULT_WIKI, help="what the names of shards start with")
 
     def command(name, run, options, **positionals) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+        purpose = run.__doc__
+        added = commands.add_parser(name, parents=options, help=purpose, description=purpose)
         added.set_defaults(run=run)
         for positional, meaning in positionals.items():
             added.add_argument(positional, help=meaning)

@@ -3,26 +3,28 @@
 from collections.abc import Callable
 
 from linkcorpus.functions.marks import ANCHOR, CLOSE, INTERNAL, MARKS, OPEN, PLACEHOLDER
-from linkcorpus.functions.rewriting import Sweep
+from linkcorpus.functions.rewriting import Replace, Sweep
 from linkcorpus.functions.sql import let, literal, running
-from linkcorpus.functions.titles import canonical_target
+from linkcorpus.functions.text import holds_any
+from linkcorpus.functions.titles import canonical_target, canonical_title, page_url
 
 # A link with an empty anchor is deleted, but only after its sweep, or the text closing up around
 # it could be taken for a link too. The patterns capture such a link's closing bracket, which no
 # target or anchor can hold, and write it at both ends for this rule to find.
 _EMPTY_LINKS = Sweep((f"{OPEN}]",), rf"{OPEN}\][^\]]*+\]{CLOSE}")
 
-_EXTERNAL_OPENING = r"[\p{L}\p{N}_]++://"
+_SCHEME = r"[\p{L}\p{N}_]++://"
 
-# If one opening has no closing bracket on its line, no later one has. So each search starts at
-# the previous link or at a line's start, and gives the line up after a single try.
+# If one opening has no closing bracket on its line, no later one has. The rest of that line is
+# then written back in one piece, after a set of bare marks that the next rule takes out.
 EXTERNAL_LINKS = (
     Sweep(
         ("://",),
-        rf"((?:\G|\n)(?:[^\[\n]++|\[(?!{_EXTERNAL_OPENING}))*+)"
-        rf"\[{_EXTERNAL_OPENING}([^ \]\n]*+)(?:([^\]\n]++)\]|(\]))",
-        f"$1{OPEN}$4$2{ANCHOR}$3$4{CLOSE}",
+        rf"\[(?={_SCHEME})"
+        rf"(?:{_SCHEME}([^ \]\n]*+)(?:([^\]\n]++)\]|(\]))|(?<=(\[))([^\n]*+))",
+        f"{OPEN}$3$1{ANCHOR}$2$3{CLOSE}$4$5",
     ),
+    Replace(f"{OPEN}{ANCHOR}{CLOSE}"),
     _EMPTY_LINKS,
 )
 
@@ -93,15 +95,19 @@ def marked_text_and_links(marked: str, prefix: str) -> str:
 
     A link whose anchor is empty or holds another link is unwrapped but not listed.
     """
-    link = literal(f"[{OPEN}-{INTERNAL}](?:(?<={OPEN})({_TARGET}){ANCHOR}(?:([^{MARKS}]++){CLOSE})?)?")
+    target_and_anchor = f"({_TARGET}){ANCHOR}(?:([^{MARKS}]++){CLOSE})?"
+    link = literal(f"[{OPEN}-{INTERNAL}](?:(?<={OPEN}){target_and_anchor})?")
     separated = literal(f"{PLACEHOLDER}$1{PLACEHOLDER}$2{PLACEHOLDER}")
     parts = f"split(regexp_replace({marked}, {link}, {separated}), {literal(PLACEHOLDER)})"
 
     def spell(target: str) -> str:
-        with_prefix = f"replace({target}, {literal(INTERNAL)}, {literal(prefix)})"
-        holds_link = f"contains({target}, {literal(CLOSE)}) OR contains({target}, {literal(OPEN)})"
-        url = f"IF({holds_link}, {without_marks(with_prefix)}, {with_prefix})"
-        return let({"url": url}, canonical_target("url", prefix))
+        def unmarked(text: str) -> str:
+            return f"IF({holds_any(target, OPEN, CLOSE)}, {without_marks(text)}, {text})"
+
+        title = unmarked(f"substring({target}, 2)")
+        internal = page_url(canonical_title(title), prefix)
+        external = let({"url": unmarked(target)}, canonical_target("url", prefix))
+        return f"IF(startswith({target}, {literal(INTERNAL)}), {internal}, {external})"
 
     return _text_and_links(parts, spell)
 

@@ -8,7 +8,7 @@ every later opening. Patterns start with a literal where they can, which Java fi
 from linkcorpus.functions.entities import decoded_entities
 from linkcorpus.functions.links import EXTERNAL_LINKS, PIPED_LINKS, PLAIN_LINKS, without_marks
 from linkcorpus.functions.marks import CLOSE, MARKS, OPEN, PLACEHOLDER
-from linkcorpus.functions.rewriting import Replace, Rule, Sweep, rewrite
+from linkcorpus.functions.rewriting import Replace, Rule, Steps, Sweep, rewrite
 from linkcorpus.functions.sql import literal
 from linkcorpus.functions.templates import without_templates
 from linkcorpus.functions.text import trim_space
@@ -69,8 +69,16 @@ def _emphasis(quote: str) -> tuple[Rule, ...]:
 EMPHASIS = (*_emphasis(PLACEHOLDER), Replace(PLACEHOLDER, '"'))
 
 
-def _marked_captions(namespace: str) -> tuple[Rule, ...]:
-    """Replace each embed of a namespace by its caption between two marks.
+# Blank and finished captions lose both marks; the others get a full stop for their closing one.
+_CAPTIONS_AS_SENTENCES = (
+    Sweep((OPEN,), rf"{OPEN}(?:(?:[ \]]*+|([^{CLOSE}]*\.[ \]]*+)){CLOSE})?", "$1"),
+    Replace(CLOSE, "."),
+)
+_NO_CAPTIONS = (Sweep((OPEN,), f"{OPEN}[^{CLOSE}]*+{CLOSE}"),)
+
+
+def _embeds_of(namespace: str, keep_captions: bool) -> Steps:
+    """Replace each embed of a namespace by its caption between two marks, then finish those.
 
     If an embed never ends, every later ``]]`` closes an inner link of it, so a later embed can
     only end at its own first ``]]``. The first sweep therefore stops at such an embed, and the
@@ -80,37 +88,26 @@ def _marked_captions(namespace: str) -> tuple[Rule, ...]:
     head = rf"(?:{namespace}|{namespace.lower()}):[^\[\]|\n]*+\|(?:[^\[\]|]*+\|)*+"
     words = r"[^\[\]]++|\[(?!\[)|\](?!\])"
     inner_link = r"\[\[.*?\]\]"
-    return (
-        Sweep(
-            openings,
-            rf"(?s)\[\[(?={head})(?:{head}((?:{words}|{inner_link})*+)\]\]|(?<=(\[\[))(.*))",
-            f"{OPEN}$1{CLOSE}$2$3",
-        ),
-        Sweep(
-            openings,
-            rf"{OPEN}([^{CLOSE}]*+){CLOSE}|\[\[{head}((?:{words})*+)\]\]",
-            f"{OPEN}$1$2{CLOSE}",
-        ),
+    until_unclosed = Sweep(
+        openings,
+        rf"(?s)\[\[(?={head})(?:{head}((?:{words}|{inner_link})*+)\]\]|(?<=(\[\[))(.*))",
+        f"{OPEN}$1{CLOSE}$2$3",
     )
-
-
-# Blank and finished captions lose both marks; the others get a full stop for their closing one.
-_CAPTIONS_AS_SENTENCES = (
-    Sweep((OPEN,), rf"{OPEN}(?:(?:[ \]]*+|([^{CLOSE}]*\.[ \]]*+)){CLOSE})?", "$1"),
-    Replace(CLOSE, "."),
-)
-_NO_CAPTIONS = (Sweep((OPEN,), f"{OPEN}[^{CLOSE}]*+{CLOSE}"),)
+    after_unclosed = Sweep(
+        openings,
+        rf"{OPEN}([^{CLOSE}]*+){CLOSE}|\[\[{head}((?:{words})*+)\]\]",
+        f"{OPEN}$1$2{CLOSE}",
+    )
+    finish = _CAPTIONS_AS_SENTENCES if keep_captions else _NO_CAPTIONS
+    return Steps(openings, (until_unclosed, after_unclosed, *finish))
 
 
 def embeds(keep_captions: bool) -> tuple[Rule, ...]:
     """Replace file embeds and then image embeds by their caption as a sentence, or by nothing."""
-    captions = _CAPTIONS_AS_SENTENCES if keep_captions else _NO_CAPTIONS
     return (
         Replace("\N{BOX DRAWINGS LIGHT VERTICAL}", "|"),
-        *_marked_captions("File"),
-        *captions,
-        *_marked_captions("Image"),
-        *captions,
+        _embeds_of("File", keep_captions),
+        _embeds_of("Image", keep_captions),
     )
 
 
@@ -126,26 +123,23 @@ def tidied(text: str) -> str:
     return trim_space(rewrite(text, _BRACKETS))
 
 
-# Markup nests, so these rules run three times, each pass reaching further out.
+# Markup nests, so these rules run three times, each pass reaching further out. They are grouped
+# so that a pass costs next to nothing once their markup is gone.
+_HIDDEN = Steps(("<",), NON_PROSE)
 _NESTABLE = (
-    *CATEGORIES,
-    *EXTERNAL_LINKS,
-    *PIPED_LINKS,
-    *PLAIN_LINKS,
-    *TABLES,
+    Steps(("[",), (*CATEGORIES, *EXTERNAL_LINKS, *PIPED_LINKS, *PLAIN_LINKS)),
+    Steps(("|", "\n!"), TABLES),
     Replace("[]"),
-    *_emphasis("&quot;"),
+    Steps(("''", '""'), _emphasis("&quot;")),
 )
-_FIRST_PASS = (*NON_PROSE, *TAGS, *HEADINGS, *_NESTABLE)
-_LATER_PASS = (*NON_PROSE, *_NESTABLE)
+_PASSES = (_HIDDEN, *TAGS, *HEADINGS, *_NESTABLE, _HIDDEN, *_NESTABLE, _HIDDEN, *_NESTABLE)
 
 
 def marked_text(wikitext: str) -> str:
     """Apply every cleaning rule, leaving the links marked. The order decides the result."""
     text = rewrite(wikitext, (*map(Replace, MARKS), *LANGUAGE_BLOCK))
-    text = without_templates(text)
-    text = rewrite(text, (*embeds(keep_captions=True), *_FIRST_PASS, *_LATER_PASS, *_LATER_PASS))
-    return decoded_entities(tidied(text))
+    text = rewrite(without_templates(text), (*embeds(keep_captions=True), *_PASSES, *_BRACKETS))
+    return decoded_entities(trim_space(text))
 
 
 def plain_text(wikitext: str) -> str:

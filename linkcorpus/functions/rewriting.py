@@ -36,7 +36,18 @@ class Sweep:
         return f"IF({holds_any(text, *self.triggers)}, {replaced}, {text})"
 
 
-Rule = Replace | Sweep
+@dataclass(frozen=True)
+class Steps:
+    """Rules that run in order, and that all leave a text without any of the ``triggers`` alone."""
+
+    triggers: tuple[str, ...]
+    rules: tuple["Rule", ...]
+
+    def apply(self, text: str) -> str:
+        return f"IF({holds_any(text, *self.triggers)}, {rewrite(text, self.rules)}, {text})"
+
+
+Rule = Replace | Sweep | Steps
 
 
 def rewrite(text: str, rules: Sequence[Rule]) -> str:

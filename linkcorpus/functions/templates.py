@@ -33,19 +33,20 @@ def _pieces_and_depths(text: str) -> dict[str, str]:
     }
 
 
-def without_templates(text: str) -> str:
-    """Remove every template.
+def _without_shallow_templates(text: str) -> str:
+    """Remove templates up to the first that is unclosed or unusually deep; keep the rest."""
+    shallow = rf"\{{(?=\{{)(?:{_balanced(_SHALLOW_DEPTH)}\}}|(?<=(\{{))((?s).*))"
+    return f"regexp_replace({text}, {literal(shallow)}, '$1$2')"
+
 
-    One regular expression removes templates up to the first that is unclosed or unusually deep.
-    Only texts that have such a template go on to have their braces counted.
-    """
-    shallow = literal(rf"\{{(?=\{{)(?:{_balanced(_SHALLOW_DEPTH)}\}}|(?<=(\{{))((?s).*))")
+def without_templates(text: str) -> str:
+    """Remove every template. Braces are counted only where a pattern does not suffice."""
     counted = let(
         _pieces_and_depths("rest"),
         "concat_ws('', filter(pieces, (piece, i) -> depths[i] = 0 AND depths[i + 1] = 0))",
     )
     return let(
-        {"rest": f"regexp_replace({text}, {shallow}, '$1$2')"},
+        {"rest": _without_shallow_templates(text)},
         f"IF({holds_any('rest', '{{')}, {counted}, rest)",
     )
 
@@ -64,3 +65,10 @@ def outermost_templates(text: str) -> str:
                 concat_ws('', slice(pieces, opens + 1, coalesce(closes, size(pieces)) - opens + 1)),
                 'is_closed', closes IS NOT NULL))""",
     )
+
+
+def unclosed_template_length(text: str) -> str:
+    """How much of a text an unclosed template takes; 0 if there is none."""
+    return f"""
+        aggregate({outermost_templates(_without_shallow_templates(text))}, 0,
+                  (total, used) -> total + IF(used.is_closed, 0, length(used.markup)))"""

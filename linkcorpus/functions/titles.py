@@ -9,14 +9,14 @@ def canonical_title(title: str) -> str:
 
     A first letter whose capital takes several characters (ß) stays, as does a title-case one.
     """
-    return let(
-        {
-            "name": trim_space(f"btrim(replace({title}, ' ', '_'), '_')"),
-            "initial": "substring(name, 1, 1)",
-        },
+    respelt = let(
+        {"name": trim_space("btrim(typed, '_')"), "initial": "substring(name, 1, 1)"},
         """IF(lower(initial) = initial AND length(upper(initial)) = 1,
               concat(upper(initial), substring(name, 2)), name)""",
     )
+    # Most titles run from an ASCII capital to a small letter and need no closer look.
+    is_usual = "typed BETWEEN 'A' AND 'Zz' AND substring(typed, -1) BETWEEN 'a' AND 'z'"
+    return let({"typed": f"replace({title}, ' ', '_')"}, f"IF({is_usual}, typed, {respelt})")
 
 
 def canonical_target(url: str, prefix: str) -> str:

@@ -43,8 +43,9 @@ def approx_link_reach(graph: LinkGraph, clicks: int = 3, precision: int = 10) ->
     out_degree = F.expr("count(*) - 1 AS out_degree")
     within = moves.groupBy("src").agg(F.hll_sketch_agg("dst", precision).alias("seen"), out_degree)
     for _ in range(clicks - 1):
+        onward = within.selectExpr("src AS dst", "seen")
         within = (
-            graph.hot_targets.join(moves, within.selectExpr("src AS dst", "seen"))
+            graph.hot_targets.shuffle_join(moves, onward.hint("merge"))
             .groupBy("src")
             .agg(F.hll_union_agg("seen").alias("seen"), out_degree)
         )

@@ -7,7 +7,19 @@ from linkcorpus.graph.link_graph import LinkGraph
 from linkcorpus.runtime.scratch import ScratchTable
 from linkcorpus.runtime.skew import HotKeys
 
-_STEPS_PER_SAVE = 8
+_STEPS_PER_SAVE = 10
+_TARGETS_PER_ROW = 1000
+
+
+def _target_lists(graph: LinkGraph) -> DataFrame:
+    """The edges as lists of bounded length, which cost far less to join than a row per edge."""
+    part = f"pmod(xxhash64(dst), ceil(out_degree / {_TARGETS_PER_ROW}))"
+    return (
+        graph.hot_sources.join(graph.edges, graph.out_degrees().withColumnRenamed("id", "src"))
+        .groupBy("src", "out_degree", F.expr(part))
+        .agg(F.expr("collect_list(dst) AS targets"))
+        .select("src", "out_degree", "targets")
+    )
 
 
 def link_pagerank(graph: LinkGraph, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
@@ -18,28 +30,28 @@ def link_pagerank(graph: LinkGraph, damping: float = 0.85, tolerance: float = 0.
     step needs a sum over all nodes. Iteration stops when the change still to come, estimated
     from the damping, is within ``tolerance`` of the score for every single node.
     """
-    out_degrees = graph.out_degrees().withColumnRenamed("id", "src")
-    shares = graph.hot_sources.join(graph.edges, out_degrees).selectExpr(
-        "src", "dst", f"{damping}D / out_degree AS share"
-    )
     # A node's rank is what flows in plus the jump; the ranks start out even, at 1.
     rank = f"(coalesce(inflow, 0) + {1 - damping}D)"
+    flow = f"{damping}D * {rank} / out_degree"
     inflows = graph.nodes.selectExpr("id AS src", f"{damping}D AS inflow")
+    change = F.expr(f"coalesce(max(abs(inflow - earlier) / {rank}), 0)")
     decay = damping**_STEPS_PER_SAVE
     table = ScratchTable("inflows")
-    with ScratchTable("shares") as stored_shares:
-        shares = stored_shares.save(shares)
-        hot = HotKeys(shares, "src")
+    with ScratchTable("target-lists") as stored_lists:
+        lists = stored_lists.save(_target_lists(graph))
+        hot = HotKeys(lists, "src")
         while True:
             before = inflows.selectExpr("src", "inflow AS earlier")
             for _ in range(_STEPS_PER_SAVE):
+                # The sums come out partitioned by the next join's key, and the steps of one
+                # query share one shuffle of the lists, so each step shuffles only its flows.
                 inflows = (
-                    hot.join(shares, inflows.select("src", "inflow").hint("shuffle_hash"), "left")
-                    .groupBy(F.col("dst").alias("src"))
-                    .agg(F.expr(f"sum(share * {rank}) AS inflow"))
+                    hot.shuffle_join(lists, inflows.hint("shuffle_hash"), "left")
+                    .selectExpr("explode(targets) AS src", f"{flow} AS flow")
+                    .groupBy("src")
+                    .agg(F.expr("sum(flow) AS inflow"))
                 )
-            change = F.expr(f"coalesce(max(abs(inflow - earlier) / {rank}), 0)")
-            inflows = table.save(inflows.join(before, "src"), change=change)
+            inflows = table.save(inflows.join(before, "src"), change=change).drop("earlier")
             if table.metrics["change"] * decay / (1 - decay) <= tolerance:
                 break
     ranks = graph.nodes.join(inflows.withColumnRenamed("src", "id"), "id", "left").selectExpr(

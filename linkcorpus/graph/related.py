@@ -42,17 +42,16 @@ def _list_partners(listed: DataFrame, nodes: DataFrame, count: int, min_shared:
     )
     # Lists are sorted by length. Clubs that share enough of them share one besides their longest.
     shorter = f"explode(slice(lists, 1, size(lists) - {min_shared - 1})) AS list"
+    entries = clubs.selectExpr("lists", "nearest", shorter)
     overlapping = (
-        skew_join(
-            clubs.selectExpr("lists", shorter),
-            clubs.selectExpr("lists AS other_lists", "nearest", shorter),
-            "list",
-        )
+        HotKeys(entries, "list")
+        .join(entries.drop("nearest"), entries.withColumnRenamed("lists", "other_lists"))
         .withColumn("shared", F.array_intersect("lists", "other_lists"))
         .where(f"size(shared) >= {min_shared} AND list = get(shared, 0)")
     )
     return (
-        skew_join(members, overlapping.select("lists", "nearest"), "lists")
+        HotKeys(members, "lists")
+        .shuffle_join(members, overlapping.select("lists", "nearest"))
         .selectExpr("id", "explode(nearest) AS other")
         .where("id != other")
         .selectExpr("least(id, other) AS id", "greatest(id, other) AS partner")

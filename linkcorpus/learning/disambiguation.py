@@ -2,7 +2,7 @@
 
 The model is naive Bayes over the words of the surrounding passage, smoothed towards the
 language as a whole. Smoothed that way, a word only counts for senses it was seen with, so the
-model is two sparse tables and prediction is a join that never pairs a mention with all senses.
+model is sparse, and prediction is a join that never pairs a mention with all of its senses.
 """
 
 from dataclasses import dataclass
@@ -11,110 +11,148 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcorpus.functions.text import excerpt, text_blocks, tokens
+from linkcorpus.functions.titles import page_url
 from linkcorpus.learning.holdout import HELD_OUT
 from linkcorpus.operators.mentions import mentions
-from linkcorpus.runtime.scratch import ScratchTable, materialize, write_and_read
+from linkcorpus.runtime.scratch import materialize, reusable, write_and_read
+from linkcorpus.runtime.sizes import broadcast_if_small
 from linkcorpus.runtime.skew import HotKeys, skew_join
 from linkcorpus.schemas import DEFAULT_PREFIX
 
 _PASSAGE_LENGTH = 1000
 _PASSAGE_MARGIN = 250
 
+# Words in a greater share of all passages say nothing about the subject.
+_MAX_WORD_SHARE = 0.1
+
 # How much a sense's own word frequencies count against those of the language as a whole.
 _SENSE_ODDS = 0.3
 
-# A word speaks for a sense only if that sense has this share of its uses near the anchor.
+# A word speaks for a sense only if the sense has this share of its expected uses near the anchor.
 _MIN_CLUE_SHARE = 0.05
+_MIN_WEIGHT = 0.5
 
 
-def _with_terms(found: DataFrame, articles: DataFrame) -> DataFrame:
-    """One row per mention and distinct ``term``, a hashed word, of the passage it starts in."""
-    wanted = (
-        found.groupBy("article_id", F.expr(f"int(start div {_PASSAGE_LENGTH}) AS passage"))
-        .agg(F.collect_list(F.struct(*found.columns)).alias("mentions"))
-        .groupBy("article_id")
-        .agg(F.expr("collect_list((passage, mentions)) AS passages"))
-    )
+def _passage_words(articles: DataFrame) -> DataFrame:
+    """Cut texts into overlapping passages and list each one's distinct lower-case words.
+
+    The ``portion`` values of a passage's words add up to 1.
+    """
     passage = excerpt(
         "blocks",
         f"greatest(passage * {_PASSAGE_LENGTH} - {_PASSAGE_MARGIN}, 0)",
         f"(passage + 1) * {_PASSAGE_LENGTH} + {_PASSAGE_MARGIN}",
     )
+    numbers = f"sequence(0, int(length(text) div {_PASSAGE_LENGTH})) AS numbers"
+    words = f"array_distinct({tokens(f'lower({passage})')}) AS words"
     return (
-        articles.select("article_id", "text")
-        .join(wanted, "article_id")
-        .selectExpr(f"{text_blocks('text')} AS blocks", "passages")
-        .selectExpr("blocks", "inline(passages)")
-        .selectExpr(f"array_distinct({tokens(f'lower({passage})')}) AS words", "mentions")
-        .selectExpr("words", "inline(mentions)")
-        .selectExpr(*found.columns, "explode_outer(words) AS word")
-        .selectExpr(*found.columns, "xxhash64(word) AS term")
+        articles.selectExpr("article_id", f"{text_blocks('text')} AS blocks", numbers)
+        .selectExpr("article_id", "blocks", "explode_outer(numbers) AS passage")
+        .selectExpr("article_id", "passage", words)
+        .selectExpr(
+            "article_id",
+            "passage",
+            "try_divide(1, size(words)) AS portion",
+            "explode_outer(words) AS word",
+        )
     )
 
 
+def _telling_words(articles: DataFrame) -> DataFrame:
+    """The words that are neither everywhere nor unique, with their ``usual`` portion."""
+    passage_count = articles.selectExpr(f"sum(length(text) div {_PASSAGE_LENGTH} + 1)").scalar()
+    return (
+        _passage_words(articles)
+        .groupBy("word")
+        .agg(F.expr("count(*) AS passages"), F.expr("sum(portion) AS portions"))
+        .where(F.col("passages").between(2, _MAX_WORD_SHARE * passage_count))
+        .select("word", (F.col("portions") / passage_count).alias("usual"))
+    )
+
+
+def _with_words(spans: DataFrame, articles: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """One row per span and vocabulary word in the passage where the span starts."""
+    placed = spans.selectExpr("*", f"int(start div {_PASSAGE_LENGTH}) AS passage")
+    known = skew_join(_passage_words(articles), vocabulary, "word")
+    return known.join(broadcast_if_small(placed), ["article_id", "passage"])
+
+
 @dataclass(frozen=True)
 class Disambiguator:
     """A trained model.
 
     ``anchors`` has each ambiguous ``anchor`` with its most common sense, ``baseline_entity``,
-    and that sense's ``prior``. ``clues`` has the ``weight`` that a ``term`` near an ``anchor``
-    adds to the ``prior`` of an ``entity``.
+    and that sense's ``prior``. ``clues`` has the ``weight`` that a ``word`` of the
+    ``vocabulary`` adds, near an ``anchor``, to the ``prior`` of an ``entity``.
     """
 
     anchors: DataFrame
+    vocabulary: DataFrame
     clues: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Disambiguator":
         """Read the model that :meth:`train` saved."""
-        return cls(spark.read.parquet(f"{path}/anchors"), spark.read.parquet(f"{path}/clues"))
+        parts = ("anchors", "vocabulary", "clues")
+        return cls(*(spark.read.parquet(f"{path}/{part}") for part in parts))
 
     @classmethod
-    def train(cls, examples: DataFrame, articles: DataFrame, path: str) -> "Disambiguator":
-        """Learn from mentions (``article_id, start, anchor, entity``) and save to ``path``."""
-        senses = examples.groupBy("anchor", "entity").agg(F.expr("ln(count(*)) AS prior"))
+    def train(
+        cls, examples: DataFrame, articles: DataFrame, path: str, prefix: str = DEFAULT_PREFIX
+    ) -> "Disambiguator":
+        """Learn from mentions (``article_id, start, anchor, entity``) and save to ``path``.
+
+        The opening of a sense's own article serves as one more example of it. Of ``articles``,
+        only titles and texts are read.
+        """
+        senses = examples.groupBy("anchor", "entity").agg(F.expr("count(*) AS sense_uses"))
         anchors = write_and_read(
             senses.groupBy("anchor")
             .agg(
-                F.expr("min_by(entity, (-prior, entity)) AS baseline_entity"),
-                F.expr("max(prior) AS prior"),
+                F.expr("min_by(entity, (-sense_uses, entity)) AS baseline_entity"),
+                F.expr("ln(max(sense_uses)) AS prior"),
+                F.expr("sum(sense_uses) AS anchor_uses"),
                 F.expr("count(*) AS sense_count"),
             )
             .where("sense_count > 1"),
             f"{path}/anchors",
         )
-        ambiguous = skew_join(examples, anchors, "anchor", "left_semi")
-        terms = _with_terms(ambiguous.select("article_id", "start", "anchor", "entity"), articles)
-        with ScratchTable("sense-terms") as table:
-            counts = table.save(
-                terms.groupBy("anchor", "entity", "term").agg(F.expr("count(*) AS uses")),
-                total=F.expr("coalesce(sum(uses), 0)"),
+        vocabulary = write_and_read(_telling_words(articles), f"{path}/vocabulary")
+
+        senses = skew_join(senses, anchors.select("anchor", "anchor_uses"), "anchor")
+        senses = reusable(senses, "senses")
+        own_articles = articles.groupBy(F.expr(f"{page_url('title', prefix)} AS entity")).agg(
+            F.expr("min(article_id) AS article_id"), F.expr("0 AS start")
+        )
+        seen = examples.select("anchor", "entity", "article_id", "start")
+        spans = HotKeys(seen, "anchor", "entity").join(seen, senses)
+        spans = spans.unionByName(skew_join(senses, own_articles, "entity"))
+        clues = (
+            _with_words(spans, articles, vocabulary)
+            .groupBy("anchor", "word", "entity", "anchor_uses", "sense_uses", "usual")
+            .agg(F.expr("sum(portion) AS portions"))
+            .where(f"portions >= {_MIN_CLUE_SHARE} * anchor_uses * usual")
+            .selectExpr(
+                "anchor",
+                "word",
+                "entity",
+                "ln(sense_uses) AS prior",
+                f"float(log1p({_SENSE_ODDS} * portions / (sense_uses + 1) / usual)) AS weight",
             )
-            clues = cls._weigh(counts, senses, table.metrics["total"])
-            return cls(anchors, write_and_read(clues, f"{path}/clues"))
-
-    @staticmethod
-    def _weigh(counts: DataFrame, senses: DataFrame, total: int) -> DataFrame:
-        def summed(name: str, *keys: str) -> DataFrame:
-            return counts.groupBy(*keys).agg(F.sum("uses").alias(name))
-
-        of_senses = summed("sense_uses", "anchor", "entity").join(senses, ["anchor", "entity"])
-        rows = HotKeys(counts, "anchor", "entity").join(counts, of_senses)
-        rows = HotKeys(counts, "term").join(rows, summed("term_uses", "term"))
-        rows = HotKeys(counts, "anchor", "term").join(rows, summed("nearby_uses", "anchor", "term"))
-        lift = f"(uses / sense_uses) / (term_uses / {total})"
-        return rows.where(f"uses >= {_MIN_CLUE_SHARE} * nearby_uses").selectExpr(
-            "anchor", "term", "entity", "prior", f"log1p({_SENSE_ODDS} * {lift}) AS weight"
+            .where(f"weight >= {_MIN_WEIGHT}")
         )
+        return cls(anchors, vocabulary, write_and_read(clues, f"{path}/clues"))
 
     def predict(self, spans: DataFrame, articles: DataFrame) -> DataFrame:
         """Add ``baseline_entity`` and ``predicted_entity`` to the spans with an ambiguous anchor.
 
         ``spans`` needs ``article_id, pos, start, anchor``, with ``pos`` unique in an article.
         """
-        ambiguous = skew_join(spans, self.anchors.drop("sense_count"), "anchor")
-        terms = _with_terms(ambiguous.select("article_id", "pos", "start", "anchor"), articles)
-        votes = HotKeys(terms, "anchor", "term").join(terms, self.clues)
+        baselines = self.anchors.select("anchor", "baseline_entity", "prior")
+        ambiguous = skew_join(spans, baselines, "anchor")
+        places = ambiguous.select("article_id", "pos", "start", "anchor")
+        words = reusable(_with_words(places, articles, self.vocabulary), "context-words")
+        votes = HotKeys(words, "anchor", "word").join(words, self.clues)
         # A sense without clues has only its prior, and none has a better one than the baseline.
         fallback = ambiguous.selectExpr("article_id", "pos", "baseline_entity", "prior", "0")
         predictions = (
@@ -133,7 +171,7 @@ def disambiguate_anchors(
 ) -> DataFrame:
     """Train and save a model, then predict every ambiguous mention beside its true ``entity``."""
     found = materialize(mentions(articles, redirects, prefix), "mentions")
-    model = Disambiguator.train(found.where(f"NOT {HELD_OUT}"), articles, model_path)
+    model = Disambiguator.train(found.where(f"NOT {HELD_OUT}"), articles, model_path, prefix)
     return model.predict(found, articles).selectExpr(
         "article_id",
         "pos",

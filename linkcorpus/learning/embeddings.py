@@ -25,13 +25,14 @@ def entity_embeddings(graph: LinkGraph, dimensions: int = 32, steps: int = 3) ->
     neighbourhoods = graph.ties.union(degrees.selectExpr("id", "id"))
     hot = HotKeys(graph.ties, "dst")
     noise = ", ".join(f"xxhash64(id, {axis}) / {float(2**63)}D" for axis in range(dimensions))
+    pull = _scaled_to("vector", "1 / sqrt(degree)")
     sums = ", ".join(f"sum(pull[{axis}])" for axis in range(dimensions))
 
     vectors = degrees.selectExpr("id", "degree", f"array({noise}) AS vector")
     for _ in range(steps):
-        pulls = vectors.selectExpr("id AS dst", f"{_scaled_to('vector', '1 / sqrt(degree)')} AS pull")
+        pulls = vectors.selectExpr("id AS dst", f"{pull} AS pull")
         vectors = (
-            hot.join(neighbourhoods, pulls)
+            hot.shuffle_join(neighbourhoods, pulls.hint("merge"))
             .groupBy(F.col("src").alias("id"))
             .agg(F.expr("count(*) - 1 AS degree"), F.expr(f"array({sums}) AS vector"))
         )

@@ -94,7 +94,8 @@ class MentionDetector:
 
     def predict(self, articles: DataFrame) -> DataFrame:
         """Score each known phrase in articles of ``article_id, title, text`` from 0 to 1."""
-        return self._score(_sightings(articles, self.phrases)).select("article_id", "phrase", "score")
+        scored = self._score(_sightings(articles, self.phrases))
+        return scored.select("article_id", "phrase", "score")
 
     def _score(self, sightings: DataFrame) -> DataFrame:
         rows = _with_features(skew_join(sightings, self.phrases, "phrase"))
@@ -102,7 +103,9 @@ class MentionDetector:
         return self.classifier.transform(rows).withColumn("score", score)
 
 
-def detect_mentions(articles: DataFrame, model_path: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def detect_mentions(
+    articles: DataFrame, model_path: str, prefix: str = DEFAULT_PREFIX
+) -> DataFrame:
     """Train and save a model, then score every known phrase of every article beside the truth."""
     linked = materialize(linked_phrases(articles, prefix), "linked-phrases")
     training = f"NOT {HELD_OUT}"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkcorpus.functions.markup import plain_text
-from linkcorpus.functions.templates import outermost_templates
+from linkcorpus.functions.templates import unclosed_template_length
 from linkcorpus.functions.text import occurrences
 from linkcorpus.functions.titles import page_url, without_fragment
 from linkcorpus.operators.pages import select_articles
@@ -40,14 +40,11 @@ def namespace_census(pages: DataFrame, namespaces: DataFrame) -> DataFrame:
 
 def markup_audit(pages: DataFrame) -> DataFrame:
     """Find the articles that cleaning empties, cuts short or leaves with markup in them."""
-    unclosed = f"""
-        aggregate({outermost_templates("text")}, 0,
-                  (total, used) -> total + IF(used.is_closed, 0, length(used.markup)))"""
     measures = f"""
         inline(transform(array({plain_text("text")}), prose -> named_struct(
             'raw_length', length(text),
             'text_length', length(prose),
-            'unclosed_length', {unclosed},
+            'unclosed_length', {unclosed_template_length("text")},
             'residue_count', {" + ".join(occurrences("prose", piece) for piece in _RESIDUE)})))"""
     return (
         select_articles(pages)

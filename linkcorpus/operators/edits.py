@@ -8,7 +8,7 @@ late edit from bringing them back.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkcorpus.runtime.skew import best_per_group
+from linkcorpus.runtime.skew import best_per_group, rows_for
 
 VERSION = "page_id bigint, edited_at timestamp, rev_id bigint"
 
@@ -31,6 +31,7 @@ def winning_edits(edits: DataFrame, stored: DataFrame) -> DataFrame:
     """Each page's newest edit, if it is newer than the page's ``stored`` version."""
     newest_first = [F.desc("edited_at"), F.desc("rev_id")]
     newest = best_per_group(edits, ["page_id"], newest_first, 1, "_place")
+    stored = rows_for(stored, edits, "page_id")
     known = stored.selectExpr("page_id", "(edited_at, rev_id) AS _stored")
     return (
         newest.join(known, "page_id", "left")

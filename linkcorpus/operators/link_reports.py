@@ -103,7 +103,9 @@ def external_link_hosts(link_rows: DataFrame, prefix: str = DEFAULT_PREFIX) -> D
     links = (
         link_rows.where(f"NOT {is_page_url('target', prefix)}")
         .selectExpr(
-            "title", "target", f"translate({host}, '{ascii_uppercase}', '{ascii_lowercase}') AS host"
+            "title",
+            "target",
+            f"translate({host}, '{ascii_uppercase}', '{ascii_lowercase}') AS host",
         )
         .where("host != ''")
     )

@@ -70,7 +70,9 @@ def entity_aliases(
 ) -> DataFrame:
     """List all names of each article: its title, its redirects and the anchors linking to it."""
     from_titles = articles.selectExpr(
-        f"{page_url('title', prefix)} AS url", "replace(title, '_', ' ') AS alias", "'title' AS kind"
+        f"{page_url('title', prefix)} AS url",
+        "replace(title, '_', ' ') AS alias",
+        "'title' AS kind",
     )
     from_redirects = redirects.selectExpr(
         "destination", f"replace({page_title('source', prefix)}, '_', ' ')", "'redirect'"

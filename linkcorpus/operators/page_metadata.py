@@ -59,7 +59,10 @@ def template_usage(pages: DataFrame) -> DataFrame:
         select_articles(pages)
         .selectExpr("page_id", f"inline({outermost_templates('text')})")
         .selectExpr(
-            "page_id", "is_closed", f"{canonical_title(name)} AS template_name", "length(markup) AS length"
+            "page_id",
+            "is_closed",
+            f"{canonical_title(name)} AS template_name",
+            "length(markup) AS length",
         )
         .groupBy("template_name")
         .agg(

@@ -28,7 +28,9 @@ def select_redirects(pages: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFram
     )
 
 
-def convert_markup(rows: DataFrame, column: str = "text", prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def convert_markup(
+    rows: DataFrame, column: str = "text", prefix: str = DEFAULT_PREFIX
+) -> DataFrame:
     """Reduce a column of markup to plain text and add its ``links``."""
     return extract_link_spans(clean_wikitext(rows, column, keep_marks=True), column, prefix)
 
@@ -49,5 +51,6 @@ def convert_pages(pages: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
 
 def article_records(articles: DataFrame) -> DataFrame:
     """Shape articles as they are published: ``title, text, links``, with links never null."""
-    links = "transform(links, link -> (link.target AS target, link.start AS start, link.stop AS stop))"
+    link = "named_struct('target', link.target, 'start', link.start, 'stop', link.stop)"
+    links = f"transform(links, link -> {link})"
     return articles.selectExpr("title", "text", f"coalesce({links}, array()) AS links")

@@ -11,5 +11,6 @@ def compare_dumps(
     spark: SparkSession, folder: str, old_date: str, new_date: str, wiki: str = DEFAULT_WIKI
 ) -> DataFrame:
     """List the pages that differ between two dates of a download folder; see ``dump_diff``."""
-    old, new = (parse_pages(scan_shards(spark, folder, date, wiki)) for date in (old_date, new_date))
+    old = parse_pages(scan_shards(spark, folder, old_date, wiki))
+    new = parse_pages(scan_shards(spark, folder, new_date, wiki))
     return dump_diff(old, new)

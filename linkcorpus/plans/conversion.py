@@ -68,7 +68,8 @@ def process_exports(
         damaged.write.parquet(quarantine_path, mode="overwrite")
 
         latest_first = [F.desc("received_at"), F.desc("export_id")]
-        pages = best_per_group(parsed.where(f"status = '{OK}'"), ["page_id"], latest_first, 1, "age")
+        sound = parsed.where(f"status = '{OK}'")
+        pages = best_per_group(sound, ["page_id"], latest_first, 1, "age")
         pages = pages.select("page_id", "title", "ns", "redirect", "wikitext")
         converted = current.save(convert_pages(pages, prefix))
         articles = converted.where("text IS NOT NULL").select("page_id", "title", "text", "links")

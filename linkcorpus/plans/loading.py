@@ -93,6 +93,5 @@ def load_corpus(lines: DataFrame, table_path: str, quarantine_path: str) -> Data
         damaged = checked.where(f"status != '{OK}'").select("line_id", "status", "json_line")
         articles = write_and_read(sound, table_path)
         quarantine = write_and_read(damaged, quarantine_path)
-    return articles.selectExpr("line_id", f"'{OK}' AS status", "title", "text", "links").unionByName(
-        quarantine.drop("json_line"), allowMissingColumns=True
-    )
+    loaded = articles.selectExpr("line_id", f"'{OK}' AS status", "title", "text", "links")
+    return loaded.unionByName(quarantine.drop("json_line"), allowMissingColumns=True)

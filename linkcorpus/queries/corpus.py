@@ -32,7 +32,7 @@ def write_articles(spark: SparkSession, data_dir: str, path: str | None = None)
 def load_corpus(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Sort stored JSON lines into an article table and a quarantine, and report on each line."""
     folder = folder or scratch_path(spark, "loaded-corpus")
-    lines = table(spark, data_dir, "corpus_lines")
+    lines = spread(table(spark, data_dir, "corpus_lines"))
     return loading.load_corpus(lines, f"{folder}/articles", f"{folder}/quarantine")
 
 
@@ -51,7 +51,7 @@ FROM link_rows GROUP BY title"""
 
 def collect_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link rows gathered into one ordered list per title."""
-    return links.collect_links(table(spark, data_dir, "link_rows"))
+    return links.collect_links(spread(table(spark, data_dir, "link_rows"), "title"))
 
 
 ARTICLES_WITH_LINK_LISTS_SQL = f"""
@@ -67,7 +67,7 @@ def attach_links(spark: SparkSession, data_dir: str) -> DataFrame:
 ARTICLE_LEADS_SQL = r"""
 SELECT article_id, title, lead_text,
        coalesce(list_filter(links, lambda link: link.target IS NOT NULL AND 0 <= link.start
-                            AND link.start < link.stop AND link.stop <= length(lead_text)), []) AS links
+           AND link.start < link.stop AND link.stop <= length(lead_text)), []) AS links
 FROM (SELECT *, split_part(text, e'\n\n', 1) AS lead_text FROM articles)
 WHERE lead_text <> ''"""
 

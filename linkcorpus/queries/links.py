@@ -47,7 +47,8 @@ SELECT wanted_title, count(*) AS link_count, count(DISTINCT article_id) AS artic
 FROM demand
 WHERE starts_with(url, '{PREFIX}') AND url NOT IN (SELECT source FROM redirects)
   AND wanted_title <> '' AND wanted_title NOT IN (SELECT title FROM articles)
-  AND NOT EXISTS (FROM wiki_namespaces WHERE ns_name <> '' AND starts_with(wanted_title, ns_name || ':'))
+  AND NOT EXISTS (FROM wiki_namespaces
+                  WHERE ns_name <> '' AND starts_with(wanted_title, ns_name || ':'))
 GROUP BY wanted_title"""
 
 
@@ -64,7 +65,8 @@ WITH external AS (
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
     FROM link_rows WHERE NOT starts_with(target, '{PREFIX}'))
 SELECT host, count(*) AS link_count, count(DISTINCT title) AS title_count,
-       count(DISTINCT target) AS address_count, first(target ORDER BY uses DESC, target) AS top_address
+       count(DISTINCT target) AS address_count,
+       first(target ORDER BY uses DESC, target) AS top_address
 FROM external WHERE host <> '' GROUP BY host"""
 
 

@@ -17,7 +17,8 @@ def clean_wikitext(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WITHOUT_LANGUAGE_LINKS_SQL = r"""
-SELECT page_id, regexp_replace(wikitext, '(?:\n\[\[[a-z]{2}[\pL\pN_-]*:[^:\]]+\]\])+(\n?)$', '\1') AS text
+SELECT page_id,
+       regexp_replace(wikitext, '(?:\n\[\[[a-z]{2}[\pL\pN_-]*:[^:\]]+\]\])+(\n?)$', '\1') AS text
 FROM wiki_pages"""
 
 
@@ -34,7 +35,7 @@ def strip_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 def inline_captions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page with its embeds replaced by their captions, and with them left out."""
     return (
-        _texts(spark, data_dir)
+        spread(_texts(spark, data_dir))
         .selectExpr("*", "text AS text_no_captions")
         .transform(cleaning.inline_captions)
         .transform(cleaning.inline_captions, "text_no_captions", keep_captions=False)
@@ -55,7 +56,8 @@ def strip_non_prose(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.strip_non_prose(_texts(spark, data_dir))
 
 
-WITHOUT_TAGS_SQL = "SELECT page_id, regexp_replace(wikitext, '<[^>]*>', '', 'g') AS text FROM wiki_pages"
+WITHOUT_TAGS_SQL = """
+SELECT page_id, regexp_replace(wikitext, '<[^>]*>', '', 'g') AS text FROM wiki_pages"""
 
 
 def strip_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,8 @@ SELECT page_id,
            WHEN i < len(lines) AND line[:2] IN ('{|', '|-', '|}') THEN ''
            WHEN line[:1] IN ('|', '!') THEN string_split(line[2:], '|')[-1]
            ELSE line END), e'\n') AS text
-FROM (SELECT page_id, string_split(replace(wikitext, '||', e'\n|'), e'\n') AS lines FROM wiki_pages)"""
+FROM (SELECT page_id, string_split(replace(wikitext, '||', e'\n|'), e'\n') AS lines
+      FROM wiki_pages)"""
 
 
 def flatten_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +103,8 @@ def flatten_emphasis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TIDY_TEXT_SQL = r"""
 SELECT page_id,
-       regexp_replace(translate(wikitext, '[]', ''), '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS text
+       translate(wikitext, '[]', '')
+           .regexp_replace('^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS text
 FROM wiki_pages"""
 
 
@@ -116,19 +120,19 @@ def decode_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mark_external_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page with its bracketed external links unwrapped and listed."""
-    marked = links.mark_external_links(_texts(spark, data_dir))
+    marked = links.mark_external_links(spread(_texts(spark, data_dir)))
     return links.extract_link_spans(marked, prefix=PREFIX)
 
 
 def mark_piped_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page with its labelled internal links unwrapped and listed."""
-    marked = links.mark_piped_links(_texts(spark, data_dir))
+    marked = links.mark_piped_links(spread(_texts(spark, data_dir)))
     return links.extract_link_spans(marked, prefix=PREFIX)
 
 
 def mark_plain_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page with its bare internal links unwrapped and listed."""
-    marked = links.mark_plain_links(_texts(spark, data_dir))
+    marked = links.mark_plain_links(spread(_texts(spark, data_dir)))
     return links.extract_link_spans(marked, prefix=PREFIX)
 
 
@@ -140,7 +144,8 @@ def extract_link_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title that each page redirects to, in the spelling that pages are matched by."""
-    typed = table(spark, data_dir, "wiki_pages").selectExpr("page_id", "redirect AS canonical_title")
+    pages = table(spark, data_dir, "wiki_pages")
+    typed = pages.selectExpr("page_id", "redirect AS canonical_title")
     return links.canonical_titles(typed, "canonical_title")
 
 

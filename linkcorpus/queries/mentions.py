@@ -80,7 +80,8 @@ scored AS (
            term_count * ln((SELECT count(DISTINCT entity) FROM terms) / entity_count) AS score
     FROM terms)
 SELECT entity,
-       (row_number() OVER (PARTITION BY entity ORDER BY round(score, 9) DESC, term))::INT AS term_rank,
+       (row_number() OVER (PARTITION BY entity ORDER BY round(score, 9) DESC, term))::INT
+           AS term_rank,
        term, term_count, entity_count, score
 FROM scored QUALIFY term_rank <= 10"""
 
@@ -93,7 +94,8 @@ def entity_context_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 LINK_PROBABILITY_SQL = rf"""
 WITH {LINKS_CTE},
 linked AS (
-    SELECT DISTINCT article_id, array_to_string(regexp_extract_all(anchor, '[\pL\pN]+'), ' ') AS phrase
+    SELECT DISTINCT article_id,
+           array_to_string(regexp_extract_all(anchor, '[\pL\pN]+'), ' ') AS phrase
     FROM links WHERE starts_with(target, '{PREFIX}') AND phrase <> ''),
 texts AS (
     SELECT article_id, array_to_string(regexp_extract_all(text, '[\pL\pN]+'), ' ') AS words

@@ -113,7 +113,8 @@ MERGED_PAGES_SQL = f"""
 WITH {NEWEST_EDITS_CTE}
 SELECT page_id, title, ns, redirect, wikitext, rev_id FROM newest WHERE NOT is_deleted
 UNION ALL
-SELECT page_id, title, ns, redirect, wikitext, NULL FROM wiki_pages ANTI JOIN newest USING (page_id)"""
+SELECT page_id, title, ns, redirect, wikitext, NULL
+FROM wiki_pages ANTI JOIN newest USING (page_id)"""
 
 
 def merge_page_edits(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

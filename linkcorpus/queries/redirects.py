@@ -53,7 +53,8 @@ REDIRECT_AUDIT_SQL = f"""
 SELECT source, destination,
        CASE WHEN destination = source THEN 'self'
             WHEN destination IN (SELECT source FROM redirects) THEN 'double'
-            WHEN split_part(destination, '#', 1) IN (SELECT '{PREFIX}' || title FROM articles) THEN 'ok'
+            WHEN split_part(destination, '#', 1) IN (SELECT '{PREFIX}' || title FROM articles)
+                THEN 'ok'
             ELSE 'no_article' END AS status,
        copies, count(*) OVER (PARTITION BY source) > 1 AS has_conflict,
        (SELECT count(*) FROM link_rows WHERE target = source) AS link_count

@@ -3,7 +3,9 @@
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Get or create a session. Whatever is not given here is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("linkcorpus").config("spark.sql.session.timeZone", "UTC")
     if master is not None:

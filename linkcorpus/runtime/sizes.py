@@ -5,10 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 _SMALLEST_FILE_SPLIT = 4 << 20
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def input_bytes(rows: DataFrame) -> int:
     """The size of the largest table that ``rows`` is computed from; huge if one is unknown."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -16,14 +12,14 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` comes from so little data that no key can overload a task."""
-    return input_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+    """Whether every table behind ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= limit
 
 
-def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner puts ``rows`` under ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _broadcast_limit(rows.sparkSession)
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Make ``rows`` the broadcast side of a join if it comes from small tables."""
+    return rows.hint("broadcast") if is_small(rows) else rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -31,10 +27,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table out to all cores if its files are too small to split that far.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a table out to all cores, evenly or by ``keys``, if its files do not split that far.
 
     Meant for the input of work that is heavy per row. A large table is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if input_bytes(rows) < cores * _SMALLEST_FILE_SPLIT else rows
+    if input_bytes(rows) >= cores * _SMALLEST_FILE_SPLIT:
+        return rows
+    return rows.repartition(cores, *keys)

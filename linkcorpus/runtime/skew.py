@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkcorpus.runtime.scratch import materialize
-from linkcorpus.runtime.sizes import input_bytes, is_small, shuffle_partitions, will_be_broadcast
+from linkcorpus.runtime.sizes import input_bytes, is_small, shuffle_partitions
 
 _SAMPLE_BYTES = 256 << 20
 _SMALLEST_SAMPLE_FRACTION = 0.001
@@ -32,14 +32,23 @@ class HotKeys:
         self._keys = list(keys)
 
     def join(self, facts: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``facts`` with ``other`` on the keys: inner, left, left_semi or left_anti.
+        """Join on the keys, by broadcast if ``other`` comes from small tables.
+
+        ``other`` must not be much larger than those; if it can be, use :meth:`shuffle_join`.
+        """
+        if is_small(other):
+            return facts.join(F.broadcast(other), self._keys, how)
+        return self.shuffle_join(facts, other, how)
+
+    def shuffle_join(self, facts: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+        """Join two large tables on the keys: inner, left, left_semi or left_anti.
 
         The facts of a hot key are divided between several tasks, and only that key's rows in
         ``other`` are copied to each of them.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would keep the copied rows")
-        if self._too_small_to_matter or will_be_broadcast(other) or self._shares is None:
+        if self._shares is None:
             return facts.join(other, self._keys, how)
         # Unlike a random number, a row's partition is the same when its task is run again, and
         # unlike a hash of the row, it also separates identical rows.
@@ -55,13 +64,11 @@ class HotKeys:
             .drop("_key_hash", "_tasks")
         )
 
-    @cached_property
-    def _too_small_to_matter(self) -> bool:
-        return is_small(self._rows)
-
     @cached_property
     def _shares(self) -> DataFrame | None:
         """How many tasks each hot key needs. Has fewer rows than a shuffle has partitions."""
+        if self._rows.isStreaming or is_small(self._rows):
+            return None
         spark = self._rows.sparkSession
         partitions = shuffle_partitions(spark)
         fraction = max(_SAMPLE_BYTES / max(input_bytes(self._rows), 1), _SMALLEST_SAMPLE_FRACTION)
@@ -83,6 +90,16 @@ def skew_join(facts: DataFrame, other: DataFrame, key: str, how: str = "inner")
     return HotKeys(facts, key).join(facts, other, how)
 
 
+def rows_for(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Cut a large table down to the keys of a small batch, so that joining them moves little.
+
+    May keep other rows as well.
+    """
+    if is_small(stored) or not is_small(batch):
+        return stored
+    return stored.join(F.broadcast(batch.select(key)), key, "left_semi")
+
+
 def best_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, name: str
 ) -> DataFrame:

@@ -42,7 +42,8 @@ def _has_type(value: str, key: str, type_pattern: str) -> str:
 
 
 def _is_int(value: str, key: str) -> str:
-    return f"{_has_type(value, key, 'BIGINT')} AND try_variant_get({value}, '$.{key}', 'int') IS NOT NULL"
+    fits = f"try_variant_get({value}, '$.{key}', 'int') IS NOT NULL"
+    return f"{_has_type(value, key, 'BIGINT')} AND {fits}"
 
 
 def _json_object(line: str) -> str:

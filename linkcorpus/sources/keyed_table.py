@@ -91,7 +91,8 @@ class KeyedTable:
         return self._load(_CHANGES, [version]).drop("_version")
 
     def _folders(self) -> list[tuple[int, str]]:
-        finished = matching_paths(self._spark, f"{self._path}/{{{_SNAPSHOT},{_CHANGES}}}-*/_SUCCESS")
+        markers = f"{self._path}/{{{_SNAPSHOT},{_CHANGES}}}-*/_SUCCESS"
+        finished = matching_paths(self._spark, markers)
         names = (path.split("/")[-2].split("-") for path in finished)
         return sorted((int(number), kind) for kind, number in names)
 

@@ -11,7 +11,8 @@ from linkcorpus.sources.keyed_table import KeyedTable
 
 def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
     """Stream the Parquet files that appear in a folder. Any other streaming source does as well."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 class StreamingJob(ABC):

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from linkcorpus.operators.edits import VERSION, as_versions, blank_deleted
 from linkcorpus.operators.link_reports import article_target_counts
 from linkcorpus.operators.pages import IS_ARTICLE, convert_pages
+from linkcorpus.runtime.scratch import ScratchTable
 from linkcorpus.runtime.sizes import spread
-from linkcorpus.runtime.skew import skew_join
+from linkcorpus.runtime.skew import rows_for, skew_join
 from linkcorpus.schemas import DEFAULT_PREFIX
 from linkcorpus.sources.keyed_table import KeyedTable
 from linkcorpus.streaming.job import StreamingJob
 
+_BEFORE_ALL_HOURS = -(2**62)
+
 
 class TargetCounts(StreamingJob):
     """Running counts of links and linking articles per page, from a stream of new articles."""
@@ -28,17 +31,16 @@ class TargetCounts(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        before = self._counts.read(version - 1).toDF("target", "links_before", "articles_before")
-        totals = (
-            article_target_counts(batch, self._redirects, self._prefix)
-            .join(before, "target", "left")
-            .selectExpr(
+        with ScratchTable("batch-counts") as scratch:
+            added = scratch.save(article_target_counts(batch, self._redirects, self._prefix))
+            before = rows_for(self._counts.read(version - 1), added, "target")
+            before = before.toDF("target", "links", "articles")
+            totals = added.join(before, "target", "left").selectExpr(
                 "target",
-                "link_count + coalesce(links_before, 0) AS link_count",
-                "article_count + coalesce(articles_before, 0) AS article_count",
+                "link_count + coalesce(links, 0) AS link_count",
+                "article_count + coalesce(articles, 0) AS article_count",
             )
-        )
-        self._counts.update(totals, version)
+            self._counts.update(totals, version)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -50,7 +52,8 @@ def _with_previous(versions: DataFrame) -> DataFrame:
     A busy page's history is not sorted in one task. Each hour of it is sorted on its own, and
     takes over the last state of the page's preceding hour.
     """
-    hourly = versions.selectExpr("*", "coalesce(unix_seconds(edited_at) div 3600, -1e15D) AS hour")
+    hour = f"coalesce(unix_seconds(edited_at) div 3600, {_BEFORE_ALL_HOURS})"
+    hourly = versions.selectExpr("*", f"{hour} AS hour")
     handed_over = (
         hourly.groupBy("page_id", "hour")
         .agg(F.expr("max_by(state, (edited_at, rev_id)) AS closing"))
@@ -85,7 +88,7 @@ class LinkChangeLog(StreamingJob):
         self._versions.create(self._with_targets(as_versions(pages.where(IS_ARTICLE))))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        known = self._versions.read(version - 1)
+        known = rows_for(self._versions.read(version - 1), batch, "page_id")
         unseen = batch.dropDuplicates(["rev_id"]).join(known, ["page_id", "rev_id"], "left_anti")
         self._versions.update(self._with_targets(blank_deleted(unseen)), version)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkcorpus.operators.edits import VERSION, as_versions, blank_deleted, winning_edits
 from linkcorpus.operators.pages import redirect_urls
 from linkcorpus.runtime.skew import skew_join
+from linkcorpus.schemas import REDIRECT
 from linkcorpus.sources.keyed_table import REMOVED, KeyedTable
 from linkcorpus.streaming.job import StreamingJob
 
@@ -27,11 +28,11 @@ class RedirectTable(StreamingJob):
 
     @cached_property
     def _pages(self) -> KeyedTable:
-        return self._table("pages", f"{VERSION}, source string, destination string", "page_id")
+        return self._table("pages", f"{VERSION}, {REDIRECT}", "page_id")
 
     @cached_property
     def _lookup(self) -> KeyedTable:
-        return self._table("lookup", "source string, destination string, page_count bigint", "source")
+        return self._table("lookup", f"{REDIRECT}, page_count bigint", "source")
 
     def create(self, pages: DataFrame) -> None:
         """Start from the pages of a dump, unless that has been done already."""
@@ -44,7 +45,8 @@ class RedirectTable(StreamingJob):
 
         edited = self._pages.changes(version).select("page_id", "source", "destination")
         before = before.where("source IS NOT NULL").select(*edited.columns)
-        replaced = before.join(edited, "page_id", "left_semi").withColumn("destination", F.lit(None))
+        replaced = before.join(edited, "page_id", "left_semi")
+        replaced = replaced.withColumn("destination", F.lit(None))
         touched = edited.where("source IS NOT NULL").union(replaced)
         unedited = before.join(edited, "page_id", "left_anti")
         siblings = skew_join(unedited, touched.select("source"), "source", "left_semi")

@@ -120,7 +120,8 @@ def flatten_headings(text):
 def split_categories(text):
     """The text without category assignments, and their contents."""
     found = []
-    return between(text, "[[Category:", ["]]"], lambda inner: found.append(inner) or "", "[]"), found
+    rest = between(text, "[[Category:", ["]]"], lambda inner: found.append(inner) or "", "[]")
+    return rest, found
 
 
 def flatten_tables(text):

@@ -35,11 +35,12 @@ _COLUMNS = {
 MIDNIGHT = datetime(2024, 5, 1, tzinfo=UTC)
 
 MARKUP_PIECES = (
-    *("a", "b c", "é", "😀", "ß", " ", " ", "\n", "\n", "\r", "\t", "\xa0", ".", ":", "_", "#", "$1"),
+    *("a", "b c", "é", "😀", "ß", " ", " ", "\n", "\n", "\r", "\t", "\xa0", *".:_#", "$1"),
     *("[[", "[[", "]]", "]]", "[", "]", "|", "|", "[[a]]", "[[b|c]]", "[[a|]]", "[[:d]]", "[]"),
     *("[http://x.example", "[ftp://y z]", "[é1://u]", "[//v w]", "[[File:", "[[image:p|", "\\"),
     *("[[file:f|thumb|", "[[Category:", "[[Category:c|k]]", "\n[[de:X]]", "\n[[zh-é:Y\nZ]]", "│"),
-    *("{{t}}", "{{t|{{u}}}}", "{{", "}}", "}}", "{", "}", "\n{|", "\n|-", "\n|}", "||", "\n!", "\n|"),
+    *("{{t}}", "{{t|{{u}}}}", "{{", "}}", "}}", "{", "}"),
+    *("\n{|", "\n|-", "\n|}", "||", "\n!", "\n|"),
     *("<!--", "-->", "<ref>", "<ref ", "</ref>", "/>", "<math>", "</math>", "<nowiki>", "<", ">"),
     *("==", "===", "=", "\n== H ==\n", "\n===a=b== ", "''", "'''", "'''''", "'", '"', '""', "''\""),
     *("&amp;", "&nbsp;", "&#91;", "&#x1F600;", "&#1;", "&#0065;", "&#xFEFF;", "&bogus;", "&", ";"),
@@ -126,7 +127,8 @@ def awkward_rows(seed=7):
         return sometimes_null(text[: rng.randrange(len(text))] if rng.random() < 0.1 else text)
 
     def tagged():
-        pieces = [f'<a href="{target().lower()}">', '<a href="">', "</a>", "</a>", "😀", '"\n', "\x01"]
+        opening = f'<a href="{target().lower()}">'
+        pieces = [opening, '<a href="">', "</a>", "</a>", "😀", '"\n', "\x01"]
         return sometimes_null("x".join(rng.choices(pieces, k=rng.randrange(8))))
 
     edits = [edit(rev_id) for rev_id in range(150)]

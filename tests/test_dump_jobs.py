@@ -159,13 +159,16 @@ def test_loading_resumes_after_a_stop(spark, tmp_path):
 
 
 def test_dumps_are_compared_page_by_page(spark, tmp_path):
-    old = [(1, "Same", None, "a"), (2, "Gone", None, "ab"), (3, "Old", None, "a"), (4, "R", None, "a")]
-    new = [(1, "Same", None, "a"), (3, "New", "X", None), (4, "R", "X", None), (6, "Made", None, "😀")]
+    old = [(1, "Same", None, "a"), (2, "Gone", None, "ab")]
+    new = [(1, "Same", None, "a"), (6, "Made", None, "😀")]
+    old += [(3, "Old", None, "a"), (4, "R", None, "a")]
+    new += [(3, "New", "X", None), (4, "R", "X", None)]
     old += [(5, "E", None, "a"), (7, "Twice", None, "b"), (7, "Twice", "X", None)]
     new += [(5, "E", None, "a😀"), (7, "Twice", None, "b"), (7, "Twice", None, "c")]
     folder = tmp_path / "dump"
     for date, pages in (("20240401", old), ("latest", new)):
-        write_dump(folder / shard(1, 1, 9, date), [page_xml(n, t, "0", r, w) for n, t, r, w in pages])
+        xml = [page_xml(n, title, "0", redirect, text) for n, title, redirect, text in pages]
+        write_dump(folder / shard(1, 1, 9, date), xml)
     expected = [
         (2, "removed", "Gone", None, -2),
         (3, "renamed", "Old", "New", -1),

@@ -64,7 +64,8 @@ def clicks_to_hub(graph):
 
 def assert_pagerank(result, graph):
     numbers = {node: number for number, node in enumerate(graph)}
-    src, dst = np.array([(numbers[start], numbers[end]) for start in graph for end in graph[start]]).T
+    edges = [(numbers[start], numbers[end]) for start in graph for end in graph[start]]
+    src, dst = np.array(edges).T
     out_degree, size = np.array([len(graph[node]) for node in graph]), len(graph)
     exact = np.full(size, 1 / size)
     for _ in range(300):
@@ -84,7 +85,8 @@ def test_pagerank_along_long_trails(spark, trails_dir):
 
 
 def test_components(spark, data_dir, graph):
-    assert_same_rows(queries.link_components(spark, data_dir), mutually_reachable(undirected(graph)))
+    expected = mutually_reachable(undirected(graph))
+    assert_same_rows(queries.link_components(spark, data_dir), expected)
 
 
 def test_components_whose_edges_are_scattered_over_tasks(spark, trails_dir):
@@ -162,7 +164,7 @@ def test_communities_do_not_depend_on_the_plan(spark, tmp_path, request):
 def test_related_articles_are_exact_whatever_counts_as_a_list(spark, tmp_path, list_length):
     rng = random.Random(3)
     titles = [f"T{n}" for n in range(70)]
-    ordinary = [(title, end) for title in titles for end in rng.sample(titles[:40], rng.randint(1, 9))]
+    ordinary = [(t, end) for t in titles for end in rng.sample(titles[:40], rng.randint(1, 9))]
     lists = [(f"List{n}", end) for n in range(5) for end in rng.sample(titles, 70 - 4 * n)]
     folder = write_graph(tmp_path, ordinary + lists)
     found = related.related_articles(queries.stored_graph(spark, folder), list_length=list_length)
@@ -181,6 +183,8 @@ def test_long_redirect_chains_and_loops(spark):
 
 def test_deep_category_loop(spark):
     size = 100
-    rows = [(n, f"Category:C{n}", "14", None, f"[[Category:c{(n + 1) % size}]]") for n in range(size)]
+    rows = [
+        (n, f"Category:C{n}", "14", None, f"[[Category:c{(n + 1) % size}]]") for n in range(size)
+    ]
     expected = [(f"C{n}", f"C{(n + d) % size}", d) for n in range(size) for d in range(1, size + 1)]
     assert_same_rows(category_ancestors(spark.createDataFrame(rows, PAGE)), expected)

@@ -152,7 +152,7 @@ def test_all_rules_together_on_scrambled_markup(spark, scrambled):
 def assert_sound_spans(spark, texts):
     both = cleaning.clean_wikitext(frame(spark, texts).selectExpr("*", "text AS plain"), "plain")
     for row in convert_markup(both, prefix=W).collect():
-        edges = [0, *(edge for link in row.links for edge in (link.start, link.stop)), len(row.text)]
+        edges = [0, *(edge for link in row.links for edge in link[1:]), len(row.text)]
         assert edges == sorted(edges)
         assert all(link.start < link.stop for link in row.links)
         assert row.text == row.plain

@@ -149,7 +149,8 @@ def test_template_usage(spark, data_dir, articles):
     expected = []
     for template_name, found in uses.items():
         page_ids, unclosed, lengths = zip(*found)
-        expected.append((template_name, len(found), len(set(page_ids)), sum(unclosed), sum(lengths)))
+        counts = (len(found), len(set(page_ids)), sum(unclosed), sum(lengths))
+        expected.append((template_name, *counts))
     assert_same_rows(pages.template_usage(spark, data_dir), expected)
 
 
@@ -173,7 +174,8 @@ def test_parse_pages(spark, data_dir):
 
 
 def test_exports_are_converted_or_quarantined(spark, data_dir, tmp_path):
-    exports = sorted(tables.read(data_dir, "page_exports"), key=lambda e: (e.received_at, e.export_id))
+    exports = tables.read(data_dir, "page_exports")
+    exports.sort(key=lambda export: (export.received_at, export.export_id))
     parsed = [(export, slow_wiki.parse_page(export.page_xml)) for export in exports]
     latest = {page.page_id: page for _, page in parsed if page.status == "ok"}
     expected = slow_wiki.resolved_corpus(latest.values())

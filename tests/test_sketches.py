@@ -53,7 +53,8 @@ def test_article_quantiles(spark, data_dir):
         "link_count": sorted(len(article.links or []) for article in articles),
     }
     rows = corpus.approx_article_quantiles(spark, data_dir).collect()
-    assert_same_rows([r[:2] for r in rows], [(m, p) for m in values for p in (1, 25, 50, 75, 90, 99)])
+    expected = [(measure, p) for measure in values for p in (1, 25, 50, 75, 90, 99)]
+    assert_same_rows([row[:2] for row in rows], expected)
     for measure, percentile, value, count in rows:
         assert count == len(articles)
         places = [place for place, v in enumerate(values[measure], 1) if v == value]

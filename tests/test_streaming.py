@@ -89,7 +89,7 @@ def test_link_changes(run_with_crash, from_dump, rows):
 
 def test_target_counts(spark, awkward_dir, run_with_crash, rows):
     redirects, lookup = table(spark, awkward_dir, "redirects"), slow_wiki.stored_lookup(awkward_dir)
-    result = run_with_crash(lambda folder: TargetCounts(spark, folder, redirects, PREFIX), "articles")
+    result = run_with_crash(lambda path: TargetCounts(spark, path, redirects, PREFIX), "articles")
     linking = slow_wiki.grouped(
         (lookup.get(link["target"], link["target"] or ""), article.article_id)
         for article in rows("articles")
@@ -103,7 +103,8 @@ def test_edit_activity(spark, run_with_crash, rows):
     result = run_with_crash(lambda folder: EditActivity(spark, folder), "page_edits")
     edits = slow_wiki.in_edit_order(rows("page_edits"))
     expected = []
-    for cell, made in slow_wiki.grouped(((e.edited_at.replace(minute=0), e.ns), e) for e in edits).items():
+    cells = slow_wiki.grouped(((e.edited_at.replace(minute=0), e.ns), e) for e in edits)
+    for cell, made in cells.items():
         on_time = [e for e in made if (e.received_at - e.edited_at).total_seconds() <= 3600]
         deletions, pages = sum(e.is_deleted for e in on_time), {e.page_id for e in on_time}
         expected.append((*cell, len(on_time), deletions, len(pages), len(made) - len(on_time)))
