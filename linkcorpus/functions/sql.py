@@ -36,7 +36,7 @@ def running(items: str, initial: str, step: Callable[[str, str], str]) -> str:
     """
     return f"""
         flatten(aggregate(
-            sequence(1, size({items}) + 1, {_RUN_LENGTH}),
+            sequence(1, array_size({items}) + 1, {_RUN_LENGTH}),
             array(array({initial})),
             (runs, run_start) -> array_append(runs, slice(
                 aggregate(

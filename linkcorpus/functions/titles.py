@@ -3,17 +3,19 @@
 from linkcorpus.functions.sql import let, literal
 from linkcorpus.functions.text import trim_space
 
+# Every small letter whose capital is one character (which leaves out ß), and those capitals.
+# Unlike ``upper``, this depends on no locale and spares each executor seconds of loading ICU.
+_SMALL_LETTERS = "".join(
+    c for c in map(chr, range(0x20000)) if c.islower() and c.upper() != c and len(c.upper()) == 1
+)
+_CAPITALS = _SMALL_LETTERS.upper()
+
 
 def canonical_title(title: str) -> str:
-    """Spell a title the way pages are matched: underscores, trimmed, with a capital first.
-
-    A first letter whose capital takes several characters (ß) stays, as does a title-case one.
-    """
-    respelt = let(
-        {"name": trim_space("btrim(typed, '_')"), "initial": "substring(name, 1, 1)"},
-        """IF(lower(initial) = initial AND length(upper(initial)) = 1,
-              concat(upper(initial), substring(name, 2)), name)""",
-    )
+    """Spell a title the way pages are matched: underscores, trimmed, with a capital first."""
+    capital = f"translate(substring(name, 1, 1), {literal(_SMALL_LETTERS)}, {literal(_CAPITALS)})"
+    trimmed = trim_space("btrim(typed, '_')")
+    respelt = let({"name": trimmed}, f"concat({capital}, substring(name, 2))")
     # Most titles run from an ASCII capital to a small letter and need no closer look.
     is_usual = "typed BETWEEN 'A' AND 'Zz' AND substring(typed, -1) BETWEEN 'a' AND 'z'"
     return let({"typed": f"replace({title}, ' ', '_')"}, f"IF({is_usual}, typed, {respelt})")

@@ -1,6 +1,9 @@
 """Find each article's nearest neighbours by the articles that link to both.
 
-The measure is the link distance of Milne and Witten (2008).
+The measure is the link distance of Milne and Witten (2008). The shared counts are the product of
+the sparse link matrix with itself, so a page costs the square of its links. For ordinary pages
+that is little. The long *list pages*, which would dwarf all the rest, are left out of the product
+and accounted for exactly with one bit per list.
 """
 
 from pyspark.sql import DataFrame
@@ -8,46 +11,61 @@ from pyspark.sql import functions as F
 
 from linkcorpus.graph.link_graph import LinkGraph
 from linkcorpus.runtime.scratch import materialize, reusable
-from linkcorpus.runtime.sizes import shuffle_partitions
+from linkcorpus.runtime.sizes import spread
 from linkcorpus.runtime.skew import HotKeys, best_per_group, skew_join
 
+_BITS_PER_MASK = 63
 
-def _cited_together(edges: DataFrame) -> DataFrame:
-    """Count, as ``id < partner``, how many sources link to both. Out-degrees must be bounded."""
+
+def _shared_counts(edges: DataFrame, tile_size: int) -> DataFrame:
+    """Count, as ``id < partner``, the sources that link to both.
+
+    A source with more than ``tile_size`` links has them cut into parts, and each two parts are
+    a *tile* that any task can multiply. So no group grows with a page's length.
+    """
+    parts = f"int(ceil(out_degree / {tile_size}))"
+    tile = ("src", "low", "high")
     return (
-        # A fixed number of partitions, because these rows multiply after the shuffle.
-        edges.repartition(shuffle_partitions(edges.sparkSession), "src")
-        .groupBy("src")
-        .agg(F.expr("sort_array(collect_list(dst)) AS targets"))
-        .selectExpr("targets", "posexplode(targets) AS (place, id)")
-        .selectExpr("id", "explode(slice(targets, place + 2, size(targets))) AS partner")
-        .groupBy("id", "partner")
+        edges.selectExpr("*", f"pmod(xxhash64(dst), {parts}) AS part")
+        .selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS other")
+        .selectExpr("*", "least(part, other) AS low", "greatest(part, other) AS high")
+        .transform(spread, *tile)
+        .groupBy(*tile)
+        .agg(
+            F.expr("collect_list(IF(part = low, dst, NULL)) AS lows"),
+            F.expr("collect_list(IF(part = high, dst, NULL)) AS highs"),
+        )
+        .selectExpr("*", "explode(lows) AS one")
+        .selectExpr("*", "explode(highs) AS two")
+        .where("low < high OR one < two")
+        .groupBy(F.expr("least(one, two) AS id"), F.expr("greatest(one, two) AS partner"))
         .agg(F.expr("count(*) AS shared_count"))
     )
 
 
-def _list_partners(listed: DataFrame, nodes: DataFrame, count: int, min_shared: int) -> DataFrame:
+def _list_partners(nodes: DataFrame, count: int, min_shared: int) -> DataFrame:
     """The pairs that can be near each other on account of list pages alone.
 
     Articles that are on exactly the same lists form a *club*. Any article shares equally many
     lists with all members of a club, and at equal sharing the distance rises with the partner's
     in-degree. So only a club's least linked members can be among anyone's nearest.
     """
-    members = listed.where(f"size(lists) >= {min_shared}")
+    members = nodes.where(f"bit_count(lists) >= {min_shared}")
     clubs = materialize(
-        best_per_group(members.join(nodes, "id"), ["lists"], ["in_degree", "title"], count + 1, "n")
+        best_per_group(members, ["lists"], ["in_degree", "title"], count + 1, "place")
         .groupBy("lists")
         .agg(F.expr("collect_list(id) AS nearest")),
         "clubs",
     )
-    # Lists are sorted by length. Clubs that share enough of them share one besides their longest.
-    shorter = f"explode(slice(lists, 1, size(lists) - {min_shared - 1})) AS list"
-    entries = clubs.selectExpr("lists", "nearest", shorter)
+    # Two clubs meet once, at the shortest list they share, which must leave enough longer ones.
+    entries = clubs.selectExpr("*", f"explode(sequence(0, {_BITS_PER_MASK - 1})) AS list").where(
+        f"getbit(lists, list) = 1 AND bit_count(shiftright(lists, list)) >= {min_shared}"
+    )
     overlapping = (
         HotKeys(entries, "list")
         .join(entries.drop("nearest"), entries.withColumnRenamed("lists", "other_lists"))
-        .withColumn("shared", F.array_intersect("lists", "other_lists"))
-        .where(f"size(shared) >= {min_shared} AND list = get(shared, 0)")
+        .withColumn("shared", F.expr("lists & other_lists"))
+        .where(f"bit_count(shared) >= {min_shared} AND shared & -shared = shiftleft(1L, list)")
     )
     return (
         HotKeys(members, "lists")
@@ -58,54 +76,58 @@ def _list_partners(listed: DataFrame, nodes: DataFrame, count: int, min_shared:
     )
 
 
-def _with_both(pairs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
-    """Join per-node ``facts`` to both ends; the partner's columns start with ``related_``."""
-    theirs = facts.toDF(*("partner" if c == "id" else f"related_{c}" for c in facts.columns))
+def _with_both(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Join the columns of ``nodes`` to both ends; the partner's start with ``related_``."""
+    partners = nodes.toDF(*("partner" if c == "id" else f"related_{c}" for c in nodes.columns))
     pairs = reusable(pairs, "pairs")
-    return HotKeys(pairs, "partner").join(skew_join(pairs, facts, "id", how), theirs, how)
+    return HotKeys(pairs, "partner").join(skew_join(pairs, nodes, "id"), partners)
 
 
 def related_articles(
-    graph: LinkGraph, count: int = 10, min_shared: int = 3, list_length: int = 256
+    graph: LinkGraph,
+    count: int = 10,
+    min_shared: int = 3,
+    list_length: int = 256,
+    tile_size: int = 256,
 ) -> DataFrame:
     """Give each article its ``count`` nearest among those sharing ``min_shared`` linking pages.
 
-    An ordinary page, with at most ``list_length`` links, adds to the count of each two of its
-    targets, which is bounded work per link. Longer *list pages* are never expanded that way.
-    They are counted by intersecting the lists that two articles are on, for just the pairs that
-    can matter. The result is exact, whatever ``list_length`` is.
+    The 63 longest pages with more than ``list_length`` links are the list pages. That and
+    ``tile_size`` only divide the work; the result is exact whatever they are.
     """
-    nodes = graph.nodes.join(graph.in_degrees(), "id")
-    list_pages = graph.out_degrees().where(f"out_degree > {list_length}").toDF("src", "length")
-    if list_pages.isEmpty():
-        pairs = _cited_together(graph.edges)
-    else:
-        listed = materialize(
-            graph.hot_sources.join(graph.edges, list_pages)
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.expr("sort_array(collect_list((length, src))).src AS lists")),
-            "listed",
-        )
-        ordinary = graph.hot_sources.join(graph.edges, list_pages, "left_anti")
-        candidates = (
-            _cited_together(ordinary)
-            .union(_list_partners(listed, nodes, count, min_shared).selectExpr("*", "0"))
+    sources = graph.out_degrees().withColumnRenamed("id", "src")
+    longest = sources.where(f"out_degree > {list_length}").orderBy(F.desc("out_degree"), "src")
+    list_pages = [row.src for row in reversed(longest.take(_BITS_PER_MASK))]
+    list_number = F.array_position(F.lit(list_pages).cast("array<bigint>"), F.col("src"))
+    edges = graph.edges.withColumn("list", (list_number - 1).cast("int"))
+
+    cited = edges.groupBy(F.col("dst").alias("id")).agg(
+        F.expr("count(*) AS in_degree"),
+        F.expr("bit_or(IF(list < 0, 0, shiftleft(1L, list))) AS lists"),
+    )
+    nodes = reusable(graph.nodes.join(cited, "id"), "cited")
+    pairs = _shared_counts(graph.hot_sources.join(edges.where("list < 0"), sources), tile_size)
+    if len(list_pages) >= min_shared:
+        pairs = (
+            pairs.union(_list_partners(nodes, count, min_shared).selectExpr("*", "0"))
             .groupBy("id", "partner")
             .agg(F.expr("sum(shared_count) AS shared_count"))
         )
-        shared_lists = "coalesce(array_size(array_intersect(lists, related_lists)), 0)"
-        pairs = _with_both(candidates, listed, "left").selectExpr(
-            "id", "partner", f"shared_count + {shared_lists} AS shared_count"
-        )
 
     distance = f"""ln(greatest(in_degree, related_in_degree) / shared_count)
                    / ln({graph.nodes.count()} / least(in_degree, related_in_degree))"""
-    measured = _with_both(pairs.where(f"shared_count >= {min_shared}"), nodes, "inner").selectExpr(
-        "stack(2, title, related_title, related_title, title) AS (title, related_title)",
-        "shared_count",
-        f"{distance} AS link_distance",
+    measured = (
+        _with_both(pairs.where(f"shared_count + {len(list_pages)} >= {min_shared}"), nodes)
+        .withColumn("shared_count", F.expr("shared_count + bit_count(lists & related_lists)"))
+        .where(f"shared_count >= {min_shared}")
+        .selectExpr(
+            "stack(2, title, related_title, related_title, title) AS (title, related_title)",
+            "shared_count",
+            f"{distance} AS link_distance",
+        )
+        .withColumn("nearness", F.round("link_distance", 9))
     )
-    order = [F.round("link_distance", 9), "related_title"]
+    order = ["nearness", "related_title"]
     return best_per_group(measured, ["title"], order, count, "related_rank").select(
         "title", "related_rank", "related_title", "shared_count", "link_distance"
     )

@@ -26,7 +26,7 @@ _FEATURES = (
 )
 
 
-def _sightings(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
+def phrase_sightings(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One row per article and dictionary phrase in its text, with how the phrase stands there.
 
     An occurrence is *free* unless it lies inside one of a longer phrase.
@@ -67,42 +67,42 @@ class MentionDetector:
         classifier = LogisticRegressionModel.load(f"{path}/classifier")
         return cls(spark.read.parquet(f"{path}/phrases"), classifier)
 
-    @classmethod
-    def _train(cls, sightings: DataFrame, linked: DataFrame, path: str) -> "MentionDetector":
-        phrases = write_and_read(
-            linked.selectExpr("phrase", "true AS is_linked")
-            .union(sightings.where("NOT is_linked").select("phrase", "is_linked"))
-            .groupBy("phrase")
-            .agg(F.expr("count_if(is_linked) AS linked_count"), F.expr("count(*) AS seen_count")),
-            f"{path}/phrases",
-        )
-        # An example must look like new text, so its own article is taken out of the counts.
-        examples = _with_features(
-            skew_join(sightings, phrases, "phrase")
-            .withColumn("linked_count", F.expr("linked_count - int(is_linked)"))
-            .withColumn("seen_count", F.expr("seen_count - 1"))
-            .where("linked_count > 0")
-        ).selectExpr("features", "double(is_linked) AS label")
-        # One blank example per outcome is a weak prior, and lets a tiny corpus be fitted too.
-        prior = sightings.sparkSession.range(2, numPartitions=1).select(
-            array_to_vector(F.array_repeat(F.lit(0.0), len(_FEATURES))), F.expr("double(id)")
-        )
-        classifier = LogisticRegression(maxIter=15, regParam=0.001).fit(examples.union(prior))
-        classifier.write().overwrite().save(f"{path}/classifier")
-        # The fitted object holds its training summary, which cannot be sent to executors.
-        return cls(phrases, LogisticRegressionModel.load(f"{path}/classifier"))
-
     def predict(self, articles: DataFrame) -> DataFrame:
         """Score each known phrase in articles of ``article_id, title, text`` from 0 to 1."""
-        scored = self._score(_sightings(articles, self.phrases))
+        scored = self.score(phrase_sightings(articles, self.phrases))
         return scored.select("article_id", "phrase", "score")
 
-    def _score(self, sightings: DataFrame) -> DataFrame:
+    def score(self, sightings: DataFrame) -> DataFrame:
+        """Add ``score`` to the rows of :func:`phrase_sightings`."""
         rows = _with_features(skew_join(sightings, self.phrases, "phrase"))
         score = F.round(vector_to_array(F.col("probability"))[1], 6)
         return self.classifier.transform(rows).withColumn("score", score)
 
 
+def _train(sightings: DataFrame, linked: DataFrame, path: str) -> None:
+    """Fit a model to the training articles' sightings and linked phrases, and save it."""
+    phrases = write_and_read(
+        linked.selectExpr("phrase", "true AS is_linked")
+        .union(sightings.where("NOT is_linked").select("phrase", "is_linked"))
+        .groupBy("phrase")
+        .agg(F.expr("count_if(is_linked) AS linked_count"), F.expr("count(*) AS seen_count")),
+        f"{path}/phrases",
+    )
+    # An example must look like new text, so its own article is taken out of the counts.
+    examples = _with_features(
+        skew_join(sightings, phrases, "phrase")
+        .withColumn("linked_count", F.expr("linked_count - int(is_linked)"))
+        .withColumn("seen_count", F.expr("seen_count - 1"))
+        .where("linked_count > 0")
+    ).selectExpr("features", "double(is_linked) AS label")
+    # One blank example per outcome is a weak prior, and lets a tiny corpus be fitted too.
+    prior = sightings.sparkSession.range(2, numPartitions=1).select(
+        array_to_vector(F.array_repeat(F.lit(0.0), len(_FEATURES))), F.expr("double(id)")
+    )
+    classifier = LogisticRegression(maxIter=15, regParam=0.001).fit(examples.union(prior))
+    classifier.write().overwrite().save(f"{path}/classifier")
+
+
 def detect_mentions(
     articles: DataFrame, model_path: str, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
@@ -110,12 +110,13 @@ def detect_mentions(
     linked = materialize(linked_phrases(articles, prefix), "linked-phrases")
     training = f"NOT {HELD_OUT}"
     sightings = materialize(
-        _sightings(articles, linked.where(training).select("phrase").distinct())
+        phrase_sightings(articles, linked.where(training).select("phrase").distinct())
         .join(linked.selectExpr("*", "true AS is_linked"), ["article_id", "phrase"], "left")
         .fillna(False, "is_linked"),
         "sightings",
     )
-    model = MentionDetector._train(sightings.where(training), linked.where(training), model_path)
-    return model._score(sightings).selectExpr(
+    _train(sightings.where(training), linked.where(training), model_path)
+    model = MentionDetector.load(articles.sparkSession, model_path)
+    return model.score(sightings).selectExpr(
         "article_id", "phrase", f"{HELD_OUT} AS held_out", "is_linked", "score"
     )

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from linkcorpus.operators.pages import build_articles, convert_pages, select_redirects
 from linkcorpus.operators.redirects import apply_redirects, retarget_articles
 from linkcorpus.runtime.files import require_apart
-from linkcorpus.runtime.scratch import ScratchTable
-from linkcorpus.runtime.skew import best_per_group
+from linkcorpus.runtime.scratch import materialize, scratch_scope
 from linkcorpus.schemas import DEFAULT_PREFIX, RECORD
 from linkcorpus.sources.corpus import write_articles, write_json_lines
 from linkcorpus.sources.dump import DEFAULT_WIKI, scan_dump, scan_shards
-from linkcorpus.sources.page_xml import OK, parse_pages
+from linkcorpus.sources.page_xml import OK, damaged_exports, parse_exports, parse_pages
 
 EXPORTED_ARTICLE = f"page_id bigint, {RECORD}"
 
@@ -42,8 +41,8 @@ def process_dump(
     if not redirect_links:
         write_articles(build_articles(pages, prefix), output_path)
         return
-    with ScratchTable("converted-pages") as table:
-        converted = table.save(convert_pages(pages, prefix))
+    with scratch_scope(spark):
+        converted = materialize(convert_pages(pages, prefix), "converted-pages")
         articles = converted.where("text IS NOT NULL").select("title", "text", "links")
         redirects = select_redirects(converted, prefix)
         write_articles(apply_redirects(articles, redirects, keep_linkless), output_path)
@@ -59,19 +58,17 @@ def process_exports(
     its ``page_id``, with redirects applied, and whether or not it has links.
     """
     require_apart(exports.sparkSession, output_path, quarantine_path)
-    parsed = parse_pages(exports, strict=False).withColumn(
-        "page_xml", F.expr(f"IF(status = '{OK}', NULL, page_xml)")
-    )
-    with ScratchTable("parsed-exports") as all_rows, ScratchTable("current-pages") as current:
-        parsed = all_rows.save(parsed)
-        damaged = parsed.where(f"status != '{OK}'").select("export_id", "status", "page_xml")
-        damaged.write.parquet(quarantine_path, mode="overwrite")
+    parsed = parse_exports(exports)
+    with scratch_scope(exports.sparkSession):
+        converted = materialize(convert_pages(parsed, prefix), "converted-exports")
+        damaged_exports(converted).write.parquet(quarantine_path, mode="overwrite")
 
-        latest_first = [F.desc("received_at"), F.desc("export_id")]
-        sound = parsed.where(f"status = '{OK}'")
-        pages = best_per_group(sound, ["page_id"], latest_first, 1, "age")
-        pages = pages.select("page_id", "title", "ns", "redirect", "wikitext")
-        converted = current.save(convert_pages(pages, prefix))
-        articles = converted.where("text IS NOT NULL").select("page_id", "title", "text", "links")
-        redirects = select_redirects(converted, prefix)
-        write_json_lines(retarget_articles(articles, redirects, "page_id"), output_path)
+        # Repeats are settled on three narrow columns, so that text is not shuffled for it.
+        latest = converted.where(f"status = '{OK}'").groupBy("page_id")
+        latest = latest.agg(F.expr("max((received_at, export_id)).export_id AS export_id"))
+        pages = converted.join(latest, "export_id", "left_semi")
+        articles = pages.where("text IS NOT NULL").select(
+            "export_id", "page_id", "title", "text", "links"
+        )
+        retargeted = retarget_articles(articles, select_redirects(pages, prefix), "export_id")
+        write_json_lines(retargeted.drop("export_id"), output_path)

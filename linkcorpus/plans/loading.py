@@ -2,19 +2,19 @@
 
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcorpus.operators.pages import IS_ARTICLE
 from linkcorpus.runtime.files import require_apart
-from linkcorpus.runtime.scratch import ScratchTable, write_and_read
+from linkcorpus.runtime.scratch import materialize, scratch_scope, write_and_read
 from linkcorpus.schemas import PAGE
 from linkcorpus.sources.corpus import OK, validate_json_lines
 from linkcorpus.sources.dump import DEFAULT_WIKI, Shard, list_shards, scan_dump
 from linkcorpus.sources.keyed_table import KeyedTable
 from linkcorpus.sources.page_xml import parse_pages
 
-_SHARD = "path string, file_name string, dump_date string, first_id bigint, last_id bigint"
 _SHARD_REPORT = (
     "file_name string, dump_date string, first_id bigint, last_id bigint, "
     "page_count bigint, article_count bigint, redirect_count bigint, out_of_range bigint"
@@ -30,7 +30,7 @@ def read_loaded_pages(spark: SparkSession, table_path: str) -> DataFrame:
 def _load_shards(spark: SparkSession, shards: tuple[Shard, ...], table_path: str) -> DataFrame:
     """Replace the partitions of these shards, and report what the table now holds for them."""
     # One row per shard of this group, so its size is bounded by ``shards_per_commit``.
-    listed = spark.createDataFrame(list(shards), _SHARD).drop("path")
+    listed = spark.createDataFrame(pa.Table.from_pylist([s._asdict() for s in shards])).drop("path")
     (
         parse_pages(scan_dump(spark, [shard.path for shard in shards]))
         .join(F.broadcast(listed.select("file_name", "dump_date")), "file_name")
@@ -87,8 +87,8 @@ def load_corpus(lines: DataFrame, table_path: str, quarantine_path: str) -> Data
     checked = validate_json_lines(lines).withColumn(
         "json_line", F.expr(f"IF(status = '{OK}', NULL, json_line)")
     )
-    with ScratchTable("checked-lines") as table:
-        checked = table.save(checked)
+    with scratch_scope(lines.sparkSession):
+        checked = materialize(checked, "checked-lines")
         sound = checked.where(f"status = '{OK}'").select("line_id", "title", "text", "links")
         damaged = checked.where(f"status != '{OK}'").select("line_id", "status", "json_line")
         articles = write_and_read(sound, table_path)

@@ -3,10 +3,16 @@
 Results that are read more than once, and the state of iterative jobs, are written as Parquet
 under ``spark.checkpoint.dir``. That cuts the lineage, survives the loss of any executor, lets
 each reader prune columns, and gives the planner real sizes instead of estimates.
+
+Everything goes into a new subfolder that the application makes for itself, and nothing outside
+that subfolder is ever removed.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +21,7 @@ from linkcorpus.runtime.files import hadoop_path
 from linkcorpus.runtime.sizes import is_small
 
 _run_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -22,18 +29,17 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     return f"file://{tempfile.gettempdir()}"
 
 
 def _run_folder(spark: SparkSession) -> str:
-    """A folder that this application makes for itself and that goes when it exits."""
+    """The application's own folder, which goes when it exits."""
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _run_folders:
-        folder = f"{shared}/linkcorpus-{uuid.uuid4().hex}"
-        file_system, location = hadoop_path(spark, folder)
+        file_system, location = hadoop_path(spark, f"{shared}/linkcorpus-{uuid.uuid4().hex}")
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)
         _run_folders[key] = location.toString()
@@ -41,13 +47,37 @@ def _run_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder, good until the application exits."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """A new path, good until the enclosing :func:`scratch_scope` or the application ends."""
+    return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+class _ScratchFolder:
+    """A new scratch path that can be given up early."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self.path = scratch_path(spark, label)
+
+    def remove(self) -> None:
+        file_system, location = hadoop_path(self._spark, self.path)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends."""
+    folder = _ScratchFolder(spark, "scope")
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as a Parquet table, replacing an earlier one, and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -62,11 +92,11 @@ def reusable(rows: DataFrame, label: str) -> DataFrame:
 
 
 class ScratchTable:
-    """A scratch table that is replaced step by step, keeping only its latest contents."""
+    """The state of a loop: a scratch table of which only the latest contents are kept."""
 
     def __init__(self, label: str) -> None:
         self._label = label
-        self._stored: tuple[SparkSession, str] | None = None
+        self._folder: _ScratchFolder | None = None
         self.metrics: dict[str, Any] = {}
 
     def save(self, rows: DataFrame, **metrics: Column) -> DataFrame:
@@ -77,19 +107,18 @@ class ScratchTable:
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *(m.alias(name) for name, m in metrics.items()))
-        path = scratch_path(rows.sparkSession, self._label)
-        stored = write_and_read(rows, path)
+        folder = _ScratchFolder(rows.sparkSession, self._label)
+        stored = write_and_read(rows, folder.path)
         self.drop()
-        self._stored = (rows.sparkSession, path)
+        self._folder = folder
         self.metrics = observation.get if metrics else {}
         return stored
 
     def drop(self) -> None:
         """Delete the files that the last :meth:`save` wrote."""
-        if self._stored is not None:
-            file_system, location = hadoop_path(*self._stored)
-            file_system.delete(location, True)
-            self._stored = None
+        if self._folder is not None:
+            self._folder.remove()
+            self._folder = None
 
     def __enter__(self) -> "ScratchTable":
         return self

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from functools import cached_property
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,8 +82,10 @@ class HotKeys:
             .take(_KEYS_EXAMINED_PER_PARTITION * partitions)
         )
         rows_per_task = sum(count for _, count in most_frequent) / partitions
-        hot = [(key, ceil(n / rows_per_task)) for key, n in most_frequent if n > rows_per_task]
-        return spark.createDataFrame(hot, "_key_hash bigint, _tasks int") if hot else None
+        tasks = {key: ceil(n / rows_per_task) for key, n in most_frequent if n > rows_per_task}
+        if not tasks:
+            return None
+        return spark.createDataFrame(pa.table({"_key_hash": [*tasks], "_tasks": [*tasks.values()]}))
 
 
 def skew_join(facts: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:

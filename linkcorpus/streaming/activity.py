@@ -5,14 +5,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkcorpus.runtime.skew import HotKeys
 from linkcorpus.sources.keyed_table import KeyedTable
 from linkcorpus.streaming.job import StreamingJob
 
-_HOUR_START = "timestamp_seconds(floor(unix_seconds(edited_at) / 3600) * 3600)"
-_IS_LATE = "received_at > edited_at + INTERVAL 1 HOUR"
+_SECONDS_PER_HOUR = 3600
 
-_CELL = "hour_start timestamp, ns string"
+_CELL = "hour bigint, ns string"
 _EDIT = f"{_CELL}, rev_id bigint, page_id bigint, is_deleted boolean, is_late boolean"
 _COUNTS = f"{_CELL}, edit_count bigint, deletion_count bigint, page_count bigint, late_count bigint"
 
@@ -21,35 +19,34 @@ class EditActivity(StreamingJob):
     """Exact counts of edits, deletions and edited pages per UTC hour and namespace.
 
     An edit received more than an hour after it was made counts only as late. Edits are stored
-    by ``rev_id``, so a second delivery replaces the first, and each batch counts again just the
-    hours it touches.
+    by ``rev_id``, so a second delivery replaces the first. Each batch counts again just the
+    hours it touches, and that filter reaches the Parquet scan.
     """
 
     @cached_property
     def _edits(self) -> KeyedTable:
-        return self._table("edits", _EDIT, "hour_start", "ns", "rev_id")
+        return self._table("edits", _EDIT, "hour", "ns", "rev_id")
 
     @cached_property
     def _counts(self) -> KeyedTable:
-        return self._table("counts", _COUNTS, "hour_start", "ns")
+        return self._table("counts", _COUNTS, "hour", "ns")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         edits = batch.selectExpr(
-            f"{_HOUR_START} AS hour_start",
+            f"floor(unix_seconds(edited_at) / {_SECONDS_PER_HOUR}) AS hour",
             "ns",
             "rev_id",
             "page_id",
             "is_deleted",
-            f"{_IS_LATE} AS is_late",
+            "received_at > edited_at + INTERVAL 1 HOUR AS is_late",
         )
         self._edits.update(edits.distinct(), version)
 
-        touched = self._edits.changes(version).select("hour_start", "ns").distinct()
-        stored = self._edits.read(version)
+        hours = [row.hour for row in edits.select("hour").distinct().collect()]
         counts = (
-            HotKeys(stored, "hour_start", "ns")
-            .join(stored, touched, "left_semi")
-            .groupBy("hour_start", "ns")
+            self._edits.read(version)
+            .where(F.col("hour").isin(hours))
+            .groupBy("hour", "ns")
             .agg(
                 F.expr("count_if(NOT is_late) AS edit_count"),
                 F.expr("count_if(NOT is_late AND is_deleted) AS deletion_count"),
@@ -60,4 +57,5 @@ class EditActivity(StreamingJob):
         self._counts.update(counts, version)
 
     def result(self) -> DataFrame:
-        return self._counts.read()
+        hour_start = f"timestamp_seconds(hour * {_SECONDS_PER_HOUR}) AS hour_start"
+        return self._counts.read().selectExpr(hour_start, "* EXCEPT (hour)")

@@ -3,7 +3,6 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linkcorpus.operators.edits import VERSION, blank_deleted, winning_edits
 from linkcorpus.operators.pages import build_articles, convert_pages
@@ -12,7 +11,7 @@ from linkcorpus.runtime.sizes import spread
 from linkcorpus.schemas import RECORD
 from linkcorpus.sources.corpus import read_articles, write_json_lines
 from linkcorpus.sources.keyed_table import KeyedTable
-from linkcorpus.sources.page_xml import OK, parse_pages
+from linkcorpus.sources.page_xml import damaged_exports, parse_exports
 from linkcorpus.streaming.job import StreamingJob
 
 
@@ -20,16 +19,15 @@ class ExportConverter(StreamingJob):
     """Append the article of every page export as gzip JSON lines; quarantine damaged exports."""
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        kept_xml = F.expr(f"IF(status = '{OK}', NULL, page_xml)")
-        parsed = parse_pages(spread(batch), strict=False).withColumn("page_xml", kept_xml).persist()
+        parsed = parse_exports(spread(batch)).persist()
         try:
             articles = build_articles(parsed, self._prefix)
             write_json_lines(
                 articles.select("export_id", "page_id", "title", "text", "links"),
                 f"{self._folder}/articles/batch-{version}",
             )
-            damaged = parsed.where(f"status != '{OK}'").select("export_id", "status", "page_xml")
-            damaged.write.parquet(f"{self._folder}/quarantine/batch-{version}", mode="overwrite")
+            quarantine = f"{self._folder}/quarantine/batch-{version}"
+            damaged_exports(parsed).write.parquet(quarantine, mode="overwrite")
         finally:
             parsed.unpersist()
 

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from linkcorpus.runtime.scratch import scratch_scope
 from linkcorpus.schemas import DEFAULT_PREFIX
 from linkcorpus.sources.keyed_table import KeyedTable
 
@@ -46,11 +47,15 @@ class StreamingJob(ABC):
 
     def _start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         return (
-            stream.writeStream.foreachBatch(lambda batch, number: self.apply(batch, number + 1))
+            stream.writeStream.foreachBatch(self._take_batch)
             .option("checkpointLocation", f"{self._folder}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
+    def _take_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self._spark):
+            self.apply(batch, number + 1)
+
     def _table(self, name: str, schema: str, *keys: str) -> KeyedTable:
         return KeyedTable(self._spark, f"{self._folder}/{name}", schema, keys)

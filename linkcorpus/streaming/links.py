@@ -3,20 +3,17 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkcorpus.operators.edits import VERSION, as_versions, blank_deleted
 from linkcorpus.operators.link_reports import article_target_counts
 from linkcorpus.operators.pages import IS_ARTICLE, convert_pages
-from linkcorpus.runtime.scratch import ScratchTable
+from linkcorpus.runtime.scratch import materialize
 from linkcorpus.runtime.sizes import spread
-from linkcorpus.runtime.skew import rows_for, skew_join
+from linkcorpus.runtime.skew import number_within, rows_for, skew_join
 from linkcorpus.schemas import DEFAULT_PREFIX
 from linkcorpus.sources.keyed_table import KeyedTable
 from linkcorpus.streaming.job import StreamingJob
 
-_BEFORE_ALL_HOURS = -(2**62)
-
 
 class TargetCounts(StreamingJob):
     """Running counts of links and linking articles per page, from a stream of new articles."""
@@ -31,42 +28,20 @@ class TargetCounts(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        with ScratchTable("batch-counts") as scratch:
-            added = scratch.save(article_target_counts(batch, self._redirects, self._prefix))
-            before = rows_for(self._counts.read(version - 1), added, "target")
-            before = before.toDF("target", "links", "articles")
-            totals = added.join(before, "target", "left").selectExpr(
-                "target",
-                "link_count + coalesce(links, 0) AS link_count",
-                "article_count + coalesce(articles, 0) AS article_count",
-            )
-            self._counts.update(totals, version)
+        added = materialize(article_target_counts(batch, self._redirects, self._prefix), "counts")
+        before = rows_for(self._counts.read(version - 1), added, "target")
+        before = before.toDF("target", "links", "articles")
+        totals = added.join(before, "target", "left").selectExpr(
+            "target",
+            "link_count + coalesce(links, 0) AS link_count",
+            "article_count + coalesce(articles, 0) AS article_count",
+        )
+        self._counts.update(totals, version)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
 
-def _with_previous(versions: DataFrame) -> DataFrame:
-    """Add the ``state`` of the page's version before each one as ``previous``.
-
-    A busy page's history is not sorted in one task. Each hour of it is sorted on its own, and
-    takes over the last state of the page's preceding hour.
-    """
-    hour = f"coalesce(unix_seconds(edited_at) div 3600, {_BEFORE_ALL_HOURS})"
-    hourly = versions.selectExpr("*", f"{hour} AS hour")
-    handed_over = (
-        hourly.groupBy("page_id", "hour")
-        .agg(F.expr("max_by(state, (edited_at, rev_id)) AS closing"))
-        .selectExpr(
-            "page_id", "hour", "lag(closing) OVER (PARTITION BY page_id ORDER BY hour) AS opening"
-        )
-    )
-    within_hour = "lag(state) OVER (PARTITION BY page_id, hour ORDER BY edited_at, rev_id)"
-    return hourly.join(handed_over, ["page_id", "hour"]).selectExpr(
-        *versions.columns, f"coalesce({within_hour}, opening) AS previous"
-    )
-
-
 class LinkChangeLog(StreamingJob):
     """A log of the link targets that each edit added to and removed from its page.
 
@@ -94,20 +69,20 @@ class LinkChangeLog(StreamingJob):
 
         new = self._versions.changes(version).select(*known.columns)
         earlier = skew_join(known, new.select("page_id").distinct(), "page_id", "left_semi")
-        history = (
-            new.withColumn("is_new", F.lit(True))
-            .unionByName(earlier.withColumn("is_new", F.lit(False)))
-            .selectExpr("page_id", "edited_at", "rev_id", "(targets, is_new) AS state")
+        history = new.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
+        history = number_within(history, "page_id", ["edited_at", "rev_id"], "place")
+        previous = history.selectExpr(
+            "page_id", "place + 1 AS place", "(targets, is_new) AS previous"
         )
         targets_before = "coalesce(previous.targets, array())"
         entries = (
-            _with_previous(history)
-            .where("state.is_new OR previous.is_new")
+            history.join(previous, ["page_id", "place"], "left")
+            .where("is_new OR previous.is_new")
             .selectExpr(
                 "rev_id",
                 "page_id",
-                f"array_except(state.targets, {targets_before}) AS added",
-                f"array_except({targets_before}, state.targets) AS removed",
+                f"array_except(targets, {targets_before}) AS added",
+                f"array_except({targets_before}, targets) AS removed",
             )
         )
         self._log.update(entries, version)

@@ -167,7 +167,8 @@ def test_related_articles_are_exact_whatever_counts_as_a_list(spark, tmp_path, l
     ordinary = [(t, end) for t in titles for end in rng.sample(titles[:40], rng.randint(1, 9))]
     lists = [(f"List{n}", end) for n in range(5) for end in rng.sample(titles, 70 - 4 * n)]
     folder = write_graph(tmp_path, ordinary + lists)
-    found = related.related_articles(queries.stored_graph(spark, folder), list_length=list_length)
+    stored = queries.stored_graph(spark, folder)
+    found = related.related_articles(stored, list_length=list_length, tile_size=3)
     assert_same_rows(found, tables.run_sql(folder, queries.RELATED_ARTICLES_SQL).to_pylist())
 
 
