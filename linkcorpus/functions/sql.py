@@ -31,16 +31,18 @@ def let(bindings: dict[str, str], body: str) -> str:
 def running(items: str, initial: str, step: Callable[[str, str], str]) -> str:
     """List every state of a fold: element ``i`` is the state before item ``i``.
 
-    ``items`` is the name of an array, and ``step(state, item)`` gives the next state. Appending
-    copies an array, so the states are gathered in short runs that are flattened at the end.
+    ``items`` is the name of an array, and ``step(state, item)`` gives the next state. Spark
+    copies a fold's state at every step, so gathering all states in one fold would be quadratic.
+    One fold finds the state at the start of each short run, and the runs are then filled in.
     """
-    return f"""
-        flatten(aggregate(
-            sequence(1, array_size({items}) + 1, {_RUN_LENGTH}),
-            array(array({initial})),
-            (runs, run_start) -> array_append(runs, slice(
-                aggregate(
-                    slice({items}, run_start, {_RUN_LENGTH}),
-                    slice(element_at(runs, -1), -1, 1),
-                    (run, item) -> array_append(run, {step("element_at(run, -1)", "item")})),
-                2, {_RUN_LENGTH}))))"""
+    items_of_run = f"slice({items}, run * {_RUN_LENGTH} + 1, {_RUN_LENGTH})"
+    last_run = f"int(array_size({items}) div {_RUN_LENGTH})"
+    after_run = f"aggregate({items_of_run}, starts[run], (state, item) -> {step('state', 'item')})"
+    starts = f"""
+        aggregate(slice(sequence(0, {last_run}), 1, {last_run}), array({initial}),
+                  (starts, run) -> array_append(starts, {after_run}))"""
+    next_state = step("element_at(states, -1)", "item")
+    within_run = f"""
+        slice(aggregate({items_of_run}, array(run_start),
+                        (states, item) -> array_append(states, {next_state})), 1, {_RUN_LENGTH})"""
+    return f"flatten(transform({starts}, (run_start, run) -> {within_run}))"

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkcorpus.runtime.scratch import ScratchTable, materialize
+from linkcorpus.runtime.sizes import broadcast_limit
 from linkcorpus.runtime.skew import HotKeys
 
 # Link graphs are shallow. What is still moving after this many steps is crawling along a trail.
 _STEPS_BEFORE_SHORTCUTS = 10
 _MAX_TRAIL_WIDTH = 3
 
+_ROW_BYTES = 24
+
 
 def _trail_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
     """Yield edges that stand for paths of 2, 4, 8, ... edges along trails.
@@ -59,9 +62,12 @@ def spread_least(labels: DataFrame, edges: DataFrame) -> DataFrame:
     hot = HotKeys(edges, "src")
     shortcuts = _trail_shortcuts(edges)
     state = labels.selectExpr("id", "label", "true AS is_new")
+    has_few_news = False
     for step in count(1):
         news = state.where("is_new").selectExpr("id AS src", "label")
-        offers = hot.join(edges, news).selectExpr("dst", "label + cost", "NULL")
+        # Most steps have few news, and the edges then need not be shuffled.
+        reached = edges.join(F.broadcast(news), "src") if has_few_news else hot.join(edges, news)
+        offers = reached.selectExpr("dst", "label + cost", "NULL")
         improved = (
             state.selectExpr("id", "label AS offer", "label AS held")
             .union(offers)
@@ -71,5 +77,6 @@ def spread_least(labels: DataFrame, edges: DataFrame) -> DataFrame:
         state = table.save(improved, changed=F.expr("count_if(is_new)"))
         if table.metrics["changed"] == 0:
             return state.select("id", "label")
+        has_few_news = table.metrics["changed"] * _ROW_BYTES <= broadcast_limit(edges.sparkSession)
         if step >= _STEPS_BEFORE_SHORTCUTS and (longer := next(shortcuts, None)) is not None:
             edges = edges.unionByName(longer)

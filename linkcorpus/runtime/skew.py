@@ -58,8 +58,10 @@ class HotKeys:
         return facts.join(other, [*self._keys, "_salt"], how).drop("_salt")
 
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
+        # Equal values hash alike only if they have the same type.
+        keys = [F.col(key).try_cast(self._rows.schema[key].dataType) for key in self._keys]
         return (
-            rows.withColumn("_key_hash", F.xxhash64(*self._keys))
+            rows.withColumn("_key_hash", F.xxhash64(*keys))
             .join(F.broadcast(self._shares), "_key_hash", "left")
             .withColumn("_salt", F.expr(salt))
             .drop("_key_hash", "_tasks")
@@ -120,7 +122,8 @@ def number_within(
     """Number all rows of each group from 1, without sorting a whole group in one task.
 
     The table is cut into ranges of (group, order). Each range numbers its own rows, and a group
-    that began in an earlier range adds the rows it had there. ``order`` must leave no ties.
+    that began in an earlier range adds the rows it had there. ``group`` must not be null, and
+    ``order`` must leave no ties.
     """
     if is_small(rows):
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(group).orderBy(*order)))

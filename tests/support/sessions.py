@@ -14,6 +14,10 @@ def local_session(shared_folder):
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            # These only cut the overhead of many tiny jobs.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     if spark.sparkContext.getCheckpointDir() is None:

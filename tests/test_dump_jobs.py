@@ -4,6 +4,7 @@ import bz2
 import gzip
 import json
 import random
+from itertools import batched
 
 import pytest
 
@@ -117,6 +118,15 @@ def test_no_page_is_lost_or_doubled_between_splits(spark, tmp_path, name, split_
         assert_same_rows(scanned, [(name, page) for page in pages])
 
 
+@pytest.mark.parametrize("split_bytes", [101, 997, 20_011])
+def test_a_file_of_many_bzip2_streams_is_split_too(spark, tmp_path, split_bytes):
+    pages = [page_xml(n, f"Page {n}", wikitext="é" * (n % 40)) for n in range(600)]
+    streams = (bz2.compress("\n".join(some).encode()) for some in batched(pages, 5))
+    (tmp_path / "multistream.xml.bz2").write_bytes(b"".join(streams))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        assert_same_rows(scan_dump(spark, str(tmp_path)).select("page_xml"), zip(pages))
+
+
 def test_only_the_shards_of_the_date_are_read(spark, tmp_path):
     wanted = [shard(1, 1, 5), shard("", 6, 9)]
     others = [

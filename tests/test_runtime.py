@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkcorpus import build_articles, explode_links, parse_pages, scan_dump
 from linkcorpus.queries import redirects
-from linkcorpus.runtime.scratch import ScratchTable, scratch_path
+from linkcorpus.runtime.scratch import ScratchTable, materialize, scratch_path, scratch_scope
 from linkcorpus.runtime.skew import best_per_group, number_within, skew_join
 from tests.support.comparing import assert_same_rows
 from tests.support.sessions import physical_plan, settings
@@ -31,7 +31,7 @@ def largest_task_share(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_skew_join_gives_the_rows_of_a_plain_join(spark, lopsided, how):
-    other = spark.range(700).selectExpr("id % 500 AS key", "id AS value")
+    other = spark.range(700).selectExpr("int(id % 500) AS key", "id AS value")
     assert_same_rows(skew_join(lopsided, other, "key", how), lopsided.join(other, "key", how))
 
 
@@ -66,6 +66,15 @@ def test_scratch_tables_live_in_the_configured_folder_and_replace_themselves(spa
     assert not any(file.exists() for file in later)
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    outside = materialize(spark.range(3), "outside")
+    with scratch_scope(spark):
+        inside = [Path(urlparse(file).path) for file in materialize(outside, "inside").inputFiles()]
+        assert all(file.exists() for file in inside)
+    assert inside and not any(file.exists() for file in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
