@@ -107,6 +107,15 @@ def test_output_may_not_hold_the_dump(spark, tmp_path):
     assert (tmp_path / "dump.xml").exists()
 
 
+def test_a_mistyped_date_leaves_the_earlier_output(spark, tmp_path):
+    write_dump(tmp_path / "dump" / shard(1, 1, 9), PAGES)
+    earlier = tmp_path / "out" / "part-earlier"
+    write_dump(earlier, [])
+    with pytest.raises(SystemExit, match="no enwiki shards for 20990101"):
+        cli.main(["process-dump", f"{tmp_path}/dump", f"{tmp_path}/out", "--date", "20990101"])
+    assert earlier.exists()
+
+
 @pytest.mark.parametrize("name", ["a dump+1%.xml", "dump.xml.bz2"])
 @pytest.mark.parametrize("split_bytes", [9_973, 70_001])
 def test_no_page_is_lost_or_doubled_between_splits(spark, tmp_path, name, split_bytes):
