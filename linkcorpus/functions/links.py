@@ -3,45 +3,54 @@
 from collections.abc import Callable
 
 from linkcorpus.functions.marks import ANCHOR, CLOSE, INTERNAL, MARKS, OPEN, PLACEHOLDER
-from linkcorpus.functions.rewriting import Replace, Sweep
+from linkcorpus.functions.rewriting import SKIPPED, Replace, Sweep, skipping
 from linkcorpus.functions.sql import let, literal, running
 from linkcorpus.functions.text import holds_any
 from linkcorpus.functions.titles import canonical_target, canonical_title, page_url
 
-# A link with an empty anchor is deleted, but only after its sweep, or the text closing up around
-# it could be taken for a link too. The patterns capture such a link's closing bracket, which no
-# target or anchor can hold, and write it at both ends for this rule to find.
+
+def _marked(target: str) -> str:
+    """The replacement for a link whose pattern captures either ``anchor`` or ``empty``.
+
+    A link with an empty anchor is deleted, but only after its sweep, or the text closing up
+    around it could be taken for a link too. ``empty`` is such a link's closing bracket, which no
+    target or anchor can hold. It is written at both ends for ``_EMPTY_LINKS`` to find.
+    """
+    return OPEN + "${empty}" + target + ANCHOR + "${anchor}${empty}" + CLOSE
+
+
 _EMPTY_LINKS = Sweep((f"{OPEN}]",), rf"{OPEN}\][^\]]*+\]{CLOSE}")
 
 _SCHEME = r"[\p{L}\p{N}_]++://"
+_ADDRESS_AND_LABEL = r"(?<target>[^ \]\n]*+)(?:(?<anchor>[^\]\n]++)\]|(?<empty>\]))"
 
-# If one opening has no closing bracket on its line, no later one has. The rest of that line is
-# then written back in one piece, after a set of bare marks that the next rule takes out.
+# [scheme://address label]. A skipped line leaves a set of bare marks, which are taken out again.
 EXTERNAL_LINKS = (
     Sweep(
         ("://",),
-        rf"\[(?={_SCHEME})"
-        rf"(?:{_SCHEME}([^ \]\n]*+)(?:([^\]\n]++)\]|(\]))|(?<=(\[))([^\n]*+))",
-        f"{OPEN}$3$1{ANCHOR}$2$3{CLOSE}$4$5",
+        rf"\[(?={_SCHEME})(?:{_SCHEME}{_ADDRESS_AND_LABEL}|{skipping(r'\[', r'[^\n]*+')})",
+        _marked("${target}") + SKIPPED,
     ),
-    Replace(f"{OPEN}{ANCHOR}{CLOSE}"),
+    Replace(OPEN + ANCHOR + CLOSE),
     _EMPTY_LINKS,
 )
 
+# [[title|label]], split at the last pipe.
 PIPED_LINKS = (
     Sweep(
         ("[[",),
-        r"\[\[:?+((?>[^\[\]]*(?=\|)))\|(?:([^\[\]]++)\]|(\]))\]",
-        f"{OPEN}$3{INTERNAL}$1{ANCHOR}$2$3{CLOSE}",
+        r"\[\[:?+(?<target>(?>[^\[\]]*(?=\|)))\|(?:(?<anchor>[^\[\]]++)\]|(?<empty>\]))\]",
+        _marked(INTERNAL + "${target}"),
     ),
     _EMPTY_LINKS,
 )
 
+# [[title]].
 PLAIN_LINKS = (
     Sweep(
         ("[[",),
-        r"\[\[:?+(?:([^\[\]|]++)\]|(\]))\]",
-        f"{OPEN}$2{INTERNAL}$1{ANCHOR}$1$2{CLOSE}",
+        r"\[\[:?+(?:(?<anchor>[^\[\]|]++)\]|(?<empty>\]))\]",
+        _marked(INTERNAL + "${anchor}"),
     ),
     _EMPTY_LINKS,
 )

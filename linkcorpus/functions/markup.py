@@ -8,7 +8,7 @@ every later opening. Patterns start with a literal where they can, which Java fi
 from linkcorpus.functions.entities import decoded_entities
 from linkcorpus.functions.links import EXTERNAL_LINKS, PIPED_LINKS, PLAIN_LINKS, without_marks
 from linkcorpus.functions.marks import CLOSE, MARKS, OPEN, PLACEHOLDER
-from linkcorpus.functions.rewriting import Replace, Rule, Steps, Sweep, rewrite
+from linkcorpus.functions.rewriting import SKIPPED, Replace, Rule, Steps, Sweep, rewrite, skipping
 from linkcorpus.functions.sql import literal
 from linkcorpus.functions.templates import without_templates
 from linkcorpus.functions.text import trim_space
@@ -16,7 +16,7 @@ from linkcorpus.functions.text import trim_space
 
 def _enclosed(trigger: str, opening: str, ending: str) -> Sweep:
     """Remove each opening through the next ending; without one, keep the rest of the text."""
-    return Sweep((trigger,), f"{opening}(?s:.*?(?:{ending})|(?<=({opening}))(.*))", "$1$2")
+    return Sweep((trigger,), f"{opening}(?s:.*?(?:{ending})|{skipping(opening, '.*')})", SKIPPED)
 
 
 _LANGUAGE_LINK = r"\[\[[a-z]{2}[\p{L}\p{N}_-]*+:[^:\]]++\]\]"
@@ -26,8 +26,9 @@ _LANGUAGE_LINKS = rf"{_LANGUAGE_LINK}(?:\n{_LANGUAGE_LINK})*+"
 LANGUAGE_BLOCK = (
     Sweep(
         ("\n[[",),
-        rf"\n(?={_LANGUAGE_LINK})(?:{_LANGUAGE_LINKS}(?=\n?\z)|(?<=(\n))({_LANGUAGE_LINKS}))",
-        "$1$2",
+        rf"\n(?={_LANGUAGE_LINK})"
+        rf"(?:{_LANGUAGE_LINKS}(?=\n?\z)|{skipping(r'\n', _LANGUAGE_LINKS)})",
+        SKIPPED,
     ),
 )
 
@@ -38,14 +39,19 @@ NON_PROSE = (
 
 TAGS = (_enclosed("<", "<", ">"),)
 
-HEADINGS = (
-    Sweep(("==",), r"=(=+)\s*+((?:(?!\s*+=\1)(?:[^=\s]++|[^\S\n]++|=++))*+)\s*+=\1", "$2"),
-)
+# Both of these follow a first equals sign. A heading has equal runs of them around a one-line
+# title, which advances a word or a run at a time. A ruler is a long run with no other in reach;
+# it would end up as its own empty heading, but only after every longer opening had been tried.
+_HEADING = r"(=+)\s*+((?:(?!\s*+=\1)(?:[^=\s]++|[^\S\n]++|=++))*+)\s*+=\1"
+_RULER = r"(?=={63})(?!=*+\s*+(?:[^\n]*|[^\n]*+\s*+)={32})=(?:==)*+"
+
+HEADINGS = (Sweep(("==",), f"=(?:{_RULER}|{_HEADING})", "$2"),)
 
 CATEGORY = r"\[\[Category:([^\[\]]*+)\]\]"
 
 CATEGORIES = (Sweep(("[[Category:",), CATEGORY),)
 
+# One cell per line; then table, row and end lines are emptied; then cells lose their formatting.
 TABLES = (
     Replace("||", "\n|"),
     Sweep(("\n{|", "\n|"), r"\n(?:\{\||\|[-}])[^\n]*+(?=\n)", "\n"),
@@ -56,7 +62,10 @@ _BRACKETS = (Replace("["), Replace("]"))
 
 
 def _emphasis(quote: str) -> tuple[Rule, ...]:
-    """Italics get ``quote`` around them, which keeps the last rule from seeing new quotes."""
+    """Bold italics, bold, italic quotations, italics and doubled quotes, in that order.
+
+    Italics get ``quote`` around them, which keeps the last rule from seeing new quotes.
+    """
     return (
         Sweep(("'''''",), "'''''([^']*+)'''''", "$1"),
         Sweep(("'''",), r"'''([^\n]*?)'''", "$1"),
@@ -90,8 +99,8 @@ def _embeds_of(namespace: str, keep_captions: bool) -> Steps:
     inner_link = r"\[\[.*?\]\]"
     until_unclosed = Sweep(
         openings,
-        rf"(?s)\[\[(?={head})(?:{head}((?:{words}|{inner_link})*+)\]\]|(?<=(\[\[))(.*))",
-        f"{OPEN}$1{CLOSE}$2$3",
+        rf"(?s)\[\[(?={head})(?:{head}((?:{words}|{inner_link})*+)\]\]|{skipping(r'\[\[', '.*')})",
+        f"{OPEN}$1{CLOSE}{SKIPPED}",
     )
     after_unclosed = Sweep(
         openings,

@@ -49,6 +49,18 @@ class Steps:
 
 Rule = Replace | Sweep | Steps
 
+SKIPPED = "${opening}${skipped}"
+"""The part of a replacement that writes back what :func:`skipping` matched, if it did."""
+
+
+def skipping(opening: str, skipped: str) -> str:
+    """A last alternative for a pattern, after its fixed-length ``opening`` found no end.
+
+    It takes the ``skipped`` text along, so that the sweep does not search the same text for an
+    end from every later opening. ``skipped`` must be sure to match.
+    """
+    return f"(?<=(?<opening>{opening}))(?<skipped>{skipped})"
+
 
 def rewrite(text: str, rules: Sequence[Rule]) -> str:
     """Apply ``rules`` in order. Null stays null.

@@ -4,6 +4,7 @@ A template opens at ``{{`` and ends where the single braces since then balance.
 ends takes the rest of the text. Braces outside templates are ordinary characters.
 """
 
+from linkcorpus.functions.rewriting import SKIPPED, skipping
 from linkcorpus.functions.sql import let, literal, running
 from linkcorpus.functions.text import holds_any
 
@@ -35,8 +36,8 @@ def _pieces_and_depths(text: str) -> dict[str, str]:
 
 def _without_shallow_templates(text: str) -> str:
     """Remove templates up to the first that is unclosed or unusually deep; keep the rest."""
-    shallow = rf"\{{(?=\{{)(?:{_balanced(_SHALLOW_DEPTH)}\}}|(?<=(\{{))((?s).*))"
-    return f"regexp_replace({text}, {literal(shallow)}, '$1$2')"
+    shallow = rf"\{{(?=\{{)(?:{_balanced(_SHALLOW_DEPTH)}\}}|{skipping(r'\{', '(?s).*')})"
+    return f"regexp_replace({text}, {literal(shallow)}, {literal(SKIPPED)})"
 
 
 def without_templates(text: str) -> str:

@@ -125,9 +125,9 @@ def related_articles(
             "shared_count",
             f"{distance} AS link_distance",
         )
-        .withColumn("nearness", F.round("link_distance", 9))
     )
-    order = ["nearness", "related_title"]
+    # Distances that agree to nine decimals are ties.
+    order = [F.expr("rint(link_distance * 1e9)"), "related_title"]
     return best_per_group(measured, ["title"], order, count, "related_rank").select(
         "title", "related_rank", "related_title", "shared_count", "link_distance"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkcorpus.functions.text import tokens
 from linkcorpus.learning.holdout import HELD_OUT
 from linkcorpus.operators.phrases import linked_phrases, phrase_occurrences
-from linkcorpus.runtime.scratch import materialize, write_and_read
+from linkcorpus.runtime.scratch import materialize, reusable, write_and_read
 from linkcorpus.runtime.skew import skew_join
 from linkcorpus.schemas import DEFAULT_PREFIX
 
@@ -24,6 +24,7 @@ _FEATURES = (
     "double(first_place = 0)",
     "double(in_title)",
 )
+_FEATURE_ARRAY = f"array({', '.join(_FEATURES)})"
 
 
 def phrase_sightings(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -50,10 +51,6 @@ def phrase_sightings(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")))
-
-
 @dataclass(frozen=True)
 class MentionDetector:
     """A trained model: how often each known ``phrase`` is linked, and a classifier on top."""
@@ -74,7 +71,8 @@ class MentionDetector:
 
     def score(self, sightings: DataFrame) -> DataFrame:
         """Add ``score`` to the rows of :func:`phrase_sightings`."""
-        rows = _with_features(skew_join(sightings, self.phrases, "phrase"))
+        features = array_to_vector(F.expr(_FEATURE_ARRAY))
+        rows = skew_join(sightings, self.phrases, "phrase").withColumn("features", features)
         score = F.round(vector_to_array(F.col("probability"))[1], 6)
         return self.classifier.transform(rows).withColumn("score", score)
 
@@ -89,17 +87,21 @@ def _train(sightings: DataFrame, linked: DataFrame, path: str) -> None:
         f"{path}/phrases",
     )
     # An example must look like new text, so its own article is taken out of the counts.
-    examples = _with_features(
+    examples = (
         skew_join(sightings, phrases, "phrase")
         .withColumn("linked_count", F.expr("linked_count - int(is_linked)"))
         .withColumn("seen_count", F.expr("seen_count - 1"))
         .where("linked_count > 0")
-    ).selectExpr("features", "double(is_linked) AS label")
+        .selectExpr(f"{_FEATURE_ARRAY} AS features", "double(is_linked) AS label")
+    )
     # One blank example per outcome is a weak prior, and lets a tiny corpus be fitted too.
-    prior = sightings.sparkSession.range(2, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), len(_FEATURES))), F.expr("double(id)")
+    prior = sightings.sparkSession.range(2, numPartitions=1).selectExpr(
+        f"array_repeat(0D, {len(_FEATURES)})", "double(id)"
+    )
+    examples = reusable(examples, "examples").union(prior)
+    classifier = LogisticRegression(maxIter=15, regParam=0.001).fit(
+        examples.withColumn("features", array_to_vector(F.col("features")))
     )
-    classifier = LogisticRegression(maxIter=15, regParam=0.001).fit(examples.union(prior))
     classifier.write().overwrite().save(f"{path}/classifier")
 
 

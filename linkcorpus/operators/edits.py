@@ -28,13 +28,11 @@ def blank_deleted(edits: DataFrame) -> DataFrame:
 
 
 def winning_edits(edits: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each page's newest edit, if it is newer than the page's ``stored`` version."""
+    """Each page's newest edit, if it is newer than all ``stored`` versions of the page."""
     newest_first = [F.desc("edited_at"), F.desc("rev_id")]
-    newest = best_per_group(edits, ["page_id"], newest_first, 1, "_place")
-    stored = rows_for(stored, edits, "page_id")
-    known = stored.selectExpr("page_id", "(edited_at, rev_id) AS _stored")
-    return (
-        newest.join(known, "page_id", "left")
-        .where("_stored IS NULL OR (edited_at, rev_id) > _stored")
-        .select(*edits.columns)
+    newest = best_per_group(edits, ["page_id"], newest_first, 1, "_place").drop("_place")
+    known = rows_for(stored.where("rev_id IS NOT NULL"), edits, "page_id").selectExpr(
+        "page_id AS _page_id", "(edited_at, rev_id) AS _stored"
     )
+    is_outdated = F.expr("page_id = _page_id AND (edited_at, rev_id) <= _stored")
+    return newest.join(known, is_outdated, "left_anti")

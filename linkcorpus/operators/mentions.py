@@ -118,7 +118,8 @@ def entity_context_terms(
     scored = skew_join(terms, spread_of_terms, "term").withColumn(
         "score", F.col("term_count") * F.log(entities / F.col("entity_count"))
     )
-    order = [F.round("score", 9).desc(), "term"]
+    # Scores that agree to nine decimals are ties.
+    order = [F.expr("rint(score * 1e9)").desc(), "term"]
     return best_per_group(scored, ["entity"], order, count, "term_rank").select(
         "entity", "term_rank", "term", "term_count", "entity_count", "score"
     )

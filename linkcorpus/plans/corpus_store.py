@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkcorpus.operators.edits import VERSION, as_versions, blank_deleted, winning_edits
 from linkcorpus.operators.pages import convert_pages, select_redirects
 from linkcorpus.operators.redirects import retarget_articles
-from linkcorpus.runtime.scratch import ScratchTable
+from linkcorpus.runtime.scratch import materialize, scratch_scope
 from linkcorpus.runtime.sizes import spread
 from linkcorpus.runtime.skew import skew_join
 from linkcorpus.schemas import DEFAULT_PREFIX, LINKS
@@ -34,19 +34,19 @@ class CorpusStore:
         """Convert the pages of a dump into version 0, unless the corpus exists already."""
         if self._table.version is not None:
             return
-        with ScratchTable("converted-pages") as scratch:
-            converted = scratch.save(self._converted(as_versions(pages)))
+        with scratch_scope(pages.sparkSession):
+            converted = self._converted(as_versions(pages))
             self._table.create(self._resolved(converted, all_pages=converted))
 
     def refresh(self, edits: DataFrame) -> int:
         """Apply edits, which may be late or repeated, and return the new version's number."""
         stored = self._table.read().select(*_UNRESOLVED)
-        with ScratchTable("edited-pages") as cleaned, ScratchTable("stale-pages") as affected:
-            edited = cleaned.save(self._converted(blank_deleted(winning_edits(edits, stored))))
+        with scratch_scope(edits.sparkSession):
+            edited = self._converted(blank_deleted(winning_edits(edits, self._table.written())))
             unedited = stored.join(edited.select("page_id"), "page_id", "left_anti")
             replaced = stored.join(edited.select("page_id"), "page_id", "left_semi")
             moved = select_redirects(edited.union(replaced), self._prefix)
-            stale = affected.save(self._linking_to(unedited, moved))
+            stale = materialize(self._linking_to(unedited, moved), "stale-pages")
             resolved = self._resolved(edited.union(stale), all_pages=edited.union(unedited))
             return self._table.update(resolved)
 
@@ -78,7 +78,8 @@ class CorpusStore:
 
     def _converted(self, versions: DataFrame) -> DataFrame:
         converted = convert_pages(spread(versions), self._prefix)
-        return converted.withColumnRenamed("links", "written_links").select(*_UNRESOLVED)
+        converted = converted.withColumnRenamed("links", "written_links").select(*_UNRESOLVED)
+        return materialize(converted, "converted-pages")
 
     def _resolved(self, pages: DataFrame, all_pages: DataFrame) -> DataFrame:
         redirects = select_redirects(all_pages, self._prefix)

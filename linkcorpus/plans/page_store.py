@@ -27,7 +27,7 @@ class PageStore:
 
     def merge(self, edits: DataFrame) -> None:
         """Insert, update and delete pages by one batch of edits."""
-        self._table.update(winning_edits(edits, self._table.read()))
+        self._table.update(winning_edits(edits, self._table.written()))
 
     def merge_daily(self, edits: DataFrame) -> None:
         """Catch up with a backlog of edits in one batch per UTC day of ``received_at``."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 _SMALLEST_FILE_SPLIT = 4 << 20
+_SMALLEST_TASK = 32 << 10
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -32,11 +33,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a table out to all cores, evenly or by ``keys``, if its files do not split that far.
+    """Deal a table out to more cores, evenly or by ``keys``, if its files leave most of them idle.
 
     Meant for the input of work that is heavy per row. A large table is returned as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(rows) >= cores * _SMALLEST_FILE_SPLIT:
-        return rows
-    return rows.repartition(cores, *keys)
+    size = input_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_TASK)
+    splits = size // _SMALLEST_FILE_SPLIT + 1
+    return rows.repartition(tasks, *keys) if tasks >= 2 * splits else rows

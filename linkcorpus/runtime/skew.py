@@ -12,7 +12,9 @@ from math import ceil
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
+from linkcorpus.functions.sql import identifier
 from linkcorpus.runtime.scratch import materialize
 from linkcorpus.runtime.sizes import input_bytes, is_small, shuffle_partitions
 
@@ -20,6 +22,19 @@ _SAMPLE_BYTES = 256 << 20
 _SMALLEST_SAMPLE_FRACTION = 0.001
 _KEYS_EXAMINED_PER_PARTITION = 4
 
+# Pieces land in tasks at random, so they are cut smaller than a task.
+_PIECES_PER_TASK = 4
+
+
+def _scatter(rows: DataFrame) -> str:
+    """A number that varies from row to row, yet is the same when a lost task is run again.
+
+    The partition tells identical rows apart. Floats are left out, as sums of them can vary.
+    """
+    exact = [f.name for f in rows.schema if isinstance(f.dataType, IntegralType | StringType)]
+    row_hash = f"hash({', '.join(map(identifier, exact))})" if exact else "0"
+    return f"bigint({row_hash}) + spark_partition_id()"
+
 
 class HotKeys:
     """The values of some key columns that are too frequent in a table for a single task.
@@ -51,10 +66,8 @@ class HotKeys:
             raise ValueError(f"a {how} join would keep the copied rows")
         if self._shares is None:
             return facts.join(other, self._keys, how)
-        # Unlike a random number, a row's partition is the same when its task is run again, and
-        # unlike a hash of the row, it also separates identical rows.
-        facts = self._salted(facts, "pmod(spark_partition_id(), coalesce(_tasks, 1))")
-        other = self._salted(other, "explode(sequence(0, coalesce(_tasks, 1) - 1))")
+        facts = self._salted(facts, f"pmod({_scatter(facts)}, coalesce(_pieces, 1))")
+        other = self._salted(other, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
         return facts.join(other, [*self._keys, "_salt"], how).drop("_salt")
 
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
@@ -64,12 +77,12 @@ class HotKeys:
             rows.withColumn("_key_hash", F.xxhash64(*keys))
             .join(F.broadcast(self._shares), "_key_hash", "left")
             .withColumn("_salt", F.expr(salt))
-            .drop("_key_hash", "_tasks")
+            .drop("_key_hash", "_pieces")
         )
 
     @cached_property
     def _shares(self) -> DataFrame | None:
-        """How many tasks each hot key needs. Has fewer rows than a shuffle has partitions."""
+        """How many pieces each hot key needs. Has fewer rows than a shuffle has partitions."""
         if self._rows.isStreaming or is_small(self._rows):
             return None
         spark = self._rows.sparkSession
@@ -84,10 +97,11 @@ class HotKeys:
             .take(_KEYS_EXAMINED_PER_PARTITION * partitions)
         )
         rows_per_task = sum(count for _, count in most_frequent) / partitions
-        tasks = {key: ceil(n / rows_per_task) for key, n in most_frequent if n > rows_per_task}
-        if not tasks:
+        hot = {key: count for key, count in most_frequent if count > rows_per_task}
+        if not hot:
             return None
-        return spark.createDataFrame(pa.table({"_key_hash": [*tasks], "_tasks": [*tasks.values()]}))
+        pieces = [ceil(_PIECES_PER_TASK * count / rows_per_task) for count in hot.values()]
+        return spark.createDataFrame(pa.table({"_key_hash": list(hot), "_pieces": pieces}))
 
 
 def skew_join(facts: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -71,13 +71,11 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""
-        folders = [f for f in self._folders() if version is None or f[0] <= version]
-        snapshots = [number for number, kind in folders if kind == _SNAPSHOT][-1:]
-        updates = [number for number, _ in folders if number > max(snapshots, default=0)]
-        rows = self._load(_SNAPSHOT, snapshots).select(*self._columns)
+        snapshots, updates = self._parts(version)
+        rows = self._load(self._paths(_SNAPSHOT, snapshots)).drop(REMOVED, "_version")
         if not updates:
             return rows
-        changes = self._load(_CHANGES, updates)
+        changes = self._load(self._paths(_CHANGES, updates))
         latest = changes
         if len(updates) > 1:
             latest = best_per_group(changes, self._keys, [F.desc("_version")], 1, "_age")
@@ -86,9 +84,18 @@ class KeyedTable:
             return put
         return put.unionByName(rows.join(changes.select(*self._keys), self._keys, "left_anti"))
 
+    def written(self, version: int | None = None) -> DataFrame:
+        """The rows as of ``version`` and some that they replaced, for the price of a plain scan.
+
+        Equal to :meth:`read` if rows are only ever inserted.
+        """
+        snapshots, updates = self._parts(version)
+        folders = self._paths(_SNAPSHOT, snapshots) + self._paths(_CHANGES, updates)
+        return self._load(folders).where(f"{REMOVED} IS NOT TRUE").drop(REMOVED, "_version")
+
     def changes(self, version: int) -> DataFrame:
         """The change set that made ``version``, with its ``_removed`` column."""
-        return self._load(_CHANGES, [version]).drop("_version")
+        return self._load(self._paths(_CHANGES, [version])).drop("_version")
 
     def _folders(self) -> list[tuple[int, str]]:
         markers = f"{self._path}/{{{_SNAPSHOT},{_CHANGES}}}-*/_SUCCESS"
@@ -96,9 +103,18 @@ class KeyedTable:
         names = (path.split("/")[-2].split("-") for path in finished)
         return sorted((int(number), kind) for kind, number in names)
 
-    def _load(self, kind: str, versions: list[int]) -> DataFrame:
+    def _parts(self, version: int | None) -> tuple[list[int], list[int]]:
+        """The snapshot, if any, and the change sets that make up ``version``."""
+        folders = [f for f in self._folders() if version is None or f[0] <= version]
+        snapshots = [number for number, kind in folders if kind == _SNAPSHOT][-1:]
+        return snapshots, [number for number, _ in folders if number > max(snapshots, default=0)]
+
+    def _paths(self, kind: str, versions: list[int]) -> list[str]:
+        return [f"{self._path}/{kind}-{version}" for version in versions]
+
+    def _load(self, folders: list[str]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, {REMOVED} boolean, _version bigint")
-        return reader.parquet(*(f"{self._path}/{kind}-{version}" for version in versions))
+        return reader.parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -55,7 +55,7 @@ class CurrentArticles(StreamingJob):
         return self._table("pages", f"{VERSION}, {RECORD}", "page_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        edits = blank_deleted(winning_edits(batch, self._pages.read(version - 1)))
+        edits = blank_deleted(winning_edits(batch, self._pages.written(version - 1)))
         self._pages.update(convert_pages(edits, self._prefix), version)
 
     def result(self) -> DataFrame:

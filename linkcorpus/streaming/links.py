@@ -63,7 +63,7 @@ class LinkChangeLog(StreamingJob):
         self._versions.create(self._with_targets(as_versions(pages.where(IS_ARTICLE))))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        known = rows_for(self._versions.read(version - 1), batch, "page_id")
+        known = rows_for(self._versions.written(version - 1), batch, "page_id")
         unseen = batch.dropDuplicates(["rev_id"]).join(known, ["page_id", "rev_id"], "left_anti")
         self._versions.update(self._with_targets(blank_deleted(unseen)), version)
 

@@ -40,11 +40,11 @@ class RedirectTable(StreamingJob):
         self._lookup.create(_lookup_rows(self._pages.read(0)))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        before = self._pages.read(version - 1)
-        self._pages.update(self._with_urls(blank_deleted(winning_edits(batch, before))), version)
+        edits = winning_edits(batch, self._pages.written(version - 1))
+        self._pages.update(self._with_urls(blank_deleted(edits)), version)
 
         edited = self._pages.changes(version).select("page_id", "source", "destination")
-        before = before.where("source IS NOT NULL").select(*edited.columns)
+        before = self._pages.read(version - 1).where("source IS NOT NULL").select(*edited.columns)
         replaced = before.join(edited, "page_id", "left_semi")
         replaced = replaced.withColumn("destination", F.lit(None))
         touched = edited.where("source IS NOT NULL").union(replaced)

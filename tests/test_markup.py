@@ -95,6 +95,7 @@ OUTSIZED = {
     "unclosed external links": ("[http://a " * 50_000, 449_999, 0),
     "unclosed quotations": ("''\"a' " * 50_000, 299_999, 0),
     "many entities": ("&amp;" * 100_000, 100_000, 0),
+    "long ruler": ("a\n" + "=" * 1_000_001 + "\nb", 5, 0),
     "spaces in a heading": ("==a" + " " * 200_000 + "b", 200_004, 0),
 }
 
@@ -109,7 +110,8 @@ def scrambled():
     rng = random.Random(1)
     narrow = ("".join(rng.choices(rng.sample(MARKUP_PIECES, 7), k=14)) for _ in range(8000))
     braces = ("".join(rng.choices(["{", "{{{{", "}", "}}}", "a"], k=30)) for _ in range(500))
-    return [*(random_markup(rng, 25) for _ in range(8000)), *narrow, *braces]
+    rulers = ("".join(rng.choices(["=" * 31, "=" * 33, *"=a \n"], k=10)) for _ in range(1500))
+    return [*(random_markup(rng, 25) for _ in range(8000)), *narrow, *braces, *rulers]
 
 
 def test_examples_convert_to_text_and_links(spark):
