@@ -2,14 +2,15 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 
 from linkcorpus.functions.text import tokens
 from linkcorpus.learning.holdout import HELD_OUT
 
-# The model is sent to every executor; this bounds its size per entity type.
-_VOCABULARY_SIZE = 1 << 18
+# Terms are hashed, which fixes the size of the model whatever the vocabulary of the corpus.
+_FEATURES = 1 << 17
+_SMOOTHING = 0.1
 
 # Every article has the empty term, so that even one without text or links has a feature.
 _TERMS = f"""
@@ -22,21 +23,18 @@ def train_type_model(labelled: DataFrame, model_path: str) -> PipelineModel:
 
     ``PipelineModel.load`` reads it back for :func:`predict_types`.
     """
-    examples = labelled.selectExpr("entity_type", _TERMS).persist()
-    try:
-        indexer = StringIndexer(
-            inputCol="entity_type", outputCol="_label", stringOrderType="alphabetAsc"
-        ).fit(examples)
-        stages = [
-            CountVectorizer(
-                inputCol="_terms", outputCol="_features", binary=True, vocabSize=_VOCABULARY_SIZE
-            ),
-            NaiveBayes(featuresCol="_features", labelCol="_label", smoothing=0.5),
-            IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels),
-        ]
-        model = Pipeline(stages=stages).fit(indexer.transform(examples))
-    finally:
-        examples.unpersist()
+    indexer = StringIndexer(
+        inputCol="entity_type", outputCol="_label", stringOrderType="alphabetAsc"
+    ).fit(labelled)
+    stages = [
+        HashingTF(inputCol="_terms", outputCol="_features", binary=True, numFeatures=_FEATURES),
+        NaiveBayes(featuresCol="_features", labelCol="_label", smoothing=_SMOOTHING),
+        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels),
+    ]
+    # Each task sends a dense vector of counts per type, so there should be no more than cores.
+    cores = labelled.sparkSession.sparkContext.defaultParallelism
+    examples = indexer.transform(labelled.selectExpr("entity_type", _TERMS)).coalesce(cores)
+    model = Pipeline(stages=stages).fit(examples)
     model.write().overwrite().save(model_path)
     return model
 

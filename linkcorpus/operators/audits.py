@@ -61,11 +61,8 @@ def redirect_audit(
     Also tells how often it is listed, whether its source has another destination, and how many
     links use it. Every side is reduced to one row per key before it is joined.
     """
-    pairs = (
-        redirects.groupBy("source", "destination")
-        .agg(F.expr("count(*) AS copies"))
-        .selectExpr("*", f"{without_fragment('destination')} AS url")
-    )
+    pairs = redirects.groupBy("source", "destination").agg(F.expr("count(*) AS copies"))
+    pairs = reusable(pairs, "redirects").withColumn("url", F.expr(without_fragment("destination")))
     link_counts = link_rows.groupBy(F.col("target").alias("source")).count()
     sources = pairs.groupBy("source").agg(F.expr("count(*) > 1 AS has_conflict"))
     onward = sources.selectExpr("source AS destination", "true AS leads_on")

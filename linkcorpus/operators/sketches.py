@@ -1,14 +1,17 @@
-"""Approximate profiles of a corpus, from mergeable summaries of bounded size."""
+"""Cheap profiles of a corpus, from mergeable summaries of bounded size."""
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkcorpus.operators.mentions import unresolved_mentions
+from linkcorpus.runtime.scratch import materialize
 from linkcorpus.schemas import DEFAULT_PREFIX
 
+# A large corpus has too many partitions for one task to merge all their sketches.
+_SKETCHES_PER_MERGE = 1000
+
 
 def approx_linking_titles(link_rows: DataFrame, precision: int = 12) -> DataFrame:
     """Count each target's links and estimate how many different titles they come from.
@@ -28,42 +31,56 @@ def approx_frequent_anchors(
 ) -> DataFrame:
     """Find the anchors that make up at least one in ``one_in`` of all mentions.
 
-    A frequent-items sketch with k counters overcounts by less than 3.5 / k of all mentions and
-    never undercounts. It is sized so that this is under half the threshold: no frequent anchor
-    is missed, and none with less than half the required share is reported.
+    Each share of the corpus is summarised by a frequent-items sketch, and their counts are added.
+    With k counters a sketch errs by less than e = 3.5 / k of its mentions, and leaves out only
+    anchors below 2e. Here e is under a sixth of the threshold, so a cut at two thirds of it
+    misses no frequent anchor and reports none with less than half the required share.
     """
-    frequent = f"approx_top_k(anchor, {2 * one_in}, {10 * one_in})"
-    return (
+    counters = 25 * one_in
+    summaries = materialize(
         unresolved_mentions(articles, prefix)
-        .selectExpr(f"{frequent} AS frequent", "count(*) AS total_count")
-        .selectExpr("inline(frequent) AS (anchor, approx_count)", "total_count")
-        .where(f"approx_count * {one_in} >= total_count")
+        .selectExpr("anchor", f"spark_partition_id() div {_SKETCHES_PER_MERGE} AS share")
+        .groupBy("share")
+        .agg(
+            F.expr(f"approx_top_k(anchor, {counters}, {counters}) AS frequent"),
+            F.expr("count(*) AS mentions"),
+        ),
+        "anchor-sketches",
+    )
+    return (
+        summaries.selectExpr("inline(frequent) AS (anchor, count)")
+        .groupBy("anchor")
+        .agg(F.expr("sum(count) AS approx_count"))
+        .withColumn("total_count", summaries.agg(F.sum("mentions")).scalar())
+        .where(f"3 * {one_in} * approx_count >= 2 * total_count")
     )
 
 
 def approx_article_quantiles(
-    articles: DataFrame,
-    percentiles: Sequence[int] = (1, 25, 50, 75, 90, 99),
-    rank_error: float = 0.0002,
+    articles: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Percentiles of text length and of links per article, off by at most ``rank_error``."""
-    shares = ", ".join(str(percentile / 100) for percentile in percentiles)
+    """Percentiles of text length and of links per article.
 
-    def quantiles(measure: str) -> str:
-        return f"percentile_approx(coalesce({measure}, 0), array({shares}), {ceil(1 / rank_error)})"
-
-    return (
-        articles.selectExpr(
-            f"{quantiles('length(text)')} AS text_length",
-            f"{quantiles('array_size(links.start)')} AS link_count",
-            "count(*) AS article_count",
-        )
-        .unpivot("article_count", ["text_length", "link_count"], "measure", "quantiles")
-        .selectExpr("*", "posexplode(quantiles) AS (place, quantile)")
-        .selectExpr(
-            "measure",
-            f"array({', '.join(map(str, percentiles))})[place] AS percentile",
-            "bigint(quantile) AS approx_value",
-            "article_count",
-        )
+    Both measures are whole numbers bounded by the size of a page, so a histogram is a summary
+    that does not grow with the corpus. It merges in parallel and has no error at all.
+    """
+    histogram = (
+        articles.selectExpr("length(text) AS text_length", "array_size(links.start) AS link_count")
+        .fillna(0)
+        .unpivot([], ["text_length", "link_count"], "measure", "value")
+        .groupBy("measure", "value")
+        .count()
+    )
+    listed = f"array({', '.join(map(str, percentiles))})"
+    place = "greatest(ceil(article_count * percentile / 100), 1)"
+    falls_here = f"{place} BETWEEN up_to - count + 1 AND up_to"
+    return histogram.selectExpr(
+        "*",
+        "sum(count) OVER (PARTITION BY measure ORDER BY value) AS up_to",
+        "sum(count) OVER (PARTITION BY measure) AS article_count",
+    ).selectExpr(
+        "measure",
+        f"explode(filter({listed}, percentile -> {falls_here})) AS percentile",
+        "bigint(value) AS approx_value",
+        "article_count",
     )

@@ -70,6 +70,7 @@ def load_dump_pages(
     finished = KeyedTable(spark, f"{table_path}/shards", _SHARD_REPORT, ["file_name"])
     done = set()
     if finished.version is not None:
+        # One name per file, like the folder listing that it is compared with.
         done = {row.file_name for row in finished.read().select("file_name").collect()}
     waiting = [s for s in list_shards(spark, dump_folder, wiki) if s.file_name not in done]
     for shards in batched(waiting, shards_per_commit):

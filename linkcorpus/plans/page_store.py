@@ -32,7 +32,8 @@ class PageStore:
     def merge_daily(self, edits: DataFrame) -> None:
         """Catch up with a backlog of edits in one batch per UTC day of ``received_at``."""
         day = f"floor(unix_seconds(received_at) / {_SECONDS_PER_DAY})"
-        for (number,) in sorted(edits.selectExpr(day).distinct().collect()):
+        calendar_days = edits.selectExpr(day).distinct().collect()
+        for (number,) in sorted(calendar_days):
             midnight = number * _SECONDS_PER_DAY
             self.merge(
                 edits.where(

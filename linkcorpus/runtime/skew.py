@@ -20,7 +20,6 @@ from linkcorpus.runtime.sizes import input_bytes, is_small, shuffle_partitions
 
 _SAMPLE_BYTES = 256 << 20
 _SMALLEST_SAMPLE_FRACTION = 0.001
-_KEYS_EXAMINED_PER_PARTITION = 4
 
 # Pieces land in tasks at random, so they are cut smaller than a task.
 _PIECES_PER_TASK = 4
@@ -82,25 +81,25 @@ class HotKeys:
 
     @cached_property
     def _shares(self) -> DataFrame | None:
-        """How many pieces each hot key needs. Has fewer rows than a shuffle has partitions."""
+        """Into how many pieces to cut each key that would fill half a task on its own.
+
+        There are at most twice as many such keys as a shuffle has partitions.
+        """
         if self._rows.isStreaming or is_small(self._rows):
             return None
         spark = self._rows.sparkSession
-        partitions = shuffle_partitions(spark)
         fraction = max(_SAMPLE_BYTES / max(input_bytes(self._rows), 1), _SMALLEST_SAMPLE_FRACTION)
-        most_frequent = (
+        counts = (
             self._rows.select(*self._keys)
             .sample(min(fraction, 1.0), seed=0)
-            .groupBy(F.xxhash64(*self._keys))
+            .groupBy(F.xxhash64(*self._keys).alias("key_hash"))
             .count()
-            .orderBy(F.desc("count"))
-            .take(_KEYS_EXAMINED_PER_PARTITION * partitions)
         )
-        rows_per_task = sum(count for _, count in most_frequent) / partitions
-        hot = {key: count for key, count in most_frequent if count > rows_per_task}
+        tasks = F.col("count") * shuffle_partitions(spark) / counts.agg(F.sum("count")).scalar()
+        hot = dict(counts.select("key_hash", tasks.alias("tasks")).where("tasks > 0.5").collect())
         if not hot:
             return None
-        pieces = [ceil(_PIECES_PER_TASK * count / rows_per_task) for count in hot.values()]
+        pieces = [ceil(_PIECES_PER_TASK * filled) for filled in hot.values()]
         return spark.createDataFrame(pa.table({"_key_hash": list(hot), "_pieces": pieces}))
 
 

@@ -42,6 +42,7 @@ class EditActivity(StreamingJob):
         )
         self._edits.update(edits.distinct(), version)
 
+        # Bounded by the calendar, not by the number of edits.
         hours = [row.hour for row in edits.select("hour").distinct().collect()]
         counts = (
             self._edits.read(version)

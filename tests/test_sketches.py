@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from linkcorpus.operators.sketches import approx_frequent_anchors
 from linkcorpus.queries import corpus, links, mentions
@@ -36,7 +37,9 @@ def test_frequent_anchors(spark, data_dir):
     assert_frequent_anchors(mentions.approx_frequent_anchors(spark, data_dir).collect(), exact)
 
 
-def test_frequent_anchors_among_more_than_the_sketch_holds(spark):
+@pytest.mark.parametrize("sketches_per_merge", [1, 1000])
+def test_frequent_anchors_among_more_than_a_sketch_holds(spark, monkeypatch, sketches_per_merge):
+    monkeypatch.setattr("linkcorpus.operators.sketches._SKETCHES_PER_MERGE", sketches_per_merge)
     borderline = np.repeat(np.arange(200), np.arange(200) + 80)
     numbers = np.random.default_rng(0).permutation([*borderline, *range(200, 150_000)])
     anchors = spark.createDataFrame(pd.DataFrame({"text": numbers.astype(str)})).coalesce(3)
