@@ -15,6 +15,7 @@ def local_session(shared_folder):
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             # These only cut the overhead of many tiny jobs.
+            "spark.sql.ui.explainMode": "simple",
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
