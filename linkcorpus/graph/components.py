@@ -23,8 +23,8 @@ def _with_end_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled
 
 
-def _component_labels(edges: DataFrame) -> DataFrame:
-    """Label the ends of the edges so that exactly the connected ones agree.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Give each ``id`` in ``src`` or ``dst`` a ``label`` that exactly the connected ones share.
 
     Every task merges the nodes that its own edges connect. What is left between the merged
     nodes is a much smaller graph, which is labelled the same way; the depth is logarithmic.
@@ -37,7 +37,7 @@ def _component_labels(edges: DataFrame) -> DataFrame:
         contracted = table.save(between.selectExpr(*ends).distinct(), edges=F.count("*"))
         if table.metrics["edges"] == 0:
             return labels
-        outer = _component_labels(contracted).selectExpr("id AS label", "label AS outer_label")
+        outer = component_labels(contracted).selectExpr("id AS label", "label AS outer_label")
     relabelled = HotKeys(labels, "label").join(labels, outer, "left")
     return relabelled.selectExpr("id", "coalesce(outer_label, label) AS label")
 
@@ -47,7 +47,7 @@ def link_components(graph: LinkGraph) -> DataFrame:
 
     Gives each ``title`` the least title of its island as ``component``, and ``component_size``.
     """
-    labels = _component_labels(graph.edges.select("src", "dst"))
+    labels = component_labels(graph.edges.select("src", "dst"))
     return graph.name_groups(labels, "component").drop("id")
 
 

@@ -18,8 +18,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from linkcorpus.runtime.files import hadoop_path
+from linkcorpus.runtime.session import settings
 from linkcorpus.runtime.sizes import is_small
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _run_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -46,6 +49,11 @@ def _run_folder(spark: SparkSession) -> str:
     return _run_folders[key]
 
 
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """A new path that is good until the application ends."""
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path, good until the enclosing :func:`scratch_scope` or the application ends."""
     return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
@@ -76,9 +84,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` as a Parquet table, replacing an earlier one, and return the stored table."""
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Store ``rows`` as a Parquet table, replacing an earlier one, and return the stored table.
+
+    Spark frees the shuffles behind it at once, instead of at some later garbage collection.
+    """
+    spark = rows.sparkSession
+    with settings(spark, {_FREE_SHUFFLES: "true"}):
+        rows.write.parquet(path, mode="overwrite")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Create the Spark session that the command line uses."""
+"""Create a Spark session, and change its settings for a while."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,3 +14,16 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map=settings or {}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Give some SQL settings other values inside the block."""
+    earlier = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)

@@ -2,8 +2,9 @@ import os
 
 import pytest
 
+from linkcorpus.runtime.session import settings
 from tests.support import tables
-from tests.support.sessions import local_session, settings
+from tests.support.sessions import local_session
 
 
 def pytest_addoption(parser):

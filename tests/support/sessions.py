@@ -27,18 +27,6 @@ def local_session(shared_folder):
     return spark
 
 
-@contextmanager
-def settings(spark, values):
-    earlier = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
-
-
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

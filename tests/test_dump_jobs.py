@@ -11,9 +11,9 @@ import pytest
 from linkcorpus import cli, process_dump, read_articles, scan_dump, scan_shards
 from linkcorpus.plans.comparison import compare_dumps
 from linkcorpus.plans.loading import load_dump_pages, read_loaded_pages
+from linkcorpus.runtime.session import settings
 from linkcorpus.schemas import DEFAULT_PREFIX
 from tests.support.comparing import assert_same_rows
-from tests.support.sessions import settings
 from tests.support.tables import page_xml
 
 PAGES = [

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from linkcorpus import build_articles, explode_links, parse_pages, scan_dump
 from linkcorpus.queries import redirects
 from linkcorpus.runtime.scratch import ScratchTable, materialize, scratch_path, scratch_scope
+from linkcorpus.runtime.session import settings
 from linkcorpus.runtime.skew import best_per_group, number_within, skew_join
 from tests.support.comparing import assert_same_rows
-from tests.support.sessions import physical_plan, settings
+from tests.support.sessions import physical_plan
 
 
 @pytest.fixture
