@@ -11,13 +11,34 @@ from linkcorpus.llm.arrays import Ragged
 from linkcorpus.llm.decontamination import find_benchmark_leaks
 from linkcorpus.llm.exact_dedup import mark_exact_duplicates, without_spaces
 from linkcorpus.llm.fragments import tokenizer_path
+from linkcorpus.llm.html_extraction import extract_main_text, learn_weights, self_labelled_pages
+from linkcorpus.llm.jaccard_join import JaccardSettings, near_duplicate_groups
+from linkcorpus.llm.pii import replace_personal_data
 from linkcorpus.llm.range_coder import ids_crc32
+from linkcorpus.llm.sentence_pieces import decode_pieces, encode_pieces
 from linkcorpus.llm.substring_dedup import remove_repeated_passages
-from linkcorpus.llm.tables import table
+from linkcorpus.llm.tables import HELD_OUT, table, training_labels
 from linkcorpus.llm.token_counts import count_tokens
 from linkcorpus.llm.token_files import read_token_files, write_token_files
+from linkcorpus.llm.toxicity import fit_toxicity, score_toxicity
 from linkcorpus.runtime.scratch import scratch_path
 
+SURROGATE_KEY_SETTING = "spark.linkcorpus.surrogate.secret"
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best segmentations of each document, and whether the best decodes to its text."""
+    model_file = tokenizer_path("piece_bpe_32k.model")
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return decode_pieces(encode_pieces(docs, model_file, n_best=4), model_file).selectExpr(
+        "doc_id",
+        "size(ids) AS n_pieces",
+        "ids",
+        "score",
+        "alternatives",
+        "decoded = nvl(text, '') AS round_trip",
+    )
+
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with its text, apart from white space."""
@@ -38,6 +59,13 @@ SELECT doc_id, first(doc_id) OVER (PARTITION BY bare ORDER BY n_chars DESC, doc_
 FROM texts"""
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for each document, from a model that never saw the held-out labels."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word windows of earlier documents."""
     cut = remove_repeated_passages(table(spark, data_dir, "documents"), window_words=13)
@@ -66,6 +94,53 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
 FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
 
 
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with surrogates for its personal data, and where they stand.
+
+    Put a secret in the setting ``spark.linkcorpus.surrogate.secret``. The fallback is public, so
+    anyone could test a guess against its surrogates; it is good only for sample data.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "sample data only").encode()
+    docs = replace_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    return docs.selectExpr("doc_id", "text", "size(replaced) AS n_replaced", "replaced")
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that links of 90% shared 3-word shingles hold together."""
+    settings = JaccardSettings(shingle_words=3, threshold=0.9)
+    return near_duplicate_groups(table(spark, data_dir, "documents"), settings)
+
+
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS list
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS run
+    FROM (SELECT doc_id, len(list) AS size, unnest(list) AS word,
+                 generate_subscripts(list, 1) AS place FROM texts)
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(size - 2, 1)),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT one.doc_id AS src, other.doc_id AS dst FROM sized one JOIN sized other USING (run)
+    GROUP BY src, dst, one.size, other.size
+    HAVING 100 * count(*) >= 90 * (one.size + other.size - count(*))),
+reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, dst FROM reach JOIN links ON reached = src)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(reached) AS component_id
+FROM reach LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY doc_id, size"""
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, with weights from pages that mark up their article."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages, learn_weights(self_labelled_pages(pages)))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 10-word windows of benchmark items, and of which."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")

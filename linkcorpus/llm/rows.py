@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkcorpus.runtime.sizes import shuffle_partitions
 from linkcorpus.runtime.skew import best_per_group
 
 
@@ -31,3 +32,18 @@ def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     others = F.to_json(F.struct(docs.colRegex("`(?!text$).*`")))
     once = best_per_group(docs.withColumn(key, document_key()), [key], [others], 1, place)
     return once.join(keys.toDF(key), key, "left_semi").drop(key, place)
+
+
+SALTS = "collect_set(salt) AS salts"
+"""The aggregate that notes which parts of a :func:`salted` group exist, for :func:`join_salted`."""
+
+
+def salted(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``salt``, which cuts any group by ``column`` into at most a part per shuffle partition."""
+    parts = shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("salt", F.pmod(F.hash(column), F.lit(parts)))
+
+
+def join_salted(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Give salted rows the totals of their group, without ever bringing a group together."""
+    return rows.join(totals.withColumn("salt", F.explode("salts")).drop("salts"), [key, "salt"])

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+HELD_OUT = "nvl(crc32(string(doc_id)) % 5 = 0, false)"
+"""A fifth of the documents. They are scored like the others, but their labels train nothing."""
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``benchmark`` or ``pages`` from a folder of Parquet tables."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of the documents that are not held out."""
+    return table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
