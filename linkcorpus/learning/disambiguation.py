@@ -15,28 +15,20 @@ from linkcorpus.functions.titles import page_url
 from linkcorpus.learning.holdout import HELD_OUT
 from linkcorpus.operators.mentions import mentions
 from linkcorpus.runtime.scratch import materialize, reusable, write_and_read
-from linkcorpus.runtime.sizes import broadcast_if_small
 from linkcorpus.runtime.skew import HotKeys, skew_join
 from linkcorpus.schemas import DEFAULT_PREFIX
 
 _PASSAGE_LENGTH = 1000
 _PASSAGE_MARGIN = 250
 
-# Words in a greater share of all passages say nothing about the subject.
-_MAX_WORD_SHARE = 0.1
-
 # How much a sense's own word frequencies count against those of the language as a whole.
 _SENSE_ODDS = 0.3
 
-# A word speaks for a sense only if the sense has this share of its expected uses near the anchor.
-_MIN_CLUE_SHARE = 0.05
-_MIN_WEIGHT = 0.5
-
 
-def _passage_words(articles: DataFrame) -> DataFrame:
-    """Cut texts into overlapping passages and list each one's distinct lower-case words.
+def store_passages(articles: DataFrame) -> DataFrame:
+    """Cut texts into overlapping passages and store each one's distinct lower-case ``words``.
 
-    The ``portion`` values of a passage's words add up to 1.
+    Training and prediction both read this table, so a corpus is tokenised once.
     """
     passage = excerpt(
         "blocks",
@@ -45,36 +37,41 @@ def _passage_words(articles: DataFrame) -> DataFrame:
     )
     numbers = f"sequence(0, int(length(text) div {_PASSAGE_LENGTH})) AS numbers"
     words = f"array_distinct({tokens(f'lower({passage})')}) AS words"
-    return (
-        articles.selectExpr("article_id", f"{text_blocks('text')} AS blocks", numbers)
-        .selectExpr("article_id", "blocks", "explode_outer(numbers) AS passage")
-        .selectExpr("article_id", "passage", words)
-        .selectExpr(
-            "article_id",
-            "passage",
-            "try_divide(1, size(words)) AS portion",
-            "explode_outer(words) AS word",
-        )
-    )
+    return materialize(
+        articles.selectExpr("article_id", "title", f"{text_blocks('text')} AS blocks", numbers)
+        .selectExpr("article_id", "title", "blocks", "explode_outer(numbers) AS passage")
+        .selectExpr("article_id", "title", "passage", words),
+        "passages",
+    ).where("passage IS NOT NULL")
 
 
-def _telling_words(articles: DataFrame) -> DataFrame:
+def _passage_words(passages: DataFrame) -> DataFrame:
+    """A row for each word of each passage. The ``portion`` values of a passage add up to 1."""
+    portion = "try_divide(1, size(words)) AS portion"
+    return passages.selectExpr("article_id", "passage", portion, "explode(words) AS word")
+
+
+def _telling_words(passages: DataFrame, max_word_share: float) -> DataFrame:
     """The words that are neither everywhere nor unique, with their ``usual`` portion."""
-    passage_count = articles.selectExpr(f"sum(length(text) div {_PASSAGE_LENGTH} + 1)").scalar()
+    passage_count = passages.count()
     return (
-        _passage_words(articles)
+        _passage_words(passages)
         .groupBy("word")
         .agg(F.expr("count(*) AS passages"), F.expr("sum(portion) AS portions"))
-        .where(F.col("passages").between(2, _MAX_WORD_SHARE * passage_count))
+        .where(F.col("passages").between(2, max_word_share * passage_count))
         .select("word", (F.col("portions") / passage_count).alias("usual"))
     )
 
 
-def _with_words(spans: DataFrame, articles: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One row per span and vocabulary word in the passage where the span starts."""
-    placed = spans.selectExpr("*", f"int(start div {_PASSAGE_LENGTH}) AS passage")
-    known = skew_join(_passage_words(articles), vocabulary, "word")
-    return known.join(broadcast_if_small(placed), ["article_id", "passage"])
+def _placed(spans: DataFrame) -> DataFrame:
+    return spans.withColumn("passage", F.expr(f"int(start div {_PASSAGE_LENGTH})")).drop("start")
+
+
+def _with_words(rows: DataFrame, passages: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Repeat each row for every vocabulary word of its passage."""
+    known = skew_join(_passage_words(passages), vocabulary, "word")
+    # The planner underrates exploded words so much that it would broadcast them.
+    return known.join(rows.hint("shuffle_hash"), ["article_id", "passage"])
 
 
 @dataclass(frozen=True)
@@ -98,12 +95,20 @@ class Disambiguator:
 
     @classmethod
     def train(
-        cls, examples: DataFrame, articles: DataFrame, path: str, prefix: str = DEFAULT_PREFIX
+        cls,
+        examples: DataFrame,
+        passages: DataFrame,
+        path: str,
+        prefix: str = DEFAULT_PREFIX,
+        max_word_share: float = 0.1,
+        min_weight: float = 0.5,
     ) -> "Disambiguator":
         """Learn from mentions (``article_id, start, anchor, entity``) and save to ``path``.
 
-        The opening of a sense's own article serves as one more example of it. Of ``articles``,
-        only titles and texts are read.
+        All :func:`store_passages` of all articles with a sense's title together serve as one more
+        example of it. Words in more than ``max_word_share`` of all passages are taken to say
+        nothing about the subject. Clues that add less than ``min_weight`` to the log odds of their
+        sense are not stored. With 1 and 0 for these, everything is kept.
         """
         senses = examples.groupBy("anchor", "entity").agg(F.expr("count(*) AS sense_uses"))
         anchors = write_and_read(
@@ -111,27 +116,27 @@ class Disambiguator:
             .agg(
                 F.expr("min_by(entity, (-sense_uses, entity)) AS baseline_entity"),
                 F.expr("ln(max(sense_uses)) AS prior"),
-                F.expr("sum(sense_uses) AS anchor_uses"),
                 F.expr("count(*) AS sense_count"),
             )
             .where("sense_count > 1"),
             f"{path}/anchors",
         )
-        vocabulary = write_and_read(_telling_words(articles), f"{path}/vocabulary")
+        vocabulary = write_and_read(_telling_words(passages, max_word_share), f"{path}/vocabulary")
 
-        senses = skew_join(senses, anchors.select("anchor", "anchor_uses"), "anchor")
-        senses = reusable(senses, "senses")
-        own_articles = articles.groupBy(F.expr(f"{page_url('title', prefix)} AS entity")).agg(
-            F.expr("min(article_id) AS article_id"), F.expr("0 AS start")
+        senses = materialize(skew_join(senses, anchors.select("anchor"), "anchor"), "senses")
+        own = passages.selectExpr(f"{page_url('title', prefix)} AS entity", "article_id", "passage")
+        shares = own.groupBy("entity").agg(F.expr("1 / count(*) AS share"))
+        seen = _placed(
+            examples.selectExpr("anchor", "entity", "article_id", "start", "1D AS share")
+        )
+        contexts = HotKeys(seen, "anchor", "entity").join(seen, senses)
+        contexts = contexts.unionByName(
+            skew_join(own, skew_join(senses, shares, "entity"), "entity")
         )
-        seen = examples.select("anchor", "entity", "article_id", "start")
-        spans = HotKeys(seen, "anchor", "entity").join(seen, senses)
-        spans = spans.unionByName(skew_join(senses, own_articles, "entity"))
         clues = (
-            _with_words(spans, articles, vocabulary)
-            .groupBy("anchor", "word", "entity", "anchor_uses", "sense_uses", "usual")
-            .agg(F.expr("sum(portion) AS portions"))
-            .where(f"portions >= {_MIN_CLUE_SHARE} * anchor_uses * usual")
+            _with_words(contexts, passages, vocabulary)
+            .groupBy("anchor", "word", "entity", "sense_uses", "usual")
+            .agg(F.expr("sum(share * portion) AS portions"))
             .selectExpr(
                 "anchor",
                 "word",
@@ -139,19 +144,19 @@ class Disambiguator:
                 "ln(sense_uses) AS prior",
                 f"float(log1p({_SENSE_ODDS} * portions / (sense_uses + 1) / usual)) AS weight",
             )
-            .where(f"weight >= {_MIN_WEIGHT}")
+            .where(f"weight >= {min_weight}")
         )
         return cls(anchors, vocabulary, write_and_read(clues, f"{path}/clues"))
 
-    def predict(self, spans: DataFrame, articles: DataFrame) -> DataFrame:
+    def predict(self, spans: DataFrame, passages: DataFrame) -> DataFrame:
         """Add ``baseline_entity`` and ``predicted_entity`` to the spans with an ambiguous anchor.
 
         ``spans`` needs ``article_id, pos, start, anchor``, with ``pos`` unique in an article.
         """
         baselines = self.anchors.select("anchor", "baseline_entity", "prior")
         ambiguous = skew_join(spans, baselines, "anchor")
-        places = ambiguous.select("article_id", "pos", "start", "anchor")
-        words = reusable(_with_words(places, articles, self.vocabulary), "context-words")
+        places = _placed(ambiguous.select("article_id", "pos", "start", "anchor"))
+        words = reusable(_with_words(places, passages, self.vocabulary), "context-words")
         votes = HotKeys(words, "anchor", "word").join(words, self.clues)
         # A sense without clues has only its prior, and none has a better one than the baseline.
         fallback = ambiguous.selectExpr("article_id", "pos", "baseline_entity", "prior", "0")
@@ -171,8 +176,9 @@ def disambiguate_anchors(
 ) -> DataFrame:
     """Train and save a model, then predict every ambiguous mention beside its true ``entity``."""
     found = materialize(mentions(articles, redirects, prefix), "mentions")
-    model = Disambiguator.train(found.where(f"NOT {HELD_OUT}"), articles, model_path, prefix)
-    return model.predict(found, articles).selectExpr(
+    passages = store_passages(articles)
+    model = Disambiguator.train(found.where(f"NOT {HELD_OUT}"), passages, model_path, prefix)
+    return model.predict(found, passages).selectExpr(
         "article_id",
         "pos",
         "anchor",
