@@ -8,7 +8,7 @@ from linkcorpus.functions.sql import identifier
 from linkcorpus.functions.text import excerpt, span_fits, text_blocks
 from linkcorpus.functions.titles import canonical_target, canonical_title
 from linkcorpus.operators.cleaning import apply_rules
-from linkcorpus.runtime.skew import skew_join
+from linkcorpus.runtime.skew import HotKeys, skew_join
 from linkcorpus.schemas import DEFAULT_PREFIX
 
 
@@ -67,6 +67,11 @@ def canonical_targets(
     return rows.withColumn(column, F.expr(canonical_target(identifier(column), prefix)))
 
 
+def hot_targets(articles: DataFrame) -> HotKeys:
+    """The hot link targets of a corpus, to be found from its stored targets and nothing else."""
+    return HotKeys(articles.selectExpr("explode(links.target) AS target"), "target")
+
+
 def unnest_links(articles: DataFrame) -> DataFrame:
     """Replace ``links`` by one row of ``pos, target, start, stop`` per link."""
     kept = [identifier(name) for name in articles.columns if name != "links"]
@@ -108,12 +113,20 @@ def collect_links(link_rows: DataFrame, key: str = "title", order: str = "pos")
 
 
 def attach_links(
-    articles: DataFrame, link_lists: DataFrame, key: str = "title", keep_linkless: bool = False
+    articles: DataFrame,
+    link_lists: DataFrame,
+    key: str = "title",
+    keep_linkless: bool = False,
+    key_is_unique: bool = False,
 ) -> DataFrame:
     """Give each article the ``links`` that ``link_lists`` has for its key.
 
-    An article without a list is dropped, or gets an empty one with ``keep_linkless``.
+    An article without a list is dropped, or gets an empty one with ``keep_linkless``. If no two
+    articles share a key, say ``key_is_unique`` to spare the search for hot ones.
     """
     bare = articles.drop("links")
-    joined = skew_join(bare, link_lists, key, "left" if keep_linkless else "inner")
+    how = "left" if keep_linkless else "inner"
+    joined = bare.join(link_lists, key, how) if key_is_unique else skew_join(
+        bare, link_lists, key, how
+    )
     return joined.selectExpr(*map(identifier, bare.columns), "coalesce(links, array()) AS links")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkcorpus.functions.text import tokens
 from linkcorpus.functions.titles import is_page_url, page_title, page_url
-from linkcorpus.operators.links import explode_links
+from linkcorpus.operators.links import explode_links, hot_targets
 from linkcorpus.operators.redirects import follow_redirects
 from linkcorpus.runtime.scratch import materialize, reusable
 from linkcorpus.runtime.skew import HotKeys, best_per_group, number_within, skew_join
@@ -32,7 +32,8 @@ def mentions(
 ) -> DataFrame:
     """One row per mention, with its ``entity`` in place of its target."""
     found = unresolved_mentions(articles, prefix, context)
-    return follow_redirects(found, redirects).withColumnRenamed("target", "entity")
+    resolved = follow_redirects(found, redirects, hot_targets(articles))
+    return resolved.withColumnRenamed("target", "entity")
 
 
 def mention_contexts(

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkcorpus.functions.titles import page_url
-from linkcorpus.operators.links import attach_links, collect_links, unnest_links
-from linkcorpus.runtime.skew import skew_join
+from linkcorpus.operators.links import attach_links, collect_links, hot_targets, unnest_links
+from linkcorpus.runtime.skew import HotKeys, skew_join
 from linkcorpus.schemas import DEFAULT_PREFIX
 
 
@@ -18,19 +18,27 @@ def redirect_lookup(redirects: DataFrame) -> DataFrame:
     return redirects.groupBy("source").agg(F.min("destination").alias("destination"))
 
 
-def resolve_links(link_rows: DataFrame, redirects: DataFrame) -> DataFrame:
-    """Replace each ``target`` that is a source by its destination, once per matching redirect."""
+def resolve_links(
+    link_rows: DataFrame, redirects: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    """Replace each ``target`` that is a source by its destination, once per matching redirect.
+
+    Pass the ``hot`` targets if they are known, or cheaper to find elsewhere than in ``link_rows``.
+    """
     hops = redirects.selectExpr("source AS target", "destination AS _destination")
     return (
-        skew_join(link_rows, hops, "target", "left")
+        (hot or HotKeys(link_rows, "target"))
+        .join(link_rows, hops, "left")
         .withColumn("target", F.coalesce("_destination", "target"))
         .select(*link_rows.columns)
     )
 
 
-def follow_redirects(link_rows: DataFrame, redirects: DataFrame) -> DataFrame:
+def follow_redirects(
+    link_rows: DataFrame, redirects: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Like :func:`resolve_links`, but every link stays one row however many redirects match."""
-    return resolve_links(link_rows, redirect_lookup(redirects))
+    return resolve_links(link_rows, redirect_lookup(redirects), hot)
 
 
 def apply_redirects(
@@ -42,14 +50,16 @@ def apply_redirects(
     An article without links is dropped unless ``keep_linkless``. Only the last join sees text.
     """
     link_rows = articles.selectExpr("title", "inline(links)")
-    link_lists = collect_links(resolve_links(link_rows, redirects), order="(start, stop)")
+    resolved = resolve_links(link_rows, redirects, hot_targets(articles))
+    link_lists = collect_links(resolved, order="(start, stop)")
     return attach_links(articles, link_lists, keep_linkless=keep_linkless)
 
 
 def retarget_articles(articles: DataFrame, redirects: DataFrame, key: str) -> DataFrame:
     """Change nothing in a corpus but its link targets. ``key`` must identify an article."""
-    link_rows = follow_redirects(unnest_links(articles.select(key, "links")), redirects)
-    return attach_links(articles, collect_links(link_rows, key), key, keep_linkless=True)
+    link_rows = unnest_links(articles.select(key, "links"))
+    link_lists = collect_links(follow_redirects(link_rows, redirects, hot_targets(articles)), key)
+    return attach_links(articles, link_lists, key, keep_linkless=True, key_is_unique=True)
 
 
 def routes_to(pages: DataFrame, redirects: DataFrame) -> DataFrame:
@@ -70,6 +80,6 @@ def prune_dead_links(
     """Keep only the links that lead to an article of the corpus, with their resolved target."""
     urls = articles.selectExpr(f"{page_url('title', prefix)} AS url").distinct()
     link_rows = unnest_links(articles.select("article_id", "links"))
-    alive = skew_join(link_rows, routes_to(urls, redirects), "target")
+    alive = hot_targets(articles).join(link_rows, routes_to(urls, redirects))
     link_lists = collect_links(alive.withColumn("target", F.col("url")), "article_id")
-    return attach_links(articles, link_lists, "article_id", keep_linkless=True)
+    return attach_links(articles, link_lists, "article_id", keep_linkless=True, key_is_unique=True)

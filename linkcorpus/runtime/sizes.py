@@ -18,13 +18,22 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether every table that ``rows`` is computed from is within the broadcast limit."""
+    """Whether every table that ``rows`` is computed from is within the broadcast limit.
+
+    That says that reading them again is cheap, but nothing about the size of ``rows`` itself.
+    """
     return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Make ``rows`` the broadcast side of a join if it comes from small tables."""
-    return rows.hint("broadcast") if is_small(rows) else rows
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are just some rows of one stored table that is within the broadcast limit.
+
+    What is exploded, gathered or joined has no known size until adaptive execution measures it.
+    """
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        step = step.child()
+    return step.children().isEmpty() and is_small(rows)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegralType, StringType
 
 from linkcorpus.functions.sql import identifier
 from linkcorpus.runtime.scratch import materialize
-from linkcorpus.runtime.sizes import input_bytes, is_small, shuffle_partitions
+from linkcorpus.runtime.sizes import fits_broadcast, input_bytes, is_small, shuffle_partitions
 
 _SAMPLE_BYTES = 256 << 20
 _SMALLEST_SAMPLE_FRACTION = 0.001
@@ -47,11 +47,8 @@ class HotKeys:
         self._keys = list(keys)
 
     def join(self, facts: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on the keys, by broadcast if ``other`` comes from small tables.
-
-        ``other`` must not be much larger than those; if it can be, use :meth:`shuffle_join`.
-        """
-        if is_small(other):
+        """Join on the keys, by broadcast if ``other`` is a small stored table."""
+        if fits_broadcast(other):
             return facts.join(F.broadcast(other), self._keys, how)
         return self.shuffle_join(facts, other, how)
 
@@ -89,14 +86,17 @@ class HotKeys:
             return None
         spark = self._rows.sparkSession
         fraction = max(_SAMPLE_BYTES / max(input_bytes(self._rows), 1), _SMALLEST_SAMPLE_FRACTION)
-        counts = (
-            self._rows.select(*self._keys)
+        partitions = shuffle_partitions(spark)
+        largest = dict(
+            self._rows.select(F.xxhash64(*self._keys).alias("key_hash"))
             .sample(min(fraction, 1.0), seed=0)
-            .groupBy(F.xxhash64(*self._keys).alias("key_hash"))
+            .rollup("key_hash")
             .count()
+            .orderBy(F.desc("count"))
+            .take(2 * partitions + 1)
         )
-        tasks = F.col("count") * shuffle_partitions(spark) / counts.agg(F.sum("count")).scalar()
-        hot = dict(counts.select("key_hash", tasks.alias("tasks")).where("tasks > 0.5").collect())
+        rows_per_task = largest.pop(None, 0) / partitions
+        hot = {key: n / rows_per_task for key, n in largest.items() if n > rows_per_task / 2}
         if not hot:
             return None
         pieces = [ceil(_PIECES_PER_TASK * filled) for filled in hot.values()]
@@ -113,7 +113,7 @@ def rows_for(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     May keep other rows as well.
     """
-    if is_small(stored) or not is_small(batch):
+    if is_small(stored) or not fits_broadcast(batch):
         return stored
     return stored.join(F.broadcast(batch.select(key)), key, "left_semi")
 

@@ -19,6 +19,10 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir(request):
     """A folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(
+            "Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytrace=False
+        )
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
 
 

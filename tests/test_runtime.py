@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from linkcorpus import build_articles, explode_links, parse_pages, scan_dump
+from linkcorpus import apply_redirects, build_articles, explode_links, parse_pages, scan_dump
+from linkcorpus.operators.links import attach_links
 from linkcorpus.queries import redirects
 from linkcorpus.runtime.scratch import ScratchTable, materialize, scratch_path, scratch_scope
 from linkcorpus.runtime.session import settings
 from linkcorpus.runtime.skew import best_per_group, number_within, skew_join
 from tests.support.comparing import assert_same_rows
-from tests.support.sessions import physical_plan
+from tests.support.sessions import job_count, physical_plan
 
 
 @pytest.fixture
@@ -42,6 +43,28 @@ def test_skew_join_spreads_even_identical_rows(spark, lopsided):
     assert largest_task_share(skew_join(copies, other, "key")) < 0.3
 
 
+def test_only_stored_tables_are_forced_to_be_broadcast(spark):
+    links = "array_repeat(named_struct('target', 'a', 'start', 0, 'stop', 1), 2000) AS links"
+    articles = materialize(
+        spark.range(1000).selectExpr("string(id) AS title", "'t' AS text", links), "a"
+    )
+    moves = materialize(spark.sql("SELECT 'a' AS source, 'b' AS destination"), "redirects")
+    assert sum(Path(urlparse(file).path).stat().st_size for file in articles.inputFiles()) < 1 << 20
+    joined = apply_redirects(articles, moves)
+    assert joined._jdf.queryExecution().analyzed().toString().count("strategy=broadcast") == 1
+    for below in physical_plan(joined).split("BroadcastExchange")[1:]:
+        assert "Generate" not in below.partition("FileScan")[0]
+
+
+def test_a_unique_key_is_not_searched_for_hot_values(spark, awkward_dir, as_if_large):
+    articles = spark.read.parquet(f"{awkward_dir}/articles.parquet")
+    with job_count(spark) as jobs:
+        attach_links(
+            articles, articles.select("article_id", "links"), "article_id", key_is_unique=True
+        )
+    assert jobs() == 0
+
+
 def test_numbering_a_hot_group_across_ranges(lopsided):
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id")))
     numbered = number_within(lopsided, "key", [F.desc("id")], "place")
