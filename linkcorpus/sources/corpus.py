@@ -7,12 +7,14 @@ from linkcorpus.functions.sql import identifier, let
 from linkcorpus.functions.text import span_fits
 from linkcorpus.operators.pages import article_records
 from linkcorpus.schemas import LINKS, RECORD
+from linkcorpus.sources.json_fallback import read_records
 
 OK = "ok"
 MALFORMED = "malformed"
 BAD_SCHEMA = "bad_schema"
 BAD_SPAN = "bad_span"
 
+_RECORD_TYPE = f"struct<title: string, text: string, links: {LINKS}>"
 _KEEP_NULL_KEYS = {"ignoreNullFields": "false"}
 
 
@@ -68,7 +70,7 @@ def _typed_record(json: str) -> str:
     return f"""
         IF({_has_type(json, "title", "STRING")} AND {_has_type(json, "text", "STRING")}
            AND forall(try_variant_get({json}, '$.links', 'array<variant>'), link -> {is_link}),
-           try_cast({json} AS struct<title: string, text: string, links: {LINKS}>), NULL)"""
+           try_cast({json} AS {_RECORD_TYPE}), NULL)"""
 
 
 def _has_sound_spans(record: str) -> str:
@@ -88,19 +90,31 @@ def validate_json_lines(lines: DataFrame, column: str = "json_line") -> DataFram
 
     The status is the first that applies: *malformed* (not one JSON object), *bad_schema* (a key
     is missing, null or of the wrong type), *bad_span* (a span is empty, leaves the text or
-    overlaps another) or *ok*. Only ok rows get values.
+    overlaps another) or *ok*. Only ok rows get values. Of a repeated key the last value counts.
+
+    Lines are parsed in the JVM; only those that it refuses go to a parser without its limits.
     """
+    line = identifier(column)
+    first_look = let(
+        {"json": _json_object(line)},
+        f"(json IS NOT NULL AS is_object, {_typed_record('json')} AS record)",
+    )
+    second_look = F.arrow_udf(read_records, f"is_object boolean, record {_RECORD_TYPE}")
     checked = let(
         {
-            "json": _json_object(identifier(column)),
-            "record": _typed_record("json"),
+            "reading": "coalesce(_second, _first)",
             "verdict": f"""
-                CASE WHEN json IS NULL THEN '{MALFORMED}'
-                     WHEN record IS NULL THEN '{BAD_SCHEMA}'
-                     WHEN {_has_sound_spans("record")} THEN '{OK}'
+                CASE WHEN NOT reading.is_object THEN '{MALFORMED}'
+                     WHEN reading.record IS NULL THEN '{BAD_SCHEMA}'
+                     WHEN {_has_sound_spans("reading.record")} THEN '{OK}'
                      ELSE '{BAD_SPAN}' END""",
-            "kept": f"IF(verdict = '{OK}', record, NULL)",
+            "kept": f"IF(verdict = '{OK}', reading.record, NULL)",
         },
         "struct(verdict AS status, kept.title AS title, kept.text AS text, kept.links AS links)",
     )
-    return lines.selectExpr("*", f"inline(array({checked}))")
+    return (
+        lines.selectExpr("*", f"explode(array({first_look})) AS _first")
+        .withColumn("_second", second_look(F.expr(f"IF(_first.is_object, NULL, {line})")))
+        .selectExpr("*", f"inline(array({checked}))")
+        .drop("_first", "_second")
+    )

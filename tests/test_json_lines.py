@@ -9,14 +9,29 @@ def line(*spans, title='"T"', target='"u"'):
     return f'{{"title": {title}, "text": "a\\ud83d\\ude00c", "links": [{links}]}}'
 
 
+def with_extra(members):
+    return f"{line((0, 1))[:-1]}, {members}}}"
+
+
+REPEAT = '"x": 1, "x": 2'
+
 LINES = {
     "ok": [
+        with_extra(REPEAT),
+        with_extra('"x": {"a": 1, "a": "]}"}'),
+        with_extra(f'"x": {"[" * 1_100}{"]" * 1_100}'),
+        with_extra('"x": {' * 50_000 + "}" * 50_000),
+        with_extra(f'"x": {"9" * 5_000}'),
         line(),
         f" {line((0, 3))}\r\n",
         line((1, 3), (0, 1)),
         '{"links": [], "extra": [1e999, {"a": null}], "text": "", "\\u0074itle": ""}',
     ],
     "malformed": [
+        with_extra(f'"x": {"[" * 1_100}1 2{"]" * 1_100}'),
+        with_extra(f'"x": {"[" * 1_100}{"]" * 1_099}}}'),
+        with_extra(f'{REPEAT}, "y": Infinity'),
+        with_extra(REPEAT) + "{}",
         *(None, "", " ", "null", "7", '"text"', "{", f"[{line()}]", line()[:-1]),
         *(line() + rest for rest in (" x", line(), f",{line()}", "]", ",1]", "}", ",")),
         line(title="'T'"),
@@ -25,6 +40,8 @@ LINES = {
         line(("NaN", 2)),
     ],
     "bad_schema": [
+        with_extra('"title": 7'),
+        *(with_extra(line((0, stop))[1:-1]) for stop in ("true", "1.0", 2**31)),
         "{}",
         '{"title": "T", "text": "t"}',
         '{"Title": "T", "text": "t", "links": []}',
@@ -34,6 +51,7 @@ LINES = {
         line((0, 1), target="7"),
     ],
     "bad_span": [
+        with_extra('"text": ""'),
         *(line(span) for span in [(-1, 1), (1, 1), (2, 1), (0, 4), (0, 2**31 - 1)]),
         line((0, 2), (1, 3)),
         line((0, 1), (2, 3), (0, 1)),
@@ -47,3 +65,18 @@ def test_each_line_gets_the_first_status_that_applies(spark):
     checked = validate_json_lines(lines).collect()
     assert_same_rows([row[:2] for row in checked], expected)
     assert all((value is None) == (row.status != "ok") for row in checked for value in row[2:])
+
+
+def test_the_last_of_a_repeated_key_counts(spark):
+    lines = spark.createDataFrame([(with_extra('"title": "U"'),)], "json_line string")
+    checked = validate_json_lines(lines).drop("json_line")
+    assert_same_rows(checked, [("ok", "U", "a😀c", [("u", 0, 1)])])
+
+
+def test_a_text_of_any_length_is_sound(spark):
+    record = """concat('{"title": "T", "links": [], "text": "', repeat('a', int(id)), '"}')"""
+    lines = spark.range(21_000_000, 21_000_001, numPartitions=1).selectExpr(
+        f"{record} AS json_line"
+    )
+    checked = validate_json_lines(lines).selectExpr("status", "length(text)")
+    assert_same_rows(checked, [("ok", 21_000_000)])
