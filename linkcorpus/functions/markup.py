@@ -39,13 +39,21 @@ NON_PROSE = (
 
 TAGS = (_enclosed("<", "<", ">"),)
 
-# Both of these follow a first equals sign. A heading has equal runs of them around a one-line
-# title, which advances a word or a run at a time. A ruler is a long run with no other in reach;
-# it would end up as its own empty heading, but only after every longer opening had been tried.
-_HEADING = r"(=+)\s*+((?:(?!\s*+=\1)(?:[^=\s]++|[^\S\n]++|=++))*+)\s*+=\1"
-_RULER = r"(?=={63})(?!=*+\s*+(?:[^\n]*|[^\n]*+\s*+)={32})=(?:==)*+"
+# All of these follow a first equals sign. A heading has equal runs of them around a one-line title,
+# which advances a word or a run at a time. A short opening is found by trying each length. Of a
+# long run only three parts can win: all of it, as much as the longest run within reach, or half,
+# which makes it a ruler, its own empty heading.
+_LONG = r"(?=={63})"
+# One pass over the line and the run after it. Group 3 keeps the longest run so far; the empty
+# groups 2 and 4 note that the line has ended and that a run has been seen.
+_AS_LONGEST_IN_REACH = (
+    r"(?==*+(?:(?!\2)[^=\n]*+(?:\n()\s*+)?=(?:(?:(?!\4)|(?=\3=))(=*+)()|=*+))*+)(?!\3=\3)\3"
+)
+_OPENING = rf"((?!{_LONG})=+|{_LONG}(?:=++|{_AS_LONGEST_IN_REACH}))"
+_HEADING = rf"{_OPENING}\s*+(?<title>(?:(?!\s*+=\1)(?:[^=\s]++|[^\S\n]++|=++))*+)\s*+=\1"
+_RULER = rf"{_LONG}=(?:==)*+"
 
-HEADINGS = (Sweep(("==",), f"=(?:{_RULER}|{_HEADING})", "$2"),)
+HEADINGS = (Sweep(("==",), f"=(?:{_HEADING}|{_RULER})", "${title}"),)
 
 CATEGORY = r"\[\[Category:([^\[\]]*+)\]\]"
 

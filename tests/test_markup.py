@@ -96,6 +96,8 @@ OUTSIZED = {
     "unclosed quotations": ("''\"a' " * 50_000, 299_999, 0),
     "many entities": ("&amp;" * 100_000, 100_000, 0),
     "long ruler": ("a\n" + "=" * 1_000_001 + "\nb", 5, 0),
+    "ruler with a shorter one in reach": ("=" * 1_000_000 + " a " + "=" * 40, 1, 0),
+    "heading of two rulers": ("=" * 600_001 + " a " + "=" * 400_000, 200_003, 0),
     "spaces in a heading": ("==a" + " " * 200_000 + "b", 200_004, 0),
 }
 
@@ -111,7 +113,10 @@ def scrambled():
     narrow = ("".join(rng.choices(rng.sample(MARKUP_PIECES, 7), k=14)) for _ in range(8000))
     braces = ("".join(rng.choices(["{", "{{{{", "}", "}}}", "a"], k=30)) for _ in range(500))
     rulers = ("".join(rng.choices(["=" * 31, "=" * 33, *"=a \n"], k=10)) for _ in range(1500))
-    return [*(random_markup(rng, 25) for _ in range(8000)), *narrow, *braces, *rulers]
+    runs = ["=" * length for length in (1, 2, 32, 33, 63, 64, 65, 66, 129, 130)]
+    gaps = ["", "a", " ", "\n", " \n ", "a\n", "\na"]
+    long = ("".join(rng.choice(runs) + rng.choice(gaps) for _ in range(5)) for _ in range(3000))
+    return [*(random_markup(rng, 25) for _ in range(8000)), *narrow, *braces, *rulers, *long]
 
 
 def test_examples_convert_to_text_and_links(spark):
