@@ -1,6 +1,6 @@
 """Groups of articles that links hold together."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,31 +23,36 @@ def _with_end_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled
 
 
-def component_labels(edges: DataFrame) -> DataFrame:
+def component_labels(
+    edges: DataFrame, task_edges: int = 200_000, edge_count: int | None = None
+) -> DataFrame:
     """Give each ``id`` in ``src`` or ``dst`` a ``label`` that exactly the connected ones share.
 
     Every task merges the nodes that its own edges connect. What is left between the merged
-    nodes is a much smaller graph, which is labelled the same way; the depth is logarithmic.
+    nodes is a much smaller graph, which is labelled the same way, until one task can finish its
+    ``task_edges`` edges or fewer; the depth is logarithmic.
     """
+    if (edges.count() if edge_count is None else edge_count) <= task_edges:
+        finish = partial(connect_locally, batches_at_once=task_edges + 1)
+        return materialize(edges.coalesce(1).mapInArrow(finish, _LABELS), "merged-nodes")
     merged = edges.mapInArrow(connect_locally, _LABELS).groupBy("id")
     labels = materialize(merged.agg(F.expr("min(label) AS label")), "merged-nodes")
     between = _with_end_labels(edges, labels).where("src_label != dst_label")
     ends = ("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
     with ScratchTable("contracted-edges") as table:
         contracted = table.save(between.selectExpr(*ends).distinct(), edges=F.count("*"))
-        if table.metrics["edges"] == 0:
-            return labels
-        outer = component_labels(contracted).selectExpr("id AS label", "label AS outer_label")
+        outer = component_labels(contracted, task_edges, table.metrics["edges"])
+    outer = outer.selectExpr("id AS label", "label AS outer_label")
     relabelled = HotKeys(labels, "label").join(labels, outer, "left")
     return relabelled.selectExpr("id", "coalesce(outer_label, label) AS label")
 
 
-def link_components(graph: LinkGraph) -> DataFrame:
+def link_components(graph: LinkGraph, task_edges: int = 200_000) -> DataFrame:
     """Find the islands of the wiki, ignoring the direction of links.
 
     Gives each ``title`` the least title of its island as ``component``, and ``component_size``.
     """
-    labels = component_labels(graph.edges.select("src", "dst"))
+    labels = component_labels(graph.edges.select("src", "dst"), task_edges)
     return graph.name_groups(labels, "component").drop("id")
 
 

@@ -12,8 +12,6 @@ from pyspark import cloudpickle
 # These functions travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BATCHES_AT_ONCE = 256
-
 
 def _least_connected(src: np.ndarray, dst: np.ndarray, node_count: int) -> np.ndarray:
     """For nodes numbered from 0, the least node that each is connected to."""
@@ -27,9 +25,11 @@ def _least_connected(src: np.ndarray, dst: np.ndarray, node_count: int) -> np.nd
     return root
 
 
-def connect_locally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def connect_locally(
+    batches: Iterable[pa.RecordBatch], batches_at_once: int = 256
+) -> Iterator[pa.RecordBatch]:
     """Turn ``src, dst`` into ``id, label``: the least node that the edges at hand connect it to."""
-    for chunk in batched(batches, _BATCHES_AT_ONCE):
+    for chunk in batched(batches, batches_at_once):
         edges = pa.Table.from_batches(chunk)
         ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
         ids, numbers = np.unique(ends, return_inverse=True)

@@ -8,47 +8,60 @@ from pyspark.sql import functions as F
 
 from linkcorpus.runtime.scratch import ScratchTable, materialize
 from linkcorpus.runtime.sizes import broadcast_limit
-from linkcorpus.runtime.skew import HotKeys
+from linkcorpus.runtime.skew import HotKeys, skew_join
 
 # Link graphs are shallow. What is still moving after this many steps is crawling along a trail.
 _STEPS_BEFORE_SHORTCUTS = 10
-_MAX_TRAIL_WIDTH = 3
+_MAX_TRAIL_WIDTH = 10
+_MAX_RIM = 2 * _MAX_TRAIL_WIDTH
 
 _ROW_BYTES = 24
 
 
+def _rim(paths: DataFrame, nearby: DataFrame, hops: int) -> DataFrame:
+    """Join paths end to end and keep those whose ends are ``hops`` or one fewer apart.
+
+    A node with many such paths lies in a thicket, not on a trail, and is left out from here on.
+    """
+    earlier = paths.selectExpr("dst AS src", "(src, cost, hops) AS earlier")
+    return (
+        skew_join(paths, earlier, "src")
+        .selectExpr(
+            "earlier.src", "dst", "cost + earlier.cost AS cost", "hops + earlier.hops AS hops"
+        )
+        .unionByName(nearby)
+        .repartition("dst")
+        .groupBy("src", "dst")
+        .agg(F.expr("min(cost) AS cost"), F.expr("min(hops) AS hops"))
+        .where(f"src != dst AND hops >= {hops - 1}")
+        .withColumn("rim_size", F.expr("count(*) OVER (PARTITION BY dst)"))
+        .where(f"rim_size <= {_MAX_RIM}")
+        .drop("rim_size")
+    )
+
+
 def _trail_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
-    """Yield edges that stand for paths of 2, 4, 8, ... edges along trails.
+    """Yield edges that stand for paths of about 4, 8, 16, ... edges along trails.
 
-    A trail is a run of nodes with few incoming edges, such as pages linked by "previous" and
-    "next". Each edge into such a node is extended backwards by one edge that does not turn
-    straight back, and these paths are then doubled. Every shortcut is a real path with its real
-    cost, so it can only speed a search up, never change its result.
+    A trail is a run of nodes with few incoming edges, such as pages that link to the previous and
+    the next few. Each node keeps the *rim* of what leads to it: the nodes at the two greatest
+    distances so far. Two rims end to end give the rim at twice the distance, once the paths that
+    turn back and end nearby are dropped. Every shortcut is a real path with its real cost, so it
+    can only speed a search up, never change its result.
     """
     narrow = edges.groupBy("dst").count().where(f"count <= {_MAX_TRAIL_WIDTH}").select("dst")
-    steps = HotKeys(edges, "dst").join(edges, narrow, "left_semi")
+    narrow = materialize(narrow, "trail-nodes")
+    steps = edges.selectExpr("src", "dst", "cost", "1L AS hops")
+    for end in ("src", "dst"):
+        steps = HotKeys(edges, end).join(steps, narrow.toDF(end), "left_semi")
     steps = materialize(steps, "trail-edges")
-    before = steps.selectExpr("src AS origin", "dst AS src", "cost AS cost_before")
-    # A path is known by its last edge (src, dst) and remembers the edge before its first one.
-    paths = (
-        steps.join(before, "src")
-        .where("origin != dst")
-        .join(steps.selectExpr("dst AS origin"), "origin", "left_semi")
-        .groupBy("src", "dst", "cost")
-        .agg(F.expr("min(origin) AS before_start"))
-        .withColumn("start", F.col("src"))
-    )
-    for _ in range(steps.count().bit_length()):
-        earlier = paths.selectExpr(
-            "src AS before_start", "dst AS start", "struct(before_start, start, cost) AS earlier"
-        )
-        doubled = paths.join(earlier, ["before_start", "start"]).selectExpr(
-            "src", "dst", "cost + earlier.cost AS cost", "earlier.before_start", "earlier.start"
-        )
-        paths = materialize(doubled, "trail-paths")
-        if paths.isEmpty():
+    paths = nearby = materialize(_rim(steps, steps, 2), "trail-paths")
+    for doublings in range(2, narrow.count().bit_length() + 1):
+        table = ScratchTable("trail-paths")
+        paths = table.save(_rim(paths, nearby, 2**doublings), count=F.count("*"))
+        if table.metrics["count"] == 0:
             return
-        yield paths.selectExpr("start AS src", "dst", "cost")
+        yield paths.drop("hops")
 
 
 def spread_least(labels: DataFrame, edges: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The measure is the link distance of Milne and Witten (2008). The shared counts are the product of
 the sparse link matrix with itself, so a page costs the square of its links. For ordinary pages
-that is little. The long *list pages*, which would dwarf all the rest, are left out of the product
-and accounted for exactly with one bit per list.
+that is little. The long *list pages*, which would dwarf all the rest, are left out of the product:
+each article notes the lists that it is on, however many there are.
 """
 
 from pyspark.sql import DataFrame
@@ -12,70 +12,123 @@ from pyspark.sql import functions as F
 from linkcorpus.graph.link_graph import LinkGraph
 from linkcorpus.runtime.scratch import materialize, reusable
 from linkcorpus.runtime.sizes import spread
-from linkcorpus.runtime.skew import HotKeys, best_per_group, skew_join
+from linkcorpus.runtime.skew import HotKeys, best_per_group, number_within, skew_join
 
-_BITS_PER_MASK = 63
+# An article on more lists than this takes only their number into the tiles.
+_MOST_LISTS_CARRIED = 64
 
 
-def _shared_counts(edges: DataFrame, tile_size: int) -> DataFrame:
-    """Count, as ``id < partner``, the sources that link to both.
+def _linked_together(edges: DataFrame, tile_size: int) -> DataFrame:
+    """For each ``src``, every two of its ``node`` structs, as ``one`` and ``two`` by rising id.
 
     A source with more than ``tile_size`` links has them cut into parts, and each two parts are
     a *tile* that any task can multiply. So no group grows with a page's length.
     """
-    parts = f"int(ceil(out_degree / {tile_size}))"
+    edges = materialize(edges, "citations")
+    parts = f"int(ceil(count / {tile_size}))"
     tile = ("src", "low", "high")
     return (
-        edges.selectExpr("*", f"pmod(xxhash64(dst), {parts}) AS part")
+        skew_join(edges, edges.groupBy("src").count(), "src")
+        .selectExpr("*", f"pmod(xxhash64(node.id), {parts}) AS part")
         .selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS other")
         .selectExpr("*", "least(part, other) AS low", "greatest(part, other) AS high")
         .transform(spread, *tile)
         .groupBy(*tile)
         .agg(
-            F.expr("collect_list(IF(part = low, dst, NULL)) AS lows"),
-            F.expr("collect_list(IF(part = high, dst, NULL)) AS highs"),
+            F.expr("collect_list(IF(part = low, node, NULL)) AS lows"),
+            F.expr("collect_list(IF(part = high, node, NULL)) AS highs"),
         )
-        .selectExpr("*", "explode(lows) AS one")
-        .selectExpr("*", "explode(highs) AS two")
-        .where("low < high OR one < two")
-        .groupBy(F.expr("least(one, two) AS id"), F.expr("greatest(one, two) AS partner"))
-        .agg(F.expr("count(*) AS shared_count"))
+        .selectExpr("*", "explode(lows) AS a")
+        .selectExpr("*", "explode(highs) AS b")
+        .where("low < high OR a.id < b.id")
+        .selectExpr("IF(a.id < b.id, a, b) AS one", "IF(a.id < b.id, b, a) AS two")
     )
 
 
-def _list_partners(nodes: DataFrame, count: int, min_shared: int) -> DataFrame:
+def _list_partners(members: DataFrame, count: int, min_shared: int, tile_size: int) -> DataFrame:
     """The pairs that can be near each other on account of list pages alone.
 
-    Articles that are on exactly the same lists form a *club*. Any article shares equally many
-    lists with all members of a club, and at equal sharing the distance rises with the partner's
-    in-degree. So only a club's least linked members can be among anyone's nearest.
+    Articles that are on exactly the same lists form a *club*, named by its least id. At equal
+    sharing the distance rises with the partner's id. So of a club only the first few members can
+    be among anyone's nearest, and of the clubs that share equally with another, the first few.
     """
-    members = nodes.where(f"bit_count(lists) >= {min_shared}")
+    members = members.selectExpr("id", "lists", "sha2(to_json(lists), 256) AS club_key")
     clubs = materialize(
-        best_per_group(members, ["lists"], ["in_degree", "title"], count + 1, "place")
-        .groupBy("lists")
-        .agg(F.expr("collect_list(id) AS nearest")),
+        best_per_group(members, ["club_key"], ["id"], count + 1, "place")
+        .groupBy("club_key", "lists")
+        .agg(F.expr("min(id) AS club"), F.expr("collect_list(id) AS nearest")),
         "clubs",
     )
-    # Two clubs meet once, at the shortest list they share, which must leave enough longer ones.
-    entries = clubs.selectExpr("*", f"explode(sequence(0, {_BITS_PER_MASK - 1})) AS list").where(
-        f"getbit(lists, list) = 1 AND bit_count(shiftright(lists, list)) >= {min_shared}"
+    entries = clubs.selectExpr("explode(lists) AS src", "struct(club AS id) AS node")
+    overlaps = (
+        _linked_together(entries, tile_size)
+        .groupBy(F.expr("one.id AS one"), F.expr("two.id AS two"))
+        .count()
+        .where(f"count >= {min_shared}")
+        .selectExpr("stack(2, one, two, two, one) AS (asker, club)", "count")
     )
-    overlapping = (
-        HotKeys(entries, "list")
-        .join(entries.drop("nearest"), entries.withColumnRenamed("lists", "other_lists"))
-        .withColumn("shared", F.expr("lists & other_lists"))
-        .where(f"bit_count(shared) >= {min_shared} AND shared & -shared = shiftleft(1L, list)")
+    offers = (
+        best_per_group(overlaps, ["asker", "count"], ["club"], count, "place")
+        .select("asker", "club")
+        .union(clubs.select("club", "club"))
+        .transform(materialize, "near-clubs")
+        .transform(skew_join, clubs.select("club", "nearest"), "club")
+        .join(clubs.selectExpr("club AS asker", "club_key"), "asker")
     )
     return (
-        HotKeys(members, "lists")
-        .shuffle_join(members, overlapping.select("lists", "nearest"))
+        skew_join(members, offers, "club_key")
         .selectExpr("id", "explode(nearest) AS other")
         .where("id != other")
         .selectExpr("least(id, other) AS id", "greatest(id, other) AS partner")
     )
 
 
+def candidate_pairs(
+    graph: LinkGraph, count: int, min_shared: int, list_length: int, tile_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The articles linked often enough to have partners, and the pairs of them worth measuring.
+
+    Articles get a new ``id`` that sorts by in-degree and title. A pair is ``id < partner`` with its
+    ``shared_count`` of ordinary pages. Pairs that their lists cannot lift to ``min_shared`` are
+    dropped as soon as they are counted, before any join.
+    """
+    long_pages = graph.out_degrees().where(f"out_degree > {list_length}")
+    long_pages = materialize(long_pages.selectExpr("id AS src", "true AS is_list"), "list-pages")
+    edges = graph.hot_sources.join(graph.edges, long_pages, "left")
+    cited = edges.groupBy("dst").agg(
+        F.expr("count(*) AS in_degree"),
+        F.expr("sort_array(collect_list(IF(is_list, src, NULL))) AS lists"),
+    )
+    cited = cited.where(f"in_degree >= {min_shared}").join(graph.nodes.toDF("dst", "title"), "dst")
+    nodes = materialize(
+        number_within(cited, "in_degree", ["title"], "place").selectExpr(
+            "shiftleft(in_degree, 32) + place AS id", "dst", "title", "in_degree", "lists"
+        ),
+        "cited",
+    )
+
+    carried = f"IF(size(lists) <= {_MOST_LISTS_CARRIED}, lists, NULL)"
+    ends = nodes.selectExpr("dst", f"(id, size(lists) AS list_count, {carried} AS lists) AS node")
+    ordinary = graph.hot_targets.join(edges.where("is_list IS NULL"), ends).select("src", "node")
+    fewer = "least(one.list_count, two.list_count)"
+    on_both = f"IF({fewer} = 0, 0, nvl(array_size(array_intersect(one.lists, two.lists)), {fewer}))"
+    pairs = (
+        _linked_together(ordinary, tile_size)
+        .groupBy(F.expr("one.id AS id"), F.expr("two.id AS partner"))
+        .agg(F.expr("count(*) AS shared_count"), F.expr(f"max({on_both}) AS shared_lists"))
+        .where(f"shared_count + shared_lists >= {min_shared}")
+        .drop("shared_lists")
+    )
+    members = nodes.where(f"size(lists) >= {min_shared}")
+    if not members.isEmpty():
+        pairs = (
+            pairs.union(_list_partners(members, count, min_shared, tile_size).selectExpr("*", "0"))
+            .groupBy("id", "partner")
+            .agg(F.expr("sum(shared_count) AS shared_count"))
+        )
+    return nodes.drop("dst"), pairs
+
+
 def _with_both(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Join the columns of ``nodes`` to both ends; the partner's start with ``related_``."""
     partners = nodes.toDF(*("partner" if c == "id" else f"related_{c}" for c in nodes.columns))
@@ -92,33 +145,16 @@ def related_articles(
 ) -> DataFrame:
     """Give each article its ``count`` nearest among those sharing ``min_shared`` linking pages.
 
-    The 63 longest pages with more than ``list_length`` links are the list pages. That and
-    ``tile_size`` only divide the work; the result is exact whatever they are.
+    Pages with more than ``list_length`` links are list pages. That and ``tile_size`` only divide
+    the work; the result is exact whatever they are.
     """
-    sources = graph.out_degrees().withColumnRenamed("id", "src")
-    longest = sources.where(f"out_degree > {list_length}").orderBy(F.desc("out_degree"), "src")
-    list_pages = [row.src for row in reversed(longest.take(_BITS_PER_MASK))]
-    list_number = F.array_position(F.lit(list_pages).cast("array<bigint>"), F.col("src"))
-    edges = graph.edges.withColumn("list", (list_number - 1).cast("int"))
-
-    cited = edges.groupBy(F.col("dst").alias("id")).agg(
-        F.expr("count(*) AS in_degree"),
-        F.expr("bit_or(IF(list < 0, 0, shiftleft(1L, list))) AS lists"),
-    )
-    nodes = reusable(graph.nodes.join(cited, "id"), "cited")
-    pairs = _shared_counts(graph.hot_sources.join(edges.where("list < 0"), sources), tile_size)
-    if len(list_pages) >= min_shared:
-        pairs = (
-            pairs.union(_list_partners(nodes, count, min_shared).selectExpr("*", "0"))
-            .groupBy("id", "partner")
-            .agg(F.expr("sum(shared_count) AS shared_count"))
-        )
-
+    nodes, pairs = candidate_pairs(graph, count, min_shared, list_length, tile_size)
+    shared_lists = F.size(F.array_intersect("related_lists", "lists"))
     distance = f"""ln(greatest(in_degree, related_in_degree) / shared_count)
                    / ln({graph.nodes.count()} / least(in_degree, related_in_degree))"""
     measured = (
-        _with_both(pairs.where(f"shared_count + {len(list_pages)} >= {min_shared}"), nodes)
-        .withColumn("shared_count", F.expr("shared_count + bit_count(lists & related_lists)"))
+        _with_both(pairs, nodes)
+        .withColumn("shared_count", F.col("shared_count") + shared_lists)
         .where(f"shared_count >= {min_shared}")
         .selectExpr(
             "stack(2, title, related_title, related_title, title) AS (title, related_title)",

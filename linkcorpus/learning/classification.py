@@ -1,12 +1,14 @@
 """Learn the entity type of articles from their words and links."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linkcorpus.functions.text import tokens
 from linkcorpus.learning.holdout import HELD_OUT
+from linkcorpus.runtime.scratch import ScratchTable
 
 # Terms are hashed, which fixes the size of the model whatever the vocabulary of the corpus.
 _FEATURES = 1 << 17
@@ -18,23 +20,27 @@ _TERMS = f"""
            array_compact(coalesce(links.target, array()))) AS _terms"""
 
 
-def train_type_model(labelled: DataFrame, model_path: str) -> PipelineModel:
-    """Fit naive Bayes to articles with ``text, links, entity_type`` and save it.
+def train_type_model(labelled: DataFrame, model_path: str) -> PipelineModel | None:
+    """Fit naive Bayes to articles with ``text, links, entity_type`` and save it, if there are any.
 
-    ``PipelineModel.load`` reads it back for :func:`predict_types`.
+    ``PipelineModel.load`` reads it back for :func:`predict_types`. The features are built once and
+    stored, so the fit has as many tasks as their bytes call for.
     """
-    indexer = StringIndexer(
-        inputCol="entity_type", outputCol="_label", stringOrderType="alphabetAsc"
-    ).fit(labelled)
-    stages = [
-        HashingTF(inputCol="_terms", outputCol="_features", binary=True, numFeatures=_FEATURES),
-        NaiveBayes(featuresCol="_features", labelCol="_label", smoothing=_SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels),
-    ]
-    # Each task sends a dense vector of counts per type, so there should be no more than cores.
-    cores = labelled.sparkSession.sparkContext.defaultParallelism
-    examples = indexer.transform(labelled.selectExpr("entity_type", _TERMS)).coalesce(cores)
-    model = Pipeline(stages=stages).fit(examples)
+    hashing = HashingTF(
+        inputCol="_terms", outputCol="_features", binary=True, numFeatures=_FEATURES
+    )
+    features = hashing.transform(labelled.selectExpr("entity_type", _TERMS)).drop("_terms")
+    with ScratchTable("type-features") as table:
+        examples = table.save(features, count=F.count("*"))
+        if table.metrics["count"] == 0:
+            return None
+        indexer = StringIndexer(
+            inputCol="entity_type", outputCol="_label", stringOrderType="alphabetAsc"
+        ).fit(examples)
+        bayes = NaiveBayes(featuresCol="_features", labelCol="_label", smoothing=_SMOOTHING)
+        classifier = bayes.fit(indexer.transform(examples))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels)
+    model = PipelineModel([hashing, classifier, naming])
     model.write().overwrite().save(model_path)
     return model
 
@@ -51,10 +57,11 @@ def classify_articles(articles: DataFrame, labels: DataFrame, model_path: str) -
     Without any training label there is no model, and the predictions are null.
     """
     training = articles.join(labels.where(f"NOT {HELD_OUT}"), "article_id")
-    if training.isEmpty():
+    model = train_type_model(training, model_path)
+    if model is None:
         predicted = articles.selectExpr("article_id", "string(NULL) AS predicted_type")
     else:
-        predicted = predict_types(articles, train_type_model(training, model_path))
+        predicted = predict_types(articles, model)
     return predicted.join(labels, "article_id", "left").selectExpr(
         "article_id", "entity_type", f"{HELD_OUT} AS held_out", "predicted_type"
     )

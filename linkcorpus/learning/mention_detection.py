@@ -99,7 +99,8 @@ def _train(sightings: DataFrame, linked: DataFrame, path: str) -> None:
         f"array_repeat(0D, {len(_FEATURES)})", "double(id)"
     )
     examples = reusable(examples, "examples").union(prior)
-    classifier = LogisticRegression(maxIter=15, regParam=0.001).fit(
+    # The fit ends when the loss has converged, long before so many steps.
+    classifier = LogisticRegression(maxIter=10_000, tol=1e-5, regParam=0.001).fit(
         examples.withColumn("features", array_to_vector(F.col("features")))
     )
     classifier.write().overwrite().save(f"{path}/classifier")

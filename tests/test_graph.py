@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -93,7 +94,7 @@ def test_components_whose_edges_are_scattered_over_tasks(spark, trails_dir):
     stored = queries.stored_graph(spark, trails_dir)
     scattered = LinkGraph(stored.nodes, stored.edges.repartition(16))
     expected = mutually_reachable(undirected(slow_wiki.link_graph(trails_dir)))
-    assert_same_rows(components.link_components(scattered), expected)
+    assert_same_rows(components.link_components(scattered, task_edges=20), expected)
 
 
 def test_strong_components(spark, data_dir, graph):
@@ -126,6 +127,16 @@ def test_long_trails_take_fewer_jobs_than_clicks(spark, trails_dir):
     assert jobs() < max(clicks or 0 for _, clicks, _ in expected)
 
 
+def test_wide_trails_take_fewer_jobs_than_clicks(spark, tmp_path):
+    near = [(a, b) for a in range(600) for b in range(max(a - 2, 0), min(a + 3, 600)) if a != b]
+    spokes = [(f"Spoke{n}", "Page0") for n in range(9)]
+    folder = write_graph(tmp_path, spokes + [(f"Page{a}", f"Page{b}") for a, b in near])
+    expected = list(clicks_to_hub(slow_wiki.link_graph(folder)))
+    with job_count(spark) as jobs:
+        assert_same_rows(queries.click_distance(spark, folder), expected)
+    assert jobs() < max(clicks for _, clicks, _ in expected) == 300
+
+
 def test_reach_is_estimated_closely(spark, data_dir, graph):
     rows = queries.approx_link_reach(spark, data_dir).collect()
     assert_same_rows([row[:2] for row in rows], [(node, len(graph[node])) for node in graph])
@@ -150,6 +161,19 @@ def test_communities_are_dense_and_named_by_their_least_title(spark, sample_dir)
     assert modularity >= 0.5
 
 
+def test_communities_merge_until_nothing_is_left_to_gain(spark, tmp_path):
+    folder = write_graph(tmp_path, [*trail("Ring", 255), ("Ring255", "Ring0")])
+    community = {
+        row.title: row.community for row in queries.link_communities(spark, folder).collect()
+    }
+    inside = sum(community[f"Ring{n}"] == community[f"Ring{(n + 1) % 256}"] for n in range(256))
+    modularity = inside / 256 - sum(
+        (size / 256) ** 2 for size in Counter(community.values()).values()
+    )
+    sixteen_equal_arcs = 1 - 2 / 16
+    assert modularity >= sixteen_equal_arcs - 0.03
+
+
 def test_communities_do_not_depend_on_the_plan(spark, tmp_path, request):
     cliques = [(f"{c}{a}", f"{c}{b}") for c in "ABCD" for b in range(7) for a in range(b)]
     folder = write_graph(tmp_path, [*cliques, ("A0", "B0"), ("B1", "C1"), ("Lone", "Lone")])
@@ -172,6 +196,24 @@ def test_related_articles_are_exact_whatever_counts_as_a_list(spark, tmp_path, l
     assert_same_rows(found, tables.run_sql(folder, queries.RELATED_ARTICLES_SQL).to_pylist())
 
 
+def test_related_articles_with_hundreds_of_overlapping_lists(spark, tmp_path):
+    rng = random.Random(4)
+    titles = [f"T{n}" for n in range(1500)]
+    lists = [
+        (f"List{n}", end) for n in range(200) for end in [*titles[:3], *rng.sample(titles, 40)]
+    ]
+    ordinary = [(title, end) for title in titles for end in rng.sample(titles[:600], 4)]
+    folder = write_graph(tmp_path, lists + ordinary)
+    stored = queries.stored_graph(spark, folder)
+    expected = tables.run_sql(folder, queries.RELATED_ARTICLES_SQL).to_pylist()
+    assert_same_rows(related.related_articles(stored, list_length=20), expected)
+
+    cited = slow_wiki.link_graph(folder).values()
+    together = Counter(pair for ends in cited for pair in combinations(sorted(ends), 2))
+    _, pairs = related.candidate_pairs(stored, 10, 3, list_length=20, tile_size=16)
+    assert pairs.count() <= sum(count >= 3 for count in together.values()) < len(together) / 20
+
+
 def test_long_redirect_chains_and_loops(spark):
     looping = [*trail("Loop", 6), ("Loop6", "Loop2"), ("Self", "Self")]
     redirects = spark.createDataFrame(trail("Hop", 1000) + looping, REDIRECT)
