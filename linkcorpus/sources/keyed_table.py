@@ -1,12 +1,15 @@
 """A Parquet table that takes upserts and deletions, for jobs that keep a result current."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkcorpus.runtime.files import matching_paths
+from linkcorpus.runtime.files import hadoop_path, matching_paths
 from linkcorpus.runtime.skew import best_per_group
 
 REMOVED = "_removed"
@@ -16,43 +19,51 @@ _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
 
+class _Folder(NamedTuple):
+    version: int
+    kind: str
+    part: int
+
+
+@dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, stored as numbered folders::
+    """A table with one row per key, stored as numbered folders of parts::
 
-        snapshot-0/   all rows as of version 0
-        changes-1/    the rows that version 1 put in or removed
-        changes-2/
+        snapshot-0/part=0/ part=1/   all rows of these parts as of version 0
+        changes-1/part=1/            the rows that version 1 put in or removed
 
-    An update writes only its own rows; readers lay the change sets over the latest snapshot.
-    A folder counts once its write has finished and is never touched again, so readers see whole
-    versions only, and a job that stops can simply be run again. There must be one writer at a
-    time. Folders older than the latest snapshot only serve reads of old versions.
+    A row's part is one of ``buckets`` by the hash of its first key, unless ``part_by`` gives an
+    integer expression of the keys. A table keeps the number of buckets that it was made with.
+
+    An update writes only its own rows, and a new snapshot of those of its parts that have gathered
+    ``compact_after`` change sets. A folder counts once its write has finished and is never touched
+    again, so readers see whole versions only, and a job that stops can simply be run again. There
+    must be one writer at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        compact_after: int = 32,
-    ) -> None:
-        self._spark = spark
-        self._path = path.rstrip("/")
-        self._schema = schema
-        self._columns = StructType.fromDDL(schema).names
-        self._keys = list(keys)
-        self._compact_after = compact_after
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+    compact_after: int = 32
+    buckets: int = 1
+    part_by: str | None = None
+    only_parts: Sequence[int] | None = None
 
     @property
     def version(self) -> int | None:
         """The latest version, or ``None`` if nothing has been stored yet."""
-        return max((version for version, _ in self._folders()), default=None)
+        return max((version for version, _ in self._finished()), default=None)
+
+    def near(self, rows: DataFrame) -> "KeyedTable":
+        """A view that reads only the parts into which ``rows`` fall."""
+        parts = rows.selectExpr(self._part()).distinct().collect()
+        return replace(self, only_parts=[part for (part,) in parts])
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as version 0, unless the table exists already."""
         if self.version is None:
-            self._write(rows.select(*self._columns), _SNAPSHOT, 0)
+            self._write(rows, _SNAPSHOT, 0)
 
     def update(self, changes: DataFrame, version: int | None = None) -> int:
         """Apply ``changes``, at most one row per key, as ``version`` (by default the next one).
@@ -62,60 +73,89 @@ class KeyedTable:
         latest = self.version or 0
         version = latest + 1 if version is None else version
         if version > latest:
-            removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
-            stamp = [removed.alias(REMOVED), F.lit(version).cast("bigint").alias("_version")]
-            self._write(changes.select(*self._columns, *stamp), _CHANGES, version)
-            if version % self._compact_after == 0:
-                self._write(self.read(version), _SNAPSHOT, version)
+            self._write(changes, _CHANGES, version)
+            if version >= self.compact_after:
+                layers = Counter(f.part for f in self._current(version) if f.kind == _CHANGES)
+                if due := [part for part, count in layers.items() if count >= self.compact_after]:
+                    self._write(replace(self, only_parts=due).read(version), _SNAPSHOT, version)
         return version
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""
-        snapshots, updates = self._parts(version)
-        rows = self._load(self._paths(_SNAPSHOT, snapshots)).drop(REMOVED, "_version")
+        folders = self._current(version)
+        snapshots, updates = ([f for f in folders if f.kind == k] for k in (_SNAPSHOT, _CHANGES))
+        rows = self._load(snapshots).drop(REMOVED, "_version")
         if not updates:
             return rows
-        changes = self._load(self._paths(_CHANGES, updates))
-        latest = changes
-        if len(updates) > 1:
-            latest = best_per_group(changes, self._keys, [F.desc("_version")], 1, "_age")
-        put = latest.where(~F.col(REMOVED)).select(*self._columns)
+        latest = changes = self._load(updates)
+        if len({folder.version for folder in updates}) > 1:
+            latest = best_per_group(changes, self.keys, [F.desc("_version")], 1, "_age")
+        put = latest.where(~F.col(REMOVED)).select(*rows.columns)
         if not snapshots:
             return put
-        return put.unionByName(rows.join(changes.select(*self._keys), self._keys, "left_anti"))
+        return put.unionByName(rows.join(changes.select(*self.keys), list(self.keys), "left_anti"))
 
     def written(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version`` and some that they replaced, for the price of a plain scan.
 
         Equal to :meth:`read` if rows are only ever inserted.
         """
-        snapshots, updates = self._parts(version)
-        folders = self._paths(_SNAPSHOT, snapshots) + self._paths(_CHANGES, updates)
-        return self._load(folders).where(f"{REMOVED} IS NOT TRUE").drop(REMOVED, "_version")
+        rows = self._load(self._current(version))
+        return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED, "_version")
 
     def changes(self, version: int) -> DataFrame:
         """The change set that made ``version``, with its ``_removed`` column."""
-        return self._load(self._paths(_CHANGES, [version])).drop("_version")
-
-    def _folders(self) -> list[tuple[int, str]]:
-        markers = f"{self._path}/{{{_SNAPSHOT},{_CHANGES}}}-*/_SUCCESS"
-        finished = matching_paths(self._spark, markers)
-        names = (path.split("/")[-2].split("-") for path in finished)
-        return sorted((int(number), kind) for kind, number in names)
-
-    def _parts(self, version: int | None) -> tuple[list[int], list[int]]:
-        """The snapshot, if any, and the change sets that make up ``version``."""
-        folders = [f for f in self._folders() if version is None or f[0] <= version]
-        snapshots = [number for number, kind in folders if kind == _SNAPSHOT][-1:]
-        return snapshots, [number for number, _ in folders if number > max(snapshots, default=0)]
-
-    def _paths(self, kind: str, versions: list[int]) -> list[str]:
-        return [f"{self._path}/{kind}-{version}" for version in versions]
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, {REMOVED} boolean, _version bigint")
-        return reader.parquet(*folders)
+        return self._load(self._folders(f"{_CHANGES}-{version}")).drop("_version")
+
+    def obsolete_folders(self, oldest_version: int) -> list[str]:
+        """The folders that no read of ``oldest_version`` or later needs; they may be removed."""
+        older = {folder for folder in self._folders() if folder.version < oldest_version}
+        return sorted(map(self._path_of, older - set(self._current(oldest_version))))
+
+    def _part(self) -> str:
+        if self.part_by is not None:
+            return self.part_by
+        noted = matching_paths(self.spark, f"{self.path}/buckets=*")
+        buckets = int(noted[0].rpartition("=")[2]) if noted else self.buckets
+        if buckets == 1:
+            return "0"
+        return f"pmod(xxhash64(string({self.keys[0]})), {buckets})"
+
+    def _finished(self) -> set[tuple[int, str]]:
+        markers = matching_paths(self.spark, f"{self.path}/{{{_SNAPSHOT},{_CHANGES}}}-*/_SUCCESS")
+        names = (path.split("/")[-2].split("-") for path in markers)
+        return {(int(number), kind) for kind, number in names}
+
+    def _folders(self, versions: str = f"{{{_SNAPSHOT},{_CHANGES}}}-*") -> list[_Folder]:
+        parts = "*" if self.only_parts is None else f"{{{','.join(map(str, self.only_parts))}}}"
+        finished, folders = self._finished(), []
+        for path in matching_paths(self.spark, f"{self.path}/{versions}/part={parts}"):
+            *_, name, part = path.split("/")
+            kind, number = name.split("-")
+            folders.append(_Folder(int(number), kind, int(part.removeprefix("part="))))
+        return [folder for folder in folders if folder[:2] in finished]
+
+    def _current(self, version: int | None) -> list[_Folder]:
+        """For each part, its latest snapshot up to ``version`` and the change sets since."""
+        folders = sorted(f for f in self._folders() if version is None or f.version <= version)
+        base = {folder.part: folder for folder in folders if folder.kind == _SNAPSHOT}
+        return [folder for folder in folders if folder >= base.get(folder.part, folder)]
+
+    def _path_of(self, folder: _Folder) -> str:
+        return f"{self.path}/{folder.kind}-{folder.version}/part={folder.part}"
+
+    def _load(self, folders: Iterable[_Folder]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, {REMOVED} boolean, _version bigint")
+        return reader.parquet(*map(self._path_of, folders))
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._path}/{kind}-{version}", mode="overwrite")
+        part = self._part()
+        if not matching_paths(self.spark, f"{self.path}/buckets=*"):
+            file_system, note = hadoop_path(self.spark, f"{self.path}/buckets={self.buckets}")
+            file_system.mkdirs(note)
+        removed = REMOVED if REMOVED in rows.columns else "false"
+        stamps = [f"{removed} AS {REMOVED}", f"{version}L AS _version", f"{part} AS part"]
+        rows = rows.selectExpr(*StructType.fromDDL(self.schema).names, *stamps)
+        writer = (rows if part == "0" else rows.hint("rebalance", "part")).write.partitionBy("part")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{kind}-{version}", mode="overwrite")

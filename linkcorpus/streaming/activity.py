@@ -9,6 +9,7 @@ from linkcorpus.sources.keyed_table import KeyedTable
 from linkcorpus.streaming.job import StreamingJob
 
 _SECONDS_PER_HOUR = 3600
+_DAY = "coalesce(floor(hour / 24), 0)"
 
 _CELL = "hour bigint, ns string"
 _EDIT = f"{_CELL}, rev_id bigint, page_id bigint, is_deleted boolean, is_late boolean"
@@ -20,16 +21,20 @@ class EditActivity(StreamingJob):
 
     An edit received more than an hour after it was made counts only as late. Edits are stored
     by ``rev_id``, so a second delivery replaces the first. Each batch counts again just the
-    hours it touches, and that filter reaches the Parquet scan.
+    hours it touches, and opens only the files of their days.
     """
 
     @cached_property
     def _edits(self) -> KeyedTable:
-        return self._table("edits", _EDIT, "hour", "ns", "rev_id")
+        return self._table("edits", _EDIT, "hour", "ns", "rev_id", part_by=_DAY)
 
     @cached_property
     def _counts(self) -> KeyedTable:
-        return self._table("counts", _COUNTS, "hour", "ns")
+        return self._table("counts", _COUNTS, "hour", "ns", part_by=_DAY)
+
+    @property
+    def tables(self) -> tuple[KeyedTable, ...]:
+        return self._edits, self._counts
 
     def apply(self, batch: DataFrame, version: int) -> None:
         edits = batch.selectExpr(
@@ -45,7 +50,8 @@ class EditActivity(StreamingJob):
         # Bounded by the calendar, not by the number of edits.
         hours = [row.hour for row in edits.select("hour").distinct().collect()]
         counts = (
-            self._edits.read(version)
+            self._edits.near(edits)
+            .read(version)
             .where(F.col("hour").isin(hours))
             .groupBy("hour", "ns")
             .agg(

@@ -54,8 +54,12 @@ class CurrentArticles(StreamingJob):
     def _pages(self) -> KeyedTable:
         return self._table("pages", f"{VERSION}, {RECORD}", "page_id")
 
+    @property
+    def tables(self) -> tuple[KeyedTable, ...]:
+        return (self._pages,)
+
     def apply(self, batch: DataFrame, version: int) -> None:
-        edits = blank_deleted(winning_edits(batch, self._pages.written(version - 1)))
+        edits = blank_deleted(winning_edits(batch, self._pages.near(batch).written(version - 1)))
         self._pages.update(convert_pages(edits, self._prefix), version)
 
     def result(self) -> DataFrame:

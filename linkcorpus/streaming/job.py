@@ -9,6 +9,8 @@ from linkcorpus.runtime.scratch import scratch_scope
 from linkcorpus.schemas import DEFAULT_PREFIX
 from linkcorpus.sources.keyed_table import KeyedTable
 
+DEFAULT_BUCKETS = 8
+
 
 def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
     """Stream the Parquet files that appear in a folder. Any other streaming source does as well."""
@@ -21,12 +23,32 @@ class StreamingJob(ABC):
 
     Batch n becomes version n + 1 of the tables. After a stop Spark offers the unfinished batch
     again under the same number, so each batch takes effect exactly once.
+
+    A new job cuts its tables into ``buckets`` parts by key, and a batch reads and compacts only the
+    parts that it touches. Choose enough of them for one to be a small file or two.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        prefix: str = DEFAULT_PREFIX,
+        buckets: int = DEFAULT_BUCKETS,
+    ) -> None:
         self._spark = spark
         self._folder = folder.rstrip("/")
         self._prefix = prefix
+        self._buckets = buckets
+
+    @property
+    def tables(self) -> tuple[KeyedTable, ...]:
+        """The versioned tables that the job keeps."""
+        return ()
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders that neither the result nor a repeat of the last batch needs any more."""
+        oldest = min((table.version or 0 for table in self.tables), default=0) - 1
+        return [folder for table in self.tables for folder in table.obsolete_folders(oldest)]
 
     @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -57,5 +79,6 @@ class StreamingJob(ABC):
         with scratch_scope(self._spark):
             self.apply(batch, number + 1)
 
-    def _table(self, name: str, schema: str, *keys: str) -> KeyedTable:
-        return KeyedTable(self._spark, f"{self._folder}/{name}", schema, keys)
+    def _table(self, name: str, schema: str, *keys: str, part_by: str | None = None) -> KeyedTable:
+        path = f"{self._folder}/{name}"
+        return KeyedTable(self._spark, path, schema, keys, buckets=self._buckets, part_by=part_by)

@@ -12,24 +12,33 @@ from linkcorpus.runtime.sizes import spread
 from linkcorpus.runtime.skew import number_within, rows_for, skew_join
 from linkcorpus.schemas import DEFAULT_PREFIX
 from linkcorpus.sources.keyed_table import KeyedTable
-from linkcorpus.streaming.job import StreamingJob
+from linkcorpus.streaming.job import DEFAULT_BUCKETS, StreamingJob
 
 
 class TargetCounts(StreamingJob):
     """Running counts of links and linking articles per page, from a stream of new articles."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, redirects: DataFrame, prefix: str = DEFAULT_PREFIX
+        self,
+        spark: SparkSession,
+        folder: str,
+        redirects: DataFrame,
+        prefix: str = DEFAULT_PREFIX,
+        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
-        super().__init__(spark, folder, prefix)
+        super().__init__(spark, folder, prefix, buckets)
         self._redirects = redirects
         self._counts = self._table(
             "counts", "target string, link_count bigint, article_count bigint", "target"
         )
 
+    @property
+    def tables(self) -> tuple[KeyedTable, ...]:
+        return (self._counts,)
+
     def apply(self, batch: DataFrame, version: int) -> None:
         added = materialize(article_target_counts(batch, self._redirects, self._prefix), "counts")
-        before = rows_for(self._counts.read(version - 1), added, "target")
+        before = rows_for(self._counts.near(added).read(version - 1), added, "target")
         before = before.toDF("target", "links", "articles")
         totals = added.join(before, "target", "left").selectExpr(
             "target",
@@ -58,12 +67,16 @@ class LinkChangeLog(StreamingJob):
         entry = "rev_id bigint, page_id bigint, added array<string>, removed array<string>"
         return self._table("log", entry, "rev_id")
 
+    @property
+    def tables(self) -> tuple[KeyedTable, ...]:
+        return self._versions, self._log
+
     def create(self, pages: DataFrame) -> None:
         """Start from the pages of a dump, unless that has been done already."""
         self._versions.create(self._with_targets(as_versions(pages.where(IS_ARTICLE))))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        known = rows_for(self._versions.written(version - 1), batch, "page_id")
+        known = rows_for(self._versions.near(batch).written(version - 1), batch, "page_id")
         unseen = batch.dropDuplicates(["rev_id"]).join(known, ["page_id", "rev_id"], "left_anti")
         self._versions.update(self._with_targets(blank_deleted(unseen)), version)
 

@@ -22,35 +22,52 @@ def _lookup_rows(redirects: DataFrame) -> DataFrame:
 class RedirectTable(StreamingJob):
     """One row per ``source``: its least ``destination`` and how many pages redirect from it.
 
-    Beside the lookup, each page's own redirect is stored. A batch then recomputes just the
-    sources that its pages had before or have now.
+    Beside the lookup, each page's own redirect is stored, once by page and once by source. A batch
+    then recomputes just the sources that its pages had before or have now.
     """
 
     @cached_property
     def _pages(self) -> KeyedTable:
         return self._table("pages", f"{VERSION}, {REDIRECT}", "page_id")
 
+    @cached_property
+    def _sources(self) -> KeyedTable:
+        return self._table("sources", f"page_id bigint, {REDIRECT}", "source", "page_id")
+
     @cached_property
     def _lookup(self) -> KeyedTable:
         return self._table("lookup", f"{REDIRECT}, page_count bigint", "source")
 
+    @property
+    def tables(self) -> tuple[KeyedTable, ...]:
+        return self._pages, self._sources, self._lookup
+
     def create(self, pages: DataFrame) -> None:
         """Start from the pages of a dump, unless that has been done already."""
         self._pages.create(self._with_urls(as_versions(pages.where("redirect IS NOT NULL"))))
+        self._sources.create(self._pages.read(0))
         self._lookup.create(_lookup_rows(self._pages.read(0)))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        edits = winning_edits(batch, self._pages.written(version - 1))
+        pages = self._pages.near(batch)
+        edits = winning_edits(batch, pages.written(version - 1))
         self._pages.update(self._with_urls(blank_deleted(edits)), version)
 
         edited = self._pages.changes(version).select("page_id", "source", "destination")
-        before = self._pages.read(version - 1).where("source IS NOT NULL").select(*edited.columns)
-        replaced = before.join(edited, "page_id", "left_semi")
-        replaced = replaced.withColumn("destination", F.lit(None))
-        touched = edited.where("source IS NOT NULL").union(replaced)
-        unedited = before.join(edited, "page_id", "left_anti")
-        siblings = skew_join(unedited, touched.select("source"), "source", "left_semi")
-        rows = _lookup_rows(touched.unionByName(siblings))
+        replaced = pages.read(version - 1).join(edited, "page_id", "left_semi")
+        moves = (
+            edited.union(replaced.selectExpr("page_id", "source", "NULL"))
+            .where("source IS NOT NULL")
+            .groupBy("page_id", "source")
+            .agg(F.expr("max(destination) AS destination"))
+        )
+        self._sources.update(moves.withColumn(REMOVED, F.isnull("destination")), version)
+
+        touched = self._sources.changes(version).select("source")
+        current = skew_join(
+            self._sources.near(touched).read(version), touched, "source", "left_semi"
+        )
+        rows = _lookup_rows(current.unionByName(touched, allowMissingColumns=True))
         self._lookup.update(rows.withColumn(REMOVED, F.expr("page_count = 0")), version)
 
     def result(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tables that are updated in place: versions, repeats and stops."""
 
+import shutil
 from datetime import timedelta
 
 from linkcorpus import cli, read_articles
@@ -23,8 +24,7 @@ def test_keyed_table_keeps_versions_through_compaction_and_stops(spark, tmp_path
     stored.update(changes("(2, 'b', true), (3, 'c', false)"))
     stored.update(changes("(9, 'applied twice', false)"), version=1)
 
-    changes("(9, 'half written', false)").write.parquet(f"{tmp_path}/changes-2")
-    (tmp_path / "changes-2" / "_SUCCESS").unlink()
+    changes("(9, 'half written', false)").write.parquet(f"{tmp_path}/changes-2/part=0")
     assert_same_rows(stored.read(), [(1, "a"), (3, "c")])
 
     stored.update(changes("(2, 'B', false), (3, NULL, false)"))
@@ -36,6 +36,30 @@ def test_keyed_table_keeps_versions_through_compaction_and_stops(spark, tmp_path
     assert_same_rows(stored.read(0), [(1, "a"), (2, "b")])
 
 
+def test_an_update_reads_and_compacts_only_its_own_part(spark, tmp_path):
+    def open_table(buckets):
+        return KeyedTable(spark, str(tmp_path), "id bigint, n int", ["id"], 2, buckets)
+
+    open_table(buckets=4).create(spark.range(100).selectExpr("id", "0 AS n"))
+    stored, one = open_table(buckets=7), spark.range(5, 6)
+    for n in (1, 2, 3):
+        stored.update(one.selectExpr("id", f"{n} AS n"))
+    (part,) = {path.name for path in tmp_path.glob("changes-*/part=*")}
+    assert [path.name for path in tmp_path.glob("snapshot-2/part=*")] == [part]
+    nearby = stored.near(one).read()
+    assert {file.split("/")[-2] for file in nearby.inputFiles()} == {part}
+    assert_same_rows(nearby.where("id = 5"), [(5, 3)])
+    assert stored.near(one.limit(0)).read().isEmpty()
+
+    obsolete = stored.obsolete_folders(oldest_version=3)
+    assert obsolete == [
+        f"{tmp_path}/{name}/{part}" for name in ("changes-1", "changes-2", "snapshot-0")
+    ]
+    for folder in obsolete:
+        shutil.rmtree(folder)
+    assert_same_rows(stored.read(), [(n, 3 * (n == 5)) for n in range(100)])
+
+
 def test_merging_does_not_depend_on_batches_or_their_order(spark, awkward_dir, tmp_path):
     store = PageStore(spark, str(tmp_path))
     store.create(table(spark, awkward_dir, "wiki_pages"))
@@ -72,7 +96,7 @@ def test_refresh_rewrites_only_edited_pages_and_users_of_changed_redirects(spark
     assert_same_rows(rewritten, [(1,), (3,), (5,)])
 
     store.refresh(table(spark, folder, "page_edits"))
-    assert spark.read.parquet(f"{folder}/store/changes-2").isEmpty()
+    assert spark.read.schema("page_id bigint").parquet(f"{folder}/store/changes-2").isEmpty()
     assert_same_rows(store.articles(), [(row[0], *row[2:]) for row in expected])
 
 

@@ -1,6 +1,8 @@
 """Every streaming job ends at the batch result, in spite of shuffled arrival and a crash."""
 
 import random
+import shutil
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -111,6 +113,28 @@ def test_edit_activity(spark, run_with_crash, rows):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("job_class", [CurrentArticles, RedirectTable, LinkChangeLog, EditActivity])
+def test_a_batch_of_one_edit_opens_only_its_own_parts(spark, tmp_path, job_class):
+    def edits(numbers):
+        times = {n: tables.MIDNIGHT + timedelta(days=n % 8) for n in numbers}
+        rows = [
+            (n, n % 40, at, at, False, f"R{n % 40}", "0", f"D{n}", None) for n, at in times.items()
+        ]
+        return spark.createDataFrame(rows, SCHEMAS["page_edits"]).coalesce(1)
+
+    job_class(spark, f"{tmp_path}/job").apply(edits(range(40)), 1)
+    shutil.copytree(tmp_path / "job", tmp_path / "spoilt")
+    job_class(spark, f"{tmp_path}/job").apply(edits([40]), 2)
+
+    touched = {(path.parts[-3], path.name) for path in tmp_path.glob("job/*/changes-2/part=*")}
+    files = tmp_path.glob("spoilt/*/changes-1/part=*/*.parquet")
+    others = [file for file in files if (file.parts[-4], file.parts[-2]) not in touched]
+    assert len(others) > 4 * len(touched)
+    for file in others:
+        file.write_text("spoilt for the test: reading this would fail")
+    job_class(spark, f"{tmp_path}/spoilt").apply(edits([40]), 2)
+
+
 def test_a_followed_feed_is_picked_up_as_it_grows(spark, awkward_dir, tmp_path, rows):
     edits = pq.read_table(f"{awkward_dir}/page_edits.parquet")
     (tmp_path / "feed").mkdir()
