@@ -13,21 +13,11 @@ from linkcorpus.plans.loading import load_dump_pages
 from linkcorpus.runtime.files import require_apart
 from linkcorpus.runtime.session import build_session
 from linkcorpus.sources.corpus import write_articles
-from linkcorpus.sources.dump import DEFAULT_WIKI, list_shards
-
-
-def _require_dates(spark: SparkSession, args: argparse.Namespace, *dates: str) -> None:
-    """Stop at a date without shards, before an empty result replaces the earlier one."""
-    known = sorted({shard.dump_date for shard in list_shards(spark, args.dump, args.wiki)})
-    for date in dates:
-        if date not in known:
-            raise SystemExit(f"{args.dump} has no {args.wiki} shards for {date}; it has {known}")
+from linkcorpus.sources.dump import DEFAULT_WIKI, require_shards
 
 
 def _process_dump(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert an XML dump to gzip JSON lines of article text and link spans."""
-    if args.date is not None:
-        _require_dates(spark, args, args.date)
     process_dump(
         spark,
         args.dump,
@@ -56,7 +46,8 @@ def _load_dump(spark: SparkSession, args: argparse.Namespace) -> None:
 def _diff_dumps(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the pages that differ between two dump dates as a Parquet table."""
     require_apart(spark, args.dump, args.output)
-    _require_dates(spark, args, args.old_date, args.new_date)
+    for date in (args.old_date, args.new_date):
+        require_shards(spark, args.dump, date, args.wiki)
     changes = compare_dumps(spark, args.dump, args.old_date, args.new_date, args.wiki)
     changes.write.parquet(args.output, mode="overwrite")
 
@@ -131,4 +122,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
-    args.run(build_session(), args)
+    try:
+        args.run(build_session(), args)
+    except FileNotFoundError as error:
+        raise SystemExit(f"missing input: {error}") from error

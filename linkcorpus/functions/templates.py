@@ -6,7 +6,8 @@ ends takes the rest of the text. Braces outside templates are ordinary character
 
 from linkcorpus.functions.rewriting import SKIPPED, skipping
 from linkcorpus.functions.sql import let, literal, running
-from linkcorpus.functions.text import holds_any
+from linkcorpus.functions.text import holds_any, occurrences, trim_space
+from linkcorpus.functions.titles import canonical_title
 
 _SHALLOW_DEPTH = 8
 
@@ -73,3 +74,50 @@ def unclosed_template_length(text: str) -> str:
     return f"""
         aggregate({outermost_templates(_without_shallow_templates(text))}, 0,
                   (total, used) -> total + IF(used.is_closed, 0, length(used.markup)))"""
+
+
+def template_name(markup: str) -> str:
+    """The canonical name of the template that some markup uses."""
+    return canonical_title(trim_space(f"regexp_extract({markup}, {literal(r'\A\{\{([^|{}]*+)')})"))
+
+
+def _top_level_parts(text: str, separator: str) -> str:
+    """Split a text at each separator before which both braces and square brackets balance."""
+
+    def balance_after(balance: str, part: str) -> str:
+        braces, brackets = (
+            f"{occurrences(part, opening)} - {occurrences(part, closing)}"
+            for opening, closing in ("{}", "[]")
+        )
+        return f"{balance} + shiftleft(bigint({braces}), 32) + {brackets}"
+
+    return let(
+        {
+            "bits": f"split({text}, '[{separator}]', -1)",
+            "balances": running("bits", "0L", balance_after),
+            "heads": "filter(sequence(0, size(bits) - 1), i -> balances[i] = 0)",
+        },
+        f"""transform(heads, (head, i) -> array_join(
+                slice(bits, head + 1, nvl(get(heads, i + 1), size(bits)) - head),
+                '{separator}'))""",
+    )
+
+
+def fields_of(markup: str) -> str:
+    """List the fields of a closed template as ``struct<field_no, field_name, raw_value>``.
+
+    A field without a name is called by its number among such fields.
+    """
+    body = f"substring({markup}, 3, length({markup}) - 4)"
+    value = "IF(size(field) = 1, field[0], array_join(slice(field, 2, size(field)), '='))"
+    return let(
+        {
+            "parts": _top_level_parts(body, "|"),
+            "fields": f"transform(slice(parts, 2, size(parts)), p -> {_top_level_parts('p', '=')})",
+            "unnamed": running("fields", "1", lambda n, field: f"{n} + int(size({field}) = 1)"),
+        },
+        f"""transform(fields, (field, n) -> (
+                n + 1 AS field_no,
+                IF(size(field) = 1, string(unnamed[n]), {trim_space("field[0]")}) AS field_name,
+                {trim_space(value)} AS raw_value))""",
+    )

@@ -8,7 +8,7 @@ from linkcorpus.functions.templates import unclosed_template_length
 from linkcorpus.functions.text import occurrences
 from linkcorpus.functions.titles import page_url, without_fragment
 from linkcorpus.operators.pages import select_articles
-from linkcorpus.runtime.scratch import reusable
+from linkcorpus.runtime.scratch import ScratchTable, reusable
 from linkcorpus.runtime.skew import HotKeys
 from linkcorpus.schemas import DEFAULT_PREFIX
 
@@ -83,29 +83,63 @@ def redirect_audit(
     )
 
 
+def _summary(page: str) -> str:
+    """What is compared of a page: its text stands in as a length and a SHA-256."""
+    return f"""(
+        {page}.title AS title, {page}.redirect AS redirect,
+        coalesce(length({page}.wikitext), 0) AS length,
+        coalesce(unhex(sha2({page}.wikitext, 256)), X'') AS digest)"""
+
+
+def paired_summaries(versions: DataFrame) -> DataFrame:
+    """Each page's ``old`` and ``new`` summary; it ``is_unclear`` if one dump has several."""
+    sides = {"old": "NOT is_new", "new": "is_new"}
+    least, greatest = (
+        {side: f"{pick}(summary) FILTER (WHERE {rows})" for side, rows in sides.items()}
+        for pick in ("min", "max")
+    )
+    differ = " OR ".join(f"NOT {least[side]} <=> {greatest[side]}" for side in sides)
+    return (
+        versions.selectExpr("page_id", "is_new", f"{_summary('page')} AS summary")
+        .groupBy("page_id")
+        .agg(
+            *(F.expr(least[side]).alias(side) for side in sides), F.expr(f"{differ} AS is_unclear")
+        )
+    )
+
+
 def dump_diff(old_pages: DataFrame, new_pages: DataFrame) -> DataFrame:
     """List the pages added, removed, renamed, redirected or edited between two dumps.
 
-    Where a dump repeats a page, its least version counts. Both dumps go through one aggregation,
-    which settles the repeats and pairs the versions in a single shuffle.
+    Where a dump repeats a page, its least (title, redirect, wikitext) counts. Only summaries are
+    shuffled. The dumps are read again only if some repeats differ, for the texts of just those.
     """
-    version = "(title, redirect, wikitext)"
-    both = old_pages.selectExpr("page_id", f"{version} AS old").unionByName(
-        new_pages.selectExpr("page_id", f"{version} AS new"), allowMissingColumns=True
+    page = "(title, redirect, wikitext) AS page"
+    versions = old_pages.selectExpr("page_id", "false AS is_new", page).union(
+        new_pages.selectExpr("page_id", "true", page)
     )
-    return (
-        both.groupBy("page_id")
-        .agg(F.expr("min(old) AS old"), F.expr("min(new) AS new"))
-        .where("NOT old <=> new")
-        .selectExpr(
-            "page_id",
-            """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
-                    WHEN old.title != new.title THEN 'renamed'
-                    WHEN NOT old.redirect <=> new.redirect THEN 'redirected'
-                    ELSE 'edited' END AS change_type""",
-            "old.title AS old_title",
-            "new.title AS new_title",
-            """bigint(coalesce(length(new.wikitext), 0) - coalesce(length(old.wikitext), 0))
-               AS length_change""",
+    table = ScratchTable("changed-pages")
+    changed = paired_summaries(versions).where("is_unclear OR NOT old <=> new")
+    changed = table.save(changed, unclear=F.expr("count_if(is_unclear)"))
+    pairs = changed.where("NOT is_unclear").drop("is_unclear")
+    if table.metrics["unclear"]:
+        settled = (
+            versions.join(changed.where("is_unclear").select("page_id"), "page_id", "left_semi")
+            .groupBy("page_id")
+            .agg(
+                F.expr("min(page) FILTER (WHERE NOT is_new) AS old"),
+                F.expr("min(page) FILTER (WHERE is_new) AS new"),
+            )
         )
+        summaries = (f"IF({side} IS NULL, NULL, {_summary(side)})" for side in ("old", "new"))
+        pairs = pairs.union(settled.where("NOT old <=> new").selectExpr("page_id", *summaries))
+    return pairs.selectExpr(
+        "page_id",
+        """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
+                WHEN old.title != new.title THEN 'renamed'
+                WHEN NOT old.redirect <=> new.redirect THEN 'redirected'
+                ELSE 'edited' END AS change_type""",
+        "old.title AS old_title",
+        "new.title AS new_title",
+        "bigint(coalesce(new.length, 0) - coalesce(old.length, 0)) AS length_change",
     )

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from linkcorpus.functions import markup
 from linkcorpus.functions.rewriting import rewrite
 from linkcorpus.functions.sql import let, literal
-from linkcorpus.functions.templates import outermost_templates
-from linkcorpus.functions.text import trim_space
+from linkcorpus.functions.templates import fields_of, outermost_templates, template_name
 from linkcorpus.functions.titles import canonical_title
-from linkcorpus.operators.pages import select_articles
+from linkcorpus.operators.pages import convert_markup, select_articles
+from linkcorpus.schemas import DEFAULT_PREFIX
 
 
 def category_members(pages: DataFrame) -> DataFrame:
@@ -54,14 +54,13 @@ def language_links(pages: DataFrame) -> DataFrame:
 
 def template_usage(pages: DataFrame) -> DataFrame:
     """For each template that articles use outside any other: how often, and how much text goes."""
-    name = trim_space(f"regexp_extract(markup, {literal(r'\A\{\{([^|{}]*+)')})")
     return (
         select_articles(pages)
         .selectExpr("page_id", f"inline({outermost_templates('text')})")
         .selectExpr(
             "page_id",
             "is_closed",
-            f"{canonical_title(name)} AS template_name",
+            f"{template_name('markup')} AS template_name",
             "length(markup) AS length",
         )
         .groupBy("template_name")
@@ -72,3 +71,23 @@ def template_usage(pages: DataFrame) -> DataFrame:
             F.expr("sum(length) AS removed_length"),
         )
     )
+
+
+def template_fields(pages: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """The facts that cleaning discards: every field of the outermost templates of articles.
+
+    Each value comes as written, and as plain ``text`` with ``links``. There is no shuffle.
+    """
+    use = ["page_id", "template_no", "title"]
+    fields = (
+        select_articles(pages)
+        .selectExpr("*", f"posexplode_outer({outermost_templates('text')}) AS (template_no, use)")
+        .where("use.is_closed")
+        .selectExpr(*use, f"{template_name('use.markup')} AS template_name", "use.markup")
+        .selectExpr(*use, "template_name", f"inline_outer({fields_of('markup')})")
+        .where("field_no IS NOT NULL")
+    )
+    return convert_markup(fields.withColumn("text", F.col("raw_value")), prefix=prefix).select(
+        *("page_id", "template_no", "field_no", "title", "template_name"),
+        *("field_name", "raw_value", "text", "links"),
+    )

@@ -1,18 +1,23 @@
 """Convert page XML, from a dump or from an export service, into a published corpus."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcorpus.operators.pages import build_articles, convert_pages, select_redirects
 from linkcorpus.operators.redirects import apply_redirects, retarget_articles
-from linkcorpus.runtime.files import require_apart
+from linkcorpus.operators.revisions import pages_as_of
+from linkcorpus.runtime.files import exists, require_apart
 from linkcorpus.runtime.scratch import materialize, scratch_scope
 from linkcorpus.schemas import DEFAULT_PREFIX, RECORD
 from linkcorpus.sources.corpus import write_articles, write_json_lines
-from linkcorpus.sources.dump import DEFAULT_WIKI, scan_dump, scan_shards
+from linkcorpus.sources.dump import DEFAULT_WIKI, require_shards, scan_dump, scan_shards
+from linkcorpus.sources.history import parse_revisions
 from linkcorpus.sources.page_xml import OK, damaged_exports, parse_exports, parse_pages
 
 EXPORTED_ARTICLE = f"page_id bigint, {RECORD}"
+PAST_ARTICLE = f"page_id bigint, rev_id bigint, {RECORD}"
 
 
 def process_dump(
@@ -25,27 +30,38 @@ def process_dump(
     date: str | None = None,
     wiki: str = DEFAULT_WIKI,
     keep_linkless: bool = False,
+    allow_empty: bool = False,
 ) -> None:
     """Turn an XML dump into gzip JSON lines of ``title, text, links``, replacing earlier output.
 
     ``dump_path`` is a file, a folder or a glob. With ``date``, it is a download folder, of which
-    only that date's shards are read. A damaged page fails the job.
+    only that date's shards are read.
+
+    A damaged page fails the job. Unless ``allow_empty``, so does a date without shards, and a dump
+    without articles that would replace a corpus. Earlier output is not touched until the whole
+    dump has been converted.
 
-    Without ``redirect_links`` the job is a single stage with no shuffle. With it, targets move
-    one hop along the dump's own redirects, and articles without links are left out unless
-    ``keep_linkless``. The dump is still decompressed, parsed and cleaned only once.
+    Without ``redirect_links`` the job has no shuffle. With it, targets move one hop along the
+    dump's own redirects, and articles without links are left out unless ``keep_linkless``. The
+    dump is still decompressed, parsed and cleaned only once.
     """
     require_apart(spark, dump_path, output_path)
+    if date is not None and not allow_empty:
+        require_shards(spark, dump_path, date, wiki)
     xml = scan_dump(spark, dump_path) if date is None else scan_shards(spark, dump_path, date, wiki)
     pages = parse_pages(xml).select("title", "ns", "redirect", "wikitext")
-    if not redirect_links:
+    replaces_output = exists(spark, output_path)
+    if not redirect_links and not replaces_output:
         write_articles(build_articles(pages, prefix), output_path)
         return
     with scratch_scope(spark):
         converted = materialize(convert_pages(pages, prefix), "converted-pages")
         articles = converted.where("text IS NOT NULL").select("title", "text", "links")
-        redirects = select_redirects(converted, prefix)
-        write_articles(apply_redirects(articles, redirects, keep_linkless), output_path)
+        if replaces_output and not allow_empty and articles.isEmpty():
+            raise FileNotFoundError(f"{dump_path} has no articles to replace {output_path} with")
+        if redirect_links:
+            articles = apply_redirects(articles, select_redirects(converted, prefix), keep_linkless)
+        write_articles(articles, output_path)
 
 
 def process_exports(
@@ -72,3 +88,24 @@ def process_exports(
         )
         retargeted = retarget_articles(articles, select_redirects(pages, prefix), "export_id")
         write_json_lines(retargeted.drop("export_id"), output_path)
+
+
+def process_history(
+    spark: SparkSession,
+    history_path: str,
+    output_path: str,
+    as_of: datetime,
+    prefix: str = DEFAULT_PREFIX,
+) -> None:
+    """Publish the corpus as it stood at ``as_of``, from a full-history dump, replacing the output.
+
+    Links pass through the redirects of that time, and every article is kept with its ``page_id``
+    and ``rev_id``. Only one revision of each page is shuffled and cleaned.
+    """
+    require_apart(spark, history_path, output_path)
+    pages = pages_as_of(parse_revisions(scan_dump(spark, history_path)), as_of)
+    with scratch_scope(spark):
+        converted = materialize(convert_pages(pages, prefix), "converted-pages")
+        articles = converted.where("text IS NOT NULL").drop("ns", "redirect")
+        retargeted = retarget_articles(articles, select_redirects(converted, prefix), "page_id")
+        write_json_lines(retargeted, output_path)

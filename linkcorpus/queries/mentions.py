@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkcorpus.operators import mentions, phrases, sketches
+from linkcorpus.operators import mentions, phrases, repeat_mentions, sketches
 from linkcorpus.queries.tables import LINKS_CTE, LOOKUP_CTE, PREFIX, table
 from linkcorpus.runtime.sizes import spread
 
@@ -119,3 +119,8 @@ def anchor_link_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anchors behind at least a thousandth of all mentions, with approximate counts."""
     return sketches.approx_frequent_anchors(table(spark, data_dir, "articles"), PREFIX)
+
+
+def link_repeat_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlinked repeats of each article's own anchors and title, with the page each means."""
+    return repeat_mentions.link_repeat_mentions(*_corpus(spark, data_dir), PREFIX)

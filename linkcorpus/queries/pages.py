@@ -70,6 +70,11 @@ def template_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_metadata.template_usage(spread(table(spark, data_dir, "wiki_pages")))
 
 
+def template_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of infoboxes, citations and other templates, with plain-text values and links."""
+    return page_metadata.template_fields(spread(table(spark, data_dir, "wiki_pages")), PREFIX)
+
+
 LANGUAGE_LINKS_SQL = r"""
 WITH blocks AS (
     SELECT page_id, title,

@@ -9,11 +9,13 @@ from itertools import batched
 import pytest
 
 from linkcorpus import cli, process_dump, read_articles, scan_dump, scan_shards
+from linkcorpus.operators.audits import paired_summaries
 from linkcorpus.plans.comparison import compare_dumps
 from linkcorpus.plans.loading import load_dump_pages, read_loaded_pages
 from linkcorpus.runtime.session import settings
 from linkcorpus.schemas import DEFAULT_PREFIX
 from tests.support.comparing import assert_same_rows
+from tests.support.sessions import physical_plan
 from tests.support.tables import page_xml
 
 PAGES = [
@@ -95,10 +97,56 @@ def test_repeated_titles_pool_their_links_and_repeated_redirects_multiply_them(s
 
 
 @pytest.mark.parametrize("redirect_links", [True, False])
-def test_damaged_page_fails_the_job(spark, tmp_path, redirect_links):
+def test_damaged_page_fails_the_job_and_leaves_the_earlier_corpus(spark, tmp_path, redirect_links):
     dump = write_dump(tmp_path / "dump.xml", [*PAGES, "<page><title>A & B</title></page>"])
+    process_dump(
+        spark, write_dump(tmp_path / "sound.xml", PAGES), f"{tmp_path}/old", False, prefix="W/"
+    )
+    for output in ("new", "old"):
+        with pytest.raises(Exception, match="malformed page"):
+            process_dump(spark, dump, f"{tmp_path}/{output}", redirect_links)
+    assert_same_rows(read_articles(spark, f"{tmp_path}/old"), AS_LINKED)
+
+
+def test_nothing_replaces_a_corpus_only_on_request(spark, tmp_path):
+    folder, output = f"{tmp_path}/dump", f"{tmp_path}/out"
+    write_dump(tmp_path / "dump" / shard(1, 1, 9), PAGES)
+    process_dump(spark, folder, output, False, prefix="W/", date="latest")
+    with pytest.raises(FileNotFoundError, match="no enwiki shards for 20990101"):
+        process_dump(spark, folder, output, date="20990101")
+    with pytest.raises(FileNotFoundError, match="no articles"):
+        process_dump(spark, write_dump(tmp_path / "empty.xml", []), output)
+    assert_same_rows(read_articles(spark, output), AS_LINKED)
+    process_dump(spark, folder, output, date="20990101", allow_empty=True)
+    assert read_articles(spark, output).isEmpty()
+
+
+def test_a_file_that_spark_would_skip_is_named(spark, tmp_path):
+    write_dump(tmp_path / "b[1].xml", PAGES[:1])
+    (tmp_path / "_SUCCESS").touch()
+    assert_same_rows(scan_dump(spark, str(tmp_path)), [("b[1].xml", PAGES[0])])
+    write_dump(tmp_path / "_a.xml", PAGES)
+    with pytest.raises(ValueError, match="_a.xml"):
+        scan_dump(spark, str(tmp_path))
+
+
+def test_the_stump_of_a_cut_off_file_is_no_page(spark, tmp_path):
+    stump = "<page><title>Cut</title><ns>0</ns><id>1</id>"
+    (tmp_path / "dump.xml").write_text(f"<mediawiki>{PAGES[0]}\n{stump}")
+    scanned = scan_dump(spark, f"{tmp_path}/dump.xml").select("page_xml")
+    assert_same_rows(scanned, [(PAGES[0],), (stump,)])
     with pytest.raises(Exception, match="malformed page"):
-        process_dump(spark, dump, f"{tmp_path}/out", redirect_links)
+        process_dump(spark, f"{tmp_path}/dump.xml", f"{tmp_path}/out")
+
+
+def test_a_cut_off_bzip2_file_fails_the_scan(spark, tmp_path):
+    dump = tmp_path / "dump.xml.bz2"
+    write_dump(
+        dump, [page_xml(n, "T", wikitext=random.Random(n).randbytes(99).hex()) for n in range(999)]
+    )
+    dump.write_bytes(dump.read_bytes()[:-5_000])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        scan_dump(spark, str(dump)).count()
 
 
 def test_output_may_not_hold_the_dump(spark, tmp_path):
@@ -198,3 +246,14 @@ def test_dumps_are_compared_page_by_page(spark, tmp_path):
     assert_same_rows(compare_dumps(spark, str(folder), "20240401", "latest"), expected)
     cli.main(["diff-dumps", str(folder), "20240401", "latest", f"{tmp_path}/out"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
+
+
+def test_comparing_dumps_shuffles_digests_instead_of_text(spark, awkward_dir):
+    pages = spark.read.parquet(f"{awkward_dir}/wiki_pages.parquet")
+    versions = pages.selectExpr(
+        "page_id", "ns = '0' AS is_new", "(title, redirect, wikitext) AS page"
+    )
+    plan = physical_plan(paired_summaries(versions))
+    after_summarising, _, summarising = plan.partition("Project")
+    assert "Exchange" in after_summarising and "wikitext" not in after_summarising
+    assert "sha2(" in summarising and "Exchange" not in summarising and "Sort" not in summarising
