@@ -15,8 +15,9 @@ from linkcorpus.llm.memo import Memo
 from linkcorpus.llm.words import byte_class
 
 _SPACE = byte_class(rb"[\x20\x09-\x0D]")
-# All white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
-_STARTS_NO_SPACE = byte_class(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
+# All white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3. Special tokens
+# start with a bracket, and the text before one is tokenised as if it ended there.
+_STARTS_WORD = byte_class(rb"(?![<\[])[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
 _LETTER = byte_class(rb"[A-Za-z]")
 _PUNCTUATION = byte_class(rb"[.,;:!?]")
 
@@ -29,7 +30,7 @@ def tokenizer_path(name: str) -> str:
 
 
 class Fragments:
-    """Texts cut before the marked bytes: all ``strings`` in turn, and the ``offsets`` of each text."""
+    """Texts cut before the marked bytes: all ``strings`` in turn, and each text's ``offsets``."""
 
     def __init__(self, texts: Ragged, cut_before: np.ndarray) -> None:
         cuts = np.append(cut_before, True)
@@ -53,9 +54,10 @@ def word_fragments(texts: pa.Array) -> Fragments:
     data = rows.values.tobytes()
     space, word, letter, punctuation = (
         np.frombuffer(data.translate(table), bool)
-        for table in (_SPACE, _STARTS_NO_SPACE, _LETTER, _PUNCTUATION)
+        for table in (_SPACE, _STARTS_WORD, _LETTER, _PUNCTUATION)
     )
     before_word = space[:-1] & word[1:]
+    before_word[rows.offsets[(rows.offsets > 0) & (rows.offsets < len(data))] - 1] = False
     cuts = np.zeros(len(data), bool)
     cuts[:-1] = before_word
     cuts[1:] |= before_word & (rows.values[:-1] != 0x20) | letter[:-1] & punctuation[1:]
@@ -67,7 +69,8 @@ def load_tokenizer(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    probe = _PROBE + "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    added = tokenizer.get_added_tokens_decoder().values()
+    probe = "\n\n".join([_PROBE, *(token.content for token in added)])
     fragments = word_fragments(pa.array([probe]))
     pieces = fragments.strings.to_binary().cast(pa.string()).to_pylist()
     apart = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
