@@ -46,7 +46,7 @@ def _prior(zone: str, name: str, is_tag: bool) -> float:
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """For each kind of token, how many lay in the main text of labelled pages, and how many in all."""
+    """For each kind of token, how many of labelled pages were main text, and how many in all."""
 
     counts: dict[Kind, tuple[int, int]] = field(default_factory=dict)
 
@@ -58,7 +58,7 @@ class TokenWeights:
 
 
 def best_run(scores: Iterable[float]) -> slice:
-    """The contiguous run with the highest sum, the first and shortest of equals; empty if none gains."""
+    """The first of the contiguous runs with the highest sum; empty if no run gains anything."""
     best, best_total, start, total = slice(0, 0), 0.0, 0, 0.0
     for place, score in enumerate(scores):
         if total <= 0:
@@ -99,16 +99,16 @@ def self_labelled_pages(pages: DataFrame, max_pages: int = 2000) -> DataFrame:
 
 
 def _labelled(tokens: Sequence[Token], main_text: str) -> Iterator[tuple[Kind, bool, int]]:
-    """Each token's kind, whether it is a word of the main text or a tag within it, and its count."""
+    """Each token's kind, whether it belongs to the main text or lies within it, and its count."""
     lines = {" ".join(line.split()) for line in main_text.split("\n")}
     blocks = {block for block, line in _blocks(tokens) if line in lines}
-    words = {place for place, token in enumerate(tokens) if token.n_words and token.block in blocks}
-    region = range(min(words, default=0), max(words, default=0))
-    for place, token in enumerate(tokens):
+    # A closing tag counts towards the block after it.
+    region = range(min(blocks), max(blocks) + 2) if blocks else ()
+    for token in tokens:
         if token.text is None:
-            yield _kind(token), place in region, 1
+            yield _kind(token), token.block in region, 1
         else:
-            yield _kind(token), place in words, token.n_words
+            yield _kind(token), token.block in blocks, token.n_words
 
 
 def _count_kinds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +117,9 @@ def _count_kinds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for html, main_text in zip(batch["html"].to_pylist(), batch["text"].to_pylist()):
             # Read without its marks too, a page teaches how to treat pages that have none.
             for use_content_marks in (True, False):
-                for kind, is_main, count in _labelled(page_tokens(html, use_content_marks), main_text):
+                for kind, is_main, count in _labelled(
+                    page_tokens(html, use_content_marks), main_text
+                ):
                     inside[kind] += is_main * count
                     total[kind] += count
     if total:
@@ -140,7 +142,9 @@ def _extract(weights: TokenWeights, pages: pa.Array) -> dict:
     weight, texts = cache(weights.weight), []
     for html in pages.to_pylist():
         tokens = page_tokens(html)
-        run = tokens[best_run(weight(_kind(t)) * (1 if t.text is None else t.n_words) for t in tokens)]
+        run = tokens[
+            best_run(weight(_kind(t)) * (1 if t.text is None else t.n_words) for t in tokens)
+        ]
         has_prose = any(token.n_words and token.name != "a" for token in run)
         texts.append(_main_text(run) if has_prose else "")
     return {"text": pa.array(texts, pa.string())}
