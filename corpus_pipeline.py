@@ -21,7 +21,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labelled ones calls toxic. Null and empty texts stay."""
+    """Drop what a model of the labelled documents calls toxic. Null and empty texts stay."""
     docs = docs.select(COLUMNS)
     model = fit_toxicity(docs, training_labels(spark, sf_dir))
     return score_toxicity(docs, model).where("predicted = 0").select(COLUMNS)
@@ -40,7 +40,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without words link with nothing and stay, once for each id.
     """
-    return drop_near_duplicates(docs.select(COLUMNS), JaccardSettings(shingle_words=5, threshold=0.8))
+    return drop_near_duplicates(
+        docs.select(COLUMNS), JaccardSettings(shingle_words=5, threshold=0.8)
+    )
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +57,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its four best segmentations; a null or empty text has no ids."""
-    return encode_pieces(docs.select(COLUMNS), tokenizer_path("piece_bpe_32k.model"), n_best=4).drop("text")
+    return encode_pieces(
+        docs.select(COLUMNS), tokenizer_path("piece_bpe_32k.model"), n_best=4
+    ).drop("text")
 
 
 STAGES = [

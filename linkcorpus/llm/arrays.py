@@ -98,7 +98,9 @@ class Ragged:
         """The rows of one part after those of another."""
         starts = offsets_of(np.array([len(part.values) for part in parts]))
         offsets = [part.offsets[:-1] + start for part, start in zip(parts, starts)]
-        return cls(np.concatenate([part.values for part in parts]), np.hstack([*offsets, starts[-1]]))
+        return cls(
+            np.concatenate([part.values for part in parts]), np.hstack([*offsets, starts[-1]])
+        )
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -126,7 +128,9 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> "Ragged":
         lengths = self.lengths.take(rows)
-        return Ragged.from_lengths(self.values.take(ranges(self.offsets.take(rows), lengths)), lengths)
+        return Ragged.from_lengths(
+            self.values.take(ranges(self.offsets.take(rows), lengths)), lengths
+        )
 
     def keep(self, wanted: np.ndarray) -> "Ragged":
         """The same rows with only the marked values."""

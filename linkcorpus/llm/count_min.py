@@ -39,7 +39,9 @@ class Blocks:
         self.total_bytes: int = docs.agg(F.sum(size)).first()[0] or 1
         busy_tasks = min(shuffle_partitions(spark), self.total_bytes // _SMALLEST_BLOCK)
         self.count: int = max(ceil(self.total_bytes / block_bytes), busy_tasks)
-        self._docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)))
+        self._docs = docs.withColumn(
+            "block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
+        )
 
     def apply(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``function(documents)`` for each block."""

@@ -42,7 +42,9 @@ class _ItemIndex:
     The windows of an item are its shortest passages that count as leaks.
     """
 
-    def __init__(self, items: list[tuple[str | None, str]], min_words: int, coverage: float) -> None:
+    def __init__(
+        self, items: list[tuple[str | None, str]], min_words: int, coverage: float
+    ) -> None:
         words = _normal_words(pa.array([text for _, text in items], pa.string()))
         sequences = [codes.tolist() for codes in np.split(words.codes, words.offsets[1:-1])]
         self._vocabulary = words.distinct
@@ -59,7 +61,9 @@ class _ItemIndex:
         # For each state, the nearest one on its chain of suffix links that has a window, or 0.
         self._nearest = [0] * len(automaton.links)
         for state in sorted(range(1, len(automaton.links)), key=automaton.lengths.__getitem__):
-            self._nearest[state] = state if state in windows else self._nearest[automaton.links[state]]
+            self._nearest[state] = state if state in windows else self._nearest[
+                automaton.links[state]
+            ]
 
     def leaks(self, words: Words) -> Iterator[tuple[int, int, int, set]]:
         """For each window found: the word after it, its width, the match length there, its items.
@@ -146,7 +150,9 @@ def find_benchmark_leaks(
         raise ValueError("need min_words >= 1 and 0 < item_coverage <= 1")
     between_passes, earlier = ScratchTable("leaks"), unused_name(docs, "earlier")
     for number, items in enumerate(_parts(benchmark, part_chars)):
-        index = docs.sparkSession.sparkContext.broadcast(_ItemIndex(items, min_words, item_coverage))
+        index = docs.sparkSession.sparkContext.broadcast(
+            _ItemIndex(items, min_words, item_coverage)
+        )
         if number:
             docs = docs.withColumn(earlier, F.struct("hits", "item_ids", "longest_leak"))
             docs = between_passes.save(docs.drop("hits", "item_ids", "clean_text"))

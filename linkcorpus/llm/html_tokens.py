@@ -19,7 +19,8 @@ from typing import NamedTuple
 # HTML's element names, by the part that they play here.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT_BLOCKS = HEADINGS | set(
-    "blockquote br caption dd dl dt figcaption figure li ol p pre table tbody td tfoot th thead tr ul".split()
+    "blockquote br caption dd dl dt figcaption figure li ol p pre "
+    "table tbody td tfoot th thead tr ul".split()
 )
 CONTAINERS = frozenset(
     "address article aside body center details dialog div fieldset footer form head header hr html "
@@ -39,10 +40,14 @@ _FURNITURE_HINT = re.compile(
     r"modal|dialog|comments?|commentlist|reply|replies|respond|responses|disqus|discussion"
 )
 _CONTENT_HINTS = frozenset("article content entry main post story".split())
-_HINT_ATTRIBUTES = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*|'[^']*|[^\s>]*)""", re.I)
+_HINT_ATTRIBUTES = re.compile(
+    r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*|'[^']*|[^\s>]*)""", re.I
+)
 _LAYOUT_STATE = re.compile(r"\b(?:has|with|without|no|category|tag)[-_]\S+")
 _HINT_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""\shidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_HIDDEN = re.compile(
+    r"""\shidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I
+)
 
 # Whatever opens is matched up to its end or that of the page, so no text is scanned twice.
 _MARKUP = re.compile(
@@ -106,7 +111,9 @@ class _Page:
         self._current, self._open, self._block = self.elements[0], Counter(), 0
         parts = _MARKUP.split(html)
         self._text(parts[0])
-        for closes, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        for closes, name, attributes, text in zip(
+            parts[2::5], parts[3::5], parts[4::5], parts[5::5]
+        ):
             if name:
                 self._tag(name.lower(), bool(closes), attributes)
             if text:
@@ -143,8 +150,11 @@ class _Page:
                 self._close(name)
             parent = self._current
             parent.has_paragraph |= name == "p"
-            block_name, in_link = name if is_block else parent.block_name, parent.in_link or name == "a"
-            element = self._current = _Element(name, _role(name, attributes), parent, block_name, in_link)
+            block_name = name if is_block else parent.block_name
+            in_link = parent.in_link or name == "a"
+            element = self._current = _Element(
+                name, _role(name, attributes), parent, block_name, in_link
+            )
             self.elements.append(element)
             self._open[name] += 1
         self.items.append((element, name, None, 0, self._block))
@@ -159,7 +169,8 @@ class _Page:
                 parent.n_words += element.n_words
                 parent.has_title |= element.has_title or element.name == "h1"
                 is_content = element.role in ("article", "content") and element.has_title
-                parent.wraps_content |= element.wraps_content or element.name == "main" or is_content and element.n_words > 20
+                is_content = is_content and element.n_words > 20 or element.name == "main"
+                parent.wraps_content |= element.wraps_content or is_content
 
     def assign_zones(self, use_content_marks: bool) -> None:
         self._sum_up()
@@ -175,7 +186,9 @@ class _Page:
             and (element.has_title or 4 * element.n_words >= self.elements[0].n_words)
         ]
         articles = [element for element in marked if element.role == "article"]
-        principal = max(articles, key=lambda article: (article.has_title, article.n_words), default=None)
+        principal = max(
+            articles, key=lambda article: (article.has_title, article.n_words), default=None
+        )
         containers = set() if principal else set(marked)
 
         self.elements[0].zone = "outside" if marked else "unmarked"
@@ -188,7 +201,9 @@ class _Page:
             elif around in ("furniture", "inset"):
                 element.zone = around
             elif element in furniture or element.role == "article" and around == "article":
-                in_content = around != "outside" and (marked or parent.has_paragraph and parent.name != "body")
+                in_content = around != "outside" and (
+                    marked or parent.has_paragraph and parent.name != "body"
+                )
                 element.zone = "inset" if in_content else "furniture"
             else:
                 element.zone = "unmarked" if element in containers else around
@@ -201,8 +216,16 @@ def page_tokens(html: str | None, use_content_marks: bool = True) -> list[Token]
     """
     page = _Page(html or "")
     page.assign_zones(use_content_marks)
-    with_prose = {block for element, _, _, n_words, block in page.items if n_words and not element.in_link}
+    with_prose = {
+        block for element, _, _, n_words, block in page.items if n_words and not element.in_link
+    }
     return [
-        Token(element.zone, "a" if n_words and block not in with_prose and name != "h1" else name, text, n_words, block)
+        Token(
+            element.zone,
+            "a" if n_words and block not in with_prose and name != "h1" else name,
+            text,
+            n_words,
+            block,
+        )
         for element, name, text, n_words, block in page.items
     ]

@@ -68,7 +68,9 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _search_tiles(threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_tiles(
+    threshold: Fraction, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for members in _whole_tiles(batches):
         points = np.column_stack([
             np.cumsum(run_heads(members["tile"].to_numpy())),
@@ -88,7 +90,9 @@ class _Join:
 
     def __init__(self, docs: DataFrame, settings: JaccardSettings) -> None:
         self._settings, self._threshold = settings, settings.exact_threshold
-        sets = shingle_sets(docs, settings.shingle_words, self._threshold, settings.groups, settings.block_bytes)
+        sets = shingle_sets(
+            docs, settings.shingle_words, self._threshold, settings.groups, settings.block_bytes
+        )
         self.sets = salted(materialize(sets, "shingle-sets"), "node")
         point = "struct(node, n_shingles, novelty, n_indexed, prefix, counts)"
         distinct = self.sets.where("digest IS NOT NULL").groupBy("digest").agg(
@@ -107,18 +111,32 @@ class _Join:
         """Search the tiles that ``members`` lays out, and verify the pairs that the trees leave."""
         placed = members.join(self.points.select("node", "n_shingles", "counts"), "node")
         tiles = placed.repartition("tile").sortWithinPartitions("tile")
-        pairs = map_batches(tiles, partial(_search_tiles, self._threshold), "src bigint, dst bigint").distinct()
+        pairs = map_batches(
+            tiles, partial(_search_tiles, self._threshold), "src bigint, dst bigint"
+        ).distinct()
         described = self.sets.where("counts IS NOT NULL")
         # Both sides come straight from a shuffle, so Spark splits the partition of a busy hub.
         for end in ("src", "dst"):
-            end_sets = described.selectExpr(f"node AS {end}", f"(n_shingles, novelty, shared) AS {end}_set")
+            end_sets = described.selectExpr(
+                f"node AS {end}", f"(n_shingles, novelty, shared) AS {end}_set"
+            )
             pairs = pairs.join(end_sets.hint("merge"), end)
         part, whole = self._threshold.as_integer_ratio()
         return materialize(
-            pairs.withColumn("n_common", F.size(F.array_intersect("src_set.shared", "dst_set.shared")).cast("bigint"))
+            pairs.withColumn(
+                "n_common",
+                F.size(F.array_intersect("src_set.shared", "dst_set.shared")).cast("bigint"),
+            )
             .withColumn("n_both", F.expr("src_set.n_shingles + dst_set.n_shingles"))
             .where(f"{whole + part} * n_common >= {part} * n_both")
-            .selectExpr("src", "dst", "n_common", "n_both - n_common AS n_union", "src_set.novelty AS src_novelty", "dst_set.novelty AS dst_novelty"),
+            .selectExpr(
+                "src",
+                "dst",
+                "n_common",
+                "n_both - n_common AS n_union",
+                "src_set.novelty AS src_novelty",
+                "dst_set.novelty AS dst_novelty",
+            ),
             "links",
         )
 
@@ -187,13 +205,18 @@ class _Join:
             .where("applies AND other_side > 0")
             .withColumn("own", F.expr(f"pmod(xxhash64(node, token), ceil(own_side / {size}))"))
             .withColumn("other", F.expr(f"explode(sequence(0L, ceil(other_side / {size}) - 1))"))
-            .withColumn("tile", F.expr("xxhash64(token, grid, if(is_probe, array(other, own), array(own, other)))"))
+            .withColumn(
+                "tile",
+                F.expr("xxhash64(token, grid, if(is_probe, array(other, own), array(own, other)))"),
+            )
             .select("tile", "node", "label", "in_tree", "is_probe")
         )
 
     def labelled(self, labels: DataFrame) -> DataFrame:
         """The points with the ``label`` of their ``node``, or the node itself if it has none."""
-        return self.points.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        return self.points.join(labels, "node", "left").withColumn(
+            "label", F.coalesce("label", "node")
+        )
 
 
 def similar_pairs(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
@@ -220,10 +243,11 @@ def _leaders(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     join = _Join(docs, settings)
     hub_links = join.hub_links()
     # Sets with one hub are connected already, so only links between hubs' families can add more.
+    ends = [f"({end}_novelty AS novelty, {end} AS hub)" for end in ("src", "dst")]
     families = (
         hub_links.selectExpr("*", "explode(array(src, dst)) AS node")
         .groupBy("node")
-        .agg(F.expr("min(least((src_novelty AS novelty, src AS hub), (dst_novelty AS novelty, dst AS hub))).hub AS label"))
+        .agg(F.expr(f"min(least({', '.join(ends)})).hub AS label"))
     )
     links = hub_links.union(join.links_between(join.labelled(families)))
     components = component_labels(links.select("src", "dst")).withColumnRenamed("id", "node")
@@ -232,20 +256,28 @@ def _leaders(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     leaders = points.groupBy("label").agg(F.expr("min(first) AS leader"), F.expr(SALTS))
     led = join_salted(points, leaders, "label").selectExpr("digest", "leader", "set_salts AS salts")
     rows = ["key", "doc_id", "n_shingles"]
-    alone = join.sets.where("digest IS NULL").selectExpr(*rows, "(doc_id IS NULL AS unnamed, doc_id, key)")
+    alone = join.sets.where("digest IS NULL").selectExpr(
+        *rows, "(doc_id IS NULL AS unnamed, doc_id, key)"
+    )
     return join_salted(join.sets, led, "digest").select(*rows, "leader").union(alone)
 
 
-def near_duplicate_groups(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, settings: JaccardSettings = JaccardSettings()
+) -> DataFrame:
     """For each row ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach.
 
     A null, empty or blank text has no shingles and links with nothing. Rows that repeat an id are
     separate documents, linked only by their texts. A null id names a component only if it has no
     other. Other columns are ignored.
     """
-    return _leaders(docs, settings).selectExpr("doc_id", "n_shingles", "leader.doc_id AS component_id")
+    return _leaders(docs, settings).selectExpr(
+        "doc_id", "n_shingles", "leader.doc_id AS component_id"
+    )
 
 
-def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
-    """Keep the row with the least id, with all its columns, of each :func:`near_duplicate_groups`."""
+def drop_near_duplicates(
+    docs: DataFrame, settings: JaccardSettings = JaccardSettings()
+) -> DataFrame:
+    """Keep the least id's row, with all its columns, of each :func:`near_duplicate_groups`."""
     return keep_documents(docs, _leaders(docs, settings).where("key = leader.key").select("key"))

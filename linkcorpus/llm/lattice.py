@@ -39,7 +39,9 @@ class Lattice:
     def _arcs_into(self, text: str, stop: int) -> list[Arc]:
         last = text[stop - 1]
         longer = (text[start:stop] for start in range(max(stop - self._longest, 0), stop - 1))
-        return [self._arcs.get(last) or self._unknown(last), *filter(None, map(self._arcs.get, longer))]
+        return [
+            self._arcs.get(last) or self._unknown(last), *filter(None, map(self._arcs.get, longer))
+        ]
 
     def _forward(self, text: str) -> tuple[list[float], list[float], list[Arc]]:
         """Viterbi: for each place, the two best scores of a path to it, and the best last arc."""
@@ -57,7 +59,7 @@ class Lattice:
         return best, second, last_arcs
 
     def best(self, text: str) -> tuple[int, float, list[int]]:
-        """The best path's score, its lead over the next (infinite if there is none), and its ids."""
+        """The best path's score, its lead over the next (infinite without one), and its ids."""
         best, second, last_arcs = self._forward(text)
         ids, place = [], len(text)
         while place:

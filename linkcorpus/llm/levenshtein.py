@@ -30,7 +30,9 @@ class TermTrie:
     """
 
     def __init__(self, terms: Sequence[str], radii: Sequence[int]) -> None:
-        if not all(0 < len(t) <= LONGEST_TERM and 0 <= r <= MAX_EDITS for t, r in zip(terms, radii)):
+        if not all(
+            0 < len(t) <= LONGEST_TERM and 0 <= r <= MAX_EDITS for t, r in zip(terms, radii)
+        ):
             raise ValueError(f"terms have 1 to {LONGEST_TERM} letters and 0 to {MAX_EDITS} edits")
         # Nodes are numbered by depth and then alphabetically, which keeps siblings together.
         reach = {"": 0}
@@ -41,7 +43,9 @@ class TermTrie:
         numbers = {prefix: number for number, prefix in enumerate(prefixes)}
         parents = np.array([numbers[prefix[:-1]] for prefix in prefixes[1:]], np.int64)
 
-        self._alphabet, letters = np.unique([0, *(ord(p[-1]) for p in prefixes[1:])], return_inverse=True)
+        self._alphabet, letters = np.unique(
+            [0, *(ord(p[-1]) for p in prefixes[1:])], return_inverse=True
+        )
         self._letters = letters
         self._first_child = 1 + np.searchsorted(parents, np.arange(len(prefixes)))
         self._child_counts = np.bincount(parents, minlength=len(prefixes))
@@ -56,12 +60,14 @@ class TermTrie:
         """Three rows: the index of a word, that of a term in whose radius it is, and the edits."""
         found = [np.empty((3, 0), np.int64)]
         for first in range(0, len(words), self._words_at_once):
-            for word, term, edits in self._walk(_code_points(words[first : first + self._words_at_once])):
+            for word, term, edits in self._walk(
+                _code_points(words[first : first + self._words_at_once])
+            ):
                 found.append(np.stack([first + word, term, edits]))
         return np.hstack(found)
 
     def _letter_bits(self, words: Ragged) -> np.ndarray:
-        """For each word and letter of the trie, bit ``i + 1`` if that is the word's letter ``i``."""
+        """For each word and letter of the trie, bit ``i + 1`` if it is the word's letter ``i``."""
         owners = words.owners
         places = np.arange(len(owners)) - words.offsets[owners]
         letters = np.searchsorted(self._alphabet, words.values) % len(self._alphabet)

@@ -17,13 +17,15 @@ _TAIL_MASKS = np.array([(1 << 8 * max(length - 8, 0)) - 1 for length in _LENGTHS
 
 
 def _keys(strings: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """Two 64-bit halves, the second never 0: a short string and its length, or a long one's hash."""
+    """Two 64-bit halves, the second never 0: a short string and its length, or else a hash."""
     padded = np.append(strings.values, np.zeros(16, np.uint8))
     every_16_bytes = np.ndarray(len(padded) - 15, "V16", padded, strides=(1,))
     halves = every_16_bytes[strings.offsets[:-1]].view("<u8").reshape(-1, 2)
     lengths = strings.lengths
     heads = halves[:, 0] & _HEAD_MASKS.take(lengths, mode="clip")
-    tails = halves[:, 1] & _TAIL_MASKS.take(lengths, mode="clip") | (lengths + 1 << 56).view(np.uint64)
+    tails = halves[:, 1] & _TAIL_MASKS.take(
+        lengths, mode="clip"
+    ) | (lengths + 1 << 56).view(np.uint64)
     long = np.flatnonzero(lengths > _LONGEST_INLINE)
     digests = b"".join(xxh3_128_digest(strings[row]) for row in long.tolist())
     hashes = np.frombuffer(digests, "<u8")
@@ -37,7 +39,9 @@ class Memo:
     When the table fills up it starts afresh; frequent strings are soon back in it.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], Ragged], dtype: type, bits: int = 21) -> None:
+    def __init__(
+        self, compute: Callable[[list[bytes]], Ragged], dtype: type, bits: int = 21
+    ) -> None:
         self._compute, self._dtype, self._bits = compute, np.dtype(dtype), bits
         self._forget()
 
@@ -87,7 +91,9 @@ class Memo:
             found[pending] = entries = self._entries.take(onward, axis=0)
 
     def _store(self, heads: np.ndarray, tails: np.ndarray, rows: Ragged) -> np.ndarray:
-        places = (len(self._values) // self._dtype.itemsize + rows.offsets[:-1]) << 32 | rows.lengths
+        places = (
+            len(self._values) // self._dtype.itemsize + rows.offsets[:-1]
+        ) << 32 | rows.lengths
         self._values += rows.values.astype(self._dtype).tobytes()
         self._used += len(rows)
         waiting = np.column_stack([heads, tails, places.view(np.uint64)])

@@ -43,7 +43,9 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     waiting = materialize(entities.select("kind", "value").distinct(), "entities")
     taken, settled = waiting.selectExpr("value AS surrogate"), []
     for attempt in count():
-        proposals = with_computed(waiting, ["value", "kind"], partial(_propose, key, attempt), "surrogate string")
+        proposals = with_computed(
+            waiting, ["value", "kind"], partial(_propose, key, attempt), "surrogate string"
+        )
         # A taken value makes a claim without an entity, which sorts ahead of every proposal.
         claims = proposals.unionByName(taken, allowMissingColumns=True).selectExpr(
             "*", "row_number() OVER (PARTITION BY surrogate ORDER BY kind, value) = 1 AS won"
@@ -68,11 +70,13 @@ def _rewrite(texts: pa.Array, replacements: pa.Array) -> dict:
             done, shift = stop, shift + len(written) - (stop - start)
         new_texts.append("".join(parts) + text[done:])
         new_spans.append(spans)
-    return {"text": pa.array(new_texts), "replaced": pa.array(new_spans, pa.list_(pa.struct(_SPAN)))}
+    return {
+        "text": pa.array(new_texts), "replaced": pa.array(new_spans, pa.list_(pa.struct(_SPAN)))
+    }
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
-    """Rewrite ``text`` with surrogates, and add ``replaced``: their kinds and spans in the new text.
+    """Rewrite ``text`` with surrogates, and add ``replaced``: their kinds and spans in it.
 
     Finds e-mail and IP addresses, phone, card, bank account and social security numbers, access
     tokens, and names that begin with a title or a common given name, with their later mentions in

@@ -14,14 +14,18 @@ NUMBER_KINDS = ("card", "iban", "phone", "ssn")
 
 # Common given names in Latin, Cyrillic and Greek script.
 _GIVEN_NAMES = {
-    FEMALE: """Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Fatima Hannah Isabel
+    FEMALE: """
+        Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Fatima Hannah Isabel
         Jane Jennifer Jessica Julia Karen Katharina Laura Linda Lisa Lucía Margaret Maria Marie Mary
         María Monika Nathalie Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan Ursula
-        Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Ελένη Μαρία Σοφία""",
-    MALE: """Ahmed Andreas Andrew Antonio Carlos Charles Daniel David François George Hans Jacques James
+        Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна
+        Ελένη Μαρία Σοφία""",
+    MALE: """
+        Ahmed Andreas Andrew Antonio Carlos Charles Daniel David François George Hans Jacques James
         Javier John Joseph José Juan Jürgen Klaus Luis Manuel Matthew Michael Michel Miguel Mohammed
         Nicolas Paul Peter Philippe Pierre Richard Robert Stefan Thomas William Wolfgang
-        Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей Γιάννης Γιώργος Νίκος""",
+        Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей
+        Γιάννης Γιώργος Νίκος""",
 }
 # Forms of address, by the gender that they imply.
 _TITLES = {
@@ -44,13 +48,15 @@ _GENDERED_ENDING = regex.compile(r"(?<=..)(?:ова?|ева?|ина?|ский|с
 
 _STRUCTURED = regex.compile(
     r"""(?<![\w.+-])(?P<email>\w[\w.+-]{0,63}+@(?:[\w-]{1,63}+\.){1,8}\p{L}{2,24})
-    | (?i:token|secret|passw(?:or)?d|api[_-]?key)["']?\ {0,3}[=:]\ {0,3}["']?(?P<secret>[\w/+-]{8,}+)
+    | (?i:token|secret|passw(?:or)?d|api[_-]?key)["']?\ {0,3}[=:]\ {0,3}["']?
+      (?P<secret>[\w/+-]{8,}+)
     | \b(?:AKIA|gh[pousr]_|xox[bp]-|sk[-_](?:live_)?)(?P<secret>[A-Za-z0-9_-]{16,}+)
     | \b(?P<iban>[A-Z]{2}[0-9]{2}(?:\ ?[A-Z0-9]{4}){3,7}(?:\ ?[0-9]{1,3})?)\b
     | (?<![\w.])(?P<ipv4>(?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\w|\.[0-9])
     | (?<![\w:])(?P<ipv6>(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4})(?![\w:])
     | (?<![\w-])(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])
-    | (?<![\w+])(?P<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})\b
+    | (?<![\w+])(?P<card>[0-9]{13,19}
+        |[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})\b
     | (?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})
       (?P<phone>(?:\([0-9]{3}\)\ ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}
         |(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{1,12}+(?:[ .-][0-9]{2,8}+){0,4})\b

@@ -45,7 +45,9 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select(
         "doc_id", "text", F.sha2(without_spaces(F.col("text")), 256).alias("text_sha256")
     )
-    return mark_exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return mark_exact_duplicates(docs).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256"
+    )
 
 
 EXACT_DUPLICATES_SQL = r"""
@@ -80,7 +82,7 @@ WITH texts AS (
     FROM documents),
 words AS (SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) AS place FROM texts),
 windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 13 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *, if(count(*) OVER ahead = 13, string_agg(word, ' ') OVER ahead, NULL) AS passage
     FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)),
 repeats AS (
@@ -118,7 +120,8 @@ WITH RECURSIVE texts AS (
         '[^\x20\x09-\x0D]+') AS list
     FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS run
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS run
     FROM (SELECT doc_id, len(list) AS size, unnest(list) AS word,
                  generate_subscripts(list, 1) AS place FROM texts)
     WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(size - 2, 1)),
@@ -131,7 +134,8 @@ reach(doc_id, reached) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, dst FROM reach JOIN links ON reached = src)
 SELECT doc_id, coalesce(size, 0) AS n_shingles, min(reached) AS component_id
-FROM reach LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY doc_id, size"""
+FROM reach LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id)
+GROUP BY doc_id, size"""
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,14 +46,21 @@ class CountVectorTree:
             capacity //= _FANOUT
         return order
 
-    def search(self, probes: np.ndarray, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Give, in bounded batches, all (probe, point) whose Jaccard bound reaches ``threshold``."""
+    def search(
+        self, probes: np.ndarray, threshold: Fraction
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In bounded batches, all (probe, point) whose Jaccard bound reaches ``threshold``."""
         if len(self._order):
             everyone = np.arange(len(probes))
             yield from self._visit(probes, threshold, len(self._lows) - 1, everyone, 0 * everyone)
 
     def _visit(
-        self, probes: np.ndarray, threshold: Fraction, level: int, askers: np.ndarray, boxes: np.ndarray
+        self,
+        probes: np.ndarray,
+        threshold: Fraction,
+        level: int,
+        askers: np.ndarray,
+        boxes: np.ndarray,
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         lows, highs = self._lows[level], self._highs[level]
         part, whole = threshold.as_integer_ratio()
@@ -64,7 +71,9 @@ class CountVectorTree:
             has_others = (lows[box, LABEL] != label) | (highs[box, LABEL] != label)
             probe, box = probe[in_tile & has_others], box[in_tile & has_others]
 
-            overlap = np.minimum(probes[probe, COUNTS], highs[box, COUNTS]).sum(axis=1, dtype=np.int64)
+            overlap = np.minimum(probes[probe, COUNTS], highs[box, COUNTS]).sum(
+                axis=1, dtype=np.int64
+            )
             union = probes[probe, SIZE] + np.maximum(lows[box, SIZE] - overlap, 0)
             possible = whole * overlap >= part * union
             probe, box = probe[possible], box[possible]
@@ -74,4 +83,6 @@ class CountVectorTree:
             else:
                 sizes = np.minimum(len(self._lows[level - 1]) - box * _FANOUT, _FANOUT)
                 children = ranges(box * _FANOUT, sizes)
-                yield from self._visit(probes, threshold, level - 1, np.repeat(probe, sizes), children)
+                yield from self._visit(
+                    probes, threshold, level - 1, np.repeat(probe, sizes), children
+                )

@@ -70,7 +70,7 @@ class _Encoder:
         self._best_paths = Memo(self._search_best, np.int64)
         self._n_best = lru_cache(maxsize=1 << 14)(self._lattice.n_best)
 
-        # Text can be cut between two bytes if no piece has them side by side, but not in a character.
+        # Text can be cut before a character if no piece has the two bytes there side by side.
         self._cuts = np.ones((256, 256), bool)
         self._cuts[:, 0x80:0xC0] = False
         pairs = {pair for piece in map(str.encode, pieces) for pair in zip(piece, piece[1:])}
@@ -86,13 +86,18 @@ class _Encoder:
         return Ragged.from_rows(rows, np.int64)
 
     def _fragments(self, texts: pa.Array) -> Fragments:
-        normal = [self._model.normalize(text or "").replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
+        normal = [
+            self._model.normalize(text or "").replace(_SPACE_MARK, " ")
+            for text in texts.to_pylist()
+        ]
         rows = Ragged.from_binary(pa.array(normal, pa.string()))
         cuts = np.ones(len(rows.values), bool)
         cuts[1:] = self._cuts.take(rows.values[:-1].astype(np.uint16) << 8 | rows.values[1:])
         return Fragments(rows, cuts)
 
-    def _detours(self, strings: Ragged, best: Ragged, leads: np.ndarray, count: int) -> list[tuple[int, list]]:
+    def _detours(
+        self, strings: Ragged, best: Ragged, leads: np.ndarray, count: int
+    ) -> list[tuple[int, list]]:
         """The ``count`` smallest losses against the best path of one text, with their changes."""
         closest = np.sort(np.argsort(leads, kind="stable")[:count])
         combined = [(0, [])]
@@ -101,7 +106,11 @@ class _Encoder:
             paths = (self._n_best if len(text) < 100 else self._lattice.n_best)(text, count + 1)
             span = best.offsets[at : at + 2].tolist()
             others = [(paths[0][0] - score, (*span, ids)) for score, ids in paths if ids != usual]
-            combined += [(loss + more, [*changes, change]) for loss, changes in combined for more, change in others]
+            combined += [
+                (loss + more, [*changes, change])
+                for loss, changes in combined
+                for more, change in others
+            ]
             combined = nsmallest(count + 1, combined, key=itemgetter(0))
         return combined[1:]
 
@@ -109,7 +118,9 @@ class _Encoder:
         fragments = self._fragments(texts)
         rows = self._best_paths.rows(fragments.strings)
         firsts = rows.offsets[:-1]
-        scores, leads = Ragged(rows.values[firsts], fragments.offsets).sums(), rows.values[firsts + 1]
+        scores, leads = Ragged(
+            rows.values[firsts], fragments.offsets
+        ).sums(), rows.values[firsts + 1]
         ids = np.delete(rows.values, np.concatenate([firsts, firsts + 1])).astype(np.int32)
         best = Ragged.from_lengths(ids, rows.lengths - 2)
 
@@ -133,8 +144,12 @@ class _Decoder:
         inside = [self._spelling(model, id_) for id_ in range(len(model))]
         # The blank that encoding puts before a text is taken off its first piece again.
         prefix = b" " if model.normalize("a").startswith(_SPACE_MARK) else b""
-        marked = (piece.startswith(_SPACE_MARK) for piece in model.id_to_piece(list(range(len(model)))))
-        leading = [text.removeprefix(prefix) if mark else text for text, mark in zip(inside, marked)]
+        marked = (
+            piece.startswith(_SPACE_MARK) for piece in model.id_to_piece(list(range(len(model))))
+        )
+        leading = [
+            text.removeprefix(prefix) if mark else text for text, mark in zip(inside, marked)
+        ]
         self._spellings = pa.array(inside + leading, pa.binary())
         self._silent = np.array([not spelling for spelling in inside])
 
@@ -186,13 +201,16 @@ def encode_pieces(docs: DataFrame, model_file: str, n_best: int = 4) -> DataFram
 
 
 def segmentations(encoded: DataFrame) -> DataFrame:
-    """Spell out :func:`encode_pieces`: a row with ``rank`` from 1, ``score`` and ``ids`` for each."""
+    """Spell out :func:`encode_pieces`: a row of ``rank`` from 1, ``score`` and ``ids`` for each."""
     path = unused_name(encoded, "path")
-    changed = "concat(slice(kept, 1, change.start), change.ids, slice(kept, change.stop + 1, size(kept)))"
+    changed = """concat(
+        slice(kept, 1, change.start), change.ids, slice(kept, change.stop + 1, size(kept)))"""
     others = f"""transform(alternatives, (other, number) -> (
         number + 2 AS rank, other.score AS score,
         aggregate(reverse(other.changes), ids, (kept, change) -> {changed}) AS ids))"""
-    paths = encoded.withColumn(path, F.expr(f"explode(concat(array((1 AS rank, score, ids)), {others}))"))
+    paths = encoded.withColumn(
+        path, F.expr(f"explode(concat(array((1 AS rank, score, ids)), {others}))")
+    )
     return paths.drop("rank", "score", "ids", "alternatives").select("*", f"{path}.*").drop(path)
 
 

@@ -55,12 +55,16 @@ class _BlockShingles:
 
         wanted = np.flatnonzero((frequencies > 1) & may_link[self._owners])
         wanted = wanted[np.lexsort((frequencies[wanted], self._owners[wanted]))]
-        shared = Ragged.from_lengths(self._tokens[wanted].view(np.int64), (sizes - n_unique) * may_link)
+        shared = Ragged.from_lengths(
+            self._tokens[wanted].view(np.int64), (sizes - n_unique) * may_link
+        )
         nodes = (self._docs["block"][0].as_py() << 32) + np.arange(count)
         digests, described = [None] * count, {}
         for row in np.flatnonzero(may_link).tolist():
             # A set with a token of its own equals no other.
-            digests[row] = xxh3_128_digest(shared[row]) + (nodes[row].tobytes() if n_unique[row] else b"")
+            digests[row] = xxh3_128_digest(shared[row]) + (
+                nodes[row].tobytes() if n_unique[row] else b""
+            )
             described.setdefault(digests[row], row)
 
         is_first = np.isin(np.arange(count), list(described.values()))
@@ -83,7 +87,9 @@ class _BlockShingles:
         })
 
 
-def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, groups: int, block_bytes: int) -> DataFrame:
+def shingle_sets(
+    docs: DataFrame, width: int, threshold: Fraction, groups: int, block_bytes: int
+) -> DataFrame:
     """Describe the shingle set of every row. Store the result before reading it twice.
 
     Each row has ``key``, ``doc_id``, a unique number ``node``, ``n_shingles``, and ``novelty``, the

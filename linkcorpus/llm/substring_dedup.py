@@ -125,7 +125,9 @@ def remove_repeated_passages(
         lambda block, merged: windows(block).candidates(sketch, merged, shard_count),
         "shard bigint, block bigint, groups binary, major binary, minor binary, first_ids binary",
     )
-    verdicts = candidates.groupBy("shard").applyInArrow(_seen_earlier, "block bigint, groups binary")
+    verdicts = candidates.groupBy("shard").applyInArrow(
+        _seen_earlier, "block bigint, groups binary"
+    )
     return blocks.apply_with(
         verdicts,
         lambda block, seen_earlier: windows(block).cut(seen_earlier),

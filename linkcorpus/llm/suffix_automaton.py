@@ -42,7 +42,9 @@ class SuffixAutomaton:
         target = self.moves[state][token]
         if self.lengths[target] == self.lengths[state] + 1:
             return target
-        split = self._add_state(dict(self.moves[target]), self.links[target], self.lengths[state] + 1)
+        split = self._add_state(
+            dict(self.moves[target]), self.links[target], self.lengths[state] + 1
+        )
         self.links[target] = split
         while state >= 0 and self.moves[state].get(token) == target:
             self.moves[state][token] = split

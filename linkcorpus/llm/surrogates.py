@@ -71,7 +71,9 @@ def _alike(sign: str) -> Sequence[str]:
         letters = script.vowels if is_vowel else script.consonants
         return letters.upper() if sign.isupper() else letters
     neighbours = map(chr, range(ord(sign) & ~0x1F, (ord(sign) | 0x1F) + 1))
-    return [other for other in neighbours if unicodedata.category(other) == unicodedata.category(sign)]
+    return [
+        other for other in neighbours if unicodedata.category(other) == unicodedata.category(sign)
+    ]
 
 
 def _same_shape(dice: _Dice, value: str) -> str:
@@ -84,7 +86,9 @@ def _name(dice: _Dice, kind: str, value: str, extra: int) -> str:
         return _same_shape(dice, value + value[-1] * extra)
     ending = dice.pick(script.consonants) + dice.pick(script.endings[kind].split())
     syllables = max((len(value) - len(ending)) // 2, 1) + extra
-    return "".join(dice.pick(script.consonants) + dice.pick(script.vowels) for _ in range(syllables)) + ending
+    return "".join(
+        dice.pick(script.consonants) + dice.pick(script.vowels) for _ in range(syllables)
+    ) + ending
 
 
 def _address(dice: _Dice, kind: str, value: str, extra: int) -> str:
@@ -113,7 +117,8 @@ def invent(key: bytes, kind: str, value: str, attempt: int) -> str:
         # The host depends on the old host alone, so that colleagues remain colleagues.
         user, _, domain = value.rpartition("@")
         host, _, top_level = domain.rpartition(".")
-        return f"{_same_shape(dice, user + '0' * extra)}@{_same_shape(_Dice(key, domain), host)}.{top_level}"
+        host = _same_shape(_Dice(key, domain), host)
+        return f"{_same_shape(dice, user + '0' * extra)}@{host}.{top_level}"
     value += "0" * extra
     if kind == "card":
         body = value[0] + _same_shape(dice, value[2:])
@@ -141,4 +146,6 @@ def dress(surrogate: str, kind: str, written: str) -> str:
     if kind in NAME_KINDS:
         return surrogate.capitalize()
     capitals = {place for place, sign in enumerate(written) if sign.isupper()}
-    return "".join(sign.upper() if place in capitals else sign for place, sign in enumerate(surrogate))
+    return "".join(
+        sign.upper() if place in capitals else sign for place, sign in enumerate(surrogate)
+    )

@@ -7,7 +7,7 @@ HELD_OUT = "nvl(crc32(string(doc_id)) % 5 = 0, false)"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``benchmark`` or ``pages`` from a folder of Parquet tables."""
+    """Read ``documents``, ``labels``, ``benchmark`` or ``pages`` from a folder of tables."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -87,10 +87,14 @@ def _piece_counts(path: str, pre_tokens: pa.Array) -> dict:
 def pre_token_vocabulary(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Each distinct ``pre_token`` of the corpus, its number of ``uses`` and its ``n_pieces``."""
     frequencies = map_batches(
-        docs.select("text"), partial(_batch_frequencies, tokenizer_file), "pre_token string, uses bigint"
+        docs.select("text"), partial(
+            _batch_frequencies, tokenizer_file
+        ), "pre_token string, uses bigint"
     )
     distinct = frequencies.groupBy("pre_token").agg(F.sum("uses").alias("uses"))
-    return with_computed(distinct, ["pre_token"], partial(_piece_counts, tokenizer_file), "n_pieces bigint")
+    return with_computed(
+        distinct, ["pre_token"], partial(_piece_counts, tokenizer_file), "n_pieces bigint"
+    )
 
 
 def _most_common(vocabulary: DataFrame, limit: int) -> DataFrame:
@@ -121,7 +125,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, broadcast_rows: int = 300
 
     document = ["doc_id", "text_hash", "n_bytes"]
     texts = docs.selectExpr(
-        "doc_id", "xxhash64(text) AS text_hash", "bigint(nvl(octet_length(text), 0)) AS n_bytes", "text"
+        "doc_id",
+        "xxhash64(text) AS text_hash",
+        "bigint(nvl(octet_length(text), 0)) AS n_bytes",
+        "text",
     )
     frequencies = with_computed(
         texts,

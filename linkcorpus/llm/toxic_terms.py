@@ -19,7 +19,10 @@ from linkcorpus.runtime.scratch import ScratchTable
 
 _LETTERS = byte_class(rb"[0-9A-Za-z@$!*\x80-\xFF]")
 _QUOTATION_MARKS = "[“”„«»‹›「」『』]"
-_OTHER_SEPARATORS = r"[\x{80}-\x{AC}\x{AE}-\x{BF}\x{2000}-\x{200A}\x{2010}-\x{205F}\x{3000}-\x{3003}\x{1F300}-\x{1FAFF}]"
+_OTHER_SEPARATORS = (
+    r"[\x{80}-\x{AC}\x{AE}-\x{BF}\x{2000}-\x{200A}\x{2010}-\x{205F}\x{3000}-\x{3003}"
+    r"\x{1F300}-\x{1FAFF}]"
+)
 # Emphasis around a word, and invisible characters that are put inside one to hide it.
 _DECORATION = r"^[!*]+|[!*]+$|[@$!*]{3,}$|[\x{AD}\x{200B}-\x{200F}\x{2060}\x{FEFF}]"
 # Digits and signs, and the letters that they are written for.
@@ -53,13 +56,17 @@ class Lexicon:
 
 
 def fold(words: pa.Array) -> pa.StringArray:
-    """Undo the cheap disguises of words: case, decoration, lookalike signs and stretched letters."""
+    """Undo cheap disguises of words: case, decoration, lookalike signs and stretched letters."""
     bare = pc.utf8_lower(pc.replace_substring_regex(words.cast(pa.string()), _DECORATION, ""))
     rows = Ragged.from_binary(bare)
     letters = np.frombuffer(rows.values.tobytes().translate(_LOOKALIKES), np.uint8)
     owners, stretched = rows.owners, np.zeros(len(letters), bool)
-    stretched[2:] = (letters[2:] == letters[1:-1]) & (letters[2:] == letters[:-2]) & (owners[2:] == owners[:-2])
-    return Ragged(letters, rows.offsets).keep(~stretched | (letters > 0x7F)).to_binary().cast(pa.string())
+    stretched[2:] = (letters[2:] == letters[1:-1]) & (letters[2:] == letters[:-2]) & (
+        owners[2:] == owners[:-2]
+    )
+    return Ragged(letters, rows.offsets).keep(
+        ~stretched | (letters > 0x7F)
+    ).to_binary().cast(pa.string())
 
 
 class Prose(Words):
@@ -67,20 +74,28 @@ class Prose(Words):
 
     def __init__(self, texts: pa.Array) -> None:
         texts = pc.replace_substring_regex(texts, _QUOTATION_MARKS, '"')
-        super().__init__(pc.replace_substring_regex(texts, _OTHER_SEPARATORS, " "), _LETTERS, lower=True)
+        super().__init__(
+            pc.replace_substring_regex(texts, _OTHER_SEPARATORS, " "), _LETTERS, lower=True
+        )
 
     @cached_property
     def _line_starts(self) -> np.ndarray:
-        return np.sort(np.append(self.bytes.offsets, np.flatnonzero(self.bytes.values == ord("\n")) + 1))
+        return np.sort(
+            np.append(self.bytes.offsets, np.flatnonzero(self.bytes.values == ord("\n")) + 1)
+        )
 
     def quoted(self, words: np.ndarray) -> np.ndarray:
-        """Mark the given words that stand between quotation marks of one line, or after its ``>``."""
+        """Mark the given words that lie between quotation marks of a line, or after its ``>``."""
         at, data = self.starts[words], self.bytes.values
         line = np.searchsorted(self._line_starts, at, side="right")
         begins, ends = self._line_starts[line - 1], self._line_starts[line]
         marks = np.flatnonzero(data == ord('"'))
-        before_line, before_word, before_end = (np.searchsorted(marks, place) for place in (begins, at, ends))
-        return ((before_word - before_line) % 2 == 1) & (before_end > before_word) | (data[begins] == ord(">"))
+        before_line, before_word, before_end = (
+            np.searchsorted(marks, place) for place in (begins, at, ends)
+        )
+        return ((before_word - before_line) % 2 == 1) & (before_end > before_word) | (
+            data[begins] == ord(">")
+        )
 
 
 def _term_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,23 +111,29 @@ def _term_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         clean = np.bincount(codes[firsts[~is_toxic]])
         seen = np.flatnonzero(clean)
         no_context = pa.nulls(len(seen), pa.int32())
-        yield pa.record_batch({"term": terms.dictionary.take(seen), "context": no_context, "clean": clean[seen]})
+        yield pa.record_batch(
+            {"term": terms.dictionary.take(seen), "context": no_context, "clean": clean[seen]}
+        )
 
         toxic, texts = firsts[is_toxic], prose.owners[firsts[is_toxic]]
         left = prose.fingerprints(np.maximum(toxic - 1, prose.offsets[texts]), 1)[0]
         right = prose.fingerprints(np.minimum(toxic + 1, prose.offsets[texts + 1] - 1), 1)[1]
         contexts = (left ^ right).astype(np.int32)
-        yield pa.record_batch({"term": terms.dictionary.take(codes[toxic]), "context": contexts, "clean": 0 * toxic})
+        yield pa.record_batch(
+            {"term": terms.dictionary.take(codes[toxic]), "context": contexts, "clean": 0 * toxic}
+        )
 
 
 def _match_words(trie: TermTrie, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         word, near, edits = trie.matches(batch["term"].to_pylist())
-        yield batch.take(word).append_column("near", pa.array(near)).append_column("edits", pa.array(edits))
+        yield batch.take(word).append_column("near", pa.array(near)).append_column(
+            "edits", pa.array(edits)
+        )
 
 
 def _words_near(vocabulary: DataFrame, trie: TermTrie) -> DataFrame:
-    """The vocabulary, once for each term of the trie that a word is ``near``, with the ``edits``."""
+    """Each word once for every term of the trie that it is ``near``, with the ``edits``."""
     schema = "term string, toxic bigint, clean bigint, near bigint, edits bigint"
     return map_batches(vocabulary, partial(_match_words, trie), schema)
 
@@ -146,11 +167,16 @@ def _weigh(candidates: list[str], vocabulary: DataFrame, totals: dict[str, int])
     weights = np.minimum.accumulate(weights, axis=1) * beliefs[:, None]
     for term, radius, belief, by_edits in zip(candidates, allowed, beliefs, weights.tolist()):
         if belief >= 0.5:
-            yield Term(term, (by_edits[0], *(w for w in by_edits[1 : radius + 1] if w >= _LEAST_WEIGHT)))
+            yield Term(
+                term, (by_edits[0], *(w for w in by_edits[1 : radius + 1] if w >= _LEAST_WEIGHT))
+            )
 
 
 def learn_lexicon(
-    labelled: DataFrame, max_words: int = 10_000, min_precision: float = 0.6, min_share: float = 5e-6
+    labelled: DataFrame,
+    max_words: int = 10_000,
+    min_precision: float = 0.6,
+    min_share: float = 5e-6,
 ) -> Lexicon:
     """Find the terms that mark the texts with ``toxic`` true, and the clean words that look alike.
 
@@ -159,12 +185,16 @@ def learn_lexicon(
     ``min_precision`` of its uses in toxic texts, and ``min_share`` of all uses there. The lexicon
     has at most ``max_words`` terms and as many innocent words, the best attested ones.
     """
-    uses = map_batches(labelled.select("text", "toxic"), _term_uses, "term string, context int, clean bigint")
+    uses = map_batches(
+        labelled.select("text", "toxic"), _term_uses, "term string, context int, clean bigint"
+    )
     counts = uses.where(F.length("term").between(1, LONGEST_TERM)).groupBy("term").agg(
         F.expr("count(DISTINCT context) AS toxic"), F.expr("sum(clean) AS clean")
     )
     with ScratchTable("term-uses") as table:
-        vocabulary = table.save(counts, terms=F.count("*"), toxic=F.sum("toxic"), clean=F.sum("clean"))
+        vocabulary = table.save(
+            counts, terms=F.count("*"), toxic=F.sum("toxic"), clean=F.sum("clean")
+        )
         totals = table.metrics
         if not (totals["toxic"] and totals["clean"]):
             return Lexicon()

@@ -23,7 +23,9 @@ _ADDRESSING = "you your youre yourself u ur bist dich dir dein deine tu toi vous
 # Words that report speech or talk about a word, in the same languages.
 _REPORTING = (
     "said says wrote called calling quote quoted word term slur "
-    "sagte schrieb nannte wort begriff dit écrit traité mot terme dijo escribió llamó palabra término"
+    "sagte schrieb nannte wort begriff "
+    "dit écrit traité mot terme "
+    "dijo escribió llamó palabra término"
 )
 _ADDRESSES, _REPORTS = -1, -2
 _CUES = dict.fromkeys(_ADDRESSING.split(), _ADDRESSES) | dict.fromkeys(_REPORTING.split(), _REPORTS)
@@ -59,13 +61,17 @@ class ToxicityModel:
 @lru_cache(maxsize=1)
 def _word_meanings(lexicon: Lexicon) -> Memo:
     """Maps a word to its strength in thousandths if it is a hit, to a cue's code, or to 0."""
-    trie, weights = lexicon.trie(), Ragged.from_rows([term.weights for term in lexicon.terms], float)
+    trie, weights = lexicon.trie(), Ragged.from_rows(
+        [term.weights for term in lexicon.terms], float
+    )
 
     def look_up(words: list[bytes]) -> Ragged:
         folded = fold(pa.array(words, pa.binary())).to_pylist()
         meanings = np.array([_CUES.get(word, 0) for word in folded])
         word, term, edits = trie.matches(folded)
-        np.maximum.at(meanings, word, (_UNITS * weights.values[weights.offsets[term] + edits]).astype(int))
+        np.maximum.at(
+            meanings, word, (_UNITS * weights.values[weights.offsets[term] + edits]).astype(int)
+        )
         meanings[[place for place in word.tolist() if folded[place] in lexicon.innocent]] = 0
         return Ragged(meanings, np.arange(len(words) + 1))
 
@@ -111,12 +117,16 @@ def _fit_weights(features: np.ndarray, toxic: np.ndarray, pull: float = 0.5) ->
 
     def loss(trial: np.ndarray) -> float:
         log_odds = features @ trial
-        return (np.logaddexp(0, log_odds) - toxic * log_odds).sum() + pull * ((trial - prior) ** 2).sum() / 2
+        return (
+            np.logaddexp(0, log_odds) - toxic * log_odds
+        ).sum() + pull * ((trial - prior) ** 2).sum() / 2
 
     while True:
         predicted = _probability(features @ weights)
         slope = features.T @ (predicted - toxic) + pull * (weights - prior)
-        curvature = (features.T * predicted * (1 - predicted)) @ features + pull * np.eye(len(prior))
+        curvature = (
+            features.T * predicted * (1 - predicted)
+        ) @ features + pull * np.eye(len(prior))
         step = np.linalg.solve(curvature, slope)
         while loss(weights - step) > loss(weights):
             step /= 2
@@ -127,11 +137,12 @@ def _fit_weights(features: np.ndarray, toxic: np.ndarray, pull: float = 0.5) ->
 
 def _feature_lists(lexicon: Lexicon, texts: pa.Array) -> dict:
     features = text_features(lexicon, texts)
-    return {"features": Ragged(features.ravel(), np.arange(len(texts) + 1) * features.shape[1]).to_lists()}
+    rows = Ragged(features.ravel(), np.arange(len(texts) + 1) * features.shape[1])
+    return {"features": rows.to_lists()}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 100_000) -> ToxicityModel:
-    """Learn a lexicon and weights from the texts of up to ``max_rows`` labelled ids, picked by hash.
+    """Learn a lexicon and weights from up to ``max_rows`` labelled ids, picked by hash.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Nulls in either are ignored, and an id labelled
     both ways counts as toxic. Without examples of both kinds the lexicon is empty, and no text is
@@ -149,13 +160,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 100_000) ->
     if not lexicon.terms:
         return ToxicityModel(lexicon)
 
-    described = with_computed(labelled, ["text"], partial(_feature_lists, lexicon), "features array<double>")
+    described = with_computed(
+        labelled, ["text"], partial(_feature_lists, lexicon), "features array<double>"
+    )
     # One example for each id bounds what is collected; one for each text disarms copies.
-    examples = described.groupBy("doc_id").agg(F.expr("max((xxhash64(text), toxic, features)) AS example"))
-    examples = examples.select("example.*").toDF("text_hash", "toxic", "features").distinct().toArrow()
+    examples = described.groupBy("doc_id").agg(
+        F.expr("max((xxhash64(text), toxic, features)) AS example")
+    )
+    examples = examples.select("example.*").toDF(
+        "text_hash", "toxic", "features"
+    ).distinct().toArrow()
     examples = examples.sort_by([("text_hash", "ascending"), ("toxic", "ascending")])
     features = examples["features"].combine_chunks().flatten().to_numpy().reshape(len(examples), -1)
-    return ToxicityModel(lexicon, tuple(_fit_weights(features, examples["toxic"].to_numpy()).tolist()))
+    return ToxicityModel(
+        lexicon, tuple(_fit_weights(features, examples["toxic"].to_numpy()).tolist())
+    )
 
 
 def _scores(model: ToxicityModel, texts: pa.Array) -> dict:

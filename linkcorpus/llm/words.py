@@ -99,7 +99,9 @@ class Words:
         cut_stops = np.minimum(next_starts, ends[self.owners[lasts]])
         # Sorted, these bounds alternate between the start and the end of a piece that stays.
         bounds = np.sort(np.concatenate([self.bytes.offsets, ends, self.starts[firsts], cut_stops]))
-        pieces = Ragged(self.bytes.values, bounds).to_binary().take(np.arange(0, len(bounds) - 1, 2))
+        pieces = Ragged(self.bytes.values, bounds).to_binary().take(
+            np.arange(0, len(bounds) - 1, 2)
+        )
         piece_counts = np.diff(np.searchsorted(firsts, self.offsets)) + 1
         texts = Ragged.from_binary(pieces).joined(offsets_of(piece_counts)).to_binary()
         return pc.if_else(np.asarray(self._texts.is_valid()), texts.view(pa.string()), None)
