@@ -17,10 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkcorpus.llm.rows import document_key, keep_documents, unused_name
+from linkcorpus.llm.rows import (
+    SALTS,
+    document_key,
+    join_salted,
+    keep_documents,
+    salted,
+    unused_name,
+)
 from linkcorpus.llm.tasks import map_batches
 from linkcorpus.runtime.scratch import materialize
-from linkcorpus.runtime.skew import skew_join
 
 _DOCUMENT = ["key", "doc_id", "n_chars", "n_blocks"]
 _RANKED = (
@@ -70,7 +76,9 @@ def _name_values(pieces: DataFrame) -> DataFrame:
     before = dict(ends.select("range", F.sum("new").over(in_order) - F.col("rank")).collect())
     offsets = json.dumps([before.get(number, 0) for number in range(max(before, default=0) + 1)])
     name = F.from_json(F.lit(offsets), "array<bigint>")[F.col("range")] + F.col("rank")
-    return ranked.where("last_value IS NULL").select(*pieces.drop("value").columns, name.alias("name"))
+    return ranked.where("last_value IS NULL").select(
+        *pieces.drop("value").columns, name.alias("name")
+    )
 
 
 def _name_pairs(names: DataFrame) -> DataFrame:
@@ -123,10 +131,13 @@ def text_identities(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
 def _groups(identities: DataFrame) -> DataFrame:
     """For each identity, the document that stays and the number of rows."""
     preference = "struct(-n_chars, doc_id IS NULL, doc_id, key)"
-    groups = identities.groupBy("identity").agg(
-        F.expr(f"min({preference}) AS best"), F.expr("sum(n_rows) AS group_size")
+    groups = salted(identities, "key").groupBy("identity")
+    return groups.agg(
+        F.expr(f"min({preference}).doc_id AS keep_id"),
+        F.expr(f"min({preference}).key AS keep_key"),
+        F.expr("sum(n_rows) AS group_size"),
+        F.expr(SALTS),
     )
-    return groups.selectExpr("identity", "best.doc_id AS keep_id", "best.key AS keep_key", "group_size")
 
 
 def mark_exact_duplicates(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
@@ -139,7 +150,7 @@ def mark_exact_duplicates(docs: DataFrame, block_bytes: int = 2048) -> DataFrame
     """
     identities = text_identities(docs, block_bytes)
     key = unused_name(docs, "document_key")
-    marks = skew_join(identities, _groups(identities), "identity").selectExpr(
+    marks = join_salted(salted(identities, "key"), _groups(identities), "identity").selectExpr(
         f"key AS {key}", "identity", "keep_id", "group_size", "key = keep_key AS kept"
     )
     return docs.drop(*marks.columns).withColumn(key, document_key()).join(marks, key).drop(key)

@@ -39,11 +39,13 @@ SALTS = "collect_set(salt) AS salts"
 
 
 def salted(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``salt``, which cuts any group by ``column`` into at most a part per shuffle partition."""
+    """Add ``salt``, which cuts any group by ``column`` into up to a part per shuffle partition."""
     parts = shuffle_partitions(rows.sparkSession)
     return rows.withColumn("salt", F.pmod(F.hash(column), F.lit(parts)))
 
 
 def join_salted(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
     """Give salted rows the totals of their group, without ever bringing a group together."""
-    return rows.join(totals.withColumn("salt", F.explode("salts")).drop("salts"), [key, "salt"])
+    parts = totals.withColumn("salt", F.explode("salts")).drop("salts")
+    # Without the hint the planner, which cannot size exploded rows, might broadcast either side.
+    return rows.join(parts.hint("merge"), [key, "salt"])
