@@ -19,7 +19,8 @@ _SPACE = byte_class(rb"[\x20\x09-\x0D]")
 # start with a bracket, and the text before one is tokenised as if it ended there.
 _STARTS_WORD = byte_class(rb"(?![<\[])[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
 _LETTER = byte_class(rb"[A-Za-z]")
-_PUNCTUATION = byte_class(rb"[.,;:!?]")
+# ASCII punctuation, but for the signs that special tokens are spelt with.
+_PUNCTUATION = byte_class(rb"[!-/:;=?@]")
 
 _PROBE = "It's  two words,\n\n  then 12 more; naïve  text.\r\n\t(x.y) 'll\n \nend! "
 
@@ -48,7 +49,7 @@ def word_fragments(texts: pa.Array) -> Fragments:
     """Cut texts where pre-tokenizers that split at words are sure to cut as well.
 
     That is before the last white space ahead of a word, after it too unless it is a blank, and
-    between a letter and sentence punctuation.
+    between a letter and most punctuation.
     """
     rows = Ragged.from_binary(texts)
     data = rows.values.tobytes()

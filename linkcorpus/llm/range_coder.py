@@ -1,204 +1,205 @@
 """Compress blocks of token ids with an adaptive context-mixing range coder.
 
-Every block starts from a blank model and ends in a checksum, so it can be read, and its damage
-found, without any other. Arithmetic coding is sequential within a block; the speed comes from
-advancing a few thousand blocks together, one in each lane of NumPy arrays.
+Every block starts from a blank model and carries a checksum, so it can be read, and its damage
+found, without any other. Arithmetic coding is sequential, so for speed a block is cut into *lanes*
+of 256 ids. Each lane has a range coder of its own; all advance together, a NumPy operation at a
+time, and all predict from and teach one model.
 
 A block is, in little-endian order::
 
-    uint32 number of ids | uint32 CRC-32 of the ids as uint32 | uint32 size of the alphabet's bytes
-    alphabet: the gaps between its ascending distinct ids, as four byte planes, in Zstandard
-    range code: uint32 digits, most significant first
+    uint32  number of ids
+    uint32  size of the preface
+    uint32  CRC-32 of the preface, then of the ids as uint32
+    preface, in zlib: each lane's number of digits as uint8, then a bit for each id that occurs
+    the lanes' range codes in turn: uint32 digits, most significant first
 """
 
 import struct
 import zlib
-from collections.abc import Sequence
 
 import numpy as np
-import zstandard
 
-from linkcorpus.llm.arrays import Ragged, offsets_of, run_heads
+from linkcorpus.llm.arrays import offsets_of, ranges
 
-MAX_BLOCK_IDS = 1 << 13
+MAX_BLOCK_IDS = 1 << 22
+MAX_ID = (1 << 18) - 1
 
 _HEADER = struct.Struct("<III")
+_LANE_IDS = 256
+
+# Order-0 shares add up to 2^18 and the weights of the three orders to 2^8.
+_SHARE_BITS = 18
+_WEIGHT_BITS = 8
+_TOTAL_BITS = _SHARE_BITS + _WEIGHT_BITS
 
 # The coder's window is 62 bits wide. When 30 or fewer are left, a 32-bit digit is shifted out.
 _FULL_RANGE = 1 << 62
 _SHIFT_BELOW = 1 << 30
-_DIGIT = (1 << 32) - 1
-
-_ORDER2_SLOTS = 2048
-_STATES = 32
-_REFRESH_AT = frozenset({64, 192, 512, 1280, 2560, 5120})
 
-# Sixteenths of a hit that a prediction is credited with in advance, by its confidence.
-_PRIOR_HITS = np.array([0, 1, 8, 32])
+_ORDER2_SLOTS = 1 << 16
+_STATES = 8 * 8 * 2
+_RECOUNT_AFTER = frozenset({1, 4, 16, 64})
+_REWEIGH_AFTER = frozenset({*range(1, 8), *range(8, 32, 4), *range(32, _LANE_IDS, 24)})
 
 
 class CorruptBlockError(ValueError):
     """A block does not decode to the ids that were written."""
 
 
+class _Bets:
+    """For each context, the id that has lately followed it most, with a confidence from 0 to 7."""
+
+    def __init__(self, contexts: int) -> None:
+        self._table = np.zeros(contexts, np.int32)
+
+    def place(self, contexts: np.ndarray) -> None:
+        self._contexts, self._entries = contexts, self._table.take(contexts)
+        self.ids, self.confidences = self._entries >> 3, self._entries & 7
+
+    def settle(self, hits: np.ndarray, challengers: np.ndarray) -> None:
+        """A hit gains two points and a miss loses one; at none, the challenger takes over."""
+        change = np.minimum(8 - self.confidences, 3) * hits - 1
+        kept = self._entries + change
+        self._table[self._contexts] = kept + (challengers - kept) * (self.confidences + change <= 0)
+
+
 class _Mixture:
-    """The adaptive model of each lane: a weighted sum of three predictions of the next symbol.
+    """A weighted sum of three predictions of each lane's next id.
 
-    Order 0 is the frequency of each symbol so far. Orders 1 and 2 each bet on the symbol that last
-    followed the previous one or two, with a confidence from 0 to 3 that counts their run of hits.
-    The weights of the bets are their observed odds in the same state: both confidences, and
-    whether the two agree. Bets adapt after every symbol; frequencies and weights at ever longer
-    intervals. Everything is in integers, so every machine computes the same model.
+    Order 0 is the frequency of each id so far. Orders 1 and 2 each put all their weight on one
+    bet, given the previous id or two. There is a set of weights for each state (both confidences,
+    and whether the bets agree), which follows the share that each order has had in the probability
+    of the true ids. Bets adapt at every step, frequencies and weights at ever longer intervals.
+    Everything is in integers, so every machine computes the same model.
     """
 
-    def __init__(self, alphabet_sizes: np.ndarray, symbols: np.ndarray) -> None:
-        """``symbols`` has a row for each step; only rows already passed to ``update`` are read."""
-        lanes = np.arange(len(alphabet_sizes))
-        self._symbols = symbols
-        self._outcomes = np.empty(symbols.shape, np.uint8)
-        self._step = self._refreshed = 0
-
-        # Each lane has one spare place after its alphabet, where its total is accumulated.
-        bounds = offsets_of(alphabet_sizes + 1)
-        self._base, self._spare = bounds[:-1], bounds[1:] - 1
-        self._counts = np.ones(bounds[-1], np.int16)
-        self._counts[self._spare] = 0
-        self._tallies = np.zeros((len(lanes), _STATES, 4), np.int64)
-        self._state_base = lanes * _STATES
-        self._order2_base = lanes * _ORDER2_SLOTS
-        self._order1 = np.zeros(bounds[-1], np.int16)
-        self._order2 = np.zeros(len(lanes) * _ORDER2_SLOTS, np.int16)
-        self._previous = np.zeros(len(lanes), np.int16)
-        self._context1, self._context2 = self._spare, self._order2_base
-        self._refresh()
-
-    def _refresh(self) -> None:
-        recent = slice(self._refreshed, self._step)
-        self._refreshed = self._step
-        for first in range(0, len(self._base), 32):
-            lanes = slice(first, first + 32)
-            base, tallies = self._base[lanes], self._tallies[lanes]
-            seen = np.bincount((self._symbols[recent, lanes] + (base - base[0])).ravel())
-            self._counts[base[0] : base[0] + len(seen)] += seen
-            outcomes = self._outcomes[recent, lanes] + 4 * self._state_base[: len(base)]
-            tallies += np.bincount(outcomes.ravel(), minlength=tallies.size).reshape(tallies.shape)
-
-        # Sums wrap around, but their differences within a lane fit.
-        below = np.cumsum(self._counts, dtype=np.int16) - self._counts
-        self._below = below - np.repeat(below[self._base], self._spare + 1 - self._base)
-        self._count_total = self._below[self._spare].astype(np.int32)
-        self._by_count: np.ndarray | None = None
-
-        neither, first_only, second_only, both = np.moveaxis(self._tallies, 2, 0)
-        states = np.arange(_STATES)
-        self._weights = []
-        for hits, confidence in ((first_only, states >> 3), (second_only, states >> 1 & 3)):
-            credit = (16 * hits + 8 * both + _PRIOR_HITS[confidence]) * (confidence > 0)
-            weight = self._count_total[:, None] * credit // (16 * neither + 16)
-            self._weights.append(np.minimum(weight, 1 << 21).astype(np.int32).ravel())
-
-    def predict(self) -> np.ndarray:
-        """Place the bets for the next step and return the total weight of each lane."""
-        entry1, entry2 = self._order1.take(self._context1), self._order2.take(self._context2)
-        self._bet1, self._confidence1 = entry1 >> 2, entry1 & 3
-        self._bet2, self._confidence2 = entry2 >> 2, entry2 & 3
-        self._state = self._confidence1 << 3 | self._confidence2 << 1 | (self._bet1 == self._bet2)
-        slots = self._state_base + self._state
-        self._weight1, self._weight2 = self._weights[0].take(slots), self._weights[1].take(slots)
-        return self._count_total + self._weight1 + self._weight2
-
-    def symbols_at(self, points: np.ndarray) -> np.ndarray:
-        """The symbols whose intervals hold the given points."""
-        if self._by_count is None:
-            numbers = np.arange(len(self._counts)) - np.repeat(self._base, self._spare + 1 - self._base)
-            self._by_count = np.repeat(numbers.astype(np.int16), self._counts)
-            self._by_count_base = offsets_of(self._count_total)[:-1]
-        # Take away as much of each bet as lies below the point; what is left is an order-0 count.
-        first_lower = self._bet1 <= self._bet2
-        start1 = self._below.take(self._base + self._bet1) + self._weight2 * ~first_lower
-        start2 = self._below.take(self._base + self._bet2) + self._weight1 * first_lower
+    def __init__(self, occurs: np.ndarray, steps: np.ndarray) -> None:
+        """``steps`` has a row of ids for each step; a row is first read by its ``update``."""
+        self._alphabet, self._steps, self._step = np.flatnonzero(occurs), steps, 0
+        self._below, self._shares = np.zeros((2, len(occurs)), np.int32)
+        self._order1, self._order2 = _Bets(len(occurs)), _Bets(_ORDER2_SLOTS)
+        self._previous = self._before_previous = np.zeros(steps.shape[1], np.int64)
+        self._credits = np.zeros((3, _STATES), np.int64)
+        self._recount()
+        self._reweigh()
+
+    def _recount(self) -> None:
+        seen = np.bincount(self._steps[: self._step].ravel(), minlength=len(self._shares))
+        counts = 4 * seen[self._alphabet] + 1
+        spare = (1 << _SHARE_BITS) - len(counts)
+        bounds = offsets_of(counts) * spare // counts.sum() + np.arange(len(counts) + 1)
+        self._below[self._alphabet], self._shares[self._alphabet] = bounds[:-1], np.diff(bounds)
+        self._id_at_share: np.ndarray | None = None
+
+    def _reweigh(self) -> None:
+        credits = self._credits + np.array([[512], [128], [128]])
+        weights = 1 + credits * ((1 << _WEIGHT_BITS) - 3) // credits.sum(axis=0)
+        self._bet_weights = (weights[1] << _SHARE_BITS | weights[2]).astype(np.int32)
+
+    def predict(self) -> None:
+        """Place the bets for the next step and look up the weights."""
+        first, second = self._order1, self._order2
+        first.place(self._previous)
+        second.place(self._before_previous * 40_503 + self._previous & _ORDER2_SLOTS - 1)
+        self._states = first.confidences << 4 | second.confidences << 1 | (first.ids == second.ids)
+        both = self._bet_weights.take(self._states)
+        lower = both & (1 << _WEIGHT_BITS) - 1
+        self._weight1, self._weight2 = both - lower, lower << _SHARE_BITS
+        self._weight0 = (1 << _WEIGHT_BITS) - (both >> _SHARE_BITS) - lower
+
+    def ids_at(self, points: np.ndarray) -> np.ndarray:
+        """The ids whose intervals hold the given points."""
+        if self._id_at_share is None:
+            ids = self._alphabet.astype(np.min_scalar_type(self._alphabet[-1]))
+            self._id_at_share = np.repeat(ids, self._shares[self._alphabet])
+        # Take away as much of each bet as lies below the point; what is left belongs to order 0.
+        bet1, bet2 = self._order1.ids, self._order2.ids
+        start1 = self._weight0 * self._below.take(bet1) + self._weight2 * (bet2 < bet1)
+        start2 = self._weight0 * self._below.take(bet2) + self._weight1 * (bet1 <= bet2)
         taken = np.minimum(np.maximum(points, start1) - start1, self._weight1)
         taken += np.minimum(np.maximum(points, start2) - start2, self._weight2)
-        return self._by_count.take(self._by_count_base + (points - taken))
-
-    def update(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the start and width of each symbol's interval, then learn from the symbol."""
-        places = self._base + symbols
-        below, above = self._below.take(places), self._below[1:].take(places)
-        hit1, hit2 = self._bet1 == symbols, self._bet2 == symbols
-        start = self._weight1 * (self._bet1 < symbols) + self._weight2 * (self._bet2 < symbols) + below
-        width = self._weight1 * hit1 + self._weight2 * hit2 + (above - below)
-
-        self._outcomes[self._step] = (self._state << 2) + (hit2.view(np.int8) * 2 + hit1.view(np.int8))
-        entry = (symbols << 2) + 1
-        self._order1[self._context1] = entry + (self._confidence1 - (self._confidence1 == 3)) * hit1
-        self._order2[self._context2] = entry + (self._confidence2 - (self._confidence2 == 3)) * hit2
-        self._context1 = places
-        self._context2 = self._order2_base + (self._previous * 1237 + symbols & _ORDER2_SLOTS - 1)
-        self._previous = symbols
+        return self._id_at_share.take(((points - taken) / self._weight0).astype(np.int64))
+
+    def update(self) -> tuple[np.ndarray, np.ndarray]:
+        """Return the start and width of the intervals of this step's ids, then learn from them."""
+        ids = self._steps[self._step]
         self._step += 1
-        if self._step in _REFRESH_AT:
-            self._refresh()
+        self._before_previous, self._previous = self._previous, ids.astype(np.int64)
+        bet1, bet2 = self._order1.ids, self._order2.ids
+        hit1, hit2 = (bet1 == ids).astype(np.int32), (bet2 == ids).astype(np.int32)
+        start = self._weight0 * self._below.take(self._previous)
+        start += self._weight1 * (bet1 < ids) + self._weight2 * (bet2 < ids)
+        parts = (
+            self._weight0 * self._shares.take(self._previous),
+            self._weight1 * hit1,
+            self._weight2 * hit2,
+        )
+        width = parts[0] + parts[1] + parts[2]
+
+        challengers = ids << 3 | 1
+        self._order1.settle(hit1, challengers)
+        self._order2.settle(hit2, challengers)
+        if self._step in _REWEIGH_AFTER:
+            earned = [
+                np.bincount(self._states, np.int64(256) * part // width, _STATES) for part in parts
+            ]
+            self._credits = self._credits * 2 // 3 + np.array(earned, np.int64)
+            self._reweigh()
+        if self._step in _RECOUNT_AFTER:
+            self._recount()
         return start, width
 
 
-def _encode_lanes(symbols: np.ndarray, lengths: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-    """The digits of each column of ``symbols``, up to its length."""
-    steps, lane_count = symbols.shape
-    model = _Mixture(sizes, symbols)
+def _encode_lanes(steps: np.ndarray, occurs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The digits of all columns of ``steps``, one column after another, and how many each has."""
+    model, lane_count = _Mixture(occurs, steps), steps.shape[1]
     low, span = np.zeros(lane_count, np.int64), np.full(lane_count, _FULL_RANGE)
-    digits = np.empty(lane_count * (steps + 2), np.uint32)
-    firsts = np.arange(lane_count) * (steps + 2)
-    cursor, carries = firsts.copy(), []
-    final_low, final_cursor = low.copy(), cursor.copy()
-    last_steps = set((lengths - 1).tolist())
-    for step in range(steps):
-        unit = span // model.predict()
-        start, width = model.update(symbols[step])
+    # A lane's digits go down its column. They may have a 33rd bit, which is carried at the end.
+    digits, cursor = np.empty((len(steps) + 1) * lane_count, np.int64), np.arange(lane_count)
+    for _ in steps:
+        model.predict()
+        start, width = model.update()
+        unit = span >> _TOTAL_BITS
         low += unit * start
         span = unit * width
         narrow = (span <= _SHIFT_BELOW).nonzero()[0]
         places, leaving = cursor[narrow], low[narrow]
         digits[places] = leaving >> 30
-        carries.append(places[leaving >= _FULL_RANGE])
         low[narrow] = (leaving & _SHIFT_BELOW - 1) << 32
         span[narrow] <<= 32
-        cursor[narrow] = places + 1
-        if step in last_steps:
-            ended = lengths == step + 1
-            final_low[ended], final_cursor[ended] = low[ended], cursor[ended]
+        cursor[narrow] = places + lane_count
 
     # The span is wider than a digit's last place, so one more digit, rounded up, lies within it.
-    last_digits = final_low + _SHIFT_BELOW - 1 >> 30
-    digits[final_cursor] = last_digits
-    carries = np.concatenate(carries)
-    carries = carries[carries < final_cursor[carries // (steps + 2)]]
-    carries = np.append(carries, final_cursor[last_digits > _DIGIT])
-    while len(carries):
-        carries -= 1
-        digits[carries] += 1
-        carries = carries[digits[carries] == 0]
-    return [digits[first : last + 1] for first, last in zip(firsts, final_cursor)]
-
-
-def _decode_lanes(codes: Sequence[bytes], steps: int, sizes: np.ndarray) -> np.ndarray:
-    """The first ``steps`` symbols of each code, as columns; past its end they are arbitrary."""
-    padding = bytes(8)
-    digits = np.frombuffer(padding.join([*codes, b""]), "<u4")
-    cursor = offsets_of(np.array([len(code) // 4 + 2 for code in codes]))[:-1]
+    digits[cursor] = low + _SHIFT_BELOW - 1 >> 30
+    lengths = cursor // lane_count + 1
+    longest = lengths.max()
+    by_lane = digits[: longest * lane_count].reshape(longest, lane_count).T.ravel()
+    digits = by_lane.take(ranges(np.arange(lane_count) * longest, lengths))
+    while len(carrying := np.flatnonzero(digits >= 1 << 32)):
+        digits[carrying] -= 1 << 32
+        digits[carrying - 1] += 1
+    return digits.astype("<u4"), lengths
+
+
+def _decode_lanes(
+    digits: np.ndarray, lengths: np.ndarray, occurs: np.ndarray, count: int
+) -> np.ndarray:
+    """The first ``count`` ids of each lane, as columns."""
+    bounds = offsets_of(lengths + 1)
+    digits = np.insert(digits, np.cumsum(lengths), 0)
+    cursor = bounds[:-1]
     value = digits[cursor].astype(np.int64) << 30 | digits[cursor + 1] >> 2
     # The window ends two bits before a digit does, so the digits are regrouped likewise.
-    incoming = digits[1:-1] << 30 | digits[2:] >> 2
-    span = np.full(len(codes), _FULL_RANGE)
-    symbols = np.empty((steps, len(codes)), np.int16)
-    model = _Mixture(sizes, symbols)
-    for step in range(steps):
-        total = model.predict()
-        unit = span // total
-        # Clamped, so that a damaged or finished code still yields some symbol.
-        points = np.minimum((value // unit).astype(np.uint32), (total - 1).view(np.uint32))
-        symbols[step] = found = model.symbols_at(points.view(np.int32))
-        start, width = model.update(found)
+    incoming = np.append(digits[1:-1] << 30 | digits[2:] >> 2, np.uint32(0))
+    span = np.full(len(lengths), _FULL_RANGE)
+    steps = np.empty((count, len(lengths)), np.int32)
+    model = _Mixture(occurs, steps)
+    for ids in steps:
+        model.predict()
+        unit = span >> _TOTAL_BITS
+        # Masked, so that even a damaged code yields some id.
+        ids[:] = model.ids_at((value // unit).astype(np.int32) & (1 << _TOTAL_BITS) - 1)
+        start, width = model.update()
         value -= unit * start
         span = unit * width
         narrow = (span <= _SHIFT_BELOW).nonzero()[0]
@@ -206,71 +207,55 @@ def _decode_lanes(codes: Sequence[bytes], steps: int, sizes: np.ndarray) -> np.n
         value[narrow] = value[narrow] << 32 | incoming.take(places, mode="clip")
         span[narrow] <<= 32
         cursor[narrow] = places + 1
-    return symbols
+    return steps
+
 
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A contiguous transpose as 32-bit integers, made in tiles that fit the processor's cache."""
+    result = np.empty(matrix.shape[::-1], np.int32)
+    for row in range(0, matrix.shape[0], 100):
+        for column in range(0, matrix.shape[1], 100):
+            tile = matrix[row : row + 100, column : column + 100].astype(np.int32)
+            result[column : column + 100, row : row + 100] = tile.T
+    return result
 
-def ids_crc32(ids: np.ndarray) -> int:
+
+def ids_crc32(ids: np.ndarray, so_far: int = 0) -> int:
     """The CRC-32 of ids as little-endian unsigned 32-bit integers."""
-    return zlib.crc32(ids.astype("<u4", copy=False))
-
-
-def encode_blocks(blocks: Ragged) -> list[bytes]:
-    """Compress each row of ids, of 1 to :data:`MAX_BLOCK_IDS`, on its own."""
-    lengths = blocks.lengths
-    if not 1 <= lengths.min() <= lengths.max() <= MAX_BLOCK_IDS:
-        raise ValueError(f"a block holds 1 to {MAX_BLOCK_IDS} ids")
-    compressor = zstandard.ZstdCompressor(level=1)
-    rank_of = np.empty(int(blocks.values.max()) + 1, np.int16)
-    symbols = np.zeros((len(blocks), lengths.max()), np.int16)
-    heads, sizes = [], []
-    for lane in range(len(blocks)):
-        ids = blocks[lane].astype("<u4")
-        ascending = np.sort(ids)
-        alphabet = ascending[run_heads(ascending)]
-        rank_of[alphabet] = np.arange(len(alphabet), dtype=np.int16)
-        symbols[lane, : len(ids)] = rank_of.take(ids)
-        alphabet[1:] -= alphabet[:-1]
-        packed = compressor.compress(alphabet.view(np.uint8).reshape(-1, 4).T.tobytes())
-        heads.append(_HEADER.pack(len(ids), ids_crc32(ids), len(packed)) + packed)
-        sizes.append(len(alphabet))
-    symbols = _transposed(symbols)
-    codes = _encode_lanes(symbols, lengths, np.array(sizes))
-    return [head + code.astype("<u4", copy=False).tobytes() for head, code in zip(heads, codes)]
+    return zlib.crc32(ids.astype("<i4", copy=False), so_far)
 
 
-def _transposed(matrix: np.ndarray) -> np.ndarray:
-    """A contiguous transpose, made in tiles that fit the processor's cache."""
-    result = np.empty(matrix.shape[::-1], matrix.dtype)
-    for row in range(0, matrix.shape[0], 128):
-        for column in range(0, matrix.shape[1], 128):
-            tile = matrix[row : row + 128, column : column + 128].copy()
-            result[column : column + 128, row : row + 128] = tile.T
-    return result
+def encode_block(ids: np.ndarray) -> bytes:
+    """Compress 1 to :data:`MAX_BLOCK_IDS` ids, none above :data:`MAX_ID`."""
+    if not (1 <= len(ids) <= MAX_BLOCK_IDS and 0 <= ids.min() <= ids.max() <= MAX_ID):
+        raise ValueError(f"a block holds 1 to {MAX_BLOCK_IDS} ids from 0 to {MAX_ID}")
+    lane_ids = min(len(ids), _LANE_IDS)
+    lanes = np.pad(ids, (0, -len(ids) % lane_ids), "edge").reshape(-1, lane_ids)
+    occurs = np.zeros(int(ids.max()) + 1, bool)
+    occurs[ids] = True
+    digits, lengths = _encode_lanes(_transposed(lanes), occurs)
+    preface = zlib.compress(lengths.astype(np.uint8).tobytes() + np.packbits(occurs).tobytes(), 1)
+    header = _HEADER.pack(len(ids), len(preface), ids_crc32(ids, zlib.crc32(preface)))
+    return b"".join([header, preface, digits])
 
 
-def _parse(block: bytes, decompressor: zstandard.ZstdDecompressor) -> tuple[int, int, np.ndarray, bytes]:
-    """The number of ids, the checksum, the alphabet and the range code of a block."""
+def decode_block(block: bytes) -> np.ndarray:
+    """The ids of a block. Raises :class:`CorruptBlockError` if it is damaged."""
     try:
-        length, checksum, packed_size = _HEADER.unpack_from(block)
-        code_start = _HEADER.size + packed_size
-        planes = decompressor.decompress(block[_HEADER.size : code_start])
-        gaps = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-    except (struct.error, zstandard.ZstdError, ValueError) as error:
+        count, preface_size, checksum = _HEADER.unpack_from(block)
+        preface = block[_HEADER.size : _HEADER.size + preface_size]
+        lengths, bits = np.split(
+            np.frombuffer(zlib.decompress(preface), np.uint8), [-(-count // _LANE_IDS)]
+        )
+        digits = np.frombuffer(block[_HEADER.size + preface_size :], "<u4")
+    except (struct.error, zlib.error, ValueError) as error:
         raise CorruptBlockError("unreadable block header") from error
-    code = block[code_start:]
-    if not 1 <= len(gaps) <= length <= MAX_BLOCK_IDS or not code or len(code) % 4:
+    if not (count and bits.any() and lengths.all() and lengths.sum() == len(digits)):
         raise CorruptBlockError("impossible sizes in a block header")
-    return length, checksum, np.cumsum(gaps, dtype=np.uint32), code
-
-
-def decode_blocks(blocks: Sequence[bytes]) -> Ragged:
-    """The ids of any selection of blocks. Raises :class:`CorruptBlockError` for a damaged one."""
-    decompressor = zstandard.ZstdDecompressor()
-    lengths, checksums, alphabets, codes = zip(*(_parse(block, decompressor) for block in blocks))
-    symbols = _transposed(_decode_lanes(codes, max(lengths), np.array([len(a) for a in alphabets])))
-    ids = Ragged.from_lengths(np.empty(sum(lengths), np.uint32), np.array(lengths))
-    for lane, (alphabet, checksum) in enumerate(zip(alphabets, checksums)):
-        ids[lane][:] = alphabet.take(symbols[lane, : lengths[lane]])
-        if ids_crc32(ids[lane]) != checksum:
-            raise CorruptBlockError(f"block {lane} fails its checksum")
+    steps = _decode_lanes(
+        digits, lengths.astype(np.int64), np.unpackbits(bits), min(count, _LANE_IDS)
+    )
+    ids = _transposed(steps).ravel()[:count]
+    if ids_crc32(ids, zlib.crc32(preface)) != checksum:
+        raise CorruptBlockError("a block fails its checksum")
     return ids

@@ -12,10 +12,9 @@ system:
     a folder that has it is complete.
 """
 
+import json
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache, partial
-from itertools import batched
-from math import ceil
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,48 +22,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkcorpus.llm.arrays import Ragged, run_heads
-from linkcorpus.llm.fragments import load_tokenizer, word_fragments
-from linkcorpus.llm.memo import Memo
-from linkcorpus.llm.range_coder import CorruptBlockError, decode_blocks, encode_blocks
+from linkcorpus.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from linkcorpus.llm.tasks import CHUNK_SIZE, chunks, map_batches
+from linkcorpus.llm.token_ids import token_ids
 from linkcorpus.runtime.sizes import shuffle_partitions
 
-_FRAMES = "shard int, start bigint, doc_ids array<bigint>, lengths array<bigint>, blocks array<binary>"
+_FRAMES = (
+    "shard int, start bigint, doc_ids array<bigint>, lengths array<bigint>, blocks array<binary>"
+)
 _SHARDS = "shard int, shard_start bigint"
 
-_BLOCKS_AT_ONCE = 2048
-_FRAMES_PER_FILE = 8
+_FRAMES_PER_FILE = 32
+_TEXT_AT_ONCE = 512 << 10
 
 
-@lru_cache(maxsize=1)
-def _fragment_ids(tokenizer_file: str) -> Memo:
-    tokenizer = load_tokenizer(tokenizer_file)
-
-    def encode(fragments: list[bytes]) -> Ragged:
-        words = [fragment.decode() for fragment in fragments]
-        encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        return Ragged.from_lengths(np.array(encoded.ids), lengths)
-
-    return Memo(encode, np.min_scalar_type(tokenizer.get_vocab_size()))
-
-
-def _even_groups(count: int) -> range:
-    """Where to cut ``count`` blocks into groups of one size, each few enough to code at once."""
-    return range(0, count, ceil(count / ceil(count / _BLOCKS_AT_ONCE)))
-
-
-def _frame(shard: int, start: int, doc_ids: list[pa.Array], ids: Ragged, block_ids: int) -> pa.RecordBatch:
-    total = len(ids.values)
-    blocks = Ragged(ids.values, np.append(np.arange(0, total, block_ids), total))
-    groups = _even_groups(len(blocks))
-    coded = [block for first in groups for block in encode_blocks(blocks.part(first, first + groups.step))]
+def _frame(
+    shard: int, start: int, doc_ids: list[int | None], ids: Ragged, block_ids: int
+) -> pa.RecordBatch:
+    blocks = np.array_split(ids.values, max(len(ids.values) // block_ids, 1))
     return pa.record_batch({
         "shard": pa.array([shard], pa.int32()),
         "start": [start],
-        "doc_ids": pa.ListArray.from_arrays([0, len(ids)], pa.concat_arrays(doc_ids)),
+        "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
         "lengths": [ids.lengths],
-        "blocks": [coded],
+        "blocks": [[encode_block(block) for block in blocks]],
     })
 
 
@@ -72,43 +53,56 @@ def _write_frames(
     tokenizer_file: str, end_id: int, block_ids: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Tokenise the sorted documents of one shard and code them, a frame at a time."""
-    frame_ids = block_ids * _BLOCKS_AT_ONCE * 7 // 8
     doc_ids, parts, start, waiting = [], [], 0, 0
-    for batch in chunks(batches, size=CHUNK_SIZE // 4):
-        shard = batch["shard"][0].as_py()
-        ids = word_fragments(batch["text"]).looked_up(_fragment_ids(tokenizer_file))
-        parts.append(Ragged.from_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1))
-        # A copy, since a slice would keep the texts of its whole batch alive.
-        doc_ids.append(pa.concat_arrays([batch["doc_id"]]))
+    for batch in chunks(batches, size=min(_TEXT_AT_ONCE, block_ids)):
+        shard, ids = batch["shard"][0].as_py(), token_ids(batch["text"], tokenizer_file)
+        parts.append(
+            Ragged.from_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
+        )
+        doc_ids += batch["doc_id"].to_pylist()
         waiting += len(parts[-1].values)
-        if waiting >= frame_ids:
+        if waiting >= block_ids:
             yield _frame(shard, start, doc_ids, Ragged.concatenate(parts), block_ids)
             doc_ids, parts, start, waiting = [], [], start + waiting, 0
     if parts:
         yield _frame(shard, start, doc_ids, Ragged.concatenate(parts), block_ids)
 
 
+def _in_shards(docs: DataFrame) -> DataFrame:
+    """Deal documents into one range of ids for each shuffle partition, null ids in the last.
+
+    Spark's own range shuffle would read all texts once more just to sample the ids.
+    """
+    count = shuffle_partitions(docs.sparkSession)
+    ranges = docs.select("doc_id").dropna().repartitionByRange(count, "doc_id")
+    bounds = sorted(last for _, last in ranges.groupBy(F.spark_partition_id()).max().collect())
+    docs = docs.withColumn("bounds", F.from_json(F.lit(json.dumps(bounds)), "array<bigint>"))
+    # A binary search for the number of bounds below the id.
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(count.bit_length())))
+    advance = "IF(get(bounds, n + step - 1) < doc_id, n + step, n)"
+    below = f"aggregate(array({steps}), 0, (n, step) -> {advance})"
+    shard = F.expr(f"IF(doc_id IS NULL, {count - 1}, {below})")
+    return docs.withColumn("shard", shard).drop("bounds").repartitionById(count, "shard")
+
+
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, block_ids: int = 4096
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, block_ids: int = 1 << 20
 ) -> None:
     """Encode every text, add ``end_id`` to it, and store the ids by ascending ``doc_id``.
 
     The ids are those of the ``tokenizers`` library without added special tokens; executors must be
-    able to open ``tokenizer_file``. They are coded in blocks of ``block_ids``. ``path`` must not
-    exist yet.
+    able to open ``tokenizer_file``. They are coded in blocks of at most twice ``block_ids``.
+    ``path`` must not exist yet.
 
     A null or empty text is ``end_id`` alone. Every row is written: those with the same id in the
     order of their texts, and null ids last. Other columns are ignored.
     """
     spark = docs.sparkSession
-    by_id = F.col("doc_id").asc_nulls_last()
-    ordered = (
-        docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-        .repartitionByRange(shuffle_partitions(spark), by_id)
-        .sortWithinPartitions(by_id, "text")
-        .withColumn("shard", F.spark_partition_id())
+    shards = _in_shards(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
+    ordered = shards.sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
+    frames = map_batches(
+        ordered, partial(_write_frames, tokenizer_file, end_id, block_ids), _FRAMES
     )
-    frames = map_batches(ordered, partial(_write_frames, tokenizer_file, end_id, block_ids), _FRAMES)
     writer = frames.write.options(maxRecordsPerFile=_FRAMES_PER_FILE, compression="none")
     writer.option("parquet.enable.dictionary", False).parquet(f"{path}/frames")
 
@@ -122,18 +116,12 @@ def write_token_files(
     shard_sizes.select("shard", shard_start.alias("shard_start")).write.parquet(f"{path}/shards")
 
 
-def _as_lists(ids: Ragged) -> pa.Array:
-    return Ragged(ids.values.view(np.int32), ids.offsets).to_lists()
-
-
 def _read_frames(
     present: Callable[[Ragged], pa.Array], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, doc_ids, lengths, blocks in zip(*batch.columns):
-            coded = blocks.values.to_numpy(zero_copy_only=False)
-            decoded = [decode_blocks(group).values for group in batched(coded, _even_groups(len(coded)).step)]
-            values = decoded[0] if len(decoded) == 1 else np.concatenate(decoded)
+            values = np.concatenate([decode_block(block.as_py()) for block in blocks.values])
             ids = Ragged.from_lengths(values, lengths.values.to_numpy())
             if ids.offsets[-1] != len(values):
                 raise CorruptBlockError("the blocks of a frame do not match its index")
@@ -151,7 +139,7 @@ def _read_frames(
 def read_token_files(
     spark: SparkSession,
     path: str,
-    present: Callable[[Ragged], pa.Array] = _as_lists,
+    present: Callable[[Ragged], pa.Array] = Ragged.to_lists,
     data_type: str = "array<int>",
 ) -> DataFrame:
     """Decode a token folder into ``doc_id``, ``start``, ``n_tokens`` and ``ids`` per document.
