@@ -56,6 +56,9 @@ class TermTrie:
         widest_level = np.bincount([len(prefix) for prefix in prefixes]).max()
         self._words_at_once = max(_STATES_AT_ONCE // max(widest_level, len(self._alphabet)), 1)
 
+    def __len__(self) -> int:
+        return len(self._radii)
+
     def matches(self, words: Sequence[str]) -> np.ndarray:
         """Three rows: the index of a word, that of a term in whose radius it is, and the edits."""
         found = [np.empty((3, 0), np.int64)]

@@ -28,6 +28,9 @@ _DECORATION = r"^[!*]+|[!*]+$|[@$!*]{3,}$|[\x{AD}\x{200B}-\x{200F}\x{2060}\x{FEF
 # Digits and signs, and the letters that they are written for.
 _LOOKALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
 
+_MEASURES = ("toxic", "clean", "only_once_toxic", "only_once_clean")
+_RING_COLUMNS = [f"{measure}_{edits}" for measure in _MEASURES for edits in range(MAX_EDITS + 1)]
+
 _WEIGHT_PER_EDIT = 0.75
 _LEAST_WEIGHT = 0.2
 
@@ -124,18 +127,22 @@ def _term_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _match_words(trie: TermTrie, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ring_sums(trie: TermTrie, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up, for each term of the trie, the :data:`_MEASURES` of the words at each distance."""
+    sums = np.zeros((len(_MEASURES), MAX_EDITS + 1, len(trie)), np.int64)
     for batch in batches:
         word, near, edits = trie.matches(batch["term"].to_pylist())
-        yield batch.take(word).append_column("near", pa.array(near)).append_column(
-            "edits", pa.array(edits)
-        )
+        toxic, clean = (batch[label].to_numpy()[word] for label in ("toxic", "clean"))
+        once = toxic + clean == 1
+        for totals, values in zip(sums, (toxic, clean, toxic * once, clean * once)):
+            np.add.at(totals, (edits, near), values)
+    near = np.flatnonzero(sums.any(axis=(0, 1)))
+    yield pa.record_batch([near, *np.concatenate(sums)[:, near]], ["near", *_RING_COLUMNS])
 
 
-def _words_near(vocabulary: DataFrame, trie: TermTrie) -> DataFrame:
-    """Each word once for every term of the trie that it is ``near``, with the ``edits``."""
-    schema = "term string, toxic bigint, clean bigint, near bigint, edits bigint"
-    return map_batches(vocabulary, partial(_match_words, trie), schema)
+def _lookalikes(trie: TermTrie, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(trie.matches(batch["term"].to_pylist())[0]))
 
 
 def _weigh(candidates: list[str], vocabulary: DataFrame, totals: dict[str, int]) -> Iterator[Term]:
@@ -145,15 +152,11 @@ def _weigh(candidates: list[str], vocabulary: DataFrame, totals: dict[str, int])
     distance is worth is read off the words at that distance that were seen only once.
     """
     allowed = np.searchsorted(_SHORTEST_FOR_EDITS, [len(term) for term in candidates], "right") - 1
-    rings = _words_near(vocabulary, TermTrie(candidates, allowed)).groupBy("near", "edits").agg(
-        F.sum("toxic"),
-        F.sum("clean"),
-        F.expr("count_if(toxic = 1 AND clean = 0)"),
-        F.expr("count_if(toxic = 0 AND clean = 1)"),
-    )
-    sums = np.zeros((4, len(candidates), MAX_EDITS + 1))
-    for candidate, edits, *values in rings.collect():
-        sums[:, candidate, edits] = values
+    schema = ", ".join(f"{name} bigint" for name in ("near", *_RING_COLUMNS))
+    rings = map_batches(vocabulary, partial(_ring_sums, TermTrie(candidates, allowed)), schema)
+    sums = np.zeros((len(_MEASURES), len(candidates), MAX_EDITS + 1))
+    for candidate, *values in rings.groupBy("near").sum(*_RING_COLUMNS).collect():
+        sums[:, candidate] = np.reshape(values, (len(_MEASURES), -1))
 
     toxic, clean = np.cumsum(sums[:2], axis=2)
     precision = (toxic + 0.5) / (toxic + clean + 1)
@@ -205,6 +208,8 @@ def learn_lexicon(
         terms = tuple(_weigh([row.term for row in candidates], vocabulary, totals))
 
         attested = vocabulary.where("clean > toxic AND clean > 1")
-        lookalikes = _words_near(attested, Lexicon(terms).trie()).select("term", "clean").distinct()
+        lookalikes = map_batches(
+            attested, partial(_lookalikes, Lexicon(terms).trie()), attested.schema
+        )
         innocent = lookalikes.orderBy(F.desc("clean"), "term").take(max_words)
     return Lexicon(terms, frozenset(row.term for row in innocent))
