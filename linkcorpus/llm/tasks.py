@@ -2,7 +2,8 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -51,6 +52,15 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
+@lru_cache(maxsize=1)
+def kept_in_worker[T](build: Callable[..., T], *arguments: Hashable) -> T:
+    """``build(*arguments)``, kept for the worker's next tasks until something else is asked for.
+
+    Workers outlive jobs, so caches of their own for all operators would pile up.
+    """
+    return build(*arguments)
+
+
 def chunk_slices(column: pa.Array, size: int = CHUNK_SIZE) -> list[slice]:
     """Cut rows into runs of about ``size`` bytes or list elements; no row is ever divided."""
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length

@@ -7,7 +7,7 @@ pre-tokens in each document, and summed.
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from linkcorpus.llm.arrays import Ragged, lists_of, offsets_of, structs_of
 from linkcorpus.llm.fragments import Memo, load_tokenizer, word_fragments
-from linkcorpus.llm.tasks import chunks, map_batches, with_computed
+from linkcorpus.llm.tasks import chunks, kept_in_worker, map_batches, with_computed
 from linkcorpus.runtime.scratch import materialize
 
 _END = b"\xff"
@@ -62,7 +62,7 @@ class _PreTokenizer:
         return 1 if pre_token in self._special else len(self._model.tokenize(pre_token))
 
 
-_pre_tokenizer = lru_cache(maxsize=1)(_PreTokenizer)
+_pre_tokenizer = partial(kept_in_worker, _PreTokenizer)
 
 
 def _batch_frequencies(path: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ to a few features, and a logistic model turns those into a score. Texts are neve
 """
 
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linkcorpus.llm.arrays import Ragged
 from linkcorpus.llm.memo import Memo
-from linkcorpus.llm.tasks import with_computed
+from linkcorpus.llm.tasks import kept_in_worker, with_computed
 from linkcorpus.llm.toxic_terms import Lexicon, Prose, fold, learn_lexicon
 
 # Words that address the reader, in English, German, French and Spanish.
@@ -58,7 +58,6 @@ class ToxicityModel:
     weights: tuple[float, ...] = tuple(DEFAULT_WEIGHTS.values())
 
 
-@lru_cache(maxsize=1)
 def _word_meanings(lexicon: Lexicon) -> Memo:
     """Maps a word to its strength in thousandths if it is a hit, to a cue's code, or to 0."""
     trie, weights = lexicon.trie(), Ragged.from_rows(
@@ -81,7 +80,8 @@ def _word_meanings(lexicon: Lexicon) -> Memo:
 def text_features(lexicon: Lexicon, texts: pa.Array) -> np.ndarray:
     """A row for each text, with a column for each of :data:`DEFAULT_WEIGHTS`."""
     prose = Prose(texts)
-    meanings = _word_meanings(lexicon).rows(Ragged.from_binary(prose.distinct)).values[prose.codes]
+    memo = kept_in_worker(_word_meanings, lexicon)
+    meanings = memo.rows(Ragged.from_binary(prose.distinct)).values[prose.codes]
     hits = np.flatnonzero(meanings > 0)
     strengths, owners = meanings[hits].astype(np.int64), prose.owners[hits]
     text_start, text_stop = prose.offsets[owners], prose.offsets[owners + 1]
