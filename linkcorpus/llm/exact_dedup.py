@@ -1,4 +1,4 @@
-"""Find identical texts by deterministic block naming, with no hash that could collide.
+"""Find identical texts by deterministic block naming, which no hash collision can mislead.
 
 Texts are cut into blocks of a fixed size. All blocks are sorted, and each is named by its rank.
 Adjacent names are then paired, and the pairs are sorted and named in turn, until one name is left
@@ -31,8 +31,9 @@ from linkcorpus.runtime.scratch import materialize
 _DOCUMENT = ["key", "doc_id", "n_chars", "n_blocks"]
 _RANKED = (
     "key string, doc_id bigint, n_chars int, n_blocks int, place int, n_rows bigint, "
-    "range int, rank bigint, first_value binary, last_value binary"
+    "range int, rank bigint, first_value binary, last_value binary, is_mixed boolean"
 )
+_ENDS = {"first_value": pa.binary(), "last_value": pa.binary(), "is_mixed": pa.bool_()}
 
 
 def without_spaces(text: Column) -> Column:
@@ -42,43 +43,73 @@ def without_spaces(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def _short_order(value: Column) -> Column:
+    """A sort key that is cheap to sample: a long value's first bytes and its hash."""
+    shortened = F.concat(F.substring(value, 1, 24), F.hex(F.xxhash64(value)).cast("binary"))
+    return F.when(F.length(value) <= 40, value).otherwise(shortened)
+
+
 def _rank_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rank the sorted values of one range from 1, then add a row with the values at its ends."""
-    first, last, rank = None, None, 0
+    """Rank the sorted values of one range from 1, then add a row that describes its two ends.
+
+    The range ``is_mixed`` if different values have the sort key of one of its ends.
+    """
+    first, last, rank, mixed = None, {}, 0, set()
     for batch in batches:
-        values = batch["value"]
-        changes = np.append(values[0].as_py() != last, pc.not_equal(values[1:], values[:-1]))
-        ranks = rank + np.cumsum(changes, dtype=np.int64)
-        first = values[0].as_py() if first is None else first
-        last, rank = values[-1].as_py(), int(ranks[-1])
-        blank = pa.nulls(len(batch), pa.binary())
-        ranked = batch.drop_columns("value").append_column("rank", pa.array(ranks))
-        ranked = ranked.append_column("first_value", blank).append_column("last_value", blank)
+        new_value, new_order = (
+            np.append(batch[c][0].as_py() != last.get(c), pc.not_equal(batch[c][1:], batch[c][:-1]))
+            for c in ("value", "order")
+        )
+        mixed.update(batch["order"].filter(new_value & ~new_order).to_pylist())
+        ranks = rank + np.cumsum(new_value, dtype=np.int64)
+        first, last, rank = first or batch[:1].to_pylist()[0], batch[-1:].to_pylist()[0], ranks[-1]
+        ranked = batch.drop_columns(["value", "order"]).append_column("rank", pa.array(ranks))
+        for name, kind in _ENDS.items():
+            ranked = ranked.append_column(name, pa.nulls(len(batch), kind))
         yield ranked
     if rank:
-        ends = ranked[-1:].to_pylist()[0] | {"first_value": first, "last_value": last}
-        yield pa.RecordBatch.from_pylist([ends], ranked.schema)
+        ends = first["value"], last["value"], bool(mixed & {first["order"], last["order"]})
+        row = ranked[-1:].to_pylist()[0] | dict(zip(_ENDS, ends))
+        yield pa.RecordBatch.from_pylist([row], ranked.schema)
 
 
-def _name_values(pieces: DataFrame) -> DataFrame:
+def _name_values(pieces: DataFrame, whole_keys: bool = False) -> DataFrame:
     """Replace ``value`` by ``name``, its rank among all distinct values.
 
     The document is part of the sort key, so a very frequent value is spread over several ranges.
     A range that begins with the value that the one before it ended with continues its name.
+
+    Ranges are cut by a short key. Should different values ever share the key at which two ranges
+    meet, equal ones might not be adjacent; the sort is then repeated on the whole values.
     """
-    ordered = pieces.repartitionByRange("value", "key", "place").sortWithinPartitions("value")
-    ordered = ordered.withColumn("range", F.spark_partition_id())
+
+    def order(value: Column) -> Column:
+        return value if whole_keys else _short_order(value)
+
+    ordered = (
+        pieces.withColumn("order", order(F.col("value")))
+        .repartitionByRange("order", "key", "place")
+        .sortWithinPartitions("order", "value")
+        .withColumn("range", F.spark_partition_id())
+    )
     ranked = materialize(map_batches(ordered, _rank_range, _RANKED), "block-names")
 
-    in_order = Window.orderBy("range")
-    continues = F.lag("last_value").over(in_order).eqNullSafe(F.col("first_value")).cast("int")
-    ends = ranked.where("last_value IS NOT NULL").withColumn("new", F.col("rank") - continues)
-    before = dict(ends.select("range", F.sum("new").over(in_order) - F.col("rank")).collect())
+    in_turn = Window.orderBy("range")
+    previous, first = F.lag("last_value").over(in_turn), F.col("first_value")
+    ends = ranked.where("last_value IS NOT NULL").withColumns({
+        "new_names": F.col("rank") - previous.eqNullSafe(first).cast("int"),
+        "clash": F.col("is_mixed") | (order(previous) == order(first)) & (previous != first),
+    })
+    names_before = F.sum("new_names").over(in_turn) - F.col("rank")
+    ranges = ends.select("range", names_before, "clash").collect()
+    if any(row.clash for row in ranges):
+        return _name_values(pieces, whole_keys=True)
+
+    before = dict(row[:2] for row in ranges)
     offsets = json.dumps([before.get(number, 0) for number in range(max(before, default=0) + 1)])
     name = F.from_json(F.lit(offsets), "array<bigint>")[F.col("range")] + F.col("rank")
-    return ranked.where("last_value IS NULL").select(
-        *pieces.drop("value").columns, name.alias("name")
-    )
+    named = ranked.where("last_value IS NULL").withColumn("name", name)
+    return named.select(*pieces.drop("value").columns, "name")
 
 
 def _name_pairs(names: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+from linkcorpus.llm import exact_dedup
 from linkcorpus.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates, text_identities
 from linkcorpus.runtime.session import settings
 from tests.llm.support import ODD_ROWS, documents, id_order, prose, words_of
@@ -39,6 +42,14 @@ def test_identities_are_ranks_whatever_the_partitioning(spark):
         assert_same_rows(found, [(n, 32 * (1 + "abc".index(text))) for n, text in rows])
 
 
+def test_colliding_sort_keys_neither_join_nor_split_texts(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_short_order", lambda value: F.substring(value, 1, 1))
+    rows = [(n, f"a{n % 7}") for n in range(300)]
+    with settings(spark, SEVERAL_RANGES):
+        marked = mark_exact_duplicates(documents(spark, rows)).drop("identity")
+        assert_same_rows(marked, expected_marks(rows))
+
+
 def test_one_row_stays_and_very_long_texts_may_differ_in_one_letter(spark):
     long = prose(1, 250_000)
     rows = [(20, long + "a"), (21, long + "b"), (22, f"a {long}"), (23, f" {long}a"), *ODD_ROWS]
