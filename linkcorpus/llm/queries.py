@@ -3,6 +3,8 @@
 The constants state the same results in DuckDB's SQL, where SQL can.
 """
 
+import zlib
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,7 @@ from linkcorpus.llm.fragments import tokenizer_path
 from linkcorpus.llm.html_extraction import extract_main_text, learn_weights, self_labelled_pages
 from linkcorpus.llm.jaccard_join import JaccardSettings, near_duplicate_groups
 from linkcorpus.llm.pii import replace_personal_data
-from linkcorpus.llm.range_coder import ids_crc32
-from linkcorpus.llm.sentence_pieces import decode_pieces, encode_pieces
+from linkcorpus.llm.sentence_pieces import encode_pieces
 from linkcorpus.llm.substring_dedup import remove_repeated_passages
 from linkcorpus.llm.tables import HELD_OUT, table, training_labels
 from linkcorpus.llm.token_counts import count_tokens
@@ -186,7 +187,8 @@ FROM texts LEFT JOIN leaks USING (id) WHERE NOT is_item"""
 
 
 def _checksums(ids: Ragged) -> pa.Array:
-    return pa.array([ids_crc32(ids[row]) for row in range(len(ids))], pa.int64())
+    rows = (ids[row].astype("<i4", copy=False) for row in range(len(ids)))
+    return pa.array(map(zlib.crc32, rows), pa.int64())
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:

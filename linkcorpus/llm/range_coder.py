@@ -3,13 +3,13 @@
 Every block starts from a blank model and carries a checksum, so it can be read, and its damage
 found, without any other. Arithmetic coding is sequential, so for speed a block is cut into *lanes*
 of 256 ids. Each lane has a range coder of its own; all advance together, a NumPy operation at a
-time, and all predict from and teach one model.
+time, and all predict from and teach one model. It knows ids by their rank among those of the block.
 
 A block is, in little-endian order::
 
     uint32  number of ids
     uint32  size of the preface
-    uint32  CRC-32 of the preface, then of the ids as uint32
+    uint64  XXH3 of the ids as uint32, seeded with that of the preface
     preface, in zlib: each lane's number of digits as uint8, then a bit for each id that occurs
     the lanes' range codes in turn: uint32 digits, most significant first
 """
@@ -18,13 +18,14 @@ import struct
 import zlib
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 from linkcorpus.llm.arrays import offsets_of, ranges
 
 MAX_BLOCK_IDS = 1 << 22
 MAX_ID = (1 << 18) - 1
 
-_HEADER = struct.Struct("<III")
+_HEADER = struct.Struct("<IIQ")
 _LANE_IDS = 256
 
 # Order-0 shares add up to 2^18 and the weights of the three orders to 2^8.
@@ -38,6 +39,8 @@ _SHIFT_BELOW = 1 << 30
 
 _ORDER2_SLOTS = 1 << 16
 _STATES = 8 * 8 * 2
+_FULL_LEARNING_STEPS = 48
+_TURNS = 3
 _RECOUNT_AFTER = frozenset({1, 4, 16, 64})
 _REWEIGH_AFTER = frozenset({*range(1, 8), *range(8, 32, 4), *range(32, _LANE_IDS, 24)})
 
@@ -47,20 +50,29 @@ class CorruptBlockError(ValueError):
 
 
 class _Bets:
-    """For each context, the id that has lately followed it most, with a confidence from 0 to 7."""
+    """For each context, the id that has lately followed it most, with a confidence from 0 to 7.
+
+    An id is held as the order-0 shares ``below`` it, which is what coding needs to know of it.
+    """
 
     def __init__(self, contexts: int) -> None:
         self._table = np.zeros(contexts, np.int32)
 
     def place(self, contexts: np.ndarray) -> None:
         self._contexts, self._entries = contexts, self._table.take(contexts)
-        self.ids, self.confidences = self._entries >> 3, self._entries & 7
+        self.below = self._entries >> 3
+        self.confidences = self._entries - (self.below << 3)
 
-    def settle(self, hits: np.ndarray, challengers: np.ndarray) -> None:
-        """A hit gains two points and a miss loses one; at none, the challenger takes over."""
-        change = np.minimum(8 - self.confidences, 3) * hits - 1
-        kept = self._entries + change
-        self._table[self._contexts] = kept + (challengers - kept) * (self.confidences + change <= 0)
+    def settle(self, lanes: slice, hits: np.ndarray, below: np.ndarray) -> None:
+        """A hit gains two points and a miss loses one; at none, the id that came takes over."""
+        confidences = self.confidences[lanes]
+        change = np.minimum(8 - confidences, 3) * hits[lanes] - 1
+        kept = self._entries[lanes] + change
+        takeover = ((below[lanes] << 3) + 1 - kept) * (confidences + change <= 0)
+        self._table[self._contexts[lanes]] = kept + takeover
+
+    def move(self, new_below: np.ndarray) -> None:
+        self._table = new_below.take(self._table >> 3) << 3 | self._table & 7
 
 
 class _Mixture:
@@ -73,22 +85,30 @@ class _Mixture:
     Everything is in integers, so every machine computes the same model.
     """
 
-    def __init__(self, occurs: np.ndarray, steps: np.ndarray) -> None:
+    def __init__(self, id_count: int, steps: np.ndarray) -> None:
         """``steps`` has a row of ids for each step; a row is first read by its ``update``."""
-        self._alphabet, self._steps, self._step = np.flatnonzero(occurs), steps, 0
-        self._below, self._shares = np.zeros((2, len(occurs)), np.int32)
-        self._order1, self._order2 = _Bets(len(occurs)), _Bets(_ORDER2_SLOTS)
-        self._previous = self._before_previous = np.zeros(steps.shape[1], np.int64)
+        self._steps, self._step = steps, 0
+        self._below = np.zeros(id_count, np.int32)
+        # Few ids need no fine shares, and coarse ones keep the decoder's table in cache.
+        self._grain = max(_SHARE_BITS - max(id_count.bit_length() + 4, 12), 0)
+        self._order1, self._order2 = _Bets(id_count), _Bets(_ORDER2_SLOTS)
+        self._previous = self._last_two = np.zeros(steps.shape[1], np.int64)
+        self._half_hash = np.zeros(steps.shape[1], np.uint16)
         self._credits = np.zeros((3, _STATES), np.int64)
         self._recount()
         self._reweigh()
 
     def _recount(self) -> None:
-        seen = np.bincount(self._steps[: self._step].ravel(), minlength=len(self._shares))
-        counts = 4 * seen[self._alphabet] + 1
-        spare = (1 << _SHARE_BITS) - len(counts)
+        counts = 4 * np.bincount(self._steps[: self._step].ravel(), minlength=len(self._below)) + 1
+        spare = (1 << _SHARE_BITS - self._grain) - len(counts)
         bounds = offsets_of(counts) * spare // counts.sum() + np.arange(len(counts) + 1)
-        self._below[self._alphabet], self._shares[self._alphabet] = bounds[:-1], np.diff(bounds)
+        bounds = bounds.astype(np.int32) << self._grain
+        if self._step:
+            moved = np.empty(1 << _SHARE_BITS, np.int32)
+            moved[self._below] = bounds[:-1]
+            self._order1.move(moved)
+            self._order2.move(moved)
+        self._below, self._shares = bounds[:-1], np.diff(bounds)
         self._id_at_share: np.ndarray | None = None
 
     def _reweigh(self) -> None:
@@ -100,45 +120,50 @@ class _Mixture:
         """Place the bets for the next step and look up the weights."""
         first, second = self._order1, self._order2
         first.place(self._previous)
-        second.place(self._before_previous * 40_503 + self._previous & _ORDER2_SLOTS - 1)
-        self._states = first.confidences << 4 | second.confidences << 1 | (first.ids == second.ids)
+        second.place(self._last_two)
+        self._states = (first.confidences << 4) + (second.confidences << 1)
+        self._states += first.below == second.below
         both = self._bet_weights.take(self._states)
-        lower = both & (1 << _WEIGHT_BITS) - 1
-        self._weight1, self._weight2 = both - lower, lower << _SHARE_BITS
-        self._weight0 = (1 << _WEIGHT_BITS) - (both >> _SHARE_BITS) - lower
+        upper = both >> _SHARE_BITS
+        self._weight1 = upper << _SHARE_BITS
+        lower = both - self._weight1
+        self._weight2 = lower << _SHARE_BITS
+        self._weight0 = (1 << _WEIGHT_BITS) - upper - lower
 
     def ids_at(self, points: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the given points."""
         if self._id_at_share is None:
-            ids = self._alphabet.astype(np.min_scalar_type(self._alphabet[-1]))
-            self._id_at_share = np.repeat(ids, self._shares[self._alphabet])
+            ids = np.arange(len(self._shares), dtype=np.min_scalar_type(len(self._shares)))
+            self._id_at_share = np.repeat(ids, self._shares >> self._grain)
         # Take away as much of each bet as lies below the point; what is left belongs to order 0.
-        bet1, bet2 = self._order1.ids, self._order2.ids
-        start1 = self._weight0 * self._below.take(bet1) + self._weight2 * (bet2 < bet1)
-        start2 = self._weight0 * self._below.take(bet2) + self._weight1 * (bet1 <= bet2)
+        bet1, bet2 = self._order1.below, self._order2.below
+        start1 = self._weight0 * bet1 + self._weight2 * (bet2 < bet1)
+        start2 = self._weight0 * bet2 + self._weight1 * (bet1 <= bet2)
         taken = np.minimum(np.maximum(points, start1) - start1, self._weight1)
         taken += np.minimum(np.maximum(points, start2) - start2, self._weight2)
-        return self._id_at_share.take(((points - taken) / self._weight0).astype(np.int64))
+        return self._id_at_share.take(((points - taken >> self._grain) / self._weight0).astype(int))
 
     def update(self) -> tuple[np.ndarray, np.ndarray]:
         """Return the start and width of the intervals of this step's ids, then learn from them."""
         ids = self._steps[self._step]
         self._step += 1
-        self._before_previous, self._previous = self._previous, ids.astype(np.int64)
-        bet1, bet2 = self._order1.ids, self._order2.ids
-        hit1, hit2 = (bet1 == ids).astype(np.int32), (bet2 == ids).astype(np.int32)
-        start = self._weight0 * self._below.take(self._previous)
-        start += self._weight1 * (bet1 < ids) + self._weight2 * (bet2 < ids)
-        parts = (
-            self._weight0 * self._shares.take(self._previous),
-            self._weight1 * hit1,
-            self._weight2 * hit2,
-        )
+        self._previous, short = ids.astype(np.int64), ids.astype(np.uint16)
+        self._last_two, self._half_hash = (self._half_hash + short).astype(np.int64), short * 40_503
+        below, bet1, bet2 = self._below.take(self._previous), self._order1.below, self._order2.below
+        hit1, hit2 = bet1 == below, bet2 == below
+        start = self._weight0 * below + self._weight1 * (
+            bet1 < below
+        ) + self._weight2 * (bet2 < below)
+        order0 = self._weight0 * self._shares.take(self._previous)
+        parts = (order0, self._weight1 * hit1, self._weight2 * hit2)
         width = parts[0] + parts[1] + parts[2]
 
-        challengers = ids << 3 | 1
-        self._order1.settle(hit1, challengers)
-        self._order2.settle(hit2, challengers)
+        # Once the common contexts are known, the lanes take turns at teaching the bets.
+        turns = 1 if self._step <= _FULL_LEARNING_STEPS else _TURNS
+        turn = self._step % turns
+        teachers = slice(len(ids) * turn // turns, len(ids) * (turn + 1) // turns)
+        self._order1.settle(teachers, hit1, below)
+        self._order2.settle(teachers, hit2, below)
         if self._step in _REWEIGH_AFTER:
             earned = [
                 np.bincount(self._states, np.int64(256) * part // width, _STATES) for part in parts
@@ -150,9 +175,9 @@ class _Mixture:
         return start, width
 
 
-def _encode_lanes(steps: np.ndarray, occurs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _encode_lanes(steps: np.ndarray, id_count: int) -> tuple[np.ndarray, np.ndarray]:
     """The digits of all columns of ``steps``, one column after another, and how many each has."""
-    model, lane_count = _Mixture(occurs, steps), steps.shape[1]
+    model, lane_count = _Mixture(id_count, steps), steps.shape[1]
     low, span = np.zeros(lane_count, np.int64), np.full(lane_count, _FULL_RANGE)
     # A lane's digits go down its column. They may have a 33rd bit, which is carried at the end.
     digits, cursor = np.empty((len(steps) + 1) * lane_count, np.int64), np.arange(lane_count)
@@ -182,7 +207,7 @@ def _encode_lanes(steps: np.ndarray, occurs: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _decode_lanes(
-    digits: np.ndarray, lengths: np.ndarray, occurs: np.ndarray, count: int
+    digits: np.ndarray, lengths: np.ndarray, id_count: int, count: int
 ) -> np.ndarray:
     """The first ``count`` ids of each lane, as columns."""
     bounds = offsets_of(lengths + 1)
@@ -193,7 +218,7 @@ def _decode_lanes(
     incoming = np.append(digits[1:-1] << 30 | digits[2:] >> 2, np.uint32(0))
     span = np.full(len(lengths), _FULL_RANGE)
     steps = np.empty((count, len(lengths)), np.int32)
-    model = _Mixture(occurs, steps)
+    model = _Mixture(id_count, steps)
     for ids in steps:
         model.predict()
         unit = span >> _TOTAL_BITS
@@ -210,19 +235,18 @@ def _decode_lanes(
     return steps
 
 
-def _transposed(matrix: np.ndarray) -> np.ndarray:
-    """A contiguous transpose as 32-bit integers, made in tiles that fit the processor's cache."""
-    result = np.empty(matrix.shape[::-1], np.int32)
+def _transposed(matrix: np.ndarray, mapping: np.ndarray) -> np.ndarray:
+    """The contiguous transpose of ``mapping[matrix]``, made in tiles that fit the cache."""
+    result = np.empty(matrix.shape[::-1], mapping.dtype)
     for row in range(0, matrix.shape[0], 100):
         for column in range(0, matrix.shape[1], 100):
-            tile = matrix[row : row + 100, column : column + 100].astype(np.int32)
+            tile = mapping.take(matrix[row : row + 100, column : column + 100])
             result[column : column + 100, row : row + 100] = tile.T
     return result
 
 
-def ids_crc32(ids: np.ndarray, so_far: int = 0) -> int:
-    """The CRC-32 of ids as little-endian unsigned 32-bit integers."""
-    return zlib.crc32(ids.astype("<i4", copy=False), so_far)
+def _checksum(preface: bytes, ids: np.ndarray) -> int:
+    return xxh3_64_intdigest(ids.astype("<i4", copy=False), seed=xxh3_64_intdigest(preface))
 
 
 def encode_block(ids: np.ndarray) -> bytes:
@@ -233,9 +257,10 @@ def encode_block(ids: np.ndarray) -> bytes:
     lanes = np.pad(ids, (0, -len(ids) % lane_ids), "edge").reshape(-1, lane_ids)
     occurs = np.zeros(int(ids.max()) + 1, bool)
     occurs[ids] = True
-    digits, lengths = _encode_lanes(_transposed(lanes), occurs)
+    ranks = np.cumsum(occurs, dtype=np.int32) - 1
+    digits, lengths = _encode_lanes(_transposed(lanes, ranks), int(ranks[-1]) + 1)
     preface = zlib.compress(lengths.astype(np.uint8).tobytes() + np.packbits(occurs).tobytes(), 1)
-    header = _HEADER.pack(len(ids), len(preface), ids_crc32(ids, zlib.crc32(preface)))
+    header = _HEADER.pack(len(ids), len(preface), _checksum(preface, ids))
     return b"".join([header, preface, digits])
 
 
@@ -252,10 +277,9 @@ def decode_block(block: bytes) -> np.ndarray:
         raise CorruptBlockError("unreadable block header") from error
     if not (count and bits.any() and lengths.all() and lengths.sum() == len(digits)):
         raise CorruptBlockError("impossible sizes in a block header")
-    steps = _decode_lanes(
-        digits, lengths.astype(np.int64), np.unpackbits(bits), min(count, _LANE_IDS)
-    )
-    ids = _transposed(steps).ravel()[:count]
-    if ids_crc32(ids, zlib.crc32(preface)) != checksum:
+    alphabet = np.flatnonzero(np.unpackbits(bits)).astype(np.int32)
+    steps = _decode_lanes(digits, lengths.astype(np.int64), len(alphabet), min(count, _LANE_IDS))
+    ids = _transposed(steps, alphabet).ravel()[:count]
+    if _checksum(preface, ids) != checksum:
         raise CorruptBlockError("a block fails its checksum")
     return ids

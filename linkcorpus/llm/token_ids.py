@@ -1,6 +1,6 @@
 """The ids that the ``tokenizers`` library gives for texts, asking it once per distinct word."""
 
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain, compress
 from operator import attrgetter
 
@@ -10,9 +10,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from linkcorpus.llm.arrays import Ragged
+from linkcorpus.llm.arrays import Ragged, offsets_of
 from linkcorpus.llm.fragments import load_tokenizer, word_fragments
 from linkcorpus.llm.memo import Memo
+from linkcorpus.llm.tasks import kept_in_worker
 
 # Latin, Greek or Cyrillic letters after at most one blank: always one byte-level pre-token.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
@@ -30,22 +31,22 @@ def _encode(tokenizer: Tokenizer, fragments: list[bytes]) -> Ragged:
     return Ragged.from_lengths(np.array(encoded.ids, np.int64), lengths)
 
 
-def _encode_byte_level(tokenizer: Tokenizer, fragments: list[bytes]) -> Ragged:
+def _encode_byte_level(
+    tokenizer: Tokenizer, token_bytes: np.ndarray, fragments: list[bytes]
+) -> Ragged:
     """Hand plain words straight to the model; the steps before it would double their cost."""
     is_plain = np.asarray(pc.match_substring_regex(pa.array(fragments, pa.string()), _PLAIN_WORD))
     joined = np.frombuffer(b"\xff".join([*compress(fragments, is_plain.tolist()), b""]), np.uint8)
     words = _BYTE_SPELLING[joined].tobytes().decode("utf-16-le").split("\xff")[:-1]
-    tokens = list(map(tokenizer.model.tokenize, words))
-    plain = Ragged.from_lengths(
-        np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.int64),
-        np.fromiter(map(len, tokens), np.int64),
-    )
+    tokens = chain.from_iterable(map(tokenizer.model.tokenize, words))
+    ids = np.fromiter(map(attrgetter("id"), tokens), np.int64)
+    word_starts = offsets_of(np.fromiter(map(len, words), np.int64))
+    plain = Ragged(ids, np.searchsorted(offsets_of(token_bytes[ids]), word_starts))
     others = _encode(tokenizer, list(compress(fragments, (~is_plain).tolist())))
     places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
     return Ragged.concatenate([plain, others]).take(places)
 
 
-@lru_cache(maxsize=1)
 def _fragment_ids(tokenizer_file: str) -> Memo:
     tokenizer = load_tokenizer(tokenizer_file)
     splitter = tokenizer.pre_tokenizer
@@ -54,10 +55,14 @@ def _fragment_ids(tokenizer_file: str) -> Memo:
     )
     added = tokenizer.get_added_tokens_decoder().values()
     adds_words = any(f"a{token.content.strip()}".isalpha() for token in added)
-    encode = _encode_byte_level if is_bare and not adds_words else _encode
-    return Memo(partial(encode, tokenizer), np.min_scalar_type(tokenizer.get_vocab_size()))
+    vocabulary = tokenizer.get_vocab()
+    id_type = np.min_scalar_type(max(vocabulary.values()))
+    if not is_bare or adds_words or not vocabulary.keys() >= set(ByteLevel.alphabet()):
+        return Memo(partial(_encode, tokenizer), id_type)
+    token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(int)
+    return Memo(partial(_encode_byte_level, tokenizer, token_bytes), id_type)
 
 
 def token_ids(texts: pa.Array, tokenizer_file: str) -> Ragged:
     """The ids of each text, without added special tokens; none for a null text."""
-    return word_fragments(texts).looked_up(_fragment_ids(tokenizer_file))
+    return word_fragments(texts).looked_up(kept_in_worker(_fragment_ids, tokenizer_file))
