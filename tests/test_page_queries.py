@@ -5,8 +5,9 @@ import re
 from itertools import pairwise
 
 import pytest
+import regex
 
-from linkcorpus.queries import corpus, markup, pages
+from linkcorpus.queries import corpus, markup, mentions, pages
 from linkcorpus.queries.tables import PREFIX
 from tests.support import slow_markup as slow
 from tests.support import slow_wiki, tables
@@ -238,3 +239,55 @@ def test_json_lines_decode_to_the_articles(spark, data_dir):
     assert not any("\n" in line for line in lines)
     expected = [(a.title, a.text, a.links or []) for a in tables.read(data_dir, "articles")]
     assert_same_rows(map(json.loads, lines), expected)
+
+
+def top_level_parts(text, separator):
+    parts, braces, brackets = [[]], 0, 0
+    for sign in text:
+        if sign == separator and not braces and not brackets:
+            parts.append([])
+        else:
+            parts[-1].append(sign)
+        braces += (sign == "{") - (sign == "}")
+        brackets += (sign == "[") - (sign == "]")
+    return ["".join(part) for part in parts]
+
+
+def test_template_fields(spark, data_dir, articles):
+    expected = []
+    for page in articles:
+        for use_no, (template, is_closed) in enumerate(slow.split_templates(page.wikitext)[1]):
+            use = slow.canonical_title(regex.split("[|{}]", template[2:])[0].strip())
+            fields, unnamed = top_level_parts(template[2:-2], "|")[1:] * is_closed, 0
+            for field_no, field in enumerate(fields, 1):
+                name, *rest = top_level_parts(field, "=")
+                unnamed += not rest
+                name, value = (name, "=".join(rest)) if rest else (str(unnamed), field)
+                row = page.page_id, use_no, field_no, page.title, use, name.strip()
+                value = value.strip()
+                expected.append((*row, value, *slow.convert(value, PREFIX)))
+    assert_same_rows(pages.template_fields(spark, data_dir), expected)
+
+
+def test_link_repeat_mentions(spark, data_dir):
+    linked = slow_wiki.grouped((n, pair) for n, _, *pair in slow_wiki.mentions(data_dir))
+    expected = []
+    for article in tables.read(data_dir, "articles"):
+        text = article.text or ""
+        spans = [(link["start"], link["stop"]) for link in article.links or []]
+        taken = {
+            at
+            for a, b in spans
+            if None not in (a, b) and 0 <= a < b <= len(text)
+            for at in range(a, b)
+        }
+        names = {article.title.replace("_", " "): PREFIX + article.title}
+        names |= dict(reversed(linked.get(article.article_id, [])))
+        patterns = (rf"(?<![\pL\pN]){regex.escape(name)}(?![\pL\pN])" for name in names if name)
+        found = [m for pattern in patterns for m in regex.finditer(pattern, text, overlapped=True)]
+        for match in sorted(found, key=lambda match: (match.start(), -match.end())):
+            if taken.isdisjoint(range(*match.span())):
+                taken.update(range(*match.span()))
+                expected.append((article.article_id, *match.span(), match[0], names[match[0]]))
+    assert expected
+    assert_same_rows(mentions.link_repeat_mentions(spark, data_dir), expected)
