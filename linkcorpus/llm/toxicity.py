@@ -36,17 +36,17 @@ _UNITS = 1000
 
 DEFAULT_WEIGHTS = {
     "bias": -3.0,
-    "plain": 3.0,
-    "directed": 5.0,
+    "plain": 2.0,
+    "directed": 4.0,
     "mentioned": 0.3,
     "burst": 1.5,
-    "dilution": -0.3,
+    "density": 1.0,
 }
 """The features, and the weights that they have before any training.
 
 ``plain``, ``directed`` and ``mentioned`` are the summed strengths of the hits in each context,
-``burst`` the most strength of unquoted hits within 50 words, and ``dilution`` the hundreds of words
-in a text that has hits; all as ``log(1 + x)``.
+``burst`` the most strength of unquoted hits within 50 words, and ``density`` their strength per
+hundred words; all as ``log(1 + x)``.
 """
 
 
@@ -100,8 +100,8 @@ def text_features(lexicon: Lexicon, texts: pa.Array) -> np.ndarray:
     window_ends = np.searchsorted(hits, np.minimum(hits + _BURST_WORDS, text_stop))
     burst = np.zeros(len(texts))
     np.maximum.at(burst, owners, (so_far[window_ends] - so_far[:-1]) / _UNITS)
-    dilution = (sum(totals) > 0) * prose.counts / 100
-    return np.column_stack([np.ones(len(texts)), *np.log1p([*totals, burst, dilution])])
+    density = (totals[0] + totals[1]) / (1 + prose.counts / 100)
+    return np.column_stack([np.ones(len(texts)), *np.log1p([*totals, burst, density])])
 
 
 def _probability(log_odds: np.ndarray) -> np.ndarray:

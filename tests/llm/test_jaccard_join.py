@@ -81,9 +81,9 @@ def test_groups_are_those_of_all_pairs(spark, settings):
 def test_no_link_between_different_sets_is_lost(spark):
     rows = families(2)
     least = {shingles(text, 2): doc_id for doc_id, text in sorted(rows, reverse=True)}
-    expected = list(links(sorted((doc_id, own) for own, doc_id in least.items()), 0.7))
+    expected = list(links(sorted((doc_id, own) for own, doc_id in least.items()), 0.6))
     assert len(expected) > 5000
-    settings = JaccardSettings(2, 0.7, tile_sets=40, block_bytes=50_000)
+    settings = JaccardSettings(2, 0.6, tile_sets=40, block_bytes=50_000)
     assert_same_rows(similar_pairs(documents(spark, rows), settings), expected)
 
 
