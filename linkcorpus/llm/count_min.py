@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkcorpus.llm.arrays import Ragged, hash_order, run_heads, scramble
+from linkcorpus.llm.arrays import Ragged, hash_order, offsets_of, ranges, run_heads, scramble
 from linkcorpus.llm.tasks import ship_package
 from linkcorpus.runtime.sizes import shuffle_partitions
 
@@ -57,6 +57,12 @@ class Blocks:
         return both.applyInArrow(lambda docs, received: function(docs, received), schema)
 
 
+def _bit_places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where rows of bits lie if each starts at a new byte: the rows' bytes, and all the bits."""
+    offsets = offsets_of((lengths + 7) // 8)
+    return offsets, ranges(8 * offsets[:-1], lengths)
+
+
 @dataclass(frozen=True)
 class CountMin:
     """``depth`` rows of ``2 ** width_bits`` counters that stop counting at ``ceiling``."""
@@ -114,8 +120,14 @@ class CountMin:
         counters = Ragged.from_binary(parts["counters"], self._counter).values
         np.add.at(merged, cells, counters.astype(merged.dtype))
         sums = np.minimum(merged[cells], self.ceiling).astype(self._counter)
-        answers = Ragged(sums, lower.offsets).to_binary()
-        return parts.select(["slice", "block"]).append_column("counters", answers)
+        answers = Ragged(sums, lower.offsets)
+        if self.ceiling == 2:  # The asker's own count is in each sum, so a bit says the rest.
+            offsets, places = _bit_places(lower.lengths)
+            bits = np.zeros(8 * offsets[-1], np.uint8)
+            bits[places] = sums - 1
+            answers = Ragged(np.packbits(bits), offsets)
+        addresses = {name: parts[name] for name in ("slice", "block")}
+        return pa.table({**addresses, "size": lower.lengths, "counters": answers.to_binary()})
 
     def count(
         self, blocks: Blocks, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
@@ -129,12 +141,16 @@ class CountMin:
             "slice bigint, block bigint, upper binary, lower binary, counters binary",
         )
         return parts.groupBy("slice").applyInArrow(
-            lambda table: self._merge(table), "slice bigint, block bigint, counters binary"
+            lambda table: self._merge(table),
+            "slice bigint, block bigint, size bigint, counters binary",
         )
 
     def estimates(self, keys: np.ndarray, messages: pa.Table) -> np.ndarray:
         """The corpus-wide counts of all keys that a block counted: too high at times, never low."""
-        merged = Ragged.from_binary(messages.sort_by("slice")["counters"], self._counter).values
+        messages = messages.sort_by("slice")
+        merged = Ragged.from_binary(messages["counters"], self._counter).values
+        if self.ceiling == 2:
+            merged = np.unpackbits(merged)[_bit_places(messages["size"].to_numpy())[1]] + 1
         least = np.full(len(keys), self.ceiling, self._counter)
         for cells, order in self._cells(keys):
             heads = run_heads(cells)

@@ -14,13 +14,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from linkcorpus.llm.arrays import Ragged, covered, hash_order, run_heads
+from linkcorpus.llm.arrays import Ragged, covered, hash_order, offsets_of, run_heads
 from linkcorpus.llm.count_min import BLOCK_BYTES, Blocks, CountMin
 from linkcorpus.llm.words import SPANS, Words
 
 _LAST_ID = np.iinfo(np.int64).max
 
 
+def _as_gaps(rising: Ragged) -> pa.BinaryArray:
+    """Rows of rising numbers as the steps between them, which a shuffle compresses far better."""
+    gaps, heads = np.diff(rising.values, prepend=0), rising.offsets[:-1][rising.lengths > 0]
+    gaps[heads] = rising.values[heads]
+    return Ragged(gaps.astype(np.uint32), rising.offsets).to_binary()
+
+
+def _from_gaps(column: pa.ChunkedArray) -> Ragged:
+    gaps = Ragged.from_binary(column, np.uint32)
+    totals = offsets_of(gaps.values)
+    return Ragged(totals[1:] - np.repeat(totals[gaps.offsets[:-1]], gaps.lengths), gaps.offsets)
+
+
 class _Groups:
     """Windows grouped by fingerprint, in fingerprint order, with the first document of each."""
 
@@ -68,14 +81,14 @@ class _BlockWindows:
         return pa.table({
             "shard": shards[heads].astype(np.int64),
             "block": np.full(len(heads), self._docs["block"][0].as_py(), np.int64),
-            "groups": Ragged(chosen.astype(np.uint32), offsets).to_binary(),
+            "groups": _as_gaps(Ragged(chosen, offsets)),
             "major": Ragged(groups.major[chosen], offsets).to_binary(),
             "minor": Ragged(groups.minor[chosen], offsets).to_binary(),
             "first_ids": Ragged(groups.first_ids[chosen], offsets).to_binary(),
         })
 
     def cut(self, seen_earlier: pa.Table) -> pa.Table:
-        known = Ragged.from_binary(seen_earlier["groups"], np.uint32).values
+        known = _from_gaps(seen_earlier["groups"]).values
         starts = self._firsts[self._groups.repeats(known)]
         removed = covered(starts, starts + self._width, len(self._words))
         return pa.table({
@@ -93,8 +106,8 @@ def _seen_earlier(candidates: pa.Table) -> pa.Table:
     first_ids = Ragged.from_binary(candidates["first_ids"], np.int64).values
     # The major halves of one shard begin alike, so the minor ones sort faster.
     later = _Groups(minor, major, first_ids).repeats()
-    groups = Ragged.from_binary(candidates["groups"], np.uint32).keep(later)
-    answers = pa.table({"block": candidates["block"], "groups": groups.to_binary()})
+    groups = _from_gaps(candidates["groups"]).keep(later)
+    answers = pa.table({"block": candidates["block"], "groups": _as_gaps(groups)})
     return answers.filter(groups.lengths > 0)
 
 
