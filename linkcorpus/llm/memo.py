@@ -16,18 +16,25 @@ _HEAD_MASKS = np.array([(1 << 8 * min(length, 8)) - 1 for length in _LENGTHS], n
 _TAIL_MASKS = np.array([(1 << 8 * max(length - 8, 0)) - 1 for length in _LENGTHS], np.uint64)
 
 
-def _keys(strings: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """Two 64-bit halves, the second never 0: a short string and its length, or else a hash."""
-    padded = np.append(strings.values, np.zeros(16, np.uint8))
+def string_keys(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two 64-bit halves, the second never 0: a short string and its length, or else a hash.
+
+    The strings lie in ``data`` in rising order.
+    """
+    if len(starts):
+        data, starts = data[starts[0] : starts[-1] + lengths[-1]], starts - starts[0]
+    padded = np.append(data, np.zeros(16, np.uint8))
     every_16_bytes = np.ndarray(len(padded) - 15, "V16", padded, strides=(1,))
-    halves = every_16_bytes[strings.offsets[:-1]].view("<u8").reshape(-1, 2)
-    lengths = strings.lengths
+    halves = every_16_bytes[starts].view("<u8").reshape(-1, 2)
     heads = halves[:, 0] & _HEAD_MASKS.take(lengths, mode="clip")
     tails = halves[:, 1] & _TAIL_MASKS.take(
         lengths, mode="clip"
     ) | (lengths + 1 << 56).view(np.uint64)
     long = np.flatnonzero(lengths > _LONGEST_INLINE)
-    digests = b"".join(xxh3_128_digest(strings[row]) for row in long.tolist())
+    spans = zip(starts[long].tolist(), lengths[long].tolist())
+    digests = b"".join(xxh3_128_digest(data[start : start + length]) for start, length in spans)
     hashes = np.frombuffer(digests, "<u8")
     heads[long], tails[long] = hashes[::2], hashes[1::2] | 1 << 63
     return heads, tails
@@ -60,7 +67,7 @@ class Memo:
     def _rows(self, strings: Ragged) -> Ragged:
         if self._used > len(self._entries) * 3 // 4 or len(self._values) > _VALUE_BYTES:
             self._forget()
-        heads, tails = _keys(strings)
+        heads, tails = string_keys(strings.values, strings.offsets[:-1], strings.lengths)
         _, found = self._search(heads, tails)
         places = found[:, 2].astype(np.int64)
         unseen = np.flatnonzero(found[:, 1] == 0)

@@ -30,12 +30,15 @@ class _BlockShingles:
     def __init__(self, docs: pa.Table, width: int) -> None:
         self._docs = docs
         words = Words(docs["text"], lower=True)
-        firsts = {width: words.windows(width)}
-        for short in np.intersect1d(words.counts, range(1, width)).tolist():
-            firsts[short] = words.offsets[:-1][words.counts == short]
-        tokens = scramble(np.concatenate([words.fingerprints(f, w)[0] for w, f in firsts.items()]))
+        firsts = words.windows(width)
+        tokens, owners = [words.fingerprints(firsts, width)[0]], [words.owners[firsts]]
+        for length in np.intersect1d(words.counts, np.arange(1, width)).tolist():
+            owners.append(np.flatnonzero(words.counts == length))
+            short = Words(docs["text"].take(owners[-1]), lower=True)
+            tokens.append(short.fingerprints(short.offsets[:-1], length)[0])
+        tokens = scramble(np.concatenate(tokens))
         order = hash_order(tokens)
-        tokens, owners = tokens[order], words.owners[np.concatenate(list(firsts.values()))[order]]
+        tokens, owners = tokens[order], np.concatenate(owners)[order]
         once = run_heads(tokens, owners)
         self._tokens, self._owners = tokens[once], owners[once]
         heads = np.flatnonzero(run_heads(self._tokens))

@@ -6,14 +6,15 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_128_digest
 
-from linkcorpus.llm.arrays import Ragged, lists_of, offsets_of, ranges, structs_of
+from linkcorpus.llm.arrays import Ragged, lists_of, offsets_of, ranges, scramble, structs_of
+from linkcorpus.llm.memo import string_keys
 
 SPANS = "array<struct<start: bigint, stop: bigint>>"
 """The type of half-open spans of word numbers, counted from 0 in each text."""
 
 _WINDOW_MULTIPLIERS = np.array([[0x9E3779B97F4A7C15], [0xD1342543DE82EF95]], np.uint64)
+_WORDS_AT_ONCE = 1 << 14
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -27,9 +28,9 @@ NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 class Words:
     """The longest runs of ``letters`` in some texts, numbered through the whole batch.
 
-    ``distinct`` holds each spelling once, ``codes`` each word's place in it, and ``offsets`` the
-    first word of each text. ``starts`` and ``stops`` locate the words in ``bytes``, where a space
-    follows each text. A null text has no words. ``lower`` turns A-Z into a-z first.
+    ``offsets`` has the first word of each text. ``starts`` and ``stops`` locate the words in
+    ``bytes``, where a space follows each text. A null text has no words. ``lower`` turns A-Z into
+    a-z first.
     """
 
     def __init__(
@@ -42,13 +43,24 @@ class Words:
         edges = np.flatnonzero(np.diff(np.frombuffer(data.translate(letters), bool), prepend=False))
         self.starts, self.stops = edges[::2], edges[1::2]
         self.offsets = np.searchsorted(edges, self.bytes.offsets) // 2
-        words_and_gaps = Ragged(np.frombuffer(data, np.uint8), np.append(edges, len(data)))
-        encoded = words_and_gaps.to_binary().take(np.arange(0, len(edges), 2)).dictionary_encode()
-        self.distinct: pa.BinaryArray = encoded.dictionary
-        self.codes: np.ndarray = encoded.indices.to_numpy()
+        self._words_and_gaps = Ragged(np.frombuffer(data, np.uint8), np.append(edges, len(data)))
 
     def __len__(self) -> int:
-        return len(self.codes)
+        return len(self.starts)
+
+    @cached_property
+    def _spellings(self) -> pa.DictionaryArray:
+        return self._words_and_gaps.to_binary().take(2 * np.arange(len(self))).dictionary_encode()
+
+    @property
+    def distinct(self) -> pa.BinaryArray:
+        """Each spelling once."""
+        return self._spellings.dictionary
+
+    @property
+    def codes(self) -> np.ndarray:
+        """The place of each word in :attr:`distinct`."""
+        return self._spellings.indices.to_numpy()
 
     @property
     def counts(self) -> np.ndarray:
@@ -58,24 +70,27 @@ class Words:
     @cached_property
     def owners(self) -> np.ndarray:
         """The text of each word."""
-        return Ragged(self.codes, self.offsets).owners
+        return Ragged(self.starts, self.offsets).owners
 
     def windows(self, width: int) -> np.ndarray:
         """The words at which ``width`` consecutive words of one text start."""
         return ranges(self.offsets[:-1], np.maximum(self.counts - width + 1, 0))
 
-    @cached_property
-    def _word_hashes(self) -> np.ndarray:
-        digests = b"".join(map(xxh3_128_digest, self.distinct.to_numpy(zero_copy_only=False)))
-        return np.frombuffer(digests, "<u8").reshape(-1, 2).T.take(self.codes, axis=1)
+    def _word_hashes(self, words: slice) -> np.ndarray:
+        starts = self.starts[words]
+        heads, tails = string_keys(self._words_and_gaps.values, starts, self.stops[words] - starts)
+        first = scramble(heads ^ scramble(tails))
+        return np.stack([first, scramble(first + tails)])
 
     def fingerprints(self, firsts: np.ndarray, width: int) -> np.ndarray:
-        """Two rows of independent 64-bit hashes of the ``width`` words from each of ``firsts``."""
-        count = max(len(self) - width + 1, 0)
-        hashes = self._word_hashes[:, :count].copy()
-        for step in range(1, width):
-            hashes *= _WINDOW_MULTIPLIERS
-            hashes += self._word_hashes[:, step : step + count]
+        """The two halves of a 128-bit hash of the ``width`` words from each of ``firsts``."""
+        hashes = np.zeros((2, max(len(self) - width + 1, 0)), np.uint64)
+        for first in range(0, hashes.shape[1], _WORDS_AT_ONCE):
+            part = hashes[:, first : first + _WORDS_AT_ONCE]
+            words = self._word_hashes(slice(first, first + _WORDS_AT_ONCE + width))
+            for step in range(width):
+                part *= _WINDOW_MULTIPLIERS
+                part += words[:, step : step + part.shape[1]]
         return hashes.take(firsts, axis=1)
 
     def runs(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
