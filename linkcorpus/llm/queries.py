@@ -31,13 +31,8 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four best segmentations of each document, and whether the best decodes to its text."""
     model_file = tokenizer_path("piece_bpe_32k.model")
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_pieces(encode_pieces(docs, model_file, n_best=4), model_file).selectExpr(
-        "doc_id",
-        "size(ids) AS n_pieces",
-        "ids",
-        "score",
-        "alternatives",
-        "decoded = nvl(text, '') AS round_trip",
+    return encode_pieces(docs, model_file, n_best=4, verify=True).selectExpr(
+        "doc_id", "size(ids) AS n_pieces", "ids", "score", "alternatives", "round_trip"
     )
 
 

@@ -27,7 +27,7 @@ from linkcorpus.llm.fragments import Fragments
 from linkcorpus.llm.lattice import Arc, Lattice
 from linkcorpus.llm.memo import Memo
 from linkcorpus.llm.rows import unused_name
-from linkcorpus.llm.tasks import with_computed
+from linkcorpus.llm.tasks import kept_in_worker, with_computed
 
 _SPACE_MARK = "▁"
 _UNITS = 1_000_000
@@ -171,25 +171,31 @@ class _Decoder:
         return pc.if_else(lists.is_valid(), texts.to_binary(), None)
 
 
-_encoder = lru_cache(maxsize=1)(_Encoder)
 _decoder = lru_cache(maxsize=1)(_Decoder)
 
 
-def _encode(model_file: str, n_best: int, texts: pa.Array) -> dict:
-    return _encoder(model_file).encode(texts, n_best)
+def _encode(model_file: str, n_best: int, verify: bool, texts: pa.Array) -> dict:
+    encoded = kept_in_worker(_Encoder, model_file).encode(texts, n_best)
+    if verify:
+        decoded = _decoder(model_file).decode(encoded["ids"])
+        encoded["round_trip"] = pc.equal(decoded, texts.cast(pa.binary()).fill_null(b""))
+    return encoded
 
 
 def _decode(model_file: str, ids: pa.ListArray) -> dict:
     return {"decoded": _decoder(model_file).decode(ids)}
 
 
-def encode_pieces(docs: DataFrame, model_file: str, n_best: int = 4) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_file: str, n_best: int = 4, verify: bool = False
+) -> DataFrame:
     """Add the ``n_best`` best segmentations of each whole text, after the model's normalisation.
 
     ``ids`` and ``score`` are the best one. ``alternatives`` holds the others, best first, each as
     its ``score`` and the few ``changes`` that replace ``ids[start:stop]``; see
     :func:`segmentations`. Ties fall the same way in every run. A character without a piece becomes
-    its bytes, or one unknown id if the model has no byte pieces.
+    its bytes, or one unknown id if the model has no byte pieces. With ``verify``, the best ids are
+    decoded on the spot, and ``round_trip`` says whether that gave the text.
 
     A null or empty text has no ids, score 0 and no alternatives. Each row is encoded on its own,
     with no shuffle. Columns with the names of the results are replaced, and others pass through.
@@ -197,7 +203,8 @@ def encode_pieces(docs: DataFrame, model_file: str, n_best: int = 4) -> DataFram
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
-    return with_computed(docs, ["text"], partial(_encode, model_file, n_best), _ENCODED)
+    schema = f"{_ENCODED}, round_trip boolean" if verify else _ENCODED
+    return with_computed(docs, ["text"], partial(_encode, model_file, n_best, verify), schema)
 
 
 def segmentations(encoded: DataFrame) -> DataFrame:
