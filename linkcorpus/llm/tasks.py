@@ -21,6 +21,8 @@ from linkcorpus.runtime.scratch import lasting_path
 
 CHUNK_SIZE = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _shipped_to: set[str] = set()
 
 
@@ -33,7 +35,13 @@ def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Hand the library to the executors, once, so that they need not have it installed."""
+    """Hand the library to the executors, once, so that they need not have it installed.
+
+    Unless the session has set a size for Arrow batches, this also lowers it to 8 MB. A batch exists
+    in several copies outside the JVM's heap, and whole documents fill Spark's default of 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
     context = spark.sparkContext
     if context.applicationId in _shipped_to:
         return
