@@ -37,7 +37,8 @@ _FURNITURE_HINT = re.compile(
     r"breadcrumbs?|masthead|header|topbar|toolbar|footer|contentinfo|copyright|side|sidebar|aside|"
     r"complementary|widgets?|related|recommended|trending|share|sharing|social|newsletter|"
     r"subscribe|signup|login|search|pager|pagination|cookies?|consent|gdpr|notices?|alert|popup|"
-    r"modal|dialog|comments?|commentlist|reply|replies|respond|responses|disqus|discussion"
+    r"modal|dialog|comments?|commentlist|reply|replies|respond|responses|disqus|discussion|"
+    r"feedback|foot|legal|disclaimer|rail|tagcloud"
 )
 _CONTENT_HINTS = frozenset("article content entry main post story".split())
 _HINT_ATTRIBUTES = re.compile(

@@ -96,9 +96,12 @@ def _value(kind: str, written: str) -> str | None:
         return written if any(map(str.isdigit, written)) else None
     if kind in ("ipv4", "ipv6"):
         try:
-            return str(ipaddress.ip_address(written))
+            address = ipaddress.ip_address(written)
         except ValueError:
             return None
+        # Python would write the end of such an address with dots.
+        is_mapped = address.version == 6 and address.ipv4_mapped
+        return address.packed.hex(":", 2) if is_mapped else str(address)
     signs = "".join(filter(str.isalnum, written))
     if kind == "card":
         return signs if luhn_remainder(signs) == 0 else None
