@@ -21,6 +21,10 @@ _STARTS_WORD = byte_class(rb"(?![<\[])[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
 _LETTER = byte_class(rb"[A-Za-z]")
 # ASCII punctuation, but for the signs that special tokens are spelt with.
 _PUNCTUATION = byte_class(rb"[!-/:;=?@]")
+_KINDS = bytes(
+    space | word << 1 | letter << 2 | punctuation << 3
+    for space, word, letter, punctuation in zip(_SPACE, _STARTS_WORD, _LETTER, _PUNCTUATION)
+)
 
 _PROBE = "It's  two words,\n\n  then 12 more; naïve  text.\r\n\t(x.y) 'll\n \nend! "
 
@@ -52,16 +56,15 @@ def word_fragments(texts: pa.Array) -> Fragments:
     between a letter and most punctuation.
     """
     rows = Ragged.from_binary(texts)
-    data = rows.values.tobytes()
-    space, word, letter, punctuation = (
-        np.frombuffer(data.translate(table), bool)
-        for table in (_SPACE, _STARTS_WORD, _LETTER, _PUNCTUATION)
-    )
+    kinds = np.frombuffer(rows.values.tobytes().translate(_KINDS), np.uint8)
+    space, word, letter, punctuation = (kinds & 1 << bit != 0 for bit in range(4))
     before_word = space[:-1] & word[1:]
-    before_word[rows.offsets[(rows.offsets > 0) & (rows.offsets < len(data))] - 1] = False
-    cuts = np.zeros(len(data), bool)
+    before_word[rows.offsets[(rows.offsets > 0) & (rows.offsets < len(kinds))] - 1] = False
+    cuts = np.zeros(len(kinds), bool)
     cuts[:-1] = before_word
     cuts[1:] |= before_word & (rows.values[:-1] != 0x20) | letter[:-1] & punctuation[1:]
+    # Likewise after the letters from ß to ö, whose two bytes are C3 9F to C3 B6.
+    cuts[2:] |= (rows.values[:-2] == 0xC3) & (rows.values[1:-1] - 0x9F <= 0x17) & punctuation[2:]
     return Fragments(rows, cuts)
 
 

@@ -7,7 +7,7 @@ from xxhash import xxh3_128_digest
 
 from linkcorpus.llm.arrays import Ragged, ranges
 
-_STRINGS_AT_ONCE = 1 << 15
+_STRINGS_AT_ONCE = 1 << 17
 _LONGEST_INLINE = 15
 _VALUE_BYTES = 64 << 20
 

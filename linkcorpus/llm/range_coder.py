@@ -39,8 +39,8 @@ _SHIFT_BELOW = 1 << 30
 
 _ORDER2_SLOTS = 1 << 16
 _STATES = 8 * 8 * 2
-_FULL_LEARNING_STEPS = 48
-_TURNS = 3
+_FULL_LEARNING_STEPS = 32
+_TURNS = 5
 _RECOUNT_AFTER = frozenset({1, 4, 16, 64})
 _REWEIGH_AFTER = frozenset({*range(1, 8), *range(8, 32, 4), *range(32, _LANE_IDS, 24)})
 

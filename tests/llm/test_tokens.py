@@ -19,7 +19,20 @@ from tests.support.comparing import assert_same_rows
 PIECES = (
     *("a", "Word", "ΟΔΟΣ", "İ", "é", "́", "😀", "語", "12", "²", "'s", "'", "'LL", "ﬁ"),
     *(" ", " ", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\x85", " ", "　", "\x1c", "\x00"),
-    *(".", ",", "!?", "-", "$#", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "|>"),
+    *(
+        ".",
+        ",",
+        "!?",
+        "-",
+        "$#",
+        "ß",
+        "×",
+        "<|endoftext|>",
+        "<|startoftext|>",
+        "<|ENDOFTEXT|>",
+        "<|",
+        "|>",
+    ),
 )
 
 
