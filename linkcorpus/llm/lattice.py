@@ -1,6 +1,6 @@
 """The ways to cut a string into scored pieces, best first."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from heapq import nsmallest
 from math import inf
 from operator import itemgetter
@@ -10,6 +10,9 @@ import ahocorasick
 Arc = tuple[int, int, tuple[int, ...]]
 """A piece in the lattice: its length in characters, its score and its ids."""
 
+Starts = Sequence[int | None]
+"""Some arcs of a lattice: for each place, the start of the one that ends there, or None."""
+
 
 class Lattice:
     """Searches the lattice whose nodes are the places in a string and whose arcs are pieces.
@@ -18,12 +21,22 @@ class Lattice:
     ``unknown(character)``, so there is always a path.
     """
 
-    def __init__(self, pieces: dict[str, tuple[int, int]], unknown: Callable[[str], Arc]) -> None:
-        """``pieces`` gives the id and the score of each piece."""
+    def __init__(
+        self,
+        pieces: dict[str, tuple[int, int]],
+        unknown: Callable[[str], Arc],
+        preferred: Callable[[str], Starts] | None = None,
+        penalty: int = 0,
+    ) -> None:
+        """``pieces`` gives the id and the score of each piece.
+
+        An arc scores ``penalty`` less unless it is among the ``preferred`` ones of its text.
+        """
         self._arcs = {piece: (len(piece), score, (id_,)) for piece, (id_, score) in pieces.items()}
         self._characters = frozenset(piece for piece in pieces if len(piece) == 1)
         self._longest = max(map(len, pieces))
-        self._unknown = unknown
+        self._unknown, self._penalty = unknown, penalty
+        self._preferred = preferred or (lambda text: [None] * (len(text) + 1))
         self._finder = ahocorasick.Automaton()
         for piece, arc in self._arcs.items():
             self._finder.add_word(piece, arc)
@@ -43,16 +56,19 @@ class Lattice:
             self._arcs.get(last) or self._unknown(last), *filter(None, map(self._arcs.get, longer))
         ]
 
-    def _forward(self, text: str) -> tuple[list[float], list[float], list[Arc]]:
+    def _forward(self, text: str, preferred: Starts) -> tuple[list[float], list[float], list[Arc]]:
         """Viterbi: for each place, the two best scores of a path to it, and the best last arc."""
         best, second = [-inf] * (len(text) + 1), [-inf] * (len(text) + 1)
-        best[0], last_arcs = 0, [None] * (len(text) + 1)
+        best[0], last_arcs, penalty = 0, [None] * (len(text) + 1), self._penalty
         for stop, arc in self._all_arcs(text):
             stop += 1
             length, score, _ = arc
-            total = best[stop - length] + score
+            start = stop - length
+            if preferred[stop] != start:
+                score -= penalty
+            total = best[start] + score
             if total > best[stop]:
-                second[stop] = max(best[stop], second[stop - length] + score)
+                second[stop] = max(best[stop], second[start] + score)
                 best[stop], last_arcs[stop] = total, arc
             elif total > second[stop]:
                 second[stop] = total
@@ -60,7 +76,7 @@ class Lattice:
 
     def best(self, text: str) -> tuple[int, float, list[int]]:
         """The best path's score, its lead over the next (infinite without one), and its ids."""
-        best, second, last_arcs = self._forward(text)
+        best, second, last_arcs = self._forward(text, self._preferred(text))
         ids, place = [], len(text)
         while place:
             length, _, arc_ids = last_arcs[place]
@@ -75,7 +91,8 @@ class Lattice:
         So partial paths are ranked by their final score, complete ones come out in order, and only
         as many need be kept as results are still wanted.
         """
-        ahead, _, _ = self._forward(text)
+        preferred = self._preferred(text)
+        ahead, _, _ = self._forward(text, preferred)
         paths = []
         # The negated final score, the place reached, the score so far, and the arcs as a chain.
         frontier = [(-ahead[-1], len(text), 0, None)]
@@ -89,7 +106,8 @@ class Lattice:
                 paths.append((behind, ids))
             else:
                 for length, score, arc_ids in self._arcs_into(text, place):
-                    start, gained = place - length, behind + score
+                    start = place - length
+                    gained = behind + score - self._penalty * (preferred[place] != start)
                     frontier.append((-gained - ahead[start], start, gained, (arc_ids, chain)))
             frontier = nsmallest(count - len(paths), frontier, key=itemgetter(0, 1))
         return paths

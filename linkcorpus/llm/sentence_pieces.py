@@ -6,8 +6,9 @@ N - 1 can differ from it only in the N - 1 fragments whose second-best path lose
 searched with A*, and their paths combined.
 
 A unigram model scores pieces by log probability. A BPE model only ranks them, so there a piece is
-given the probability that Zipf's law gives its rank. The best path is then a valid encoding and
-often, but not always, the one that applying the merges in order would give.
+given the probability that Zipf's law gives its rank, less a penalty wherever the model's merge
+order would not produce it. With either kind, the best path is SentencePiece's own encoding. With
+BPE, the others follow by how few such stray pieces they have, and then by probability.
 """
 
 from functools import lru_cache, partial
@@ -26,6 +27,7 @@ from linkcorpus.llm.arrays import Ragged
 from linkcorpus.llm.fragments import Fragments
 from linkcorpus.llm.lattice import Arc, Lattice
 from linkcorpus.llm.memo import Memo
+from linkcorpus.llm.merges import merged_starts
 from linkcorpus.llm.rows import unused_name
 from linkcorpus.llm.tasks import kept_in_worker, with_computed
 
@@ -33,6 +35,9 @@ _SPACE_MARK = "▁"
 _UNITS = 1_000_000
 """Scores are counted in millionths of a natural logarithm."""
 
+STRAY_PENALTY = 10_000 * _UNITS
+"""What a BPE piece loses out of merge order: more than it could save over the pieces it covers."""
+
 _UNKNOWN_PENALTY = 10 * _UNITS
 _NO_OTHER_PATH = np.iinfo(np.int64).max
 
@@ -42,13 +47,19 @@ _ENCODED = """ids array<int>, score double, alternatives array<struct<
     score: double, changes: array<struct<start: int, stop: int, ids: array<int>>>>>"""
 
 
-def _log_probabilities(model: SentencePieceProcessor, ids: list[int]) -> list[float]:
+def _is_unigram(model: SentencePieceProcessor) -> bool:
     try:
         model.nbest_encode("a", nbest_size=1)
-    except RuntimeError:  # Only unigram models offer this, and only their scores are probabilities.
-        harmonic = sum(1 / rank for rank in range(1, len(ids) + 1))
-        return [-log(rank * harmonic) for rank in range(1, len(ids) + 1)]
-    return model.get_score(ids)
+    except RuntimeError:  # No other kind of model offers this.
+        return False
+    return True
+
+
+def _log_probabilities(model: SentencePieceProcessor, ids: list[int]) -> list[float]:
+    if _is_unigram(model):
+        return model.get_score(ids)
+    harmonic = sum(1 / rank for rank in range(1, len(ids) + 1))
+    return [-log(rank * harmonic) for rank in range(1, len(ids) + 1)]
 
 
 def scored_pieces(model: SentencePieceProcessor) -> dict[str, tuple[int, int]]:
@@ -66,7 +77,7 @@ class _Encoder:
         self._model = SentencePieceProcessor(model_file=model_file)
         pieces = scored_pieces(self._model)
         self._unknown_score = min(score for _, score in pieces.values()) - _UNKNOWN_PENALTY
-        self._lattice = Lattice(pieces, self._unknown)
+        self._lattice = self._build_lattice(pieces)
         self._best_paths = Memo(self._search_best, np.int64)
         self._n_best = lru_cache(maxsize=1 << 14)(self._lattice.n_best)
 
@@ -76,6 +87,12 @@ class _Encoder:
         pairs = {pair for piece in map(str.encode, pieces) for pair in zip(piece, piece[1:])}
         self._cuts[tuple(zip(*pairs))] = False
 
+    def _build_lattice(self, pieces: dict[str, tuple[int, int]]) -> Lattice:
+        if _is_unigram(self._model):
+            return Lattice(pieces, self._unknown)
+        ranks = {piece: -self._model.get_score(id_) for piece, (id_, _) in pieces.items()}
+        return Lattice(pieces, self._unknown, partial(merged_starts, ranks), STRAY_PENALTY)
+
     def _unknown(self, character: str) -> Arc:
         ids = self._model.piece_to_id([f"<0x{byte:02X}>" for byte in character.encode()])
         return 1, self._unknown_score, tuple(ids if self._model.is_byte(ids[0]) else ids[:1])
@@ -118,9 +135,8 @@ class _Encoder:
         fragments = self._fragments(texts)
         rows = self._best_paths.rows(fragments.strings)
         firsts = rows.offsets[:-1]
-        scores, leads = Ragged(
-            rows.values[firsts], fragments.offsets
-        ).sums(), rows.values[firsts + 1]
+        scores = Ragged(rows.values[firsts], fragments.offsets).sums()
+        leads = rows.values[firsts + 1]
         ids = np.delete(rows.values, np.concatenate([firsts, firsts + 1])).astype(np.int32)
         best = Ragged.from_lengths(ids, rows.lengths - 2)
 

@@ -1,6 +1,7 @@
 """N-best segmentation, against listing every path and against the SentencePiece library."""
 
 import random
+from itertools import accumulate
 from math import inf
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from linkcorpus.llm.fragments import tokenizer_path
 from linkcorpus.llm.lattice import Lattice
 from linkcorpus.llm.sentence_pieces import (
+    STRAY_PENALTY,
     decode_pieces,
     encode_pieces,
     scored_pieces,
@@ -40,6 +42,15 @@ def all_paths(text, pieces):
             yield from ((score + rest, [id_, *ids]) for rest, ids in all_paths(text[end:], pieces))
 
 
+def count_strays(library, text, ids):
+    """How many of the pieces the library's own encoding does not have in the same place."""
+
+    def placed(path):
+        return set(zip(accumulate(map(len, library.id_to_piece(path))), path))
+
+    return len(placed(ids) - placed(library.encode(text)))
+
+
 def ranked(spark, texts, model_file, n_best):
     paths = segmentations(encode_pieces(documents(spark, enumerate(texts)), model_file, n_best))
     return grouped((row.text, row) for row in sorted(paths.collect(), key=lambda row: row.rank))
@@ -66,12 +77,32 @@ def test_the_search_finds_the_best_paths_in_spite_of_ties():
 def test_the_best_paths_of_a_text_are_found_across_its_words(spark, model_file, library):
     texts, pieces = ["a cat sat", "no  no no", "über 12.", "I"], scored_pieces(library)
     for text, rows in ranked(spark, texts, model_file, 12).items():
-        paths = sorted(all_paths(f" {text}", pieces), reverse=True)
+        paths = [
+            (score - STRAY_PENALTY * count_strays(library, text, ids), ids)
+            for score, ids in all_paths(f" {text}", pieces)
+        ]
+        paths.sort(reverse=True)
         found = [(round(row.score * 1e6), row.ids) for row in rows]
         assert [score for score, _ in found] == [score for score, _ in paths[:12]]
         assert all(path in paths and found.count(path) == 1 for path in found)
 
 
+def test_a_bpe_model_gives_the_ids_of_the_library_first(spark, model_file, library):
+    rng, pieces = random.Random(0), sorted(scored_pieces(library))
+    texts = [
+        prose(0, 20_000),
+        *(sign * length for sign in "a =-\n𓀀" for length in (*range(1, 40), 5001)),
+        *("".join(rng.choices(pieces, k=30)) for _ in range(1000)),
+        *("".join(rng.choices("aelnrst  ", k=60)) for _ in range(1000)),
+    ]
+    docs = documents(spark, [*enumerate(texts), *ODD_ROWS])
+    found = encode_pieces(docs, model_file).toArrow().to_pylist()
+    assert len(found) == len(texts) + len(ODD_ROWS)
+    for row in found:
+        assert row["ids"] == library.encode(row["text"] or "")
+        assert all(other["score"] < row["score"] for other in row["alternatives"])
+
+
 def test_a_unigram_model_gives_the_n_best_of_the_library(spark, model_file, tmp_path):
     # Appending a trainer setting makes the library read the same pieces and scores as unigrams.
     as_unigram = tmp_path / "unigram.model"
