@@ -1,7 +1,6 @@
 """The ways to cut a string into scored pieces, best first."""
 
 from collections.abc import Callable, Iterable, Sequence
-from heapq import nsmallest
 from math import inf
 from operator import itemgetter
 
@@ -93,7 +92,7 @@ class Lattice:
         """
         preferred = self._preferred(text)
         ahead, _, _ = self._forward(text, preferred)
-        paths = []
+        paths, best_first = [], itemgetter(0, 1)
         # The negated final score, the place reached, the score so far, and the arcs as a chain.
         frontier = [(-ahead[-1], len(text), 0, None)]
         while frontier:
@@ -109,5 +108,6 @@ class Lattice:
                     start = place - length
                     gained = behind + score - self._penalty * (preferred[place] != start)
                     frontier.append((-gained - ahead[start], start, gained, (arc_ids, chain)))
-            frontier = nsmallest(count - len(paths), frontier, key=itemgetter(0, 1))
+            frontier.sort(key=best_first)
+            del frontier[count - len(paths) :]
         return paths

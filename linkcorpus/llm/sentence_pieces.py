@@ -12,7 +12,7 @@ BPE, the others follow by how few such stray pieces they have, and then by proba
 """
 
 from functools import lru_cache, partial
-from heapq import nsmallest
+from itertools import batched, compress
 from math import log
 from operator import itemgetter
 
@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from linkcorpus.llm.arrays import Ragged
+from linkcorpus.llm.arrays import Ragged, ranges
 from linkcorpus.llm.fragments import Fragments
 from linkcorpus.llm.lattice import Arc, Lattice
 from linkcorpus.llm.memo import Memo
 from linkcorpus.llm.merges import merged_starts
 from linkcorpus.llm.rows import unused_name
 from linkcorpus.llm.tasks import kept_in_worker, with_computed
+from linkcorpus.llm.word_lattices import NO_OTHER_PATH, WordLattices
 
 _SPACE_MARK = "▁"
 _UNITS = 1_000_000
@@ -39,7 +40,7 @@ STRAY_PENALTY = 10_000 * _UNITS
 """What a BPE piece loses out of merge order: more than it could save over the pieces it covers."""
 
 _UNKNOWN_PENALTY = 10 * _UNITS
-_NO_OTHER_PATH = np.iinfo(np.int64).max
+_WORDS_AT_ONCE = 2048
 
 _CHANGE = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _ALTERNATIVES = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(_CHANGE))]))
@@ -72,12 +73,26 @@ def scored_pieces(model: SentencePieceProcessor) -> dict[str, tuple[int, int]]:
     }
 
 
+def _places_of_least(values: np.ndarray, count: int) -> np.ndarray:
+    """Where the ``count`` least values lie, in rising order of place; of equal ones the first."""
+    if len(values) <= count:
+        return np.arange(len(values))
+    low = np.flatnonzero(values <= np.partition(values, count)[count])
+    return np.sort(low[np.argsort(values[low], kind="stable")[:count]])
+
+
 class _Encoder:
     def __init__(self, model_file: str) -> None:
         self._model = SentencePieceProcessor(model_file=model_file)
         pieces = scored_pieces(self._model)
         self._unknown_score = min(score for _, score in pieces.values()) - _UNKNOWN_PENALTY
-        self._lattice = self._build_lattice(pieces)
+        if _is_unigram(self._model):
+            ranks, merged, penalty = None, None, 0
+        else:
+            ranks = {piece: -self._model.get_score(id_) for piece, (id_, _) in pieces.items()}
+            merged, penalty = partial(merged_starts, ranks), STRAY_PENALTY
+        self._lattice = Lattice(pieces, self._unknown, merged, penalty)
+        self._words = WordLattices(pieces, ranks, penalty)
         self._best_paths = Memo(self._search_best, np.int64)
         self._n_best = lru_cache(maxsize=1 << 14)(self._lattice.n_best)
 
@@ -87,20 +102,21 @@ class _Encoder:
         pairs = {pair for piece in map(str.encode, pieces) for pair in zip(piece, piece[1:])}
         self._cuts[tuple(zip(*pairs))] = False
 
-    def _build_lattice(self, pieces: dict[str, tuple[int, int]]) -> Lattice:
-        if _is_unigram(self._model):
-            return Lattice(pieces, self._unknown)
-        ranks = {piece: -self._model.get_score(id_) for piece, (id_, _) in pieces.items()}
-        return Lattice(pieces, self._unknown, partial(merged_starts, ranks), STRAY_PENALTY)
-
     def _unknown(self, character: str) -> Arc:
         ids = self._model.piece_to_id([f"<0x{byte:02X}>" for byte in character.encode()])
         return 1, self._unknown_score, tuple(ids if self._model.is_byte(ids[0]) else ids[:1])
 
     def _search_best(self, fragments: list[bytes]) -> Ragged:
-        paths = (self._lattice.best(fragment.decode()) for fragment in fragments)
-        rows = [[score, min(lead, _NO_OTHER_PATH), *ids] for score, lead, ids in paths]
-        return Ragged.from_rows(rows, np.int64)
+        """For each fragment its best path's score, its lead over the next, and then its ids."""
+        texts = [fragment.decode() for fragment in fragments]
+        is_word = np.fromiter(map(self._words.takes, texts), bool)
+        paths = map(self._lattice.best, compress(texts, ~is_word))
+        others = [[score, min(lead, NO_OTHER_PATH), *ids] for score, lead, ids in paths]
+        words = map(self._words.best, batched(compress(texts, is_word), _WORDS_AT_ONCE))
+        rows = Ragged.concatenate([Ragged.from_rows(others, np.int64), *words])
+        places = np.where(is_word, len(others) + np.cumsum(is_word), np.cumsum(~is_word)) - 1
+        lengths = rows.lengths[places]
+        return Ragged.from_lengths(rows.values[ranges(rows.offsets[places], lengths)], lengths)
 
     def _fragments(self, texts: pa.Array) -> Fragments:
         normal = [
@@ -116,9 +132,9 @@ class _Encoder:
         self, strings: Ragged, best: Ragged, leads: np.ndarray, count: int
     ) -> list[tuple[int, list]]:
         """The ``count`` smallest losses against the best path of one text, with their changes."""
-        closest = np.sort(np.argsort(leads, kind="stable")[:count])
+        closest = _places_of_least(leads, count)
         combined = [(0, [])]
-        for at in closest[leads[closest] < _NO_OTHER_PATH].tolist():
+        for at in closest[leads[closest] < NO_OTHER_PATH].tolist():
             text, usual = strings[at].tobytes().decode(), best[at].tolist()
             paths = (self._n_best if len(text) < 100 else self._lattice.n_best)(text, count + 1)
             span = best.offsets[at : at + 2].tolist()
@@ -128,7 +144,7 @@ class _Encoder:
                 for loss, changes in combined
                 for more, change in others
             ]
-            combined = nsmallest(count + 1, combined, key=itemgetter(0))
+            combined = sorted(combined, key=itemgetter(0))[: count + 1]
         return combined[1:]
 
     def encode(self, texts: pa.Array, n_best: int) -> dict:

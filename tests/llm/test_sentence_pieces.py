@@ -1,6 +1,7 @@
 """N-best segmentation, against listing every path and against the SentencePiece library."""
 
 import random
+from functools import partial
 from itertools import accumulate
 from math import inf
 from pathlib import Path
@@ -10,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from linkcorpus.llm.fragments import tokenizer_path
 from linkcorpus.llm.lattice import Lattice
+from linkcorpus.llm.merges import merged_starts
 from linkcorpus.llm.sentence_pieces import (
     STRAY_PENALTY,
     decode_pieces,
@@ -17,6 +19,7 @@ from linkcorpus.llm.sentence_pieces import (
     scored_pieces,
     segmentations,
 )
+from linkcorpus.llm.word_lattices import NO_OTHER_PATH, WordLattices
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support.comparing import assert_same_rows
 from tests.support.sessions import physical_plan
@@ -74,6 +77,21 @@ def test_the_search_finds_the_best_paths_in_spite_of_ties():
         assert lead == (score - paths[1][0] if paths[1:] else inf)
 
 
+@pytest.mark.parametrize("penalty", [0, 100])
+def test_words_searched_together_get_the_paths_that_they_get_alone(penalty):
+    rng = random.Random(0)
+    for _ in range(50):
+        longer = ("".join(rng.choices("ab\0", k=rng.randint(2, 4))) for _ in range(25))
+        spellings = sorted({*"ab\0", *longer})
+        pieces = {piece: (n, -rng.randint(1, 5)) for n, piece in enumerate(spellings)}
+        ranks = {piece: rng.randrange(6) for piece in pieces} if penalty else None
+        alone = Lattice(pieces, None, ranks and partial(merged_starts, ranks), penalty)
+        words = ["".join(rng.choices("ab\0", k=rng.randint(1, 48))) for _ in range(40)]
+        together = WordLattices(pieces, ranks, penalty).best(words)
+        for row, (score, lead, ids) in enumerate(map(alone.best, words)):
+            assert together[row].tolist() == [score, min(lead, NO_OTHER_PATH), *ids]
+
+
 def test_the_best_paths_of_a_text_are_found_across_its_words(spark, model_file, library):
     texts, pieces = ["a cat sat", "no  no no", "über 12.", "I"], scored_pieces(library)
     for text, rows in ranked(spark, texts, model_file, 12).items():
