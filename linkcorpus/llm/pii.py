@@ -79,9 +79,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Rewrite ``text`` with surrogates, and add ``replaced``: their kinds and spans in it.
 
     Finds e-mail and IP addresses, phone, card, bank account and social security numbers, access
-    tokens, and names that begin with a title or a common given name, with their later mentions in
-    the text. Surrogates have valid check digits and follow from the secret ``key``; only where two
-    collide do they depend on the rest of the corpus.
+    tokens, and names that follow a title or "my name is" or begin with a common given name, with
+    their other mentions in the text. Surrogates have valid check digits and follow from the secret
+    ``key``; only where two collide do they depend on the rest of the corpus.
 
     Null, empty and clean texts stay as they are, with no spans. Every row is kept, whatever its id.
     A column ``replaced`` is overwritten, and others pass through.

@@ -33,18 +33,26 @@ _TITLES = {
     MALE: "Mr Herr Herrn Monsieur Señor Sr Господин господин",
     SURNAME: "Dr Prof",
 }
+# What people say before their own name, and the particles that can lead a surname.
+_INTRODUCTION = "[Mm]y name is|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Мм]еня зовут"
+_PARTICLE = "da|de|del|den|der|di|du|la|van|von"
+
 _GIVEN = {name.lower(): kind for kind, names in _GIVEN_NAMES.items() for name in names.split()}
 _TITLE = {title: kind for kind, titles in _TITLES.items() for title in titles.split()}
 
 _GIVEN_FORMS = "|".join(form for name in _GIVEN for form in (name.title(), name.upper()))
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{L}{1,30}+(?:-\p{Lu}\p{L}{1,30}+)?\b"
+_TITLE_FORMS = "|".join(_TITLE)
+_ANNOUNCED = rf"(?:(?P<title>{_TITLE_FORMS})\.? ){{1,3}}|(?:{_INTRODUCTION}) "
+_NAME_PART = rf"(?!(?:{_TITLE_FORMS})\b){_CAPITALISED}"
 _FULL_NAME = regex.compile(
-    rf"\b(?:(?:(?P<title>{'|'.join(_TITLE)})\.? ){{1,3}}(?:(?P<given>{_CAPITALISED}) )?"
-    rf"|(?P<given>{_GIVEN_FORMS}) (?:\p{{Lu}}\. )?)(?P<surname>{_CAPITALISED})"
+    rf"\b(?:(?:{_ANNOUNCED})(?:(?P<given>{_NAME_PART}) )?|(?P<given>{_GIVEN_FORMS}) )"
+    rf"(?:\p{{Lu}}\. ?){{0,3}}(?:(?:{_PARTICLE}) ){{0,2}}"
+    rf"(?P<surname>{_NAME_PART})(?: (?P<surname>{_NAME_PART}))?"
 )
 _ANY_NAME = regex.compile(rf"\b{_CAPITALISED}")
-# The endings of Russian surnames, which show gender and are left in the text.
-_GENDERED_ENDING = regex.compile(r"(?<=..)(?:ова?|ева?|ина?|ский|ская)$")
+# The endings of Russian surnames and patronymics, which show gender and are left in the text.
+_GENDERED_ENDING = regex.compile(r"(?<=..)(?:ова?|ева?|ина?|ский|ская|[ое]вич|[ое]вна)$")
 
 _STRUCTURED = regex.compile(
     r"""(?<![\w.+-])(?P<email>\w[\w.+-]{0,63}+@(?:[\w-]{1,63}+\.){1,8}\p{L}{2,24})
@@ -66,7 +74,7 @@ _STRUCTURED = regex.compile(
 
 # Cheap tests that every text with such a mention passes.
 _MAY_BE_STRUCTURED = r"@|[0-9][0-9.:]|[0-9A-Fa-f]::?[0-9A-Fa-f]|[A-Za-z_/+-][0-9]|[0-9][A-Za-z_/+-]"
-_MAY_BE_NAMED = rf"(?:{_GIVEN_FORMS}|{'|'.join(_TITLE)})\.? "
+_MAY_BE_NAMED = rf"(?:{_GIVEN_FORMS}|{_TITLE_FORMS}|{_INTRODUCTION})\.? "
 
 
 class Mention(NamedTuple):
@@ -118,15 +126,18 @@ def _structured(text: str) -> Iterator[Mention]:
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """Every capitalised use of a word that some full or titled name in the text contains."""
+    """Every capitalised use of a word that some full or announced name in the text contains."""
     kinds = {}
     for match in _FULL_NAME.finditer(text, overlapped=True):
-        given, last = (match["given"] or "").lower(), match["surname"].lower()
-        if given == last:
+        given = (match["given"] or "").lower()
+        surnames = [name.lower() for name in match.captures("surname")]
+        if given == surnames[0]:
             continue
-        kinds.setdefault(last, _GIVEN.get(last, SURNAME))
+        for name in surnames:
+            kinds.setdefault(name, _GIVEN.get(name, SURNAME))
         if given:
-            kinds[given] = _GIVEN.get(given) or min(map(_TITLE.get, match.captures("title")))
+            by_title = min(map(_TITLE.get, match.captures("title")), default=SURNAME)
+            kinds[given] = _GIVEN.get(given, by_title)
     for match in _ANY_NAME.finditer(text) if kinds else ():
         word = match[0].lower()
         if kind := kinds.get(word):
