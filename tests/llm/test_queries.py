@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from linkcorpus.llm import queries
@@ -57,9 +58,10 @@ def test_token_counts(spark, sample_dir, texts):
     assert_same_rows(queries.token_counts(spark, sample_dir), expected)
 
 
-def test_sentence_pieces_round_trip(spark, sample_dir, texts):
-    found = queries.sentence_pieces(spark, sample_dir).select("doc_id", "round_trip")
-    assert_same_rows(found, [(doc_id, True) for doc_id in texts])
+def test_sentence_pieces_match_the_library_and_round_trip(spark, sample_dir, texts):
+    library = SentencePieceProcessor(model_file=tokenizer_path("piece_bpe_32k.model"))
+    found = queries.sentence_pieces(spark, sample_dir).select("doc_id", "ids", "round_trip")
+    assert_same_rows(found, [(n, library.encode(text), True) for n, text in texts.items()])
 
 
 def test_toxicity_on_held_out_documents(spark, sample_dir, texts):
