@@ -61,9 +61,8 @@ class _ItemIndex:
         # For each state, the nearest one on its chain of suffix links that has a window, or 0.
         self._nearest = [0] * len(automaton.links)
         for state in sorted(range(1, len(automaton.links)), key=automaton.lengths.__getitem__):
-            self._nearest[state] = state if state in windows else self._nearest[
-                automaton.links[state]
-            ]
+            inherited = self._nearest[automaton.links[state]]
+            self._nearest[state] = state if state in windows else inherited
 
     def leaks(self, words: Words) -> Iterator[tuple[int, int, int, set]]:
         """For each window found: the word after it, its width, the match length there, its items.

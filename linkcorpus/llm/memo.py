@@ -29,9 +29,8 @@ def string_keys(
     every_16_bytes = np.ndarray(len(padded) - 15, "V16", padded, strides=(1,))
     halves = every_16_bytes[starts].view("<u8").reshape(-1, 2)
     heads = halves[:, 0] & _HEAD_MASKS.take(lengths, mode="clip")
-    tails = halves[:, 1] & _TAIL_MASKS.take(
-        lengths, mode="clip"
-    ) | (lengths + 1 << 56).view(np.uint64)
+    tails = halves[:, 1] & _TAIL_MASKS.take(lengths, mode="clip")
+    tails |= (lengths + 1 << 56).view(np.uint64)
     long = np.flatnonzero(lengths > _LONGEST_INLINE)
     spans = zip(starts[long].tolist(), lengths[long].tolist())
     digests = b"".join(xxh3_128_digest(data[start : start + length]) for start, length in spans)
@@ -98,9 +97,8 @@ class Memo:
             found[pending] = entries = self._entries.take(onward, axis=0)
 
     def _store(self, heads: np.ndarray, tails: np.ndarray, rows: Ragged) -> np.ndarray:
-        places = (
-            len(self._values) // self._dtype.itemsize + rows.offsets[:-1]
-        ) << 32 | rows.lengths
+        starts = len(self._values) // self._dtype.itemsize + rows.offsets[:-1]
+        places = starts << 32 | rows.lengths
         self._values += rows.values.astype(self._dtype).tobytes()
         self._used += len(rows)
         waiting = np.column_stack([heads, tails, places.view(np.uint64)])

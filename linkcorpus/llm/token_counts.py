@@ -86,11 +86,8 @@ def _piece_counts(path: str, pre_tokens: pa.Array) -> dict:
 
 def pre_token_vocabulary(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Each distinct ``pre_token`` of the corpus, its number of ``uses`` and its ``n_pieces``."""
-    frequencies = map_batches(
-        docs.select("text"), partial(
-            _batch_frequencies, tokenizer_file
-        ), "pre_token string, uses bigint"
-    )
+    count_uses = partial(_batch_frequencies, tokenizer_file)
+    frequencies = map_batches(docs.select("text"), count_uses, "pre_token string, uses bigint")
     distinct = frequencies.groupBy("pre_token").agg(F.sum("uses").alias("uses"))
     return with_computed(
         distinct, ["pre_token"], partial(_piece_counts, tokenizer_file), "n_pieces bigint"

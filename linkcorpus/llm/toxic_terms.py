@@ -64,12 +64,10 @@ def fold(words: pa.Array) -> pa.StringArray:
     rows = Ragged.from_binary(bare)
     letters = np.frombuffer(rows.values.tobytes().translate(_LOOKALIKES), np.uint8)
     owners, stretched = rows.owners, np.zeros(len(letters), bool)
-    stretched[2:] = (letters[2:] == letters[1:-1]) & (letters[2:] == letters[:-2]) & (
-        owners[2:] == owners[:-2]
-    )
-    return Ragged(letters, rows.offsets).keep(
-        ~stretched | (letters > 0x7F)
-    ).to_binary().cast(pa.string())
+    third_alike = (letters[2:] == letters[1:-1]) & (letters[2:] == letters[:-2])
+    stretched[2:] = third_alike & (owners[2:] == owners[:-2])
+    folded = Ragged(letters, rows.offsets).keep(~stretched | (letters > 0x7F))
+    return folded.to_binary().cast(pa.string())
 
 
 class Prose(Words):
@@ -77,9 +75,8 @@ class Prose(Words):
 
     def __init__(self, texts: pa.Array) -> None:
         texts = pc.replace_substring_regex(texts, _QUOTATION_MARKS, '"')
-        super().__init__(
-            pc.replace_substring_regex(texts, _OTHER_SEPARATORS, " "), _LETTERS, lower=True
-        )
+        texts = pc.replace_substring_regex(texts, _OTHER_SEPARATORS, " ")
+        super().__init__(texts, _LETTERS, lower=True)
 
     @cached_property
     def _line_starts(self) -> np.ndarray:
@@ -96,9 +93,8 @@ class Prose(Words):
         before_line, before_word, before_end = (
             np.searchsorted(marks, place) for place in (begins, at, ends)
         )
-        return ((before_word - before_line) % 2 == 1) & (before_end > before_word) | (
-            data[begins] == ord(">")
-        )
+        between_marks = ((before_word - before_line) % 2 == 1) & (before_end > before_word)
+        return between_marks | (data[begins] == ord(">"))
 
 
 def _term_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,9 +166,8 @@ def _weigh(candidates: list[str], vocabulary: DataFrame, totals: dict[str, int])
     weights = np.minimum.accumulate(weights, axis=1) * beliefs[:, None]
     for term, radius, belief, by_edits in zip(candidates, allowed, beliefs, weights.tolist()):
         if belief >= 0.5:
-            yield Term(
-                term, (by_edits[0], *(w for w in by_edits[1 : radius + 1] if w >= _LEAST_WEIGHT))
-            )
+            misspelt = [weight for weight in by_edits[1 : radius + 1] if weight >= _LEAST_WEIGHT]
+            yield Term(term, (by_edits[0], *misspelt))
 
 
 def learn_lexicon(

@@ -60,9 +60,8 @@ class ToxicityModel:
 
 def _word_meanings(lexicon: Lexicon) -> Memo:
     """Maps a word to its strength in thousandths if it is a hit, to a cue's code, or to 0."""
-    trie, weights = lexicon.trie(), Ragged.from_rows(
-        [term.weights for term in lexicon.terms], float
-    )
+    trie = lexicon.trie()
+    weights = Ragged.from_rows([term.weights for term in lexicon.terms], float)
 
     def look_up(words: list[bytes]) -> Ragged:
         folded = fold(pa.array(words, pa.binary())).to_pylist()
@@ -117,16 +116,14 @@ def _fit_weights(features: np.ndarray, toxic: np.ndarray, pull: float = 0.5) ->
 
     def loss(trial: np.ndarray) -> float:
         log_odds = features @ trial
-        return (
-            np.logaddexp(0, log_odds) - toxic * log_odds
-        ).sum() + pull * ((trial - prior) ** 2).sum() / 2
+        misfit = (np.logaddexp(0, log_odds) - toxic * log_odds).sum()
+        return misfit + pull * ((trial - prior) ** 2).sum() / 2
 
     while True:
         predicted = _probability(features @ weights)
         slope = features.T @ (predicted - toxic) + pull * (weights - prior)
-        curvature = (
-            features.T * predicted * (1 - predicted)
-        ) @ features + pull * np.eye(len(prior))
+        curvature = (features.T * predicted * (1 - predicted)) @ features
+        curvature += pull * np.eye(len(prior))
         step = np.linalg.solve(curvature, slope)
         while loss(weights - step) > loss(weights):
             step /= 2
@@ -164,17 +161,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 100_000) ->
         labelled, ["text"], partial(_feature_lists, lexicon), "features array<double>"
     )
     # One example for each id bounds what is collected; one for each text disarms copies.
-    examples = described.groupBy("doc_id").agg(
-        F.expr("max((xxhash64(text), toxic, features)) AS example")
+    examples = (
+        described.groupBy("doc_id")
+        .agg(F.expr("max((xxhash64(text), toxic, features)) AS example"))
+        .select("example.*")
+        .toDF("text_hash", "toxic", "features")
+        .distinct()
+        .toArrow()
+        .sort_by([("text_hash", "ascending"), ("toxic", "ascending")])
     )
-    examples = examples.select("example.*").toDF(
-        "text_hash", "toxic", "features"
-    ).distinct().toArrow()
-    examples = examples.sort_by([("text_hash", "ascending"), ("toxic", "ascending")])
     features = examples["features"].combine_chunks().flatten().to_numpy().reshape(len(examples), -1)
-    return ToxicityModel(
-        lexicon, tuple(_fit_weights(features, examples["toxic"].to_numpy()).tolist())
-    )
+    weights = _fit_weights(features, examples["toxic"].to_numpy())
+    return ToxicityModel(lexicon, tuple(weights.tolist()))
 
 
 def _scores(model: ToxicityModel, texts: pa.Array) -> dict:
