@@ -23,27 +23,23 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The bytes of each file that a glob pattern matches, or that lies in a folder that it does."""
+    """The bytes of each file that a glob pattern matches, or that lies in a folder that it does.
+
+    Costs a request for each folder and none for a file. Raises ``FileNotFoundError`` if nothing
+    matches.
+    """
     file_system, location = hadoop_path(spark, pattern)
+    matches = file_system.globStatus(location)
+    if not matches:
+        raise FileNotFoundError(pattern)
     return {
         status.getPath().toString(): status.getLen()
-        for match in file_system.globStatus(location) or []
-        for status in file_system.listStatus(match.getPath())
+        for match in matches
+        for status in (file_system.listStatus(match.getPath()) if match.isDirectory() else [match])
         if status.isFile()
     }
 
 
-def read_from(spark: SparkSession, path: str, offset: int) -> bytes:
-    """The rest of a file from ``offset``."""
-    file_system, location = hadoop_path(spark, path)
-    stream = file_system.open(location)
-    try:
-        stream.seek(offset)
-        return bytes(stream.readAllBytes())
-    finally:
-        stream.close()
-
-
 def require_apart(spark: SparkSession, *paths: str) -> None:
     """Refuse paths of which one is or holds another, before a job overwrites any of them."""
     folders = sorted(hadoop_path(spark, path)[1].toString().rstrip("/") + "/" for path in paths)

@@ -1,20 +1,20 @@
 """Split MediaWiki XML dump files into their pages."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkcorpus.runtime.files import exists, file_sizes, matching_paths, read_from
+from linkcorpus.runtime.files import exists, matching_paths
+from linkcorpus.sources.dump_files import list_dump_files, maybe_cut_off, read_records
 
 DEFAULT_WIKI = "enwiki"
 
 # What follows the wiki's name in the file name of a shard: its date, first id and last id.
 _SHARD_NAME = r"-(latest|[0-9]{8})-pages-articles[0-9]*\.xml-p([0-9]+)p([0-9]+)\.bz2"
 
-_COMPRESSED = (".bz2", ".gz", ".gzip", ".zst", ".zstd", ".lz4", ".snappy", ".deflate")
-_TAIL_BYTES = 256
+_PROPER_ENDINGS = (b"</mediawiki>", b"</page>")
 
 
 class Shard(NamedTuple):
@@ -49,39 +49,23 @@ def require_shards(spark: SparkSession, folder: str, date: str, wiki: str = DEFA
         raise FileNotFoundError(f"{folder} has no {wiki} shards for {date}; it has {known}")
 
 
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-
-
-def _records(spark: SparkSession, files: Sequence[str], separator: str) -> DataFrame:
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
-    return spark.read.text(literal_paths, lineSep=separator)
-
-
-def _pages_of_whole(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+def _pages_of_whole(spark: SparkSession, files: Iterable[str]) -> DataFrame:
     page = "concat(substring(value, instr(value, '<page>')), '</page>') AS page_xml"
-    records = _records(spark, files, "</page>")
-    return records.where("contains(value, '<page>')").selectExpr(_FILE_NAME, page)
+    records = read_records(spark, files, "</page>")
+    return records.where("contains(value, '<page>')").selectExpr("file_name", page)
 
 
-def _pages_of_unfinished(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+def _pages_of_unfinished(spark: SparkSession, files: Iterable[str]) -> DataFrame:
     """Cut at the opening tags instead, which shows whether a page has its end."""
     is_closed = "contains(value, '</page>')"
     page = f"concat('<page>', substring_index(value, '</page>', 1), IF({is_closed}, '</page>', ''))"
     return (
-        _records(spark, files, "<page>")
-        .where(rf"{is_closed} OR value RLIKE '\\A\\s*<(title|ns|id)>'")
-        .selectExpr(_FILE_NAME, f"{page} AS page_xml")
+        read_records(spark, files, "<page>")
+        .where(rf"{is_closed} OR value RLIKE '\\A\\s*+<((title|ns|id)>|[a-z]*+\\z)'")
+        .selectExpr("file_name", f"{page} AS page_xml")
     )
 
 
-def _ends_between_pages(spark: SparkSession, file: str, size: int) -> bool:
-    """A compressed file passes unread: if its download broke off, decompressing it fails."""
-    if file.endswith(_COMPRESSED):
-        return True
-    tail = read_from(spark, file, max(size - _TAIL_BYTES, 0))
-    return tail.rstrip().endswith((b"</mediawiki>", b"</page>"))
-
-
 def scan_dump(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Read every page of the given files, folders or globs as ``file_name, page_xml``.
 
@@ -89,21 +73,13 @@ def scan_dump(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     tasks, plain or bzip2, whereas its XML reader would give a whole file to one task. If a plain
     file is cut off inside a page, that page comes without its end tag and so parses as malformed.
 
-    Spark cannot read files whose names start with ``_`` or ``.``. Unless they are empty or
-    checksums, they raise ``ValueError``: rename them, or leave them out with a glob.
+    All files count, also those whose names Spark would skip, such as ``_a.xml`` and ``.b.xml``.
+    A path that matches nothing raises ``FileNotFoundError``.
     """
-    sizes = {}
-    for pattern in [path] if isinstance(path, str) else path:
-        if not matching_paths(spark, pattern):
-            raise FileNotFoundError(pattern)
-        sizes |= file_sizes(spark, pattern)
-    files = [file for file, size in sizes.items() if size and not file.endswith(".crc")]
-    if hidden := [file for file in files if file.rpartition("/")[2].startswith(("_", "."))]:
-        raise ValueError(f"Spark would skip these files because of their names: {hidden}")
-
-    unfinished = {file for file in files if not _ends_between_pages(spark, file, sizes[file])}
-    pages = _pages_of_whole(spark, [file for file in files if file not in unfinished])
-    return pages.union(_pages_of_unfinished(spark, sorted(unfinished))) if unfinished else pages
+    sizes = list_dump_files(spark, path)
+    unfinished = maybe_cut_off(spark, sizes, _PROPER_ENDINGS)
+    pages = _pages_of_whole(spark, sorted(sizes.keys() - unfinished))
+    return pages.union(_pages_of_unfinished(spark, unfinished)) if unfinished else pages
 
 
 def scan_shards(

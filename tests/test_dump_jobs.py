@@ -4,7 +4,9 @@ import bz2
 import gzip
 import json
 import random
-from itertools import batched
+import re
+from itertools import batched, product
+from os.path import getsize
 
 import pytest
 
@@ -14,6 +16,7 @@ from linkcorpus.plans.comparison import compare_dumps
 from linkcorpus.plans.loading import load_dump_pages, read_loaded_pages
 from linkcorpus.runtime.session import settings
 from linkcorpus.schemas import DEFAULT_PREFIX
+from linkcorpus.sources.dump_files import maybe_cut_off
 from tests.support.comparing import assert_same_rows
 from tests.support.sessions import physical_plan
 from tests.support.tables import page_xml
@@ -121,17 +124,61 @@ def test_nothing_replaces_a_corpus_only_on_request(spark, tmp_path):
     assert read_articles(spark, output).isEmpty()
 
 
-def test_a_file_that_spark_would_skip_is_named(spark, tmp_path):
-    write_dump(tmp_path / "b[1].xml", PAGES[:1])
+def test_all_files_count_whatever_their_names(spark, tmp_path):
+    names = ["a.xml", "b[1].xml", "c.crc", "a.xml.crc", "_b.xml", ".É +%41.xml", "_d.xml.bz2"]
+    names += ["_metadata", "_k=v.xml", "e.xml._COPYING_"]
+    for name in names:
+        write_dump(tmp_path / name, PAGES)
     (tmp_path / "_SUCCESS").touch()
-    assert_same_rows(scan_dump(spark, str(tmp_path)), [("b[1].xml", PAGES[0])])
-    write_dump(tmp_path / "_a.xml", PAGES)
-    with pytest.raises(ValueError, match="_a.xml"):
-        scan_dump(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        assert_same_rows(scan_dump(spark, str(tmp_path)), product(names, PAGES))
+    assert_same_rows(scan_dump(spark, f"{tmp_path}/_b.xml"), product(["_b.xml"], PAGES))
+    assert_same_rows(scan_dump(spark, f"{tmp_path}/*.crc"), product(names[2:4], PAGES))
 
 
-def test_the_stump_of_a_cut_off_file_is_no_page(spark, tmp_path):
-    stump = "<page><title>Cut</title><ns>0</ns><id>1</id>"
+def test_only_the_checksum_beside_a_file_is_left_out(spark, tmp_path):
+    for name in ("a.xml", ".a.xml.crc", ".alone.crc"):
+        write_dump(tmp_path / name, PAGES[:1])
+    # Like an object store, and unlike the usual local file system, this one lists checksums.
+    raw = {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+    with settings(spark, raw):
+        scanned = scan_dump(spark, str(tmp_path))
+        assert_same_rows(scanned, product(["a.xml", ".alone.crc"], PAGES[:1]))
+
+
+def test_planning_a_scan_reads_no_file_in_the_submitting_process(spark, tmp_path):
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(one.getBytesRead() for one in statistics)
+
+    for number in range(40):
+        write_dump(tmp_path / f"{number}.xml", PAGES)
+    before = bytes_read()
+    scanned = scan_dump(spark, str(tmp_path))
+    assert bytes_read() == before
+    assert scanned.count() == 40 * len(PAGES) and bytes_read() > before
+    assert not re.search("Exchange|Arrow|Python|Union", physical_plan(scanned))
+
+
+def test_only_an_end_tag_ends_a_page(spark, tmp_path):
+    pages = [
+        f"<page><title>T</title><revision><text>{text}</text></revision></page>"
+        for text in ("<![CDATA[<page>]]>", "&lt;/page>", "a/page>b")
+    ]
+    assert_same_rows(scan_dump(spark, write_dump(tmp_path / "a", pages)), product("a", pages))
+
+
+def test_a_file_whose_end_cannot_be_seen_is_read_with_care(spark, tmp_path):
+    sound = write_dump(tmp_path / "a.xml", PAGES)
+    sizes = dict.fromkeys([f"file:{sound}", f"other:{sound}", "other:/b.bz2"], getsize(sound))
+    assert maybe_cut_off(spark, sizes, (b"</mediawiki>",)) == [f"other:{sound}"]
+
+
+@pytest.mark.parametrize("stump", ["<page><title>Cut</title><ns>0</ns><id>1</id>", "<page>\n <ti"])
+def test_the_stump_of_a_cut_off_file_is_no_page(spark, tmp_path, stump):
     (tmp_path / "dump.xml").write_text(f"<mediawiki>{PAGES[0]}\n{stump}")
     scanned = scan_dump(spark, f"{tmp_path}/dump.xml").select("page_xml")
     assert_same_rows(scanned, [(PAGES[0],), (stump,)])
