@@ -130,16 +130,17 @@ def best_per_group(
 
 
 def number_within(
-    rows: DataFrame, group: str, order: Sequence[Column | str], name: str
+    rows: DataFrame, group: str, order: Sequence[Column | str], name: str, dtype: str = "int"
 ) -> DataFrame:
     """Number all rows of each group from 1, without sorting a whole group in one task.
 
     The table is cut into ranges of (group, order). Each range numbers its own rows, and a group
     that began in an earlier range adds the rows it had there. ``group`` must not be null, and
-    ``order`` must leave no ties.
+    ``order`` must leave no ties. Groups of billions need the ``dtype`` bigint.
     """
     if is_small(rows):
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+        number = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+        return rows.withColumn(name, number.cast(dtype))
 
     partitions = shuffle_partitions(rows.sparkSession)
     ranged = rows.repartitionByRange(partitions, group, *order)
@@ -156,6 +157,6 @@ def number_within(
     within_range = F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order))
     return (
         ranged.join(F.broadcast(carried), [group, "_range"], "left")
-        .withColumn(name, (F.coalesce("_before", F.lit(0)) + within_range).cast("int"))
+        .withColumn(name, (F.coalesce("_before", F.lit(0)) + within_range).cast(dtype))
         .select(*rows.columns, name)
     )
