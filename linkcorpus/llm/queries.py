@@ -16,6 +16,8 @@ from linkcorpus.llm.fragments import tokenizer_path
 from linkcorpus.llm.html_extraction import extract_main_text, learn_weights, self_labelled_pages
 from linkcorpus.llm.jaccard_join import JaccardSettings, near_duplicate_groups
 from linkcorpus.llm.pii import replace_personal_data
+from linkcorpus.llm.quality import fit_quality, score_quality
+from linkcorpus.llm.ranked_search import Scoring, rank_documents
 from linkcorpus.llm.sentence_pieces import encode_pieces
 from linkcorpus.llm.substring_dedup import remove_repeated_passages
 from linkcorpus.llm.tables import HELD_OUT, table, training_labels
@@ -198,3 +200,41 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each document in bytes and tokens, and whether it exceeds 2,048 tokens."""
     counts = count_tokens(table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    docs, items = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return rank_documents(docs, items, count=50, scoring=Scoring(saturation=20, length_percent=50))
+
+
+BEST_MATCHES_SQL = r"""
+WITH terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT false, doc_id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark) AS sources(is_item, id, text)),
+uses AS (SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_item GROUP BY id, term),
+lengths AS (
+    SELECT doc_id, count(*) OVER () AS n_docs,
+           50 + 50 * sum(tf) * count(*) OVER () // sum(sum(tf)) OVER () AS m
+    FROM uses GROUP BY doc_id),
+impacts AS (
+    SELECT doc_id, term, 1000000000 * tf // (1000 * tf + 20 * m) AS share,
+           floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1))) AS w
+    FROM uses JOIN lengths USING (doc_id)),
+scores AS (
+    SELECT item_id, doc_id, sum(w::BIGINT * share)::BIGINT AS score
+    FROM impacts JOIN (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_item) USING (term)
+    GROUP BY item_id, doc_id)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50"""
+
+
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for each document, from a model that never saw the held-out labels."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_quality(docs, fit_quality(docs, training_labels(spark, data_dir)), threshold=0.3)
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")

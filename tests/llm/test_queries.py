@@ -19,6 +19,7 @@ STATEMENTS = {
     queries.substring_dedup: queries.REPEATED_PASSAGES_SQL,
     queries.jaccard_join: queries.NEAR_DUPLICATE_GROUPS_SQL,
     queries.decontamination: queries.BENCHMARK_LEAKS_SQL,
+    queries.ranked_search: queries.BEST_MATCHES_SQL,
 }
 
 
@@ -75,6 +76,17 @@ def test_toxicity_on_held_out_documents(spark, sample_dir, texts):
     assert np.mean(caught) >= 0.8 and np.mean(accused) <= 0.02
 
 
+def test_quality_on_held_out_documents(spark, sample_dir, texts):
+    rows = {row.doc_id: row for row in queries.quality(spark, sample_dir).collect()}
+    assert rows.keys() == texts.keys()
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows.values())
+    tested = [label for label in tables.read(sample_dir, "labels") if rows[label.doc_id].held_out]
+    kept, let_through = (
+        [rows[t.doc_id].predicted for t in tested if t.quality == kind] for kind in (1, 0)
+    )
+    assert np.mean(kept) >= 0.95 and np.mean(let_through) <= 0.3
+
+
 def test_only_documents_with_personal_data_change(spark, sample_dir, texts):
     planted = re.compile(
         r"[\w.]+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|\b[0-9a-fA-F]{40}\b"
