@@ -2,12 +2,13 @@
 
 import argparse
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from linkcorpus import schemas
 from linkcorpus.plans.comparison import compare_dumps
-from linkcorpus.plans.conversion import process_dump, process_exports
+from linkcorpus.plans.conversion import process_dump, process_exports, process_history
 from linkcorpus.plans.corpus_store import CorpusStore
 from linkcorpus.plans.loading import load_dump_pages
 from linkcorpus.runtime.files import require_apart
@@ -37,6 +38,13 @@ def _process_exports(spark: SparkSession, args: argparse.Namespace) -> None:
     process_exports(exports, args.output, args.quarantine, args.prefix)
 
 
+def _process_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Convert a full-history dump to the corpus as it stood at a past instant."""
+    as_of = datetime.fromisoformat(args.as_of)
+    as_of = as_of if as_of.tzinfo else as_of.replace(tzinfo=UTC)
+    process_history(spark, args.dump, args.output, as_of, args.prefix)
+
+
 def _load_dump(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the shards of a download folder into a page table; a rerun loads only new ones."""
     shards = load_dump_pages(spark, args.dump, args.table, args.wiki)
@@ -97,6 +105,14 @@ def _parser() -> argparse.ArgumentParser:
         output=output,
         quarantine=output,
     )
+    command(
+        "process-history",
+        _process_history,
+        [prefix],
+        dump="file, folder or glob",
+        as_of="such as 2023-01-01 or 2023-01-01T12:00+01:00; UTC unless it names a zone",
+        output=output,
+    )
     command("load-dump", _load_dump, [wiki], dump="download folder", table="folder of the table")
     command(
         "diff-dumps",

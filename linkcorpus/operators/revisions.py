@@ -1,4 +1,7 @@
-"""Follow pages through their revisions. Only lengths and digests of old texts are shuffled."""
+"""Follow pages through the revisions that :mod:`linkcorpus.sources.history` reads.
+
+Only lengths and digests of old texts are shuffled.
+"""
 
 from datetime import datetime
 
@@ -25,8 +28,7 @@ def _in_order(revisions: DataFrame, *columns: str) -> DataFrame:
 
 def page_revisions(revisions: DataFrame) -> DataFrame:
     """Number each page's revisions by time, with the length of each and how it changed."""
-    described = ["title", "ns", "author", "author_id", "bigint(length(wikitext)) AS text_length"]
-    history = _in_order(revisions, *described)
+    history = _in_order(revisions, "title", "ns", "author", "author_id", "text_length")
     previous = history.selectExpr(
         "page_id", "revision_no + 1 AS revision_no", "text_length AS before"
     )
@@ -71,7 +73,7 @@ def _first_undoers(history: DataFrame, reverts: DataFrame) -> DataFrame:
 
 def find_reverts(revisions: DataFrame) -> DataFrame:
     """List the revisions that restore an earlier text of their page, and those that they undo."""
-    history = _in_order(revisions, "concat(page_id, ':', sha2(wikitext, 256)) AS content")
+    history = _in_order(revisions, "concat(page_id, ':', text_sha256) AS content")
     texts = history.where("content IS NOT NULL")
     uses = number_within(texts, "content", ["revision_no"], "use_no")
     earlier = uses.selectExpr(

@@ -13,7 +13,7 @@ from linkcorpus.runtime.scratch import materialize, scratch_scope
 from linkcorpus.schemas import DEFAULT_PREFIX, RECORD
 from linkcorpus.sources.corpus import write_articles, write_json_lines
 from linkcorpus.sources.dump import DEFAULT_WIKI, require_shards, scan_dump, scan_shards
-from linkcorpus.sources.history import parse_revisions
+from linkcorpus.sources.history import read_last_revisions
 from linkcorpus.sources.page_xml import OK, damaged_exports, parse_exports, parse_pages
 
 EXPORTED_ARTICLE = f"page_id bigint, {RECORD}"
@@ -100,11 +100,11 @@ def process_history(
     """Publish the corpus as it stood at ``as_of``, from a full-history dump, replacing the output.
 
     Links pass through the redirects of that time, and every article is kept with its ``page_id``
-    and ``rev_id``. Only one revision of each page is shuffled and cleaned.
+    and ``rev_id``. Old texts are dropped as they are read, and one of each page is cleaned.
     """
     require_apart(spark, history_path, output_path)
-    pages = pages_as_of(parse_revisions(scan_dump(spark, history_path)), as_of)
     with scratch_scope(spark):
+        pages = pages_as_of(read_last_revisions(spark, history_path, as_of), as_of)
         converted = materialize(convert_pages(pages, prefix), "converted-pages")
         articles = converted.where("text IS NOT NULL").drop("ns", "redirect")
         retargeted = retarget_articles(articles, select_redirects(converted, prefix), "page_id")

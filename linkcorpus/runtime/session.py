@@ -5,6 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+"""For jobs that hand long texts to Python. A batch exists in several copies outside the JVM's heap,
+and whole texts fill Spark's default of 64 MB."""
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None

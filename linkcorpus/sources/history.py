@@ -1,46 +1,209 @@
-"""Read every revision out of the pages of a full-history dump."""
+"""Read a full-history dump revision by revision, so that no page is ever in one row or one task.
 
-from pyspark.sql import DataFrame
+Files are cut at ``</revision>`` and parsed in the JVM. A task hands each page header on to the
+revisions that follow it. Those at the start of a split have their header in an earlier one, so
+every split also notes the page that it ends in, and a small join completes them afterwards. The
+files are read and decompressed once.
+
+Most jobs want little of the old texts. They say what with a function that *condenses* a run of one
+page's revisions as they stream past, and only its rows are stored.
+"""
+
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from datetime import datetime
+from functools import partial
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from linkcorpus.functions.sql import literal
-from linkcorpus.sources.page_xml import parse_pages
+from linkcorpus.runtime.scratch import ScratchTable
+from linkcorpus.runtime.session import SMALL_ARROW_BATCHES, settings
+from linkcorpus.sources.dump_files import list_dump_files, read_records
+from linkcorpus.sources.page_xml import page_fields
+
+# The walk over the records travels with its tasks, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+REVISION = "rev_id bigint, edited_at timestamp, author string, author_id bigint"
+
+Condense = Callable[[Iterator[dict]], Iterable[dict]]
 
 _REVISIONS = """
     revision array<struct<
         id: string, timestamp: string,
         contributor: struct<username: array<string>, ip: array<string>, id: string>,
-        text: struct<_VALUE: string, _deleted: string>>>"""
+        text: struct<_VALUE: string, _deleted: string>>>, `not xml` string"""
+_OPTIONS = "map('ignoreSurroundingSpaces', 'false', 'columnNameOfCorruptRecord', 'not xml')"
 
 # ``from_xml`` loses content that is only white space. So the closing bracket of these start tags
 # is doubled, outside CDATA sections, and taken off the content again afterwards.
 _START_TAGS = r"<(?:!\[CDATA\[(?s:.*?)\]\]>|(?:text|username|ip)(?:\s[^>]*+)?(?<!/)(>))"
 
+_PLACEMENT = """page struct<page_id: bigint, title: string, ns: string>,
+    split struct<file: string, start: bigint>, left_open int"""
+_BETWEEN_PAGES = {"page_id": None}
+_ROWS_AT_ONCE = 64
+
 
 def _content(element: str, value: str) -> str:
     return f"IF({element} IS NULL, NULL, coalesce(substring({value}, 2), ''))"
 
 
-def parse_revisions(pages: DataFrame) -> DataFrame:
-    """Turn ``page_xml`` into a row for each revision, repeats included, without a shuffle.
+def _parse_records(records: DataFrame) -> DataFrame:
+    """Take apart what lies between two ``</revision>`` tags.
 
-    Gives ``page_id, title, ns, rev_id, edited_at, author, author_id, wikitext``. The text is null
-    only if it is missing or hidden. A malformed or incomplete page fails the job. A page with all
-    its revisions is one string here, so it must stay under Spark's limit of 2 GB.
+    That is perhaps the end of a page, which ``closes`` notes, then pages without revisions, then
+    perhaps the header of a ``page``, and then a revision. Every header is checked.
     """
-    guarded = f"regexp_replace(page_xml, {literal(_START_TAGS)}, '$0$1')"
-    options = "map('ignoreSurroundingSpaces', 'false', 'mode', 'FAILFAST')"
-    names = (_content(f"contributor.{c}", f"contributor.{c}[0]") for c in ("username", "ip"))
-    page = ["page_id", "title", "ns"]
+    revision = "nvl(concat('<revision', body, '</revision>'), '')"
+    in_page = f"""concat('<page>', CASE
+        WHEN closes THEN substring_index(lead, '</page>', 1)
+        WHEN size(headers) = 0 AND body IS NOT NULL THEN lead ELSE '' END, {revision}, '</page>')"""
+    guarded = f"regexp_replace({in_page}, {literal(_START_TAGS)}, '$0$1')"
+    pages = f"""flatten(transform(
+        transform(headers, header -> concat(header, '</page>')), xml -> {page_fields('xml')}))"""
+    parsed = f"from_xml({guarded}, {literal(_REVISIONS)}, {_OPTIONS})"
+    names = (_content(f"r.contributor.{c}", f"r.contributor.{c}[0]") for c in ("username", "ip"))
+    cut = r"split(value, '<revision(?=[\\s>])', 2)"
     return (
-        parse_pages(pages)
-        .selectExpr(*page, f"inline(array(from_xml({guarded}, {literal(_REVISIONS)}, {options})))")
-        .selectExpr(*page, "inline(revision)")
+        # Generators run once per row, where a projection would be copied into each of its uses.
+        records.selectExpr("split", f"explode(array({cut})) AS two")
+        .selectExpr("split", "two[0] AS lead", "get(two, 1) AS body")
+        .selectExpr(
+            "*",
+            "contains(substring_index(lead, '<page>', 1), '</page>') AS closes",
+            "contains(substring_index(lead, '</page>', -1), '<page>') AS opens",
+            r"regexp_extract_all(lead, '(?s)<page>.*?(?=</page>|\\z)', 0) AS headers",
+        )
+        .selectExpr("*", f"inline(array(({pages} AS pages, {parsed} AS parsed)))")
+        .selectExpr("*", "get(parsed.revision, 0) AS r")
         .selectExpr(
-            *page,
-            "bigint(id) AS rev_id",
-            "timestamp(timestamp) AS edited_at",
+            "split",
+            "closes",
+            "IF(opens, element_at(pages, -1), NULL) AS page",
+            "body IS NOT NULL AS has_revision",
+            "parsed.`not xml` IS NULL AS is_xml",
+            "try_cast(r.id AS bigint) AS rev_id",
+            "try_cast(r.timestamp AS timestamp) AS edited_at",
             f"coalesce({', '.join(names)}) AS author",
-            "try_cast(contributor.id AS bigint) AS author_id",
-            f"IF(text._deleted IS NULL, {_content('text', 'text._VALUE')}, NULL) AS wikitext",
+            "try_cast(r.contributor.id AS bigint) AS author_id",
+            f"IF(r.text._deleted IS NULL, {_content('r.text', 'r.text._VALUE')}, NULL) AS wikitext",
         )
     )
+
+
+class _SplitWalk:
+    """Follows the records of one split. ``page`` is None as long as an earlier split decides it."""
+
+    def __init__(self, split: dict) -> None:
+        self._split = split
+        self._page = None if split["start"] else _BETWEEN_PAGES
+        self._left_open = 0
+
+    def _revisions(self, records: Iterable[dict]) -> Iterator[dict]:
+        for record in records:
+            was_in_page = self._page is not _BETWEEN_PAGES
+            self._left_open += bool(record["page"]) - (record["closes"] and was_in_page)
+            self._page = record["page"] or (_BETWEEN_PAGES if record["closes"] else self._page)
+            counts = record["has_revision"] and self._page is not _BETWEEN_PAGES
+            is_unnamed = counts and None in (record["rev_id"], record["edited_at"])
+            if is_unnamed or (was_in_page or counts) and not record["is_xml"]:
+                raise ValueError(f"malformed page: a revision in {self._split} is damaged")
+            if counts:
+                yield record | {"page": self._page}
+
+    def rows(self, records: Iterable[dict], condense: Condense) -> Iterator[dict]:
+        """The condensed revisions, each with its page or else its split; then the split's end."""
+        for page, revisions in groupby(self._revisions(records), itemgetter("page")):
+            placement = {"page": page, "split": None if page else self._split}
+            yield from (row | placement for row in condense(revisions))
+        yield {"page": self._page, "split": self._split, "left_open": self._left_open}
+
+
+def _condense_splits(
+    condense: Condense, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    records = (record for batch in batches for record in batch.to_pylist())
+    for split, own_records in groupby(records, itemgetter("split")):
+        for rows in batched(_SplitWalk(split).rows(own_records, condense), _ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _with_pages(stored: DataFrame) -> DataFrame:
+    """Give the rows that have no page yet the one that was open when their split began."""
+    inherited = stored.where("left_open IS NOT NULL").selectExpr(
+        "split",
+        "lag(page) IGNORE NULLS OVER (PARTITION BY split.file ORDER BY split.start) AS page",
+    )
+    waiting = stored.where("split IS NOT NULL AND left_open IS NULL").drop("page")
+    return stored.where("split IS NULL").unionByName(
+        waiting.join(inherited.where("page.page_id IS NOT NULL").hint("shuffle_hash"), "split")
+    )
+
+
+def condense_history(
+    spark: SparkSession, path: str, condense: Condense, schema: str, **measures: str
+) -> DataFrame:
+    """Store the rows of ``schema`` that ``condense`` makes, each with its ``page_id, title, ns``.
+
+    It is called for each run of one page's revisions, in file order and repeats included; a page
+    may have any number of runs. A revision has the fields of :data:`REVISION` and its ``wikitext``,
+    which is null only if it is missing or hidden. If ``measures`` are given, these SQL expressions
+    take the place of the text, which then never leaves the JVM.
+
+    A malformed or cut-off page fails the job, as does one without a title, namespace and id ahead
+    of its revisions. As in MediaWiki's dumps, texts must escape their ``<``, not only quote it as
+    CDATA, where it starts ``</revision>``. Revisions outside any page are passed over.
+    """
+    records = _parse_records(read_records(spark, list_dump_files(spark, path), "</revision>"))
+    if measures:
+        records = records.withColumns({name: F.expr(sql) for name, sql in measures.items()})
+        records = records.drop("wikitext")
+    fields = StructType.fromDDL(f"{_PLACEMENT}, {schema}")
+    rows = records.mapInArrow(partial(_condense_splits, condense, to_arrow_schema(fields)), fields)
+    table = ScratchTable("revisions")
+    with settings(spark, SMALL_ARROW_BATCHES):
+        stored = table.save(
+            rows,
+            left_open=F.sum("left_open"),
+            waiting=F.expr("count_if(split IS NOT NULL AND left_open IS NULL)"),
+        )
+    if table.metrics["left_open"]:
+        files = stored.groupBy("split.file").agg(F.expr("sum(left_open) != 0 AS is_damaged"))
+        damaged = files.where("is_damaged").first().file
+        raise ValueError(f"malformed page: one in {damaged} has no end")
+    placed = _with_pages(stored) if table.metrics["waiting"] else stored.where("split IS NULL")
+    return placed.select("page.*", *StructType.fromDDL(schema).names)
+
+
+def read_revisions(spark: SparkSession, path: str) -> DataFrame:
+    """Every revision, repeats included, with ``text_length`` and ``text_sha256`` for its text."""
+    schema = f"{REVISION}, text_length bigint, text_sha256 string"
+    return condense_history(
+        spark, path, iter, schema, text_length="length(wikitext)", text_sha256="sha2(wikitext, 256)"
+    )
+
+
+def edit_order(revision: dict) -> tuple[datetime, int]:
+    """What puts the revisions of a page in order; neither file order nor ids alone do."""
+    return revision["edited_at"], revision["rev_id"]
+
+
+def read_last_revisions(spark: SparkSession, path: str, instant: datetime) -> DataFrame:
+    """A few revisions of each page, with text, among them the last visible one at ``instant``."""
+    until = instant.astimezone()
+
+    def last_visible(revisions: Iterator[dict]) -> Iterator[dict]:
+        visible = (r for r in revisions if r["wikitext"] is not None and r["edited_at"] <= until)
+        if last := max(visible, key=edit_order, default=None):
+            yield last
+
+    return condense_history(spark, path, last_visible, f"{REVISION}, wikitext string")

@@ -1,10 +1,13 @@
 """Page histories worked out in plain Python."""
 
 import re
+from collections import Counter
 from datetime import UTC, datetime
 from types import SimpleNamespace
 from xml.etree import ElementTree
 
+import regex
+
 from tests.support import slow_wiki
 
 NEW_YEAR = datetime(2023, 1, 1, tzinfo=UTC)
@@ -68,3 +71,21 @@ def corpus_as_of(pages):
             state.redirect = found and found[1].split("|")[0].removeprefix(":")
     for page_id, article in slow_wiki.resolved_corpus(list(states.values())).items():
         yield page_id, states[page_id].rev_id, *article
+
+
+def text_authorship(pages):
+    for history in pages:
+        known = [r for r in history if r.wikitext is not None]
+        texts = [regex.findall(r"[\p{L}\p{N}]+", r.wikitext) for r in known] or [[]]
+        width, first = min(len(texts[-1]), 3), {}
+        phrases = [[*zip(*(words[skip:] for skip in range(width)))] for words in texts]
+        for number, own in enumerate(phrases):
+            for phrase in own:
+                first.setdefault(phrase, number)
+        credits = Counter(
+            min(first[phrase] for phrase in phrases[-1][max(at - width + 1, 0) : at + 1])
+            for at in range(len(texts[-1]))
+        )
+        for number, count in credits.items():
+            r, share = known[number], count / len(texts[-1])
+            yield r.rev_id, r.page_id, r.title, r.edited_at, r.author, count, share

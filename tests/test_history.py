@@ -1,15 +1,21 @@
 """Full-history dumps, against plain Python. The histories are made up for the tests."""
 
+import bz2
 import random
+import subprocess
+import sys
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
-from linkcorpus import read_articles, scan_dump
+from linkcorpus import cli, read_articles
+from linkcorpus.operators.authorship import read_first_uses, text_authorship
 from linkcorpus.operators.revisions import find_reverts, page_revisions
-from linkcorpus.plans.conversion import PAST_ARTICLE, process_history
+from linkcorpus.plans.conversion import PAST_ARTICLE
 from linkcorpus.queries.tables import PREFIX
-from linkcorpus.sources.history import parse_revisions
+from linkcorpus.runtime.session import settings
+from linkcorpus.sources.history import condense_history, read_revisions
 from tests.support import slow_history
 from tests.support.comparing import assert_same_rows
 
@@ -17,6 +23,8 @@ TEXTS = [
     *("", "<text/>", "<text></text>", '<text deleted="deleted"/>', '<text bytes="2"> \r\n</text>'),
     "<text>a &amp;amp; [[P 1]] 😀 <![CDATA[<text>]]></text>",
     "<text>[[P 2]] [[P 3|c]]</text>",
+    "<text>P 2\n\nP\n3_c 4² a amp P 1 p 2</text>",
+    *("<text>c</text>", "<text>3, c</text>", "<text>P 1</text>"),
     "<text> #redirect :\n[[:p 4|x]]</text>",
 ]
 AUTHORS = [
@@ -25,6 +33,16 @@ AUTHORS = [
     "<contributor><ip>192.0.2.1</ip></contributor>",
     '<contributor deleted="deleted"/>',
 ]
+HEADER = "<title>A b</title><ns>0</ns><id>1</id>"
+
+
+def revision_xml(rev_id, text):
+    made = "<timestamp>2022-01-01T00:00:00Z</timestamp>"
+    return f"<revision><id>{rev_id}</id>{made}<text>{text}</text></revision>"
+
+
+def dump_of(pages):
+    return f"<mediawiki>{''.join(pages)}</mediawiki>".encode()
 
 
 @pytest.fixture(scope="module")
@@ -42,21 +60,102 @@ def dump(tmp_path_factory):
         history = [revision(1000 * page_id + n) for n in range(length)]
         head = f"<title>P {page_id % 9}</title><ns>{int(page_id == 7)}</ns><id>{page_id}</id>"
         pages += [f"<page>{head}{''.join(part)}</page>" for part in (history[:8], history[4:])]
-    path = tmp_path_factory.mktemp("history") / "dump.xml"
-    path.write_bytes(f"<mediawiki>{''.join(pages)}</mediawiki>".encode())
-    return str(path), slow_history.histories(pages)
+    folder = tmp_path_factory.mktemp("history")
+    (folder / "_a.xml").write_bytes(dump_of(pages[1::2]))
+    (folder / "b.xml.bz2").write_bytes(bz2.compress(dump_of(pages[::2])))
+    return str(folder), slow_history.histories(pages)
+
+
+@pytest.fixture(params=["128m", "1999"], ids=["whole files", "tiny splits"])
+def split_size(request, spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
 
 
 @pytest.mark.parametrize("operator", [page_revisions, find_reverts], ids=lambda f: f.__name__)
-def test_revisions_and_reverts(spark, dump, as_if_large, operator):
+def test_revisions_and_reverts(spark, dump, as_if_large, split_size, operator):
     path, histories = dump
     expected = getattr(slow_history, operator.__name__)(histories)
-    assert_same_rows(operator(parse_revisions(scan_dump(spark, path))), expected)
+    assert_same_rows(operator(read_revisions(spark, path)), expected)
 
 
-def test_the_corpus_of_a_past_instant(spark, dump, tmp_path):
+def test_the_corpus_of_a_past_instant(spark, dump, split_size, tmp_path):
     path, histories = dump
-    process_history(spark, path, f"{tmp_path}/out", slow_history.NEW_YEAR, PREFIX)
+    cli.main(["process-history", path, "2023-01-01", f"{tmp_path}/out", "--prefix", PREFIX])
     assert_same_rows(
         read_articles(spark, f"{tmp_path}/out", PAST_ARTICLE), slow_history.corpus_as_of(histories)
     )
+
+
+def test_words_are_credited_to_their_first_author(spark, dump, as_if_large, split_size):
+    path, histories = dump
+    credits = text_authorship(read_first_uses(spark, path))
+    assert_same_rows(credits, slow_history.text_authorship(histories))
+
+
+def test_moved_and_restored_passages_keep_their_author(spark, tmp_path):
+    rng, versions = random.Random(1), [[f"w{n % 700}" for n in range(2000)]]
+    for number in range(300):
+        words = list(rng.choice(versions[-4:]))
+        start, goal = rng.randrange(len(words)), rng.randrange(len(words))
+        passage, words[start : start + 9] = words[start : start + 9], []
+        words[goal:goal] = rng.choice([passage, [f"new{number}"] * 9, [*passage, "\n"]])
+        versions.append(words)
+    revisions = [revision_xml(n, " ".join(words)) for n, words in enumerate(versions)]
+    pages = [f"<page>{HEADER}{''.join(reversed(revisions))}</page>"]
+    (tmp_path / "dump.xml").write_bytes(dump_of(pages))
+    expected = list(slow_history.text_authorship(slow_history.histories(pages)))
+    assert len(expected) > 10
+    assert_same_rows(text_authorship(read_first_uses(spark, str(tmp_path))), expected)
+
+
+def test_one_page_is_spread_over_many_tasks(spark, dump):
+    def count(revisions):
+        yield {"size": sum(1 for _ in revisions)}
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        runs = condense_history(spark, dump[0], count, "size int").where("page_id = 99").collect()
+    assert sum(run.size for run in runs) == 1204 and max(run.size for run in runs) < 100
+
+
+def test_what_lies_between_pages_gives_nothing(spark, tmp_path):
+    stray = [revision_xml(n, "x" * 300) for n in (1, 2, 3)]
+    long = [revision_xml(n, "x" * 1000) for n in (4, 5)]
+    parts = ["<revision>?</revision>", *stray, "<page>", HEADER, *long, "<upload/></page>", *stray]
+    (tmp_path / "dump.xml").write_bytes(dump_of(parts))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        revisions = read_revisions(spark, str(tmp_path))
+    assert_same_rows(revisions.select("title", "rev_id"), [("A_b", 4), ("A_b", 5)])
+
+
+@pytest.mark.parametrize(
+    "content",
+    [
+        f"<page>{HEADER}{revision_xml(1, 'a & b')}</page>",
+        f"<page>{HEADER}{revision_xml('one', 'a')}</page>",
+        f"<page>{HEADER}{revision_xml(1, 'a')}<open></page>",
+        f"<page>{HEADER}{revision_xml(1, 'a')}",
+        f"<page>{HEADER}{revision_xml(1, 'a')}<page>{HEADER}{revision_xml(2, 'a')}</page>",
+        f"<page>{HEADER}",
+        f"<page><title>A</title>{revision_xml(1, 'a')}</page>",
+        f"<page><id>2</id></page><page>{HEADER}{revision_xml(1, 'a')}</page>",
+    ],
+    ids=["text", "id", "after", "cut off", "unclosed", "stump", "header", "without revisions"],
+)
+def test_a_damaged_page_fails_the_job(spark, tmp_path, content):
+    (tmp_path / "dump.xml").write_text(f"<mediawiki>{content}")
+    with pytest.raises(Exception, match="(malformed|incomplete) page"):
+        read_revisions(spark, str(tmp_path))
+
+
+def test_a_page_of_150_megabytes_passes_through_a_small_heap(tmp_path):
+    lines = [" ".join(f"w{line}x{word}" for word in range(75)) for line in range(100)]
+    with open(tmp_path / "dump.xml", "w") as file:
+        file.write(f"<mediawiki><page>{HEADER}")
+        for number in range(3000):
+            file.write(revision_xml(number, "\n".join([*lines, f"state {number % 2000}"])))
+        file.write("</page></mediawiki>")
+    script = "from tests.support.long_history import main; main()"
+    command = [sys.executable, "-c", script, f"{tmp_path}/dump.xml", f"{tmp_path}/out"]
+    output = subprocess.check_output(command, cwd=Path(__file__).parents[1], timeout=600)
+    assert output.split()[-4:] == [b"3000", b"2999", b"1", b"2"]
