@@ -6,6 +6,9 @@ that is little. The long *list pages*, which would dwarf all the rest, are left
 each article notes the lists that it is on, however many there are.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from linkcorpus.runtime.skew import HotKeys, best_per_group, number_within, skew
 
 # An article on more lists than this takes only their number into the tiles.
 _MOST_LISTS_CARRIED = 64
+_CROWD_GROWTH = 4
 
 
 def _linked_together(edges: DataFrame, tile_size: int) -> DataFrame:
@@ -45,27 +49,62 @@ def _linked_together(edges: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _list_partners(members: DataFrame, count: int, min_shared: int, tile_size: int) -> DataFrame:
-    """The pairs that can be near each other on account of list pages alone.
+def club_rounds(
+    members: DataFrame, count: int, min_shared: int, tile_size: int
+) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
+    """Pair the articles that share list pages, without ever pairing all those on a long list.
+
+    Articles on exactly the same lists form a *club*, named by its least id. Clubs that share
+    ``min_shared`` lists share one that is not among the ``min_shared - 1`` fullest of either, so
+    only the others pair them, and of those only the lists with few clubs. Then these lists are
+    forgotten, which merges clubs and so empties the crowded lists for the next round.
 
-    Articles that are on exactly the same lists form a *club*, named by its least id. At equal
-    sharing the distance rises with the partner's id. So of a club only the first few members can
-    be among anyone's nearest, and of the clubs that share equally with another, the first few.
+    Each round gives its members with their ``club_key``, its clubs, and the pairs ``one, two``.
     """
-    members = members.selectExpr("id", "lists", "sha2(to_json(lists), 256) AS club_key")
-    clubs = materialize(
-        best_per_group(members, ["club_key"], ["id"], count + 1, "place")
-        .groupBy("club_key", "lists")
-        .agg(F.expr("min(id) AS club"), F.expr("collect_list(id) AS nearest")),
-        "clubs",
-    )
-    entries = clubs.selectExpr("explode(lists) AS src", "struct(club AS id) AS node")
+    crowd = tile_size
+    while not members.isEmpty():
+        members = members.selectExpr("id", "lists", "sha2(to_json(lists), 256) AS club_key")
+        clubs = materialize(
+            best_per_group(members, ["club_key"], ["id"], count + 1, "place")
+            .groupBy("club_key", "lists")
+            .agg(F.expr("min(id) AS club"), F.expr("collect_list(id) AS nearest")),
+            "clubs",
+        )
+        entries = clubs.selectExpr("club_key", "club", "explode(lists) AS src")
+        ranked = materialize(
+            skew_join(entries, entries.groupBy("src").count(), "src")
+            .groupBy("club_key", "club")
+            .agg(F.expr("sort_array(collect_list((count, src))) AS rarest_first")),
+            "ranked-lists",
+        )
+        prefixes = ranked.selectExpr(
+            "struct(club AS id) AS node",
+            f"inline(slice(rarest_first, 1, size(rarest_first) - {min_shared - 1}))",
+        )
+        pairs = _linked_together(prefixes.where(f"count <= {crowd}").drop("count"), tile_size)
+        yield members, clubs, pairs.selectExpr("one.id AS one", "two.id AS two")
+
+        crowded = f"sort_array(filter(rarest_first, list -> list.count > {crowd}).src) AS lists"
+        remaining = ranked.selectExpr("club_key", crowded).where(f"size(lists) >= {min_shared}")
+        members = materialize(skew_join(members.drop("lists"), remaining, "club_key"), "members")
+        crowd *= _CROWD_GROWTH
+
+
+def _list_partners(
+    members: DataFrame, clubs: DataFrame, pairs: DataFrame, count: int, min_shared: int
+) -> DataFrame:
+    """The pairs of one round's members that can be near each other on account of its lists.
+
+    At equal sharing the distance rises with the partner's id. So of a club only the first few
+    members can be among anyone's nearest, and of the clubs that share equally with another, the
+    first few.
+    """
+    pairs = pairs.distinct().toDF("id", "partner")
     overlaps = (
-        _linked_together(entries, tile_size)
-        .groupBy(F.expr("one.id AS one"), F.expr("two.id AS two"))
-        .count()
+        _with_both(pairs, clubs.selectExpr("club AS id", "lists"))
+        .selectExpr("id", "partner", "size(array_intersect(lists, related_lists)) AS count")
         .where(f"count >= {min_shared}")
-        .selectExpr("stack(2, one, two, two, one) AS (asker, club)", "count")
+        .selectExpr("stack(2, id, partner, partner, id) AS (asker, club)", "count")
     )
     offers = (
         best_per_group(overlaps, ["asker", "count"], ["club"], count, "place")
@@ -120,9 +159,10 @@ def candidate_pairs(
         .drop("shared_lists")
     )
     members = nodes.where(f"size(lists) >= {min_shared}")
-    if not members.isEmpty():
+    rounds = club_rounds(members, count, min_shared, tile_size)
+    if by_lists := [_list_partners(*found, count, min_shared) for found in rounds]:
         pairs = (
-            pairs.union(_list_partners(members, count, min_shared, tile_size).selectExpr("*", "0"))
+            pairs.union(reduce(DataFrame.union, by_lists).selectExpr("*", "0"))
             .groupBy("id", "partner")
             .agg(F.expr("sum(shared_count) AS shared_count"))
         )

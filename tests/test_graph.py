@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from linkcorpus.graph import components, related
 from linkcorpus.graph.categories import category_ancestors
@@ -214,6 +215,25 @@ def test_related_articles_with_hundreds_of_overlapping_lists(spark, tmp_path):
     assert pairs.count() <= sum(count >= 3 for count in together.values()) < len(together) / 20
 
 
+@pytest.mark.parametrize("long_lists", [1, 3])
+def test_thousands_of_clubs_on_one_list_are_not_all_paired(spark, tmp_path, long_lists):
+    rng, short_lists = random.Random(5), [f"List{n}" for n in range(400)]
+    edges = [
+        (name, f"T{n}")
+        for n in range(2000)
+        for name in [*map("All{}".format, range(long_lists)), *rng.sample(short_lists, 3)]
+    ]
+    folder = write_graph(tmp_path, edges)
+    stored = queries.stored_graph(spark, folder)
+    expected = tables.run_sql(folder, queries.RELATED_ARTICLES_SQL).to_pylist()
+    assert_same_rows(related.related_articles(stored, list_length=5), expected)
+
+    lists = stored.edges.groupBy("dst").agg(F.sort_array(F.collect_list("src")))
+    members = lists.toDF("id", "lists")
+    rounds = list(related.club_rounds(members, count=10, min_shared=3, tile_size=256))
+    assert rounds[0][1].count() > 1990 and sum(pairs.count() for *_, pairs in rounds) < 30 * 2000
+
+
 def test_long_redirect_chains_and_loops(spark):
     looping = [*trail("Loop", 6), ("Loop6", "Loop2"), ("Self", "Self")]
     redirects = spark.createDataFrame(trail("Hop", 1000) + looping, REDIRECT)
