@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkcorpus.graph import categories
 from linkcorpus.operators import audits, page_metadata, pages, sections
+from linkcorpus.operators import tables as wiki_tables
 from linkcorpus.plans.conversion import EXPORTED_ARTICLE, process_exports
 from linkcorpus.plans.corpus_store import CorpusStore
 from linkcorpus.plans.page_store import PageStore
@@ -70,6 +71,11 @@ def template_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_metadata.template_usage(spread(table(spark, data_dir, "wiki_pages")))
 
 
+def table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the articles' tables, by table and row, with plain-text values and links."""
+    return wiki_tables.table_cells(spread(table(spark, data_dir, "wiki_pages"), "page_id"), PREFIX)
+
+
 def template_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of infoboxes, citations and other templates, with plain-text values and links."""
     return page_metadata.template_fields(spread(table(spark, data_dir, "wiki_pages")), PREFIX)
