@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkcorpus.operators import mentions, phrases, repeat_mentions, sketches
+from linkcorpus.operators import mentions, phrases, repeat_mentions, search, sketches
 from linkcorpus.queries.tables import LINKS_CTE, LOOKUP_CTE, PREFIX, table
+from linkcorpus.runtime.scratch import scratch_path
 from linkcorpus.runtime.sizes import spread
 
 _MENTIONS_CTE = f"""{LINKS_CTE}, {LOOKUP_CTE},
@@ -124,3 +125,29 @@ def approx_frequent_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_repeat_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlinked repeats of each article's own anchors and title, with the page each means."""
     return repeat_mentions.link_repeat_mentions(*_corpus(spark, data_dir), PREFIX)
+
+
+SEARCH_INDEX_SQL = rf"""
+WITH {_MENTIONS_CTE},
+uses AS (
+    SELECT article_id, unnest(words) AS word, (generate_subscripts(words, 1) - 1)::INT AS place
+    FROM (SELECT article_id, regexp_extract_all(text, '[\pL\pN]+') AS words FROM articles)
+    UNION ALL
+    SELECT articles.article_id, unnest(regexp_extract_all(anchor, '[\pL\pN]+')), NULL
+    FROM mentions JOIN articles ON entity = '{PREFIX}' || articles.title),
+postings AS (
+    SELECT {_LOWER_CASE_WORD} AS term, article_id, count(*) AS f, count(place) AS text_count,
+           coalesce(list(place ORDER BY place) FILTER (place IS NOT NULL), []) AS positions
+    FROM uses GROUP BY term, article_id),
+totals AS (SELECT count(*) AS n, (SELECT count(*) FROM uses) / n AS mean_length FROM articles)
+SELECT term, article_id, text_count, f - text_count AS anchor_count, positions,
+       count(*) OVER (PARTITION BY term) AS article_count,
+       ln(1 + (n - article_count + 0.5) / (article_count + 0.5)) * 2.2 * f
+       / (f + 1.2 * (0.25 + 0.75 * sum(f) OVER (PARTITION BY article_id) / mean_length)) AS weight
+FROM postings, totals"""
+
+
+def search_index(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store and return the full-text index of the articles and the anchors that lead to them."""
+    path = path or scratch_path(spark, "search-index")
+    return search.write_search_index(*_corpus(spark, data_dir), path, PREFIX)
