@@ -2,15 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcorpus.functions.text import tokens
 from linkcorpus.learning.holdout import HELD_OUT
+from linkcorpus.learning.logistic import save_classifier, with_score
 from linkcorpus.operators.phrases import linked_phrases, phrase_occurrences
-from linkcorpus.runtime.scratch import materialize, reusable, write_and_read
+from linkcorpus.runtime.scratch import materialize, write_and_read
 from linkcorpus.runtime.skew import skew_join
 from linkcorpus.schemas import DEFAULT_PREFIX
 
@@ -24,7 +24,6 @@ _FEATURES = (
     "double(first_place = 0)",
     "double(in_title)",
 )
-_FEATURE_ARRAY = f"array({', '.join(_FEATURES)})"
 
 
 def phrase_sightings(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -71,10 +70,7 @@ class MentionDetector:
 
     def score(self, sightings: DataFrame) -> DataFrame:
         """Add ``score`` to the rows of :func:`phrase_sightings`."""
-        features = array_to_vector(F.expr(_FEATURE_ARRAY))
-        rows = skew_join(sightings, self.phrases, "phrase").withColumn("features", features)
-        score = F.round(vector_to_array(F.col("probability"))[1], 6)
-        return self.classifier.transform(rows).withColumn("score", score)
+        return with_score(skew_join(sightings, self.phrases, "phrase"), self.classifier, _FEATURES)
 
 
 def _train(sightings: DataFrame, linked: DataFrame, path: str) -> None:
@@ -92,18 +88,8 @@ def _train(sightings: DataFrame, linked: DataFrame, path: str) -> None:
         .withColumn("linked_count", F.expr("linked_count - int(is_linked)"))
         .withColumn("seen_count", F.expr("seen_count - 1"))
         .where("linked_count > 0")
-        .selectExpr(f"{_FEATURE_ARRAY} AS features", "double(is_linked) AS label")
     )
-    # One blank example per outcome is a weak prior, and lets a tiny corpus be fitted too.
-    prior = sightings.sparkSession.range(2, numPartitions=1).selectExpr(
-        f"array_repeat(0D, {len(_FEATURES)})", "double(id)"
-    )
-    examples = reusable(examples, "examples").union(prior)
-    # The fit ends when the loss has converged, long before so many steps.
-    classifier = LogisticRegression(maxIter=10_000, tol=1e-5, regParam=0.001).fit(
-        examples.withColumn("features", array_to_vector(F.col("features")))
-    )
-    classifier.write().overwrite().save(f"{path}/classifier")
+    save_classifier(examples, _FEATURES, "is_linked", f"{path}/classifier")
 
 
 def detect_mentions(
