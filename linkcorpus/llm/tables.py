@@ -2,12 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkcorpus.runtime.session import SMALL_ARROW_BATCHES
+
 HELD_OUT = "nvl(crc32(string(doc_id)) % 5 = 0, false)"
 """A fifth of the documents. They are scored like the others, but their labels train nothing."""
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Give the session small Arrow batches from now on, unless it has set a size of its own.
+
+    The ready-made jobs do this, since their results are computed after they return. The operators
+    themselves change no setting.
+    """
+    for key, value in SMALL_ARROW_BATCHES.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``benchmark`` or ``pages`` from a folder of tables."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
