@@ -39,9 +39,7 @@ _SHIFT_BELOW = 1 << 30
 
 _ORDER2_SLOTS = 1 << 16
 _STATES = 8 * 8 * 2
-_FULL_LEARNING_STEPS = 32
-_TURNS = 5
-_RECOUNT_AFTER = frozenset({1, 4, 16, 64})
+_RECOUNT_AFTER = frozenset({1, 4, *range(16, _LANE_IDS, 32)})
 _REWEIGH_AFTER = frozenset({*range(1, 8), *range(8, 32, 4), *range(32, _LANE_IDS, 24)})
 
 
@@ -63,13 +61,12 @@ class _Bets:
         self.below = self._entries >> 3
         self.confidences = self._entries - (self.below << 3)
 
-    def settle(self, lanes: slice, hits: np.ndarray, below: np.ndarray) -> None:
+    def settle(self, hits: np.ndarray, below: np.ndarray) -> None:
         """A hit gains two points and a miss loses one; at none, the id that came takes over."""
-        confidences = self.confidences[lanes]
-        change = np.minimum(8 - confidences, 3) * hits[lanes] - 1
-        kept = self._entries[lanes] + change
-        takeover = ((below[lanes] << 3) + 1 - kept) * (confidences + change <= 0)
-        self._table[self._contexts[lanes]] = kept + takeover
+        change = np.minimum(8 - self.confidences, 3) * hits - 1
+        kept = self._entries + change
+        takeover = ((below << 3) + 1 - kept) * (self.confidences + change <= 0)
+        self._table[self._contexts] = kept + takeover
 
     def move(self, new_below: np.ndarray) -> None:
         self._table = new_below.take(self._table >> 3) << 3 | self._table & 7
@@ -81,7 +78,8 @@ class _Mixture:
     Order 0 is the frequency of each id so far. Orders 1 and 2 each put all their weight on one
     bet, given the previous id or two. There is a set of weights for each state (both confidences,
     and whether the bets agree), which follows the share that each order has had in the probability
-    of the true ids. Bets adapt at every step, frequencies and weights at ever longer intervals.
+    of the true ids. Every id teaches all three orders: bets adapt at every step, and frequencies
+    and weights are refreshed at least every 32 steps, to the end of the block.
     Everything is in integers, so every machine computes the same model.
     """
 
@@ -89,6 +87,7 @@ class _Mixture:
         """``steps`` has a row of ids for each step; a row is first read by its ``update``."""
         self._steps, self._step = steps, 0
         self._below = np.zeros(id_count, np.int32)
+        self._counts, self._counted = np.ones(id_count, np.int64), 0
         # Few ids need no fine shares, and coarse ones keep the decoder's table in cache.
         self._grain = max(_SHARE_BITS - max(id_count.bit_length() + 4, 12), 0)
         self._order1, self._order2 = _Bets(id_count), _Bets(_ORDER2_SLOTS)
@@ -99,7 +98,8 @@ class _Mixture:
         self._reweigh()
 
     def _recount(self) -> None:
-        counts = 4 * np.bincount(self._steps[: self._step].ravel(), minlength=len(self._below)) + 1
+        new_ids, self._counted = self._steps[self._counted : self._step].ravel(), self._step
+        counts = self._counts = self._counts + 4 * np.bincount(new_ids, minlength=len(self._below))
         spare = (1 << _SHARE_BITS - self._grain) - len(counts)
         bounds = offsets_of(counts) * spare // counts.sum() + np.arange(len(counts) + 1)
         bounds = bounds.astype(np.int32) << self._grain
@@ -151,19 +151,14 @@ class _Mixture:
         self._last_two, self._half_hash = (self._half_hash + short).astype(np.int64), short * 40_503
         below, bet1, bet2 = self._below.take(self._previous), self._order1.below, self._order2.below
         hit1, hit2 = bet1 == below, bet2 == below
-        start = self._weight0 * below + self._weight1 * (
-            bet1 < below
-        ) + self._weight2 * (bet2 < below)
+        start = self._weight0 * below
+        start += self._weight1 * (bet1 < below) + self._weight2 * (bet2 < below)
         order0 = self._weight0 * self._shares.take(self._previous)
         parts = (order0, self._weight1 * hit1, self._weight2 * hit2)
         width = parts[0] + parts[1] + parts[2]
 
-        # Once the common contexts are known, the lanes take turns at teaching the bets.
-        turns = 1 if self._step <= _FULL_LEARNING_STEPS else _TURNS
-        turn = self._step % turns
-        teachers = slice(len(ids) * turn // turns, len(ids) * (turn + 1) // turns)
-        self._order1.settle(teachers, hit1, below)
-        self._order2.settle(teachers, hit2, below)
+        self._order1.settle(hit1, below)
+        self._order2.settle(hit2, below)
         if self._step in _REWEIGH_AFTER:
             earned = [
                 np.bincount(self._states, np.int64(256) * part // width, _STATES) for part in parts

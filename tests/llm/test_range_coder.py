@@ -49,6 +49,16 @@ def test_order_2_learns_what_follows_a_pair(rng):
     assert bits_per_id(np.concatenate([cycle[skip:] for skip in rng.integers(0, 288, 120)])) < 1
 
 
+def test_every_lane_goes_on_learning_to_its_end(rng):
+    lanes = rng.integers(0, 1000, (100, 256))
+    noise = bits_per_id(lanes.ravel())
+    # Late in each lane comes a run of 32 ids that is repeated three times, there and nowhere else.
+    lanes[:, 128:] = np.tile(lanes[:, 128:160], 4)
+    assert bits_per_id(lanes.ravel()) < 0.8 * noise
+    lanes[:, 100:] = rng.integers(0, 32, (100, 156))
+    assert bits_per_id(lanes.ravel()) < 0.87 * noise
+
+
 def test_damage_anywhere_in_a_block_is_noticed(rng):
     block = encode_block(rng.zipf(1.5, 60) % 99)
     # Only the lowest bits of the last digit carry nothing.
