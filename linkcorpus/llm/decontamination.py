@@ -1,14 +1,16 @@
 """Find and remove passages of benchmark items in training documents.
 
-The normalised items go into one generalised suffix automaton. Each document's words stream through
-it, giving at every word the length of the longest item passage that ends there. A passage is a
-leak if it reaches the length limit, or covers enough of an item. Documents are never shuffled.
+The normalised items go into generalised suffix automata. Each document's words stream through them,
+giving at every word the length of the longest item passage that ends there. A passage is a leak if
+it reaches the length limit, or covers enough of an item.
+
+All automata that fit in a task together are applied in one scan. Any others take a scan of their
+own, of which only the hits are stored. No text is ever stored.
 """
 
+import pickle
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial
-from math import ceil
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkcorpus.llm.arrays import Ragged, covered
-from linkcorpus.llm.rows import unused_name
-from linkcorpus.llm.suffix_automaton import SuffixAutomaton
+from linkcorpus.llm.item_index import bundles, index_items, normal_words
+from linkcorpus.llm.rows import document_key, unused_name
 from linkcorpus.llm.tasks import with_computed
-from linkcorpus.llm.words import SPANS, Words, byte_class
-from linkcorpus.runtime.scratch import ScratchTable
-
-_LETTERS = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
+from linkcorpus.llm.words import SPANS
+from linkcorpus.runtime.scratch import ScratchTable, materialize
+from linkcorpus.runtime.skew import skew_join
 
 _LEAKS = (
     f"n_words bigint, n_hit bigint, hits {SPANS}, item_ids array<string>, "
@@ -32,73 +33,27 @@ _LEAKS = (
 )
 
 
-def _normal_words(texts: pa.Array) -> Words:
-    return Words(texts, _LETTERS, lower=True)
-
-
-class _ItemIndex:
-    """The automaton of some items, with the states marked at which a window of one is complete.
-
-    The windows of an item are its shortest passages that count as leaks.
-    """
-
-    def __init__(
-        self, items: list[tuple[str | None, str]], min_words: int, coverage: float
-    ) -> None:
-        words = _normal_words(pa.array([text for _, text in items], pa.string()))
-        sequences = [codes.tolist() for codes in np.split(words.codes, words.offsets[1:-1])]
-        self._vocabulary = words.distinct
-        self._automaton = automaton = SuffixAutomaton(sequences)
-
-        windows: dict[int, dict[int, set]] = defaultdict(dict)
-        for (item_id, _), sequence in zip(items, sequences):
-            width = max(min(min_words, ceil(coverage * len(sequence))), 1)
-            for state in automaton.window_states(sequence, width):
-                windows[state].setdefault(width, set()).add(item_id)
-        self._windows = dict(windows)
-        self._narrowest = min((min(widths) for widths in windows.values()), default=1)
-
-        # For each state, the nearest one on its chain of suffix links that has a window, or 0.
-        self._nearest = [0] * len(automaton.links)
-        for state in sorted(range(1, len(automaton.links)), key=automaton.lengths.__getitem__):
-            inherited = self._nearest[automaton.links[state]]
-            self._nearest[state] = state if state in windows else inherited
-
-    def leaks(self, words: Words) -> Iterator[tuple[int, int, int, set]]:
-        """For each window found: the word after it, its width, the match length there, its items.
-
-        A word that no item has ends every match, so only long enough runs of others are streamed.
-        """
-        tokens = pc.index_in(words.distinct, self._vocabulary).fill_null(-1).to_numpy()[words.codes]
-        firsts, lasts = words.runs(tokens >= 0)
-        long_enough = lasts - firsts + 1 >= self._narrowest
-        nearest, links = self._nearest, self._automaton.links
-        for first, last in zip(firsts[long_enough].tolist(), lasts[long_enough].tolist()):
-            matches = self._automaton.longest_matches(tokens[first : last + 1].tolist())
-            for stop, (state, length) in enumerate(matches, first + 1):
-                marked = nearest[state]
-                while marked:
-                    for width, item_ids in self._windows[marked].items():
-                        if width <= length:
-                            yield stop, width, length, item_ids
-                    marked = nearest[links[marked]]
-
-
-def _scan(index: Broadcast, texts: pa.Array, earlier: pa.StructArray | None = None) -> dict:
-    """The leaks in some texts, merged with those that ``earlier`` parts of the benchmark had."""
-    words = _normal_words(texts)
+def _scan(indexes: Broadcast, texts: pa.Array, earlier: pa.ListArray | None = None) -> dict:
+    """The leaks in some texts, merged with those that ``earlier`` scans found."""
+    words = normal_words(texts)
     starts, stops = [], []
     items, longest = [set() for _ in range(len(texts))], [0] * len(texts)
-    for row, known in enumerate([] if earlier is None else earlier.to_pylist()):
-        starts += [words.offsets[row] + span["start"] for span in known["hits"]]
-        stops += [words.offsets[row] + span["stop"] for span in known["hits"]]
-        items[row], longest[row] = set(known["item_ids"]), known["longest_leak"]
-    for stop, width, length, item_ids in index.value.leaks(words):
-        row = words.owners[stop - 1]
-        starts.append(stop - width)
-        stops.append(stop)
-        items[row] |= item_ids
-        longest[row] = max(longest[row], length)
+    for row, scans in enumerate([] if earlier is None else earlier.to_pylist()):
+        for known in scans or ():
+            starts += [words.offsets[row] + span["start"] for span in known["hits"]]
+            stops += [words.offsets[row] + span["stop"] for span in known["hits"]]
+            items[row].update(known["item_ids"])
+            longest[row] = max(longest[row], known["longest_leak"])
+    for index in indexes.value:
+        windows = defaultdict(set)
+        for window, start, stop, length in index.leaks(words):
+            row = words.owners[start]
+            starts.append(start)
+            stops.append(stop)
+            windows[row].add(window)
+            longest[row] = max(longest[row], length)
+        for row, found in windows.items():
+            items[row].update(index.item_ids(found))
 
     hit = covered(np.array(starts, np.int64), np.array(stops, np.int64), len(words))
     n_hit = Ragged(hit, words.offsets).sums()
@@ -106,22 +61,19 @@ def _scan(index: Broadcast, texts: pa.Array, earlier: pa.StructArray | None = No
         "n_words": words.counts,
         "n_hit": n_hit,
         "hits": words.spans(hit),
-        "item_ids": pa.array([sorted(ids - {None}) for ids in items], pa.list_(pa.string())),
+        "item_ids": pa.array(map(sorted, items), pa.list_(pa.string())),
         "longest_leak": np.array(longest, np.int64),
         "clean_text": pc.if_else(n_hit > 0, words.without(hit), None),
     }
 
 
-def _parts(benchmark: DataFrame, part_chars: int) -> Iterator[list[tuple[str | None, str]]]:
-    """Stream the items to this process in lists of about ``part_chars``; at least one list."""
-    part, size = [], 0
-    for item_id, text in benchmark.selectExpr("string(item_id)", "nvl(text, '')").toLocalIterator():
-        if part and size + len(text) > part_chars:
-            yield part
-            part, size = [], 0
-        part.append((item_id, text))
-        size += len(text) + 1
-    yield part
+def _stored_hits(docs: DataFrame, indexes: Broadcast) -> DataFrame:
+    """Scan with some automata, store what they find by document, and release them."""
+    leaky = with_computed(docs, ["text"], partial(_scan, indexes), _LEAKS).where("n_hit > 0")
+    found = F.struct("hits", "item_ids", "longest_leak").alias("found")
+    hits = materialize(leaky.select(document_key().alias("key"), found), "hits")
+    indexes.destroy()
+    return hits
 
 
 def find_benchmark_leaks(
@@ -129,7 +81,8 @@ def find_benchmark_leaks(
     benchmark: DataFrame,
     min_words: int = 10,
     item_coverage: float = 1.0,
-    part_chars: int = 2_000_000,
+    part_bytes: int = 1 << 20,
+    scan_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Mark and cut the words of each text that lie in a passage of a ``benchmark`` item.
 
@@ -138,8 +91,10 @@ def find_benchmark_leaks(
     that is fewer. Adds ``n_words``, ``n_hit``, the word spans ``hits``, the distinct ``item_ids``
     as sorted strings, ``longest_leak`` in words, and ``clean_text``, the text without the spans.
 
-    An automaton is broadcast for at most ``part_chars`` characters of items, and takes up to a
-    hundred bytes for each. A larger benchmark costs one pass over the documents per part.
+    An automaton holds up to ``part_bytes`` of items, or one window, in some ten times that size. A
+    longer item is cut with an overlap, which changes nothing but that ``longest_leak`` ends at the
+    cut. Up to ``scan_bytes`` of automata are broadcast for a scan. With one scan nothing is
+    shuffled; with more, the hits are joined back once.
 
     Null and empty texts and items have no words; ``clean_text`` stays null. An item with a null id
     hits but is not listed. Each row is judged on its own. Columns with the names of the results
@@ -147,14 +102,20 @@ def find_benchmark_leaks(
     """
     if min_words < 1 or not 0 < item_coverage <= 1:
         raise ValueError("need min_words >= 1 and 0 < item_coverage <= 1")
-    between_passes, earlier = ScratchTable("leaks"), unused_name(docs, "earlier")
-    for number, items in enumerate(_parts(benchmark, part_chars)):
-        index = docs.sparkSession.sparkContext.broadcast(
-            _ItemIndex(items, min_words, item_coverage)
-        )
-        if number:
-            docs = docs.withColumn(earlier, F.struct("hits", "item_ids", "longest_leak"))
-            docs = between_passes.save(docs.drop("hits", "item_ids", "clean_text"))
-        sources = ["text", earlier] if number else ["text"]
-        docs = with_computed(docs, sources, partial(_scan, index), _LEAKS).drop(earlier)
-    return docs.withColumn("clean_text", F.coalesce("clean_text", "text"))
+
+    def shared(parts: list[bytes]) -> Broadcast:
+        return docs.sparkSession.sparkContext.broadcast([*map(pickle.loads, parts)])
+
+    with ScratchTable("automata") as table:
+        parts = table.save(index_items(benchmark, min_words, item_coverage, part_bytes))
+        scans = bundles((row.part for row in parts.toLocalIterator()), len, scan_bytes)
+        last_scan = partial(_scan, shared(next(scans, [])))
+        hits = [_stored_hits(docs, shared(scan)) for scan in scans]
+
+    key, earlier = unused_name(docs, "document_key"), unused_name(docs, "earlier")
+    if hits:
+        found = reduce(DataFrame.union, hits).groupBy("key").agg(F.collect_set("found"))
+        found = materialize(found.toDF(key, earlier), "hits")
+        docs = skew_join(docs.withColumn(key, document_key()), found, key, "left")
+    leaks = with_computed(docs, ["text", earlier] if hits else ["text"], last_scan, _LEAKS)
+    return leaks.drop(key, earlier).withColumn("clean_text", F.coalesce("clean_text", "text"))

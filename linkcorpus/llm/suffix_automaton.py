@@ -1,15 +1,13 @@
 """The smallest automaton that accepts every run of tokens in any of several sequences."""
 
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 
-class SuffixAutomaton:
-    """A generalised suffix automaton, of at most two states for each token of the sequences.
-
-    A state stands for the runs that end at the same places: the suffixes of its longest run, of
-    ``lengths[state]`` tokens, that are longer than the longest run of ``links[state]``. So a state
-    and a length name one run exactly. State 0 is the empty run.
-    """
+class _Builder:
+    """Grows the automaton token by token, with a dictionary of moves for each state."""
 
     def __init__(self, sequences: Iterable[Iterable[int]]) -> None:
         self.moves: list[dict[int, int]] = [{}]
@@ -51,23 +49,46 @@ class SuffixAutomaton:
             state = self.links[state]
         return split
 
+
+class SuffixAutomaton:
+    """A generalised suffix automaton, of at most two states for each token of the sequences.
+
+    A state stands for the runs that end at the same places: the suffixes of its longest run, of
+    ``lengths[state]`` tokens, that are longer than the longest run of ``links[state]``. So a state
+    and a length name one run exactly. State 0 is the empty run.
+
+    Everything is held in flat arrays, with each state's moves sorted by token. That takes some
+    forty bytes a token, a tenth of what building it does.
+    """
+
+    def __init__(self, sequences: Iterable[Iterable[int]]) -> None:
+        built = _Builder(sequences)
+        self.links, self.lengths = array("i", built.links), array("i", built.lengths)
+        self._first_moves = array("i", accumulate(map(len, built.moves), initial=0))
+        self._tokens = array("i", (token for own in built.moves for token in sorted(own)))
+        self._targets = array("i", (own[token] for own in built.moves for token in sorted(own)))
+
+    def _move(self, state: int, token: int) -> int:
+        """The state after ``token``, or 0 if there is no such move."""
+        stop = self._first_moves[state + 1]
+        at = bisect_left(self._tokens, token, self._first_moves[state], stop)
+        return self._targets[at] if at < stop and self._tokens[at] == token else 0
+
     def longest_matches(self, tokens: Iterable[int]) -> Iterator[tuple[int, int]]:
         """After each token, the state and length of the longest accepted run that ends with it."""
-        moves, links, lengths = self.moves, self.links, self.lengths
         state = length = 0
         for token in tokens:
-            while state and token not in moves[state]:
-                state = links[state]
-                length = lengths[state]
-            state = moves[state].get(token, 0)
-            length = length + 1 if state else 0
+            while not (target := self._move(state, token)) and state:
+                state = self.links[state]
+                length = self.lengths[state]
+            state, length = target, length + 1 if target else 0
             yield state, length
 
     def window_states(self, sequence: Iterable[int], width: int) -> Iterator[int]:
         """The state of each run of ``width`` tokens in one of the automaton's own sequences."""
         state = 0
         for count, token in enumerate(sequence, 1):
-            state = self.moves[state][token]
+            state = self._move(state, token)
             while self.lengths[self.links[state]] >= width:
                 state = self.links[state]
             if count >= width:

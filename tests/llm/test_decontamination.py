@@ -3,11 +3,16 @@
 import random
 import re
 from math import ceil
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from linkcorpus.llm.decontamination import find_benchmark_leaks
+from linkcorpus.llm.item_index import index_items
 from linkcorpus.llm.suffix_automaton import SuffixAutomaton
+from linkcorpus.runtime.scratch import scratch_path, scratch_scope
 from tests.llm.support import ODD_ROWS, ascii_lower, documents, prose
 from tests.support.comparing import assert_same_rows
 from tests.support.sessions import physical_plan
@@ -59,9 +64,10 @@ def test_the_automaton_tracks_the_longest_match():
 
 
 @pytest.mark.parametrize(
-    ("min_words", "coverage", "part_chars"), [(10, 1.0, 10**6), (8, 0.6, 10**6), (10, 1.0, 400)]
+    ("min_words", "coverage", "limits"),
+    [(10, 1.0, ()), (8, 0.6, ()), (10, 1.0, (400,)), (10, 1.0, (400, 30_000))],
 )
-def test_leaks_are_the_occurrences_of_item_windows(spark, min_words, coverage, part_chars):
+def test_leaks_are_the_occurrences_of_item_windows(spark, min_words, coverage, limits):
     rng = random.Random(1)
 
     def text(length):
@@ -73,7 +79,7 @@ def test_leaks_are_the_occurrences_of_item_windows(spark, min_words, coverage, p
     rows += [(99, prose(0, 100_000) + items[7][1]), *ODD_ROWS]
     docs = documents(spark, rows, "n_hit", "earlier", "computed")
     leaks = find_benchmark_leaks(
-        docs, items_table(spark, items), min_words, coverage, part_chars
+        docs, items_table(spark, items), min_words, coverage, *limits
     ).collect()
     assert {(row.earlier, row.computed) for row in leaks} == {("earlier", "computed")}
     assert all(row.clean_text == row.text for row in leaks if row.n_hit == 0)
@@ -81,6 +87,25 @@ def test_leaks_are_the_occurrences_of_item_windows(spark, min_words, coverage, p
     assert_same_rows(found, expected_leaks(rows, items, min_words, coverage))
 
 
+def test_a_long_item_is_cut_into_parts_and_no_text_is_stored_between_scans(spark):
+    long = prose(1, 20_000)
+    items = [(1, long), (2, "w" * 30_000 + " a very long word")]
+    rows = [(at, prose(at, 400) + long[at : at + 700]) for at in range(0, len(long), 600)]
+    rows += [(-1, long), (-2, items[1][1]), rows[0]]
+    sizes = index_items(items_table(spark, items), 10, 1.0, 10_000).selectExpr("length(part)")
+    assert max(size for (size,) in sizes.collect()) < 20 * 10_000
+
+    with scratch_scope(spark):
+        leaks = find_benchmark_leaks(
+            documents(spark, rows), items_table(spark, items), part_bytes=10_000, scan_bytes=400_000
+        ).collect()
+        stored = [*Path(urlparse(scratch_path(spark, "")).path).parent.rglob("*.parquet")]
+        assert len({file.parent for file in stored}) >= 3
+        assert not any("text" in str(pq.read_schema(file)) for file in stored)
+    found = [(r.doc_id, r.n_words, r.n_hit, r.item_ids, normal_words(r.clean_text)) for r in leaks]
+    assert_same_rows(found, expected_leaks(rows, items, 10, 1.0))
+
+
 def test_a_leak_is_cut_out_without_a_shuffle(spark):
     items = items_table(spark, [(5, "What is the capital of France? Paris.")])
     texts = ["Quiz:\nwhat IS the capital -- of France?\nNo idea.", "What is", "the capital"]
