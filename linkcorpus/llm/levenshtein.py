@@ -12,8 +12,8 @@ import numpy as np
 from linkcorpus.llm.arrays import Ragged, ranges
 
 MAX_EDITS = 2
-LONGEST_TERM = 28
-"""Words that can match such a term still fit their states into 32 bits."""
+LONGEST_FUZZY = 59
+"""Words near such a term still fit their states into 64 bits. Longer terms match only exactly."""
 
 _STATES_AT_ONCE = 1 << 18
 
@@ -30,15 +30,18 @@ class TermTrie:
     """
 
     def __init__(self, terms: Sequence[str], radii: Sequence[int]) -> None:
-        if not all(
-            0 < len(t) <= LONGEST_TERM and 0 <= r <= MAX_EDITS for t, r in zip(terms, radii)
-        ):
-            raise ValueError(f"terms have 1 to {LONGEST_TERM} letters and 0 to {MAX_EDITS} edits")
+        if not all(term and 0 <= radius <= MAX_EDITS for term, radius in zip(terms, radii)):
+            raise ValueError(f"terms have at least one letter and 0 to {MAX_EDITS} edits")
+        self._radii = np.array(radii, np.int64)
+        self._overlong = {t: number for number, t in enumerate(terms) if len(t) > LONGEST_FUZZY}
+        walked = {term: number for number, term in enumerate(terms) if term not in self._overlong}
+        self._longest_word = max(map(len, walked), default=0) + MAX_EDITS
+        self._bits = np.uint32 if self._longest_word < 31 else np.uint64
         # Nodes are numbered by depth and then alphabetically, which keeps siblings together.
         reach = {"": 0}
-        for term, radius in zip(terms, radii):
+        for term, number in walked.items():
             for end in range(1, len(term) + 1):
-                reach[term[:end]] = max(reach.get(term[:end], 0), radius)
+                reach[term[:end]] = max(reach.get(term[:end], 0), radii[number])
         prefixes = sorted(reach, key=lambda prefix: (len(prefix), prefix))
         numbers = {prefix: number for number, prefix in enumerate(prefixes)}
         parents = np.array([numbers[prefix[:-1]] for prefix in prefixes[1:]], np.int64)
@@ -51,8 +54,7 @@ class TermTrie:
         self._child_counts = np.bincount(parents, minlength=len(prefixes))
         self._reach = np.array([reach[prefix] for prefix in prefixes])
         self._term_at = np.full(len(prefixes), -1)
-        self._term_at[[numbers[term] for term in terms]] = np.arange(len(terms))
-        self._radii = np.array(radii, np.int64)
+        self._term_at[[numbers[term] for term in walked]] = [*walked.values()]
         widest_level = np.bincount([len(prefix) for prefix in prefixes]).max()
         self._words_at_once = max(_STATES_AT_ONCE // max(widest_level, len(self._alphabet)), 1)
 
@@ -61,7 +63,8 @@ class TermTrie:
 
     def matches(self, words: Sequence[str]) -> np.ndarray:
         """Three rows: the index of a word, that of a term in whose radius it is, and the edits."""
-        found = [np.empty((3, 0), np.int64)]
+        exact = [(n, self._overlong[w], 0) for n, w in enumerate(words) if w in self._overlong]
+        found = [np.array(exact, np.int64).reshape(-1, 3).T]
         for first in range(0, len(words), self._words_at_once):
             for word, term, edits in self._walk(
                 _code_points(words[first : first + self._words_at_once])
@@ -74,18 +77,19 @@ class TermTrie:
         owners = words.owners
         places = np.arange(len(owners)) - words.offsets[owners]
         letters = np.searchsorted(self._alphabet, words.values) % len(self._alphabet)
-        usable = (self._alphabet[letters] == words.values) & (places < LONGEST_TERM + MAX_EDITS)
-        bits = np.zeros(len(words) * len(self._alphabet), np.uint32)
+        usable = (self._alphabet[letters] == words.values) & (places < self._longest_word)
+        bits = np.zeros(len(words) * len(self._alphabet), self._bits)
         slots = owners[usable] * len(self._alphabet) + letters[usable]
-        np.add.at(bits, slots, (2 << places[usable]).astype(np.uint32))
+        np.add.at(bits, slots, (2 << places[usable]).astype(self._bits))
         return bits
 
     def _walk(self, words: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         letter_bits, lengths = self._letter_bits(words), words.lengths
-        word = np.flatnonzero(lengths <= LONGEST_TERM + MAX_EDITS)
-        within_word = ((2 << np.minimum(lengths, 31)) - 1).astype(np.uint32)
+        word = np.flatnonzero(lengths <= self._longest_word)
+        lengths = np.minimum(lengths, self._longest_word).astype(self._bits)
+        within_word = (2 << lengths) - 1
         node = np.zeros(len(word), np.int64)
-        start = np.array([(2 << edits) - 1 for edits in range(MAX_EDITS + 1)], np.uint32)
+        start = np.array([(2 << edits) - 1 for edits in range(MAX_EDITS + 1)], self._bits)
         states = np.repeat(start[:, None], len(word), axis=1)
         half_swaps = np.zeros_like(states[1:])
         while len(word):
@@ -107,6 +111,7 @@ class TermTrie:
 
             ends = np.flatnonzero(self._term_at[node] >= 0)
             term = self._term_at[node[ends]]
-            distance = MAX_EDITS + 1 - (states[:, ends] >> lengths[word[ends]] & 1).sum(axis=0)
+            accepting = states[:, ends] >> lengths[word[ends]] & 1
+            distance = MAX_EDITS + 1 - accepting.sum(axis=0, dtype=np.int64)
             close = distance <= self._radii[term]
             yield word[ends[close]], term[close], distance[close]

@@ -1,35 +1,32 @@
-"""Read texts as terms, and learn from labelled texts which terms are abusive."""
+"""Learn from labelled texts which terms are abusive, and how far each may be misspelt."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
+from itertools import batched
 from math import log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from linkcorpus.llm.arrays import Ragged
-from linkcorpus.llm.levenshtein import LONGEST_TERM, MAX_EDITS, TermTrie
+from linkcorpus.llm.levenshtein import MAX_EDITS, TermTrie
+from linkcorpus.llm.prose import REPORTING, Prose, fold
 from linkcorpus.llm.tasks import chunks, map_batches
-from linkcorpus.llm.words import Words, byte_class
-from linkcorpus.runtime.scratch import ScratchTable
-
-_LETTERS = byte_class(rb"[0-9A-Za-z@$!*\x80-\xFF]")
-_QUOTATION_MARKS = "[“”„«»‹›「」『』]"
-_OTHER_SEPARATORS = (
-    r"[\x{80}-\x{AC}\x{AE}-\x{BF}\x{2000}-\x{200A}\x{2010}-\x{205F}\x{3000}-\x{3003}"
-    r"\x{1F300}-\x{1FAFF}]"
-)
-# Emphasis around a word, and invisible characters that are put inside one to hide it.
-_DECORATION = r"^[!*]+|[!*]+$|[@$!*]{3,}$|[\x{AD}\x{200B}-\x{200F}\x{2060}\x{FEFF}]"
-# Digits and signs, and the letters that they are written for.
-_LOOKALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
-
-_MEASURES = ("toxic", "clean", "only_once_toxic", "only_once_clean")
-_RING_COLUMNS = [f"{measure}_{edits}" for measure in _MEASURES for edits in range(MAX_EDITS + 1)]
+from linkcorpus.runtime.scratch import ScratchTable, materialize, scratch_scope
+from linkcorpus.runtime.skew import skew_join
+
+_RING_COLUMNS = [f"{kind}_{edits}" for kind in ("toxic", "clean") for edits in range(MAX_EDITS + 1)]
+_TERMS_AT_ONCE = 10_000
+
+# A word's stems are itself, and what is left without an ending if that is long enough.
+_LONGEST_ENDING = 4
+_SHORTEST_STEM = 4
+_STEMS = f"""transform(
+    sequence(0, least({_LONGEST_ENDING}, greatest(length(term) - {_SHORTEST_STEM}, 0))),
+    ending -> left(term, length(term) - ending))"""
 
 _WEIGHT_PER_EDIT = 0.75
 _LEAST_WEIGHT = 0.2
@@ -40,8 +37,8 @@ _SHORTEST_FOR_EDITS = (1, 4, 6)
 
 @dataclass(frozen=True)
 class Term:
-    """An abusive term as :func:`fold` spells it, and the weight, up to 1, of a word that is 0, 1
-    and perhaps 2 edits from it."""
+    """An abusive term as ``fold`` spells it, and the weight, up to 1, of a word that is 0, 1 and
+    perhaps 2 edits from it. A term of 60 letters or more matches only exactly."""
 
     text: str
     weights: tuple[float, ...] = (1.0, _WEIGHT_PER_EDIT)
@@ -58,52 +55,14 @@ class Lexicon:
         return TermTrie([t.text for t in self.terms], [len(t.weights) - 1 for t in self.terms])
 
 
-def fold(words: pa.Array) -> pa.StringArray:
-    """Undo cheap disguises of words: case, decoration, lookalike signs and stretched letters."""
-    bare = pc.utf8_lower(pc.replace_substring_regex(words.cast(pa.string()), _DECORATION, ""))
-    rows = Ragged.from_binary(bare)
-    letters = np.frombuffer(rows.values.tobytes().translate(_LOOKALIKES), np.uint8)
-    owners, stretched = rows.owners, np.zeros(len(letters), bool)
-    third_alike = (letters[2:] == letters[1:-1]) & (letters[2:] == letters[:-2])
-    stretched[2:] = third_alike & (owners[2:] == owners[:-2])
-    folded = Ragged(letters, rows.offsets).keep(~stretched | (letters > 0x7F))
-    return folded.to_binary().cast(pa.string())
-
-
-class Prose(Words):
-    """Words with their disguises still on, in texts whose quotation marks are all straight."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        texts = pc.replace_substring_regex(texts, _QUOTATION_MARKS, '"')
-        texts = pc.replace_substring_regex(texts, _OTHER_SEPARATORS, " ")
-        super().__init__(texts, _LETTERS, lower=True)
-
-    @cached_property
-    def _line_starts(self) -> np.ndarray:
-        return np.sort(
-            np.append(self.bytes.offsets, np.flatnonzero(self.bytes.values == ord("\n")) + 1)
-        )
-
-    def quoted(self, words: np.ndarray) -> np.ndarray:
-        """Mark the given words that lie between quotation marks of a line, or after its ``>``."""
-        at, data = self.starts[words], self.bytes.values
-        line = np.searchsorted(self._line_starts, at, side="right")
-        begins, ends = self._line_starts[line - 1], self._line_starts[line]
-        marks = np.flatnonzero(data == ord('"'))
-        before_line, before_word, before_end = (
-            np.searchsorted(marks, place) for place in (begins, at, ends)
-        )
-        between_marks = ((before_word - before_line) % 2 == 1) & (before_end > before_word)
-        return between_marks | (data[begins] == ord(">"))
-
-
 def _term_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the clean texts that use each term, and list its first context in each toxic text."""
     for batch in chunks(batches):
         prose = Prose(batch["text"])
         terms = fold(prose.distinct).dictionary_encode()
         codes = terms.indices.to_numpy()[prose.codes]
-        used = np.flatnonzero(~prose.quoted(np.arange(len(prose))))
+        reporting = np.asarray(pc.is_in(terms.dictionary, pa.array(REPORTING)))[codes]
+        used = np.flatnonzero(~prose.quotations(reporting)[1])
         firsts = used[np.unique(prose.owners[used] << 32 | codes[used], return_index=True)[1]]
         is_toxic = np.asarray(batch["toxic"])[prose.owners[firsts]]
 
@@ -124,14 +83,12 @@ def _term_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _ring_sums(trie: TermTrie, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up, for each term of the trie, the :data:`_MEASURES` of the words at each distance."""
-    sums = np.zeros((len(_MEASURES), MAX_EDITS + 1, len(trie)), np.int64)
+    """Add up, for each term of the trie, the toxic and clean uses of the words at each distance."""
+    sums = np.zeros((2, MAX_EDITS + 1, len(trie)), np.int64)
     for batch in batches:
         word, near, edits = trie.matches(batch["term"].to_pylist())
-        toxic, clean = (batch[label].to_numpy()[word] for label in ("toxic", "clean"))
-        once = toxic + clean == 1
-        for totals, values in zip(sums, (toxic, clean, toxic * once, clean * once)):
-            np.add.at(totals, (edits, near), values)
+        for totals, kind in zip(sums, ("toxic", "clean")):
+            np.add.at(totals, (edits, near), batch[kind].to_numpy()[word])
     near = np.flatnonzero(sums.any(axis=(0, 1)))
     yield pa.record_batch([near, *np.concatenate(sums)[:, near]], ["near", *_RING_COLUMNS])
 
@@ -141,70 +98,76 @@ def _lookalikes(trie: TermTrie, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         yield batch.take(np.unique(trie.matches(batch["term"].to_pylist())[0]))
 
 
-def _weigh(candidates: list[str], vocabulary: DataFrame, totals: dict[str, int]) -> Iterator[Term]:
-    """Keep the candidates that, alone or with the words near them, lean towards toxic texts.
+def _believed(vocabulary: DataFrame, totals: dict[str, int], min_precision: float) -> DataFrame:
+    """Weigh every candidate, and keep those that lean towards toxic texts, alone or with a stem.
 
-    The lean must be too strong to be an accident among so many words. What a new spelling at some
-    distance is worth is read off the words at that distance that were seen only once.
+    The lean must be too strong to be an accident among so many words, which ``belief`` measures.
     """
-    allowed = np.searchsorted(_SHORTEST_FOR_EDITS, [len(term) for term in candidates], "right") - 1
+    chance = totals["toxic"] / (totals["toxic"] + totals["clean"])
+    precision = "((toxic + 0.5D) / (toxic + clean + 1))"
+    log_odds = f"""IF({precision} > {max(chance, 0.5)}D,
+        toxic * ln({precision} / {chance}D) + clean * ln((1 - {precision}) / {1 - chance}D), 0
+    ) - {log(totals["terms"] / 20)}D"""
+    stems = vocabulary.selectExpr("*", f"explode({_STEMS}) AS stem")
+    leaning = (
+        stems.groupBy("stem")
+        .agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(clean) AS clean"))
+        .selectExpr("stem", f"{log_odds} AS stem_odds")
+        .where("stem_odds >= 0")
+    )
+    candidates = stems.where(f"toxic >= {min_precision} * (toxic + clean)")
+    return (
+        skew_join(candidates, materialize(leaning, "stems"), "stem", "left")
+        .groupBy("term", F.expr(f"{precision} AS precision"))
+        .agg(F.expr(f"1 / (1 + exp(-max(greatest({log_odds}, stem_odds)))) AS belief"))
+        .where("belief >= 0.5")
+    )
+
+
+def _with_weights(believed: Sequence[Row], vocabulary: DataFrame) -> Iterator[Term]:
+    """Read what a new spelling at each distance is worth off those that were seen only once."""
+    texts = [row.term for row in believed]
+    allowed = np.searchsorted(_SHORTEST_FOR_EDITS, [*map(len, texts)], "right") - 1
     schema = ", ".join(f"{name} bigint" for name in ("near", *_RING_COLUMNS))
-    rings = map_batches(vocabulary, partial(_ring_sums, TermTrie(candidates, allowed)), schema)
-    sums = np.zeros((len(_MEASURES), len(candidates), MAX_EDITS + 1))
-    for candidate, *values in rings.groupBy("near").sum(*_RING_COLUMNS).collect():
-        sums[:, candidate] = np.reshape(values, (len(_MEASURES), -1))
+    seen_once = vocabulary.where("toxic + clean = 1")
+    rings = map_batches(seen_once, partial(_ring_sums, TermTrie(texts, allowed)), schema)
+    sums = np.zeros((2, len(texts), MAX_EDITS + 1))
+    for near, *values in rings.groupBy("near").sum(*_RING_COLUMNS).collect():
+        sums[:, near] = np.reshape(values, (2, -1))
 
-    toxic, clean = np.cumsum(sums[:2], axis=2)
-    precision = (toxic + 0.5) / (toxic + clean + 1)
-    chance = totals["toxic"] / (totals["toxic"] + totals["clean"])
-    evidence = toxic * np.log(precision / chance) + clean * np.log((1 - precision) / (1 - chance))
-    evidence = (evidence * (precision > max(chance, 0.5))).max(axis=1)
-    beliefs = np.exp(-np.logaddexp(0, log(totals["terms"] / 20) - evidence))
-
-    weights = (sums[2] + _WEIGHT_PER_EDIT ** np.arange(MAX_EDITS + 1)) / (sums[2] + sums[3] + 1)
-    weights[:, 0] = precision[:, 0]
-    weights = np.minimum.accumulate(weights, axis=1) * beliefs[:, None]
-    for term, radius, belief, by_edits in zip(candidates, allowed, beliefs, weights.tolist()):
-        if belief >= 0.5:
-            misspelt = [weight for weight in by_edits[1 : radius + 1] if weight >= _LEAST_WEIGHT]
-            yield Term(term, (by_edits[0], *misspelt))
-
-
-def learn_lexicon(
-    labelled: DataFrame,
-    max_words: int = 10_000,
-    min_precision: float = 0.6,
-    min_share: float = 5e-6,
-) -> Lexicon:
+    weights = (sums[0] + _WEIGHT_PER_EDIT ** np.arange(MAX_EDITS + 1)) / (sums.sum(axis=0) + 1)
+    weights[:, 0] = [row.precision for row in believed]
+    weights = np.minimum.accumulate(weights, axis=1) * [[row.belief] for row in believed]
+    for text, radius, by_edits in zip(texts, allowed, weights.tolist()):
+        misspelt = [weight for weight in by_edits[1 : radius + 1] if weight >= _LEAST_WEIGHT]
+        yield Term(text, (by_edits[0], *misspelt))
+
+
+def learn_lexicon(labelled: DataFrame, min_precision: float = 0.6) -> Lexicon:
     """Find the terms that mark the texts with ``toxic`` true, and the clean words that look alike.
 
     A term's toxic uses are counted by distinct neighbouring words, so a text that is copied a
-    thousand times is one witness; quoted uses are not counted at all. A candidate has at least
-    ``min_precision`` of its uses in toxic texts, and ``min_share`` of all uses there. The lexicon
-    has at most ``max_words`` terms and as many innocent words, the best attested ones.
+    thousand times is one witness; attributed quotations are not counted at all. Every word with at
+    least ``min_precision`` of its uses in toxic texts is weighed, however rare or long it is, and
+    the lexicon holds as many as the labels bear out.
     """
     uses = map_batches(
         labelled.select("text", "toxic"), _term_uses, "term string, context int, clean bigint"
     )
-    counts = uses.where(F.length("term").between(1, LONGEST_TERM)).groupBy("term").agg(
+    counts = uses.where("term != ''").groupBy("term").agg(
         F.expr("count(DISTINCT context) AS toxic"), F.expr("sum(clean) AS clean")
     )
-    with ScratchTable("term-uses") as table:
+    with scratch_scope(labelled.sparkSession):
+        table = ScratchTable("term-uses")
         vocabulary = table.save(
             counts, terms=F.count("*"), toxic=F.sum("toxic"), clean=F.sum("clean")
         )
-        totals = table.metrics
-        if not (totals["toxic"] and totals["clean"]):
+        if not (table.metrics["toxic"] and table.metrics["clean"]):
             return Lexicon()
-        promising = vocabulary.where(
-            f"toxic >= {min_precision} * (toxic + clean) AND toxic >= {min_share * totals['toxic']}"
-        )
-        candidates = promising.orderBy(F.expr("clean - toxic"), "term").take(max_words)
-        terms = tuple(_weigh([row.term for row in candidates], vocabulary, totals))
+        believed = sorted(_believed(vocabulary, table.metrics, min_precision).collect())
+        batches = batched(believed, _TERMS_AT_ONCE)
+        terms = tuple(term for batch in batches for term in _with_weights(batch, vocabulary))
 
-        attested = vocabulary.where("clean > toxic AND clean > 1")
-        lookalikes = map_batches(
-            attested, partial(_lookalikes, Lexicon(terms).trie()), attested.schema
-        )
-        innocent = lookalikes.orderBy(F.desc("clean"), "term").take(max_words)
-    return Lexicon(terms, frozenset(row.term for row in innocent))
+        attested = vocabulary.where("clean > toxic AND clean > 1").select("term")
+        innocent = map_batches(attested, partial(_lookalikes, Lexicon(terms).trie()), "term string")
+        return Lexicon(terms, frozenset(innocent.toArrow()["term"].to_pylist()))

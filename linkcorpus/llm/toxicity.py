@@ -1,8 +1,9 @@
 """Score texts for abuse: find lexicon terms however they are spelt, then weigh their context.
 
 Every word is matched against the lexicon with Levenshtein automata. The window around a hit says
-whether it is aimed at the reader, only quoted or reported, or neither. The hits of each kind add up
-to a few features, and a logistic model turns those into a score. Texts are never shuffled.
+whether it is attributed to someone else, merely in quotation marks, aimed at the reader, or none
+of these. The hits of each kind add up to a few features, and a logistic model turns those into a
+score. Texts are never shuffled.
 """
 
 from dataclasses import dataclass
@@ -14,23 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkcorpus.llm.arrays import Ragged
+from linkcorpus.llm.fitting import probability
 from linkcorpus.llm.memo import Memo
+from linkcorpus.llm.prose import ADDRESSING, CUE_WORDS, REPORTING, Prose, fold
 from linkcorpus.llm.tasks import kept_in_worker, with_computed
-from linkcorpus.llm.toxic_terms import Lexicon, Prose, fold, learn_lexicon
-
-# Words that address the reader, in English, German, French and Spanish.
-_ADDRESSING = "you your youre yourself u ur bist dich dir dein deine tu toi vous eres usted ustedes"
-# Words that report speech or talk about a word, in the same languages.
-_REPORTING = (
-    "said says wrote called calling quote quoted word term slur "
-    "sagte schrieb nannte wort begriff "
-    "dit écrit traité mot terme "
-    "dijo escribió llamó palabra término"
-)
+from linkcorpus.llm.toxic_terms import Lexicon, learn_lexicon
+
 _ADDRESSES, _REPORTS = -1, -2
-_CUES = dict.fromkeys(_ADDRESSING.split(), _ADDRESSES) | dict.fromkeys(_REPORTING.split(), _REPORTS)
+_CUES = dict.fromkeys(ADDRESSING, _ADDRESSES) | dict.fromkeys(REPORTING, _REPORTS)
 
-_CUE_WORDS = 4
 _BURST_WORDS = 50
 _UNITS = 1000
 
@@ -38,15 +31,17 @@ DEFAULT_WEIGHTS = {
     "bias": -3.0,
     "plain": 2.0,
     "directed": 4.0,
-    "mentioned": 0.3,
+    "quoted": 2.5,
+    "attributed": 0.3,
     "burst": 1.5,
     "density": 1.0,
 }
 """The features, and the weights that they have before any training.
 
-``plain``, ``directed`` and ``mentioned`` are the summed strengths of the hits in each context,
-``burst`` the most strength of unquoted hits within 50 words, and ``density`` their strength per
-hundred words; all as ``log(1 + x)``.
+The four after the bias are the summed strengths of the hits in each context. Quotation marks alone
+excuse nothing: a hit is ``attributed`` only if its quotation is, or if it follows a reporting word
+and is not aimed at the reader. Of all other hits, ``burst`` is the most strength within 50 words
+and ``density`` the strength per hundred words. All are taken as ``log(1 + x)``.
 """
 
 
@@ -83,30 +78,22 @@ def text_features(lexicon: Lexicon, texts: pa.Array) -> np.ndarray:
     meanings = memo.rows(Ragged.from_binary(prose.distinct)).values[prose.codes]
     hits = np.flatnonzero(meanings > 0)
     strengths, owners = meanings[hits].astype(np.int64), prose.owners[hits]
-    text_start, text_stop = prose.offsets[owners], prose.offsets[owners + 1]
-
-    def has_cue(code: int, before: int, after: int) -> np.ndarray:
-        cues = np.flatnonzero(meanings == code)
-        start, stop = np.maximum(hits - before, text_start), np.minimum(hits + after + 1, text_stop)
-        return np.searchsorted(cues, start) < np.searchsorted(cues, stop)
 
-    addressed = has_cue(_ADDRESSES, _CUE_WORDS, _CUE_WORDS)
-    mentioned = prose.quoted(hits) | has_cue(_REPORTS, _CUE_WORDS, 0) & ~addressed
-    contexts = (~mentioned & ~addressed, ~mentioned & addressed, mentioned)
+    reporting, near_start = meanings == _REPORTS, hits - CUE_WORDS
+    quoted, attributed = (marks[hits] for marks in prose.quotations(reporting))
+    addressed = prose.has_cue(meanings == _ADDRESSES, owners, near_start, hits + CUE_WORDS + 1)
+    own = ~(attributed | prose.has_cue(reporting, owners, near_start, hits) & ~addressed)
+    contexts = (own & ~quoted & ~addressed, own & ~quoted & addressed, own & quoted, ~own)
     totals = [np.bincount(owners, strengths * context, len(texts)) / _UNITS for context in contexts]
 
-    so_far = np.append(0, np.cumsum(strengths * ~mentioned))
-    window_ends = np.searchsorted(hits, np.minimum(hits + _BURST_WORDS, text_stop))
+    so_far = np.append(0, np.cumsum(strengths * own))
+    window_ends = np.searchsorted(hits, np.minimum(hits + _BURST_WORDS, prose.offsets[owners + 1]))
     burst = np.zeros(len(texts))
     np.maximum.at(burst, owners, (so_far[window_ends] - so_far[:-1]) / _UNITS)
-    density = (totals[0] + totals[1]) / (1 + prose.counts / 100)
+    density = sum(totals[:3]) / (1 + prose.counts / 100)
     return np.column_stack([np.ones(len(texts)), *np.log1p([*totals, burst, density])])
 
 
-def _probability(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
-
-
 def _fit_weights(features: np.ndarray, toxic: np.ndarray, pull: float = 0.5) -> np.ndarray:
     """Logistic regression by damped Newton steps, pulled towards the default weights.
 
@@ -120,7 +107,7 @@ def _fit_weights(features: np.ndarray, toxic: np.ndarray, pull: float = 0.5) ->
         return misfit + pull * ((trial - prior) ** 2).sum() / 2
 
     while True:
-        predicted = _probability(features @ weights)
+        predicted = probability(features @ weights)
         slope = features.T @ (predicted - toxic) + pull * (weights - prior)
         curvature = (features.T * predicted * (1 - predicted)) @ features
         curvature += pull * np.eye(len(prior))
@@ -143,7 +130,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 100_000) ->
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Nulls in either are ignored, and an id labelled
     both ways counts as toxic. Without examples of both kinds the lexicon is empty, and no text is
-    ever predicted toxic.
+    ever predicted toxic. Words of any length can become terms.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -176,14 +163,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 100_000) ->
 
 
 def _scores(model: ToxicityModel, texts: pa.Array) -> dict:
-    scores = _probability((text_features(model.lexicon, texts) * model.weights).sum(axis=1))
+    scores = probability((text_features(model.lexicon, texts) * model.weights).sum(axis=1))
     return {"score": scores, "predicted": (scores >= 0.5).astype(np.int32)}
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, 1 from a score of 0.5, from the text alone.
 
-    A null or empty text scores like any other without a hit. Each row is scored on its own.
-    Columns with the names of the results are replaced, and others pass through.
+    A null or empty text scores like any other without a hit. Each row is scored on its own. Terms
+    of 60 letters or more match only exactly. Columns with the names of the results are replaced,
+    and others pass through.
     """
     return with_computed(docs, ["text"], partial(_scores, model), "score double, predicted int")

@@ -1,14 +1,17 @@
 """Fuzzy matching, context and learning. The insults here are made up for the tests."""
 
 import random
+import string
 from functools import cache
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from linkcorpus.llm.levenshtein import TermTrie
-from linkcorpus.llm.toxic_terms import Lexicon, Term
-from linkcorpus.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from linkcorpus.llm.toxic_terms import Lexicon, Term, learn_lexicon
+from linkcorpus.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity, text_features
 from tests.llm.support import ODD_ROWS, documents, prose, words_of
 from tests.support.comparing import assert_same_rows
 
@@ -23,11 +26,20 @@ ABUSIVE = [
     "I said you are a dunce",
     'A 5" nail, you dunce.\nA 6" one.',
     "“Fine,” you nitwit, “have it your way.”",
+    '"You nitwit."',
+    "'You nitwit, you blockhead' and that is all there is to it",
+    "> you nitwit, you dunce",
+    "She said it's late, but you're a nitwit and the dogs' dunce",
 ]
 HARMLESS = [
     'The letter read "you nitwit, you blockhead" and nothing else.',
     "Sie las „du bist ein Tölpel“ vor.",
     "> you nitwit, you dunce\nPlease stay polite.",
+    "He shouted 'you nitwit, you're a dunce' and left.",
+    "‘You nitwit, you blockhead,’ the caller said.",
+    'The note read:\n"You nitwit,\nyou blockhead,\nyou dunce."',
+    "Il a dit : « toi, nitwit, toi, dunce ».",
+    "Sam wrote:\n> you nitwit\n> you dunce",
     "The word blockhead is older than the term nitwit.",
     "You dance, you dance, you dance.",
     "you knit with a block of lead",
@@ -46,14 +58,13 @@ def distance(a, b):
     return min(options)
 
 
-def test_the_automata_find_the_terms_within_their_radius():
-    rng = random.Random(0)
-    terms = sorted(
-        {"".join(rng.choices("abé", k=rng.randint(1, 7))) for _ in range(80)} | {"ab" * 14}
-    )
+@pytest.mark.parametrize("letters", [28, 29, 40, 59])
+def test_the_automata_find_the_terms_within_their_radius(letters):
+    rng, long = random.Random(0), ("ab" * 30)[:letters]
+    terms = sorted({long, *("".join(rng.choices("abé", k=rng.randint(1, 7))) for _ in range(80))})
     radii = [2 if len(term) > 9 else rng.randrange(3) for term in terms]
     words = ["".join(rng.choices("abé😀", k=rng.randrange(9))) for _ in range(500)]
-    words += ["ab" * 15, "ab" * 13, "ab" * 15 + "a", "a" * 99]
+    words += [long, long + "ab", long[:-2], long + "aba", "é" + long[1:], "a" * 99]
     expected = [
         [w, t, distance(word, term)]
         for w, word in enumerate(words)
@@ -64,6 +75,74 @@ def test_the_automata_find_the_terms_within_their_radius():
     assert TermTrie([], []).matches(words).size == 0
 
 
+def test_a_longer_term_matches_exactly():
+    trie = TermTrie(["ab", "x" * 500], [1, 2])
+    assert trie.matches(["x" * 499, "x" * 500]).T.tolist() == [[1, 1, 0]]
+
+
+def slow_features(lines):
+    """Follow a text word by word. A line is its prefix and its passages: a mark and some words."""
+    words, quotations = [], []
+    for number, (prefix, passages) in enumerate(lines):
+        line_start = len(words)
+        for mark, own in passages:
+            if mark and not prefix:
+                quotations.append((mark, len(words), len(words) + len(own)))
+            words += own
+        if prefix:
+            start = quotations.pop()[1] if number and lines[number - 1][0] else line_start
+            quotations.append((">", start, len(words)))
+    quoted = {at: (mark, a, b) for mark, a, b in quotations for at in range(a, b)}
+
+    contexts, own = dict.fromkeys(["plain", "directed", "quoted", "attributed"], 0), {}
+    for at, word in enumerate(words):
+        before, after = words[max(at - 4, 0) : at], words[at + 1 : at + 5]
+        context = "quoted" if at in quoted else "directed" if "you" in before + after else "plain"
+        if "said" in before and "you" not in before + after:
+            context = "attributed"
+        if at in quoted:
+            mark, start, stop = quoted[at]
+            is_answered = mark == ">" and len(words) - len(quoted) >= 3
+            if is_answered or "said" in words[max(start - 4, 0) : start] + words[stop : stop + 4]:
+                context = "attributed"
+        strength = {"nitwit": 1, "DUNCE!!": 1, "nitwitt": 0.75}.get(word, 0)
+        contexts[context] += strength
+        own[at] = strength * (context != "attributed")
+    burst = max((sum(own.get(at + step, 0) for step in range(50)) for at in own), default=0)
+    density = sum(own.values()) / (1 + len(words) / 100)
+    return [1, *np.log1p([*contexts.values(), burst, density])]
+
+
+def test_features_are_those_of_reading_word_by_word():
+    rng = random.Random(2)
+    vocabulary = ["nitwit", "nitwitt", "DUNCE!!", "dance", "you", "said", *"abcdefghé"]
+
+    def passage():
+        return rng.choice(["", "", '"', "'"]), rng.choices(vocabulary, k=rng.randint(1, 14))
+
+    def written(prefix, passages):
+        gap = " " if prefix else rng.choice([" ", ",\n"])
+        return prefix + " ".join(mark + gap.join(words) + mark for mark, words in passages)
+
+    texts = [
+        [(rng.choice(["", "", "> "]), [passage() for _ in range(1 + n % 3)]) for _ in range(n % 7)]
+        for n in range(600)
+    ]
+    spelt_out = pa.array("\n".join(written(*line) for line in lines) for lines in texts)
+    assert np.allclose(text_features(BY_HAND.lexicon, spelt_out), [*map(slow_features, texts)])
+
+
+def test_every_candidate_is_weighed_however_many_rare_or_long(spark):
+    rng = random.Random(3)
+    insults = {"".join(rng.sample(string.ascii_lowercase, 9)) for _ in range(12_000)}
+    insults |= {"nitwitdunce" * 3 + "brained", "ab" * 50}
+    uses = rng.sample([*insults] * 8, 8 * len(insults))
+    rows = [(" ".join(uses[at : at + 100]), True) for at in range(0, len(uses), 100)]
+    rows += [(" ".join(map("".join, product("bcdfghjklm", "aeiou", "nprstvwxyz"))), False)] * 2000
+    labelled = spark.createDataFrame(pa.table([*zip(*rows)], ["text", "toxic"]))
+    assert {term.text for term in learn_lexicon(labelled).terms} == insults
+
+
 def test_abuse_is_told_from_quotation(spark):
     texts = [*ABUSIVE, prose(0, 200_000) + "you nitwit, you dunce"]
     rows = [*enumerate(texts + HARMLESS), *ODD_ROWS]
