@@ -10,6 +10,7 @@ from linkcorpus import schemas
 from linkcorpus.plans.comparison import compare_dumps
 from linkcorpus.plans.conversion import process_dump, process_exports, process_history
 from linkcorpus.plans.corpus_store import CorpusStore
+from linkcorpus.plans.dump_audit import audit_dump_files
 from linkcorpus.plans.loading import load_dump_pages
 from linkcorpus.runtime.files import require_apart
 from linkcorpus.runtime.session import build_session
@@ -45,6 +46,12 @@ def _process_history(spark: SparkSession, args: argparse.Namespace) -> None:
     process_history(spark, args.dump, args.output, as_of, args.prefix)
 
 
+def _audit_dump(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write each dump file's counts of damaged, repeated and all pages as a Parquet table."""
+    require_apart(spark, args.dump, args.output)
+    audit_dump_files(spark, args.dump).write.parquet(args.output, mode="overwrite")
+
+
 def _load_dump(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the shards of a download folder into a page table; a rerun loads only new ones."""
     shards = load_dump_pages(spark, args.dump, args.table, args.wiki)
@@ -113,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
         as_of="such as 2023-01-01 or 2023-01-01T12:00+01:00; UTC unless it names a zone",
         output=output,
     )
+    command("audit-dump", _audit_dump, [], dump="file, folder or glob", output=output)
     command("load-dump", _load_dump, [wiki], dump="download folder", table="folder of the table")
     command(
         "diff-dumps",

@@ -28,7 +28,8 @@ _TAIL_BYTES = 4096
 _POSITION = "(_metadata.file_path AS file, _metadata.file_block_start AS start) AS split"
 
 
-def _name(file: str) -> str:
+def file_name(file: str) -> str:
+    """A path without its folders."""
     return file.rpartition("/")[2]
 
 
@@ -40,14 +41,14 @@ def list_dump_files(spark: SparkSession, path: str | Sequence[str]) -> dict[str,
     sizes: dict[str, int] = {}
     for pattern in [path] if isinstance(path, str) else path:
         sizes |= file_sizes(spark, pattern)
-    checksums = {f"{file.rpartition('/')[0]}/.{_name(file)}.crc" for file in sizes}
+    checksums = {f"{file.rpartition('/')[0]}/.{file_name(file)}.crc" for file in sizes}
     return {file: size for file, size in sizes.items() if size and file not in checksums}
 
 
 def _read_directly(spark: SparkSession, files: Sequence[str], separator: str) -> DataFrame:
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
-    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-    return spark.read.text(literal_paths, lineSep=separator).selectExpr(file_name, _POSITION, "*")
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+    return spark.read.text(literal_paths, lineSep=separator).selectExpr(name, _POSITION, "*")
 
 
 def _read_under_aliases(spark: SparkSession, files: Sequence[str], separator: str) -> DataFrame:
@@ -61,12 +62,12 @@ def _read_under_aliases(spark: SparkSession, files: Sequence[str], separator: st
         f"fs.viewfs.mounttable.{view}.link./{alias}": quote(file, safe=":/@")
         for alias, file in zip(aliases, files)
     }
-    names = ", ".join(literal(_name(file)) for file in files)
-    file_name = f"array({names})[int(substring_index(_metadata.file_name, '.', 1))] AS file_name"
+    names = ", ".join(literal(file_name(file)) for file in files)
+    name = f"array({names})[int(substring_index(_metadata.file_name, '.', 1))] AS file_name"
     return (
         spark.read.options(**links)
         .text([f"viewfs://{view}/{alias}" for alias in aliases], lineSep=separator)
-        .selectExpr(file_name, _POSITION, "*")
+        .selectExpr(name, _POSITION, "*")
     )
 
 
@@ -78,7 +79,7 @@ def read_records(spark: SparkSession, files: Iterable[str], separator: str) -> D
     """
     direct, skipped = [], []
     for file in files:
-        (skipped if _SKIPPED_BY_SPARK.search(_name(file)) else direct).append(file)
+        (skipped if _SKIPPED_BY_SPARK.search(file_name(file)) else direct).append(file)
     records = _read_directly(spark, direct, separator)
     return records.union(_read_under_aliases(spark, skipped, separator)) if skipped else records
 

@@ -196,6 +196,22 @@ def test_a_cut_off_bzip2_file_fails_the_scan(spark, tmp_path):
         scan_dump(spark, str(dump)).count()
 
 
+def test_an_audit_accounts_for_every_file_without_failing(spark, tmp_path):
+    folder = tmp_path / "dump"
+    write_dump(folder / "a.xml.bz2", PAGES[:4] + PAGES[:1] * 2)
+    write_dump(folder / "_b.xml", [*PAGES[2:], "<page>A & B</page>", "<page></page>"])
+    write_dump(folder / "feed.xml", [])
+    (folder / "cut.xml").write_text(f"<mediawiki>{PAGES[8]}{PAGES[0].removesuffix('</page>')}")
+    cli.main(["audit-dump", str(folder), f"{tmp_path}/out"])
+    expected = [
+        ("a.xml.bz2", 6, 0, 1, 4, 2, 2),
+        ("_b.xml", 9, 2, 3, 9, 0, 3),
+        ("feed.xml", 0, 0, None, None, 0, 0),
+        ("cut.xml", 2, 1, 9, 9, 0, 1),
+    ]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
+
+
 def test_output_may_not_hold_the_dump(spark, tmp_path):
     with pytest.raises(ValueError, match="inside"):
         process_dump(spark, write_dump(tmp_path / "dump.xml", PAGES), str(tmp_path))
