@@ -90,7 +90,7 @@ def _parse_records(records: DataFrame) -> DataFrame:
             "closes",
             "IF(opens, element_at(pages, -1), NULL) AS page",
             "body IS NOT NULL AS has_revision",
-            "parsed.`not xml` IS NULL AS is_xml",
+            "parsed.`not xml` IS NULL AND get(parsed.revision, 1) IS NULL AS is_xml",
             "try_cast(r.id AS bigint) AS rev_id",
             "try_cast(r.timestamp AS timestamp) AS edited_at",
             f"coalesce({', '.join(names)}) AS author",
