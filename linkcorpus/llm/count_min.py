@@ -1,9 +1,9 @@
 """A count-min sketch that grows with the corpus and is never held in one place.
 
-The corpus is dealt into blocks and the counters are cut into slices, both small enough for a task.
-Every block builds its own sketch, in sparse form. The task of a slice adds up the blocks' parts of
-that slice and sends each block the merged counters at the cells that it touched. So nothing is
-broadcast or collected, and a key costs each block one entry however often it occurs.
+The corpus is dealt into blocks small enough for a task. Every block builds its own sketch, in
+sparse form. A :class:`Relay` adds up the sketches, range of cells by range of cells, and tells each
+block the merged counters at the cells that it touched. So nothing is broadcast or collected, and a
+key costs each block one entry however often it occurs.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkcorpus.llm.arrays import Ragged, hash_order, offsets_of, ranges, run_heads, scramble
+from linkcorpus.llm.arrays import Ragged, hash_order, offsets_of, run_heads, scramble
+from linkcorpus.llm.relay import FAN_OUT, Answer, Relay, message_schema, read_answers
 from linkcorpus.llm.tasks import ship_package
 from linkcorpus.runtime.sizes import shuffle_partitions
 
@@ -24,43 +25,39 @@ BLOCK_BYTES = 3 << 20
 _SMALLEST_BLOCK = 128 << 10
 _ROW_OVERHEAD = 32
 
+Counters = tuple[np.ndarray, np.ndarray]
+"""The cells of a sketch that are not zero, in rising order, and their values."""
+
 
 class Blocks:
     """Documents dealt at random, but alike in every run, into blocks of about ``block_bytes``.
 
-    Copies of a text scatter like any other documents. All passes within one query read the same
-    shuffle, so the text is moved once.
+    Each block is a ``node`` of the ``relay``. Copies of a text scatter like any other documents.
+    All passes within one query read the same shuffle, so the text is moved once.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
+    def __init__(
+        self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
+    ) -> None:
         spark = docs.sparkSession
         ship_package(spark)
         size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_OVERHEAD
         self.total_bytes: int = docs.agg(F.sum(size)).first()[0] or 1
         busy_tasks = min(shuffle_partitions(spark), self.total_bytes // _SMALLEST_BLOCK)
         self.count: int = max(ceil(self.total_bytes / block_bytes), busy_tasks)
-        self._docs = docs.withColumn(
-            "block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
-        )
+        self.relay = Relay.between(self.count, shuffle_partitions(spark), fan_out)
+        node = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
+        self._docs = docs.withColumn("node", node.cast("int"))
 
     def apply(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``function(documents)`` for each block."""
-        return self._docs.groupBy("block").applyInArrow(lambda docs: function(docs), schema)
+        return self.relay.at_nodes(self._docs, function, schema)
 
     def apply_with(
-        self, messages: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+        self, replies: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
-        """Call ``function(documents, its messages)`` for each block; messages name a ``block``."""
-        # New names for the columns, as the messages descend from the same table.
-        docs = self._docs.toDF(*self._docs.columns)
-        both = docs.groupBy("block").cogroup(messages.groupBy("block"))
-        return both.applyInArrow(lambda docs, received: function(docs, received), schema)
-
-
-def _bit_places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where rows of bits lie if each starts at a new byte: the rows' bytes, and all the bits."""
-    offsets = offsets_of((lengths + 7) // 8)
-    return offsets, ranges(8 * offsets[:-1], lengths)
+        """Call ``function(documents, its replies)`` for each block."""
+        return self.relay.at_nodes_with(self._docs, replies, function, schema)
 
 
 @dataclass(frozen=True)
@@ -68,21 +65,34 @@ class CountMin:
     """``depth`` rows of ``2 ** width_bits`` counters that stop counting at ``ceiling``."""
 
     width_bits: int
-    slice_bits: int
     ceiling: int
     depth: int = 2
 
+    # Cells travel as the gaps between them, whose upper parts compress to almost nothing.
+    columns = ("upper", "lower", "counters")
+
     @classmethod
     def for_words_of(cls, blocks: Blocks, ceiling: int) -> "CountMin":
-        """A row has a counter for each byte, some six for each word, in about a slice per block."""
-        width_bits = blocks.total_bytes.bit_length()
-        slice_bits = width_bits - max(blocks.count.bit_length() - 2, 0)
-        return cls(width_bits, min(slice_bits, 32), ceiling)
+        """A row has a counter for each byte, which is some six for each word."""
+        return cls(blocks.total_bytes.bit_length(), ceiling)
 
     @property
     def _counter(self) -> np.dtype:
         return np.min_scalar_type(self.ceiling)
 
+    @property
+    def _last_cell(self) -> int:
+        return (self.depth << self.width_bits) - 1
+
+    @property
+    def _upper(self) -> np.dtype:
+        return np.min_scalar_type(self._last_cell >> 16)
+
+    @property
+    def answer_type(self) -> np.dtype:
+        """An answer is a merged counter less 1, as the asker's own count is in it."""
+        return np.dtype(bool) if self.ceiling == 2 else self._counter
+
     def _cells(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each row, the keys' cells in ascending order, and the keys in that order."""
         for row in range(self.depth):
@@ -90,67 +100,61 @@ class CountMin:
             order = hash_order(keys)
             yield (keys[order] >> (64 - self.width_bits)) + (row << self.width_bits), order
 
-    def _parts(self, block: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-        """The sketch of one block: its non-zero counters, in a row for each slice."""
-        cells, counters = [], []
-        for row_cells, order in self._cells(keys):
-            heads = np.flatnonzero(run_heads(row_cells))
-            cells.append(row_cells[heads])
-            totals = Ragged(counts[order], np.append(heads, len(keys))).sums()
-            counters.append(np.minimum(totals, self.ceiling).astype(self._counter))
-        cells = np.concatenate(cells)
-        slices = cells >> self.slice_bits
-        heads = np.flatnonzero(run_heads(slices))
-        offsets = np.append(heads, len(cells))
-        cells &= (1 << self.slice_bits) - 1
-        return pa.table({
-            "slice": slices[heads].astype(np.int64),
-            "block": np.full(len(heads), block, np.int64),
-            # Kept apart, the upper halves of ascending cells compress to almost nothing.
-            "upper": Ragged((cells >> 16).astype(np.uint16), offsets).to_binary(),
-            "lower": Ragged(cells.astype(np.uint16), offsets).to_binary(),
-            "counters": Ragged(np.concatenate(counters), offsets).to_binary(),
-        })
-
-    def _merge(self, parts: pa.Table) -> pa.Table:
-        """Add up the parts of one slice, and answer each with the sums at its own cells."""
-        upper, lower = (Ragged.from_binary(parts[half], np.uint16) for half in ("upper", "lower"))
-        cells = upper.values.astype(np.int64) << 16 | lower.values
-        merged = np.zeros(1 << self.slice_bits, np.min_scalar_type(len(parts) * self.ceiling))
-        counters = Ragged.from_binary(parts["counters"], self._counter).values
-        np.add.at(merged, cells, counters.astype(merged.dtype))
-        sums = np.minimum(merged[cells], self.ceiling).astype(self._counter)
-        answers = Ragged(sums, lower.offsets)
-        if self.ceiling == 2:  # The asker's own count is in each sum, so a bit says the rest.
-            offsets, places = _bit_places(lower.lengths)
-            bits = np.zeros(8 * offsets[-1], np.uint8)
-            bits[places] = sums - 1
-            answers = Ragged(np.packbits(bits), offsets)
-        addresses = {name: parts[name] for name in ("slice", "block")}
-        return pa.table({**addresses, "size": lower.lengths, "counters": answers.to_binary()})
+    def _summed(self, cells: np.ndarray, counts: np.ndarray) -> Counters:
+        heads = np.flatnonzero(run_heads(cells))
+        totals = Ragged(counts, np.append(heads, len(cells))).sums()
+        return cells[heads], np.minimum(totals, self.ceiling).astype(self._counter)
+
+    def _sketch(self, keys: np.ndarray, counts: np.ndarray) -> Counters:
+        rows = (self._summed(cells, counts[order]) for cells, order in self._cells(keys))
+        return tuple(map(np.concatenate, zip(*rows)))
+
+    def shards(self, entries: Counters, count: int) -> np.ndarray:
+        return entries[0] // (self._last_cell // count + 1)
+
+    def pack(self, entries: Counters, offsets: np.ndarray) -> list[np.ndarray]:
+        cells, counters = entries
+        gaps = cells - np.roll(cells, 1)
+        gaps[offsets[:-1]] = cells[offsets[:-1]]
+        return [(gaps >> 16).astype(self._upper), gaps.astype(np.uint16), counters]
+
+    def combine(self, messages: pa.Table) -> tuple[Counters, Answer]:
+        upper, lower, counters = (
+            Ragged.from_binary(messages[name], dtype)
+            for name, dtype in zip(self.columns, (self._upper, np.uint16, self._counter))
+        )
+        reached = offsets_of(upper.values.astype(np.int64) << 16 | lower.values)
+        before = np.repeat(reached[lower.offsets[:-1]], lower.lengths)
+        cells = (reached[1:] - before).view(np.uint64)
+        order = hash_order(cells << 64 - self._last_cell.bit_length())
+        cells = cells[order]
+        merged = self._summed(cells, counters.values[order])
+
+        def answer(from_above: np.ndarray | None) -> np.ndarray:
+            known = merged[1] - 1 if from_above is None else from_above
+            answers = np.empty(len(order), self.answer_type)
+            answers[order] = known[np.cumsum(run_heads(cells)) - 1]
+            return answers
+
+        return merged, answer
 
     def count(
         self, blocks: Blocks, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
     ) -> DataFrame:
         """Count the 64-bit keys that ``keys_of(documents)`` gives, with weights, for each block.
 
-        Returns the messages from which :meth:`estimates` reads.
+        Returns the replies from which :meth:`estimates` reads.
         """
-        parts = blocks.apply(
-            lambda docs: self._parts(docs["block"][0].as_py(), *keys_of(docs)),
-            "slice bigint, block bigint, upper binary, lower binary, counters binary",
-        )
-        return parts.groupBy("slice").applyInArrow(
-            lambda table: self._merge(table),
-            "slice bigint, block bigint, size bigint, counters binary",
-        )
+        relay = blocks.relay
+
+        def ask(docs: pa.Table) -> pa.Table:
+            return relay.ask(self, self._sketch(*keys_of(docs)), docs["node"][0].as_py())
+
+        return relay.replies(self, blocks.apply(ask, message_schema(self)))
 
-    def estimates(self, keys: np.ndarray, messages: pa.Table) -> np.ndarray:
+    def estimates(self, keys: np.ndarray, replies: pa.Table) -> np.ndarray:
         """The corpus-wide counts of all keys that a block counted: too high at times, never low."""
-        messages = messages.sort_by("slice")
-        merged = Ragged.from_binary(messages["counters"], self._counter).values
-        if self.ceiling == 2:
-            merged = np.unpackbits(merged)[_bit_places(messages["size"].to_numpy())[1]] + 1
+        merged = read_answers(self, replies).astype(self._counter) + 1
         least = np.full(len(keys), self.ceiling, self._counter)
         for cells, order in self._cells(keys):
             heads = run_heads(cells)

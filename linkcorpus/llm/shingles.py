@@ -61,7 +61,7 @@ class _BlockShingles:
         shared = Ragged.from_lengths(
             self._tokens[wanted].view(np.int64), (sizes - n_unique) * may_link
         )
-        nodes = (self._docs["block"][0].as_py() << 32) + np.arange(count)
+        nodes = (self._docs["node"][0].as_py() << 32) + np.arange(count)
         digests, described = [None] * count, {}
         for row in np.flatnonzero(may_link).tolist():
             # A set with a token of its own equals no other.

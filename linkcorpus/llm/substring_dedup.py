@@ -7,31 +7,23 @@ Most windows of a corpus occur once, and shuffling them all would cost several t
    their full 128-bit fingerprint. An estimate is never too low, so no repeat is lost.
 3. Each block learns which of its windows start in an earlier document elsewhere, and cuts them.
 
-A block sends a window once, with its first document, so even the most frequent one stays small.
+A block sends a window once, with its first document, and the relay combines these on their way. So
+even a window that is in every block stays small.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from linkcorpus.llm.arrays import Ragged, covered, hash_order, offsets_of, run_heads
+from linkcorpus.llm.arrays import Ragged, covered, hash_order, run_heads
 from linkcorpus.llm.count_min import BLOCK_BYTES, Blocks, CountMin
+from linkcorpus.llm.relay import FAN_OUT, Answer, Relay, message_schema, read_answers
 from linkcorpus.llm.words import SPANS, Words
 
 _LAST_ID = np.iinfo(np.int64).max
 
-
-def _as_gaps(rising: Ragged) -> pa.BinaryArray:
-    """Rows of rising numbers as the steps between them, which a shuffle compresses far better."""
-    gaps, heads = np.diff(rising.values, prepend=0), rising.offsets[:-1][rising.lengths > 0]
-    gaps[heads] = rising.values[heads]
-    return Ragged(gaps.astype(np.uint32), rising.offsets).to_binary()
-
-
-def _from_gaps(column: pa.ChunkedArray) -> Ragged:
-    gaps = Ragged.from_binary(column, np.uint32)
-    totals = offsets_of(gaps.values)
-    return Ragged(totals[1:] - np.repeat(totals[gaps.offsets[:-1]], gaps.lengths), gaps.offsets)
+_Windows = list[np.ndarray]
+"""The major and minor halves of some fingerprints, and the first id that has each."""
 
 
 class _Groups:
@@ -50,14 +42,30 @@ class _Groups:
     def repeats(self, known: np.ndarray | None = None) -> np.ndarray:
         """Mark the windows after the first document of their group, and all of ``known`` groups."""
         groups = np.cumsum(self._heads) - 1
-        whole = np.zeros(len(self.major), bool)
-        if known is not None:
-            whole[known] = True
+        later = self._doc_ids > self.first_ids[groups]
         marks = np.empty(len(groups), bool)
-        marks[self._order] = whole[groups] | (self._doc_ids > self.first_ids[groups])
+        marks[self._order] = later if known is None else later | known[groups]
         return marks
 
 
+class _SeenEarlier:
+    """The question whether a window starts in an earlier document than the asker knows of."""
+
+    columns = ("major", "minor", "first_ids")
+    answer_type = np.dtype(bool)
+
+    def shards(self, entries: _Windows, count: int) -> np.ndarray:
+        return (entries[0] >> 32) * count >> 32
+
+    def pack(self, entries: _Windows, offsets: np.ndarray) -> list[np.ndarray]:
+        return entries
+
+    def combine(self, messages: pa.Table) -> tuple[_Windows, Answer]:
+        major, minor, ids = (Ragged.from_binary(messages[c], np.uint64) for c in self.columns)
+        groups = _Groups(major.values, minor.values, ids.values.view(np.int64))
+        return [groups.major, groups.minor, groups.first_ids], groups.repeats
+
+
 class _BlockWindows:
     """The windows of one block of documents."""
 
@@ -71,24 +79,18 @@ class _BlockWindows:
     def sketch_keys(self) -> tuple[np.ndarray, np.ndarray]:
         return self._groups.major, np.ones(len(self._groups.major), np.uint8)
 
-    def candidates(self, sketch: CountMin, counters: pa.Table, shard_count: int) -> pa.Table:
-        """The windows that another block may have, in a row for each range of fingerprints."""
+    def candidates(self, sketch: CountMin, counters: pa.Table, relay: Relay) -> pa.Table:
+        """Ask about the windows that another block may have, with a note of which they are."""
         groups = self._groups
-        chosen = np.flatnonzero(sketch.estimates(groups.major, counters) > 1)
-        shards = (groups.major[chosen] >> 32) * shard_count >> 32
-        heads = np.flatnonzero(run_heads(shards))
-        offsets = np.append(heads, len(chosen))
-        return pa.table({
-            "shard": shards[heads].astype(np.int64),
-            "block": np.full(len(heads), self._docs["block"][0].as_py(), np.int64),
-            "groups": _as_gaps(Ragged(chosen, offsets)),
-            "major": Ragged(groups.major[chosen], offsets).to_binary(),
-            "minor": Ragged(groups.minor[chosen], offsets).to_binary(),
-            "first_ids": Ragged(groups.first_ids[chosen], offsets).to_binary(),
-        })
-
-    def cut(self, seen_earlier: pa.Table) -> pa.Table:
-        known = _from_gaps(seen_earlier["groups"]).values
+        chosen = sketch.estimates(groups.major, counters) > 1
+        entries = [groups.major[chosen], groups.minor[chosen], groups.first_ids[chosen]]
+        node = self._docs["node"][0].as_py()
+        return relay.ask(_SeenEarlier(), entries, node, note=np.packbits(chosen).tobytes())
+
+    def cut(self, replies: pa.Table) -> pa.Table:
+        chosen = np.flatnonzero(np.unpackbits(Ragged.from_binary(replies["note"]).values))
+        known = np.zeros(len(self._groups.major), bool)
+        known[chosen] = read_answers(_SeenEarlier(), replies)
         starts = self._firsts[self._groups.repeats(known)]
         removed = covered(starts, starts + self._width, len(self._words))
         return pa.table({
@@ -100,19 +102,8 @@ class _BlockWindows:
         })
 
 
-def _seen_earlier(candidates: pa.Table) -> pa.Table:
-    """Tell each block which of its candidates start in an earlier document of another block."""
-    major, minor = (Ragged.from_binary(candidates[c], np.uint64).values for c in ("major", "minor"))
-    first_ids = Ragged.from_binary(candidates["first_ids"], np.int64).values
-    # The major halves of one shard begin alike, so the minor ones sort faster.
-    later = _Groups(minor, major, first_ids).repeats()
-    groups = _from_gaps(candidates["groups"]).keep(later)
-    answers = pa.table({"block": candidates["block"], "groups": _as_gaps(groups)})
-    return answers.filter(groups.lengths > 0)
-
-
 def remove_repeated_passages(
-    docs: DataFrame, window_words: int = 13, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, window_words: int = 13, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Remove each word in a window that also occurs in a document with a smaller ``doc_id``.
 
@@ -122,12 +113,12 @@ def remove_repeated_passages(
 
     Null, empty and short texts stay as they are, as do repeats within one document or between rows
     of one id. A null id counts as the largest. Other columns are ignored. A task needs some fifty
-    times ``block_bytes`` of memory; larger blocks mean fewer and fuller messages.
+    times ``block_bytes`` of memory, and a block writes to at most ``fan_out`` others at a time.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    blocks = Blocks(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), block_bytes)
-    sketch, shard_count = CountMin.for_words_of(blocks, ceiling=2), blocks.count
+    blocks = Blocks(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), block_bytes, fan_out)
+    sketch, relay = CountMin.for_words_of(blocks, ceiling=2), blocks.relay
 
     def windows(block: pa.Table) -> _BlockWindows:
         return _BlockWindows(block, window_words)
@@ -135,14 +126,11 @@ def remove_repeated_passages(
     counters = sketch.count(blocks, lambda block: windows(block).sketch_keys())
     candidates = blocks.apply_with(
         counters,
-        lambda block, merged: windows(block).candidates(sketch, merged, shard_count),
-        "shard bigint, block bigint, groups binary, major binary, minor binary, first_ids binary",
-    )
-    verdicts = candidates.groupBy("shard").applyInArrow(
-        _seen_earlier, "block bigint, groups binary"
+        lambda block, merged: windows(block).candidates(sketch, merged, relay),
+        message_schema(_SeenEarlier()),
     )
     return blocks.apply_with(
-        verdicts,
-        lambda block, seen_earlier: windows(block).cut(seen_earlier),
+        relay.replies(_SeenEarlier(), candidates),
+        lambda block, replies: windows(block).cut(replies),
         f"doc_id bigint, text string, n_words bigint, n_removed bigint, removed {SPANS}",
     )

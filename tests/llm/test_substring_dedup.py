@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from linkcorpus.llm.count_min import Blocks, CountMin
+from linkcorpus.llm.count_min import BLOCK_BYTES, Blocks, CountMin
+from linkcorpus.llm.relay import Relay
 from linkcorpus.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import ODD_ROWS, documents, id_order, prose, words_of
 from tests.support.comparing import assert_same_rows
@@ -28,8 +29,8 @@ def expected_cuts(rows, width):
         yield doc_id, kept, len(words), len(gone), sorted(gone)
 
 
-@pytest.mark.parametrize("width", [1, 4, 13])
-def test_exactly_the_windows_of_earlier_documents_go(spark, width):
+@pytest.mark.parametrize(("width", "fan_out"), [(1, 512), (4, 512), (13, 512), (4, 3), (13, 4)])
+def test_exactly_the_windows_of_earlier_documents_go(spark, width, fan_out):
     rng = random.Random(width)
     passages = [prose(n, length) for n, length in enumerate([3, 12, 13, 14, 60])]
     rows = [
@@ -38,11 +39,10 @@ def test_exactly_the_windows_of_earlier_documents_go(spark, width):
     ]
     rows += [(500 + n, passages[-1]) for n in range(200)] + ODD_ROWS
     docs = documents(spark, rows, "block", "n_words", "removed")
+    cut = remove_repeated_passages(docs, width, 9000, fan_out)
     found = [
         (doc_id, words_of(text), n_words, n_removed, [n for span in spans for n in range(*span)])
-        for doc_id, text, n_words, n_removed, spans in remove_repeated_passages(
-            docs, width, 9000
-        ).collect()
+        for doc_id, text, n_words, n_removed, spans in cut.collect()
     ]
     assert_same_rows(found, expected_cuts(rows, width))
 
@@ -60,12 +60,14 @@ def test_no_documents_and_no_windows(spark):
     assert_same_rows(remove_repeated_passages(documents(spark, [(1, None)])), [(1, None, 0, 0, [])])
 
 
-@pytest.mark.parametrize(("width_bits", "least_exact"), [(6, 0), (16, 0.98)])
-def test_merged_sketches_never_underestimate(spark, width_bits, least_exact):
+@pytest.mark.parametrize(
+    ("width_bits", "fan_out", "least_exact"), [(6, 512, 0), (16, 512, 0.98), (47, 3, 1)]
+)
+def test_merged_sketches_never_underestimate(spark, width_bits, fan_out, least_exact):
     rng = random.Random(0)
     keys = [int(rng.paretovariate(0.2)) % 10**9 for _ in range(5000)]
-    blocks = Blocks(documents(spark, [(n, str(key)) for n, key in enumerate(keys)]), 20_000)
-    sketch = CountMin(width_bits, slice_bits=width_bits - 2, ceiling=300)
+    blocks = Blocks(documents(spark, enumerate(map(str, keys))), 20_000, fan_out)
+    sketch = CountMin(width_bits, ceiling=300)
 
     def keys_of(docs):
         return np.unique(docs["text"].cast(pa.uint64()), return_counts=True)
@@ -83,3 +85,21 @@ def test_merged_sketches_never_underestimate(spark, width_bits, least_exact):
     assert len(set(found)) == len(true)
     assert all(count >= true[key] for key, count in found)
     assert np.mean([count == true[key] for key, count in found]) >= least_exact
+
+
+def test_twice_the_blocks_send_about_twice_the_messages(spark):
+    def keys_of(docs):
+        return np.arange(2000, dtype=np.uint64), np.ones(2000, np.uint8)
+
+    def messages(block_count):
+        docs = documents(spark, [(n, "x" * 68) for n in range(20 * block_count)])
+        blocks = Blocks(docs, block_bytes=2000, fan_out=8)
+        assert (blocks.count, blocks.relay.levels) == (block_count, 3)
+        return CountMin(width_bits=20, ceiling=2).count(blocks, keys_of).count()
+
+    assert (messages(108), messages(216)) == (108 * 5, 216 * 6)
+
+
+def test_a_hundred_terabytes_take_three_levels_and_tasks_of_the_usual_size():
+    relay = Relay.between(10**14 // BLOCK_BYTES, least_tasks=200)
+    assert relay.levels == 3 and relay.fan <= 512 and 10**14 / relay.tasks < 128 << 20
