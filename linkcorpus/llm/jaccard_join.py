@@ -6,12 +6,17 @@ whose overlap cannot suffice, and the pairs that survive are verified on the set
 One tree over a whole corpus would fit no task, and in so many dimensions it would prune little. So
 the points are first dealt into *cells*, one for each rare token that similar sets must share, and
 large cells into *tiles* of bounded size. Trees are built over the tiles. No pair is lost that way.
+
+Groups need no more links than connect them. So the members of crowded cells first meet a few
+*hubs*, and only pairs that these leave in different components are searched in full.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from math import isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +30,14 @@ from linkcorpus.llm.rows import SALTS, join_salted, keep_documents, salted
 from linkcorpus.llm.rtree import CountVectorTree
 from linkcorpus.llm.shingles import shingle_sets
 from linkcorpus.llm.tasks import map_batches
-from linkcorpus.runtime.scratch import materialize
+from linkcorpus.runtime.scratch import ScratchTable, materialize
+from linkcorpus.runtime.sizes import shuffle_partitions
+from linkcorpus.runtime.skew import rows_for
+
+_SMALLEST_TILE_SIDE = 32
+_TILES_PER_TASK = 8
+_MORE_HUBS = 4
+_PAIRS_PER_POINT = 8
 
 
 @dataclass(frozen=True)
@@ -35,8 +47,8 @@ class JaccardSettings:
     Words lie between ASCII white space, with A-Z in lower case. A document's set holds its distinct
     runs of ``shingle_words`` words, or all its words as one if it has fewer. Two documents link if
     their intersection is at least ``threshold`` of their union. The rest changes only the cost:
-    the ``groups`` of a count vector, the sets on each side of a tile, the size from which a cell
-    is a crowd, and the text that a task shingles at once.
+    the ``groups`` of a count vector, the most sets on each side of a tile, the sets per hub from
+    which a cell is a crowd, and the text that a task shingles at once.
     """
 
     shingle_words: int = 5
@@ -85,7 +97,20 @@ def _search_tiles(
             yield pa.record_batch({"src": np.minimum(one, other), "dst": np.maximum(one, other)})
 
 
-class _Join:
+class _Cells(NamedTuple):
+    """Stored cells, and the ``pairs`` in them that differ in label.
+
+    Of those, ``crowded_pairs`` lie in ``crowds``, whose members outside the core are ``outsiders``.
+    """
+
+    rows: DataFrame
+    crowds: DataFrame
+    pairs: float
+    crowded_pairs: float
+    outsiders: int
+
+
+class SimilarityJoin:
     """The stored sets of some documents, a point for each distinct set, and searches on them."""
 
     def __init__(self, docs: DataFrame, settings: JaccardSettings) -> None:
@@ -100,7 +125,11 @@ class _Join:
             F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, key)) AS first"),
             F.expr(SALTS),
         )
-        self.points = materialize(distinct.select("*", "point.*").drop("point"), "points")
+        table = ScratchTable("points")
+        self.points = table.save(distinct.select("*", "point.*").drop("point"), size=F.count("*"))
+        self._point_count: int = table.metrics["size"]
+        self.verified_pairs = 0
+        """How many pairs all searches so far have had to compare set by set."""
 
     @staticmethod
     def _postings(points: DataFrame) -> DataFrame:
@@ -111,36 +140,30 @@ class _Join:
         """Search the tiles that ``members`` lays out, and verify the pairs that the trees leave."""
         placed = members.join(self.points.select("node", "n_shingles", "counts"), "node")
         tiles = placed.repartition("tile").sortWithinPartitions("tile")
-        pairs = map_batches(
-            tiles, partial(_search_tiles, self._threshold), "src bigint, dst bigint"
-        ).distinct()
-        described = self.sets.where("counts IS NOT NULL")
+        found = map_batches(tiles, partial(_search_tiles, self._threshold), "src long, dst long")
+        pairs = materialize(found.distinct(), "pairs")
+        ends = materialize(pairs.selectExpr("explode(array(src, dst)) AS node").distinct(), "ends")
+        described = rows_for(self.sets.where("counts IS NOT NULL"), ends, "node")
         # Both sides come straight from a shuffle, so Spark splits the partition of a busy hub.
         for end in ("src", "dst"):
-            end_sets = described.selectExpr(
-                f"node AS {end}", f"(n_shingles, novelty, shared) AS {end}_set"
-            )
+            end_sets = described.selectExpr(f"node AS {end}", f"(n_shingles, shared) AS {end}_set")
             pairs = pairs.join(end_sets.hint("merge"), end)
-        part, whole = self._threshold.as_integer_ratio()
-        return materialize(
-            pairs.withColumn(
-                "n_common",
-                F.size(F.array_intersect("src_set.shared", "dst_set.shared")).cast("bigint"),
-            )
-            .withColumn("n_both", F.expr("src_set.n_shingles + dst_set.n_shingles"))
-            .where(f"{whole + part} * n_common >= {part} * n_both")
-            .selectExpr(
+        table = ScratchTable("verified-pairs")
+        verified = table.save(
+            pairs.selectExpr(
                 "src",
                 "dst",
-                "n_common",
-                "n_both - n_common AS n_union",
-                "src_set.novelty AS src_novelty",
-                "dst_set.novelty AS dst_novelty",
+                "bigint(size(array_intersect(src_set.shared, dst_set.shared))) AS n_common",
+                "src_set.n_shingles + dst_set.n_shingles AS n_both",
             ),
-            "links",
+            size=F.count("*"),
         )
+        self.verified_pairs += table.metrics["size"]
+        part, whole = self._threshold.as_integer_ratio()
+        measured = verified.selectExpr("src", "dst", "n_common", "n_both - n_common AS n_union")
+        return measured.where(f"{whole} * n_common >= {part} * n_union")
 
-    def hub_links(self) -> DataFrame:
+    def _first_hub_links(self) -> DataFrame:
         """Link the members of each crowded cell to its least novel one, where they are similar.
 
         That connects a family of near copies with about one comparison each instead of all pairs.
@@ -152,16 +175,14 @@ class _Join:
             F.expr(SALTS),
         )
         members = join_salted(postings, crowds.where("crowded"), "token").selectExpr(
-            # A hub's tiles are bounded by the blocks that its members come from.
-            "xxhash64(hub, shiftright(node, 32)) AS tile",
+            f"xxhash64(hub, node div {_SMALLEST_TILE_SIDE**2}) AS tile",
             "stack(2, hub, true, false, node, false, true) AS (node, in_tree, is_probe)",
         )
         return self._links(members.distinct().withColumn("label", F.col("node")))
 
-    def links_between(self, points: DataFrame) -> DataFrame:
-        """All links between points that differ in ``label``."""
-        postings = self._postings(points)
-        by_label = postings.groupBy("token", "label").agg(
+    def _cells(self, points: DataFrame, hubs: int = 1) -> _Cells:
+        """The cells whose points differ in ``label``. The most frequent label is the ``core``."""
+        by_label = self._postings(points).groupBy("token", "label").agg(
             F.expr("count(*) AS total"),
             F.expr("count_if(indexed) AS total_indexed"),
             *(F.expr(f"bit_xor(xxhash64({seed}, node, indexed)) AS sum{seed}") for seed in (0, 1)),
@@ -181,42 +202,90 @@ class _Join:
             .agg(F.expr("min_by((token, total, total_indexed, core, salts), token) AS cell"))
             .select("cell.*")
         )
-        return self._links(self._tiles(join_salted(postings, cells, "token")))
+        table, crowded = ScratchTable("cells"), f"total >= {self._settings.crowd_sets * hubs}"
+        outsiders = f"IF({crowded}, total - core.total, 0)"
+        cells = table.save(
+            cells,
+            pairs=F.expr("nvl(sum(double(total) * (total - core.total)), 0)"),
+            crowded_pairs=F.expr(f"nvl(sum(double(total) * {outsiders}), 0)"),
+            outsiders=F.expr(f"nvl(sum({outsiders}), 0)"),
+        )
+        return _Cells(cells, cells.where(crowded), **table.metrics)
 
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        """Place the members of each cell in tiles, in the tree, as a probe or both.
+    def _search(self, points: DataFrame, cells: DataFrame, roles: str, pairs: float) -> DataFrame:
+        """Place the members of each cell in grids of tree parts by probe parts, and search those.
 
-        A small cell is one tile. A large one is two grids of tree parts by probe parts, which leave
-        out the pairs within its most frequent label, the core: a tree of the others probed by all,
-        and a tree of the core probed by the others.
+        ``roles`` generates a member's rows: whether one applies, its grid, whether it is in the
+        tree and whether a probe, and the sizes of its own and the other side. Parts are no longer
+        than the other side, and give each task several tiles of the expected ``pairs``.
+        """
+        tile_pairs = int(pairs / _TILES_PER_TASK / shuffle_partitions(points.sparkSession))
+        longest = min(max(isqrt(tile_pairs), _SMALLEST_TILE_SIDE), self._settings.tile_sets)
+
+        def parts(side: str, across: str) -> str:
+            return f"ceil({side} / least(greatest({across}, {_SMALLEST_TILE_SIDE}), {longest}))"
+
+        role = f"{roles} AS (applies, grid, in_tree, is_probe, own_side, other_side)"
+        own = f"pmod(xxhash64(node, token), {parts('own_side', 'other_side')}) AS own"
+        other = f"explode(sequence(0L, {parts('other_side', 'own_side')} - 1)) AS other"
+        tile = "xxhash64(token, grid, if(is_probe, array(other, own), array(own, other))) AS tile"
+        return self._links(
+            join_salted(self._postings(points), cells, "token")
+            .selectExpr("*", f"total > {longest} AS large", "label = core.label AS in_core")
+            .selectExpr("token", "node", "label", role)
+            .where("applies AND other_side > 0")
+            .selectExpr("*", own, other)
+            .selectExpr(tile, "node", "label", "in_tree", "is_probe")
+        )
+
+    def _hub_links(self, points: DataFrame, cells: _Cells, hubs: int) -> DataFrame:
+        """The links of each crowd's members outside its core to about ``hubs`` picked by hash."""
+        is_hub = f"pmod(xxhash64({hubs}, node, token), total) < {hubs}"
+        roles = f"""stack(2,
+            {is_hub},    0, true,  false, {hubs}L, total - core.total,
+            NOT in_core, 0, false, true,  total - core.total, {hubs}L)"""
+        return self._search(points, cells.crowds, roles, hubs * cells.outsiders)
+
+    def _links_between(self, points: DataFrame, cells: _Cells) -> DataFrame:
+        """All links between points that differ in ``label``.
+
+        A small cell is one tile. A large one is two grids, which leave out the pairs within its
+        core: a tree of the others probed by all, and a tree of the core probed by the others.
         """
-        size = self._settings.tile_sets
         rest, rest_indexed = "total - core.total", "total_indexed - core.total_indexed"
         roles = f"""stack(5,
             NOT large,                         0, indexed, true,  1L, 1L,
             large AND indexed AND NOT in_core, 1, true,    false, {rest_indexed}, total,
             large,                             1, false,   true,  total, {rest_indexed},
             large AND indexed AND in_core,     2, true,    false, core.total_indexed, {rest},
-            large AND NOT in_core,             2, false,   true,  {rest}, core.total_indexed
-        ) AS (applies, grid, in_tree, is_probe, own_side, other_side)"""
-        return (
-            members.selectExpr("*", f"total > {size} AS large", "label = core.label AS in_core")
-            .selectExpr("token", "node", "label", roles)
-            .where("applies AND other_side > 0")
-            .withColumn("own", F.expr(f"pmod(xxhash64(node, token), ceil(own_side / {size}))"))
-            .withColumn("other", F.expr(f"explode(sequence(0L, ceil(other_side / {size}) - 1))"))
-            .withColumn(
-                "tile",
-                F.expr("xxhash64(token, grid, if(is_probe, array(other, own), array(own, other)))"),
-            )
-            .select("tile", "node", "label", "in_tree", "is_probe")
-        )
+            large AND NOT in_core,             2, false,   true,  {rest}, core.total_indexed)"""
+        return self._search(points, cells.rows, roles, cells.pairs)
 
-    def labelled(self, labels: DataFrame) -> DataFrame:
-        """The points with the ``label`` of their ``node``, or the node itself if it has none."""
-        return self.points.join(labels, "node", "left").withColumn(
-            "label", F.coalesce("label", "node")
-        )
+    def all_links(self) -> DataFrame:
+        """Every link between two points, as ``src, dst, n_common, n_union``."""
+        points = self.points.withColumn("label", F.col("node"))
+        return self._links_between(points, self._cells(points))
+
+    def _labelled(self, links: DataFrame) -> DataFrame:
+        labels = component_labels(links.select("src", "dst")).withColumnRenamed("id", "node")
+        points = self.points.join(labels, "node", "left")
+        return points.withColumn("label", F.coalesce("label", "node"))
+
+    def components(self) -> DataFrame:
+        """The points, with a ``label`` that exactly those share which links connect.
+
+        Crowds meet ever more hubs, until a full search between the components so far would have few
+        pairs to verify for each point. The latest hubs, being a sample, tell what share that is.
+        """
+        links, hubs, surviving_share = self._first_hub_links(), 1, 1.0
+        while True:
+            points, hubs = self._labelled(links), hubs * _MORE_HUBS
+            cells = self._cells(points, hubs)
+            if cells.crowded_pairs * surviving_share <= _PAIRS_PER_POINT * self._point_count:
+                return self._labelled(links.union(self._links_between(points, cells)))
+            before = self.verified_pairs
+            links = links.union(self._hub_links(points, cells, hubs))
+            surviving_share = (self.verified_pairs - before + 1) / (hubs * cells.outsiders)
 
 
 def similar_pairs(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
@@ -226,8 +295,8 @@ def similar_pairs(docs: DataFrame, settings: JaccardSettings = JaccardSettings()
     links as pairs; :func:`near_duplicate_groups` finds the families without listing them, and
     says what becomes of odd rows.
     """
-    join = _Join(docs, settings)
-    links = join.links_between(join.points.withColumn("label", F.col("node")))
+    join = SimilarityJoin(docs, settings)
+    links = join.all_links()
     for end in ("src", "dst"):
         links = links.join(join.points.selectExpr(f"node AS {end}", f"first AS {end}_first"), end)
     return links.selectExpr(
@@ -240,19 +309,8 @@ def similar_pairs(docs: DataFrame, settings: JaccardSettings = JaccardSettings()
 
 def _leaders(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     """Each row's ``key``, ``doc_id`` and ``n_shingles``, and the ``leader`` of its component."""
-    join = _Join(docs, settings)
-    hub_links = join.hub_links()
-    # Sets with one hub are connected already, so only links between hubs' families can add more.
-    ends = [f"({end}_novelty AS novelty, {end} AS hub)" for end in ("src", "dst")]
-    families = (
-        hub_links.selectExpr("*", "explode(array(src, dst)) AS node")
-        .groupBy("node")
-        .agg(F.expr(f"min(least({', '.join(ends)})).hub AS label"))
-    )
-    links = hub_links.union(join.links_between(join.labelled(families)))
-    components = component_labels(links.select("src", "dst")).withColumnRenamed("id", "node")
-
-    points = salted(join.labelled(components).withColumnRenamed("salts", "set_salts"), "node")
+    join = SimilarityJoin(docs, settings)
+    points = salted(join.components().withColumnRenamed("salts", "set_salts"), "node")
     leaders = points.groupBy("label").agg(F.expr("min(first) AS leader"), F.expr(SALTS))
     led = join_salted(points, leaders, "label").selectExpr("digest", "leader", "set_salts AS salts")
     rows = ["key", "doc_id", "n_shingles"]

@@ -7,7 +7,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from linkcorpus.llm.jaccard_join import JaccardSettings, near_duplicate_groups, similar_pairs
+from linkcorpus.llm.jaccard_join import (
+    JaccardSettings,
+    SimilarityJoin,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from linkcorpus.llm.rtree import CountVectorTree
 from tests.llm.support import ODD_ROWS, ascii_lower, documents, id_order, prose, words_of
 from tests.support.comparing import assert_same_rows
@@ -78,6 +83,32 @@ def test_groups_are_those_of_all_pairs(spark, settings):
     assert_same_rows(found, expected_groups(rows, settings))
 
 
+def filled_templates(count, values):
+    """Texts of 300 words that differ only in eight slots. They link if three slots agree."""
+    rng = random.Random(count)
+    for doc_id in range(count):
+        words = (f"v{n}.{rng.randrange(values)}" if n % 38 == 9 else f"t{n}" for n in range(300))
+        yield doc_id, " ".join(words)
+
+
+def test_twice_the_family_costs_about_twice_the_comparisons(spark):
+    def verified_pairs(count):
+        docs = documents(spark, filled_templates(count, values=10))
+        join = SimilarityJoin(docs, JaccardSettings(3, 0.9))
+        assert join.components().select("label").distinct().count() == 1
+        return join.verified_pairs
+
+    smaller, larger = verified_pairs(1000), verified_pairs(2000)
+    assert larger <= 2.5 * smaller and larger <= 30 * 2000
+
+
+def test_what_hubs_leave_apart_is_still_searched_in_full(spark):
+    rows, settings = [*filled_templates(500, values=25)], JaccardSettings(3, 0.9, crowd_sets=2)
+    expected = list(expected_groups(rows, settings))
+    assert 20 < len({row[2] for row in expected}) < 400
+    assert_same_rows(near_duplicate_groups(documents(spark, rows), settings), expected)
+
+
 def test_no_link_between_different_sets_is_lost(spark):
     rows = families(2)
     least = {shingles(text, 2): doc_id for doc_id, text in sorted(rows, reverse=True)}
