@@ -1,8 +1,8 @@
 """Replace personal data and secrets by surrogates that keep a corpus coherent.
 
 One entity gets one surrogate in all documents and spellings, and no two entities get the same. A
-surrogate is never a value that really occurs in the corpus. Only documents that mention something
-are stored and shuffled; the others are read a second time instead.
+surrogate is never a value that really occurs in the corpus. The texts are searched once, only the
+spans are stored, and those are joined back to the documents to rewrite them.
 """
 
 from functools import partial, reduce
@@ -12,23 +12,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkcorpus.llm.pii_detection import find_mentions
-from linkcorpus.llm.rows import unused_name
+from linkcorpus.functions.sql import identifier
+from linkcorpus.llm.name_candidates import NAME_KINDS, other_mentions
+from linkcorpus.llm.pii_detection import apart, find_personal_data
+from linkcorpus.llm.pii_patterns import Mention
+from linkcorpus.llm.rows import document_key, unused_name
 from linkcorpus.llm.surrogates import dress, invent
 from linkcorpus.llm.tasks import with_computed
 from linkcorpus.runtime.scratch import ScratchTable, materialize
-from linkcorpus.runtime.skew import skew_join
+from linkcorpus.runtime.skew import HotKeys, skew_join
 
 _SPAN = [("start", pa.int32()), ("stop", pa.int32()), ("kind", pa.string())]
-_MENTIONS = "array<struct<start: int, stop: int, kind: string, value: string>>"
 _REPLACED = "array<struct<start: int, stop: int, kind: string>>"
 
 
-def _detect(texts: pa.Array) -> dict:
-    mention = pa.struct([*_SPAN, ("value", pa.string())])
-    return {"replaced": pa.array(find_mentions(texts), pa.list_(mention))}
-
-
 def _propose(key: bytes, attempt: int, values: pa.Array, kinds: pa.Array) -> dict:
     entities = zip(kinds.to_pylist(), values.to_pylist())
     return {"surrogate": pa.array([invent(key, kind, value, attempt) for kind, value in entities])}
@@ -59,54 +56,51 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         taken = taken.union(settled[-1].select("surrogate"))
 
 
-def _rewrite(texts: pa.Array, replacements: pa.Array) -> dict:
-    new_texts, new_spans = [], []
-    for text, mentions in zip(texts.to_pylist(), replacements.to_pylist()):
-        parts, spans, done, shift = [], [], 0, 0
-        for start, stop, kind, surrogate in map(dict.values, mentions):
-            written = dress(surrogate, kind, text[start:stop])
-            parts += [text[done:start], written]
-            spans.append((start + shift, start + shift + len(written), kind))
-            done, shift = stop, shift + len(written) - (stop - start)
-        new_texts.append("".join(parts) + text[done:])
-        new_spans.append(spans)
+def _rewritten(text: str, found: list[dict]) -> tuple[str, list[tuple]]:
+    surrogates = {(row["kind"], row["value"]): row.pop("surrogate") for row in found}
+    names = {value: kind for kind, value in surrogates if kind in NAME_KINDS}
+    mentions = apart([*(Mention(**row) for row in found), *other_mentions(text, names)])
+    parts, spans, done, shift = [], [], 0, 0
+    for start, stop, kind, value in mentions:
+        written = dress(surrogates[kind, value], kind, text[start:stop])
+        parts += [text[done:start], written]
+        spans.append((start + shift, start + shift + len(written), kind))
+        done, shift = stop, shift + len(written) - (stop - start)
+    return "".join(parts) + text[done:], spans
+
+
+def _rewrite(texts: pa.Array, mentions: pa.Array) -> dict:
+    rows = zip(texts.to_pylist(), mentions.to_pylist())
+    new_texts, spans = zip(*(_rewritten(*row) if row[1] else (row[0], []) for row in rows))
     return {
-        "text": pa.array(new_texts), "replaced": pa.array(new_spans, pa.list_(pa.struct(_SPAN)))
+        "text": pa.array(new_texts, pa.string()),
+        "replaced": pa.array(spans, pa.list_(pa.struct(_SPAN))),
     }
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Rewrite ``text`` with surrogates, and add ``replaced``: their kinds and spans in it.
 
-    Finds e-mail and IP addresses, phone, card, bank account and social security numbers, access
-    tokens, and names that follow a title or "my name is" or begin with a common given name, with
-    their other mentions in the text. Surrogates have valid check digits and follow from the secret
-    ``key``; only where two collide do they depend on the rest of the corpus.
+    Finds e-mail, street and IP addresses; phone, card, bank account and social security numbers;
+    passwords, tokens and private keys; and people's names, with other mentions of their parts in
+    the same text. Surrogates have valid check digits and follow from the secret ``key``; only
+    collisions and the votes on a name make them depend on the rest of the corpus.
 
     Null, empty and clean texts stay as they are, with no spans. Every row is kept, whatever its id.
     A column ``replaced`` is overwritten, and others pass through.
     """
     if not key:
         raise ValueError("the key must not be empty")
-    row = unused_name(docs, "row_number")
-    detected = with_computed(docs, ["text"], _detect, f"replaced {_MENTIONS}")
-    # Numbered as they are stored, so that every later reader sees the same numbers.
-    flagged = detected.where("size(replaced) > 0").withColumn(row, F.monotonically_increasing_id())
-    flagged = materialize(flagged, "personal-data")
-
-    mentions = flagged.select(row, F.inline("replaced"))
-    surrogates = assign_surrogates(mentions, key).withColumnRenamed("kind", "surrogate_kind")
-    replacements = (
-        skew_join(mentions, surrogates, "value")
-        .where("kind = surrogate_kind")
-        .groupBy(row)
-        .agg(F.expr("array_sort(collect_list((start, stop, kind, surrogate))) AS replaced"))
-    )
-    rewritten = with_computed(
-        flagged.drop("replaced").join(replacements, row).drop(row),
-        ["text", "replaced"],
-        _rewrite,
-        f"text string, replaced {_REPLACED}",
+    mentions = find_personal_data(docs)
+    row, found = unused_name(docs, "document_key"), unused_name(docs, "mentions")
+    replacements = materialize(
+        HotKeys(mentions, "kind", "value")
+        .join(mentions, assign_surrogates(mentions, key))
+        .groupBy(F.col("key").alias(row))
+        .agg(F.expr("collect_list((start, stop, kind, value, surrogate))").alias(found)),
+        "replacements",
     )
-    clean = detected.where("size(replaced) = 0").withColumn("replaced", F.array().cast(_REPLACED))
-    return clean.unionByName(rewritten)
+    placed = skew_join(docs.withColumn(row, document_key()), replacements, row, "left")
+    schema = f"text string, replaced {_REPLACED}"
+    kept = map(identifier, docs.drop("replaced").columns)
+    return with_computed(placed, ["text", found], _rewrite, schema).select(*kept, "replaced")

@@ -1,159 +1,138 @@
-"""Find personal data and secrets in a text, and say which mentions mean the same thing."""
+"""Find all personal data of a corpus, and say which mentions mean the same thing.
 
-import ipaddress
-from collections.abc import Iterator
-from typing import NamedTuple
+One pass over the texts stores the spans that patterns find and the candidates for names. The corpus
+as a whole then decides about the names: a candidate scores its best surroundings in any document,
+plus a little for each word that is seldom written in lower case, less for each that mostly is. So a
+person who has a title in one document is known without it in all others.
+"""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-
-FEMALE, MALE, SURNAME = "female_name", "male_name", "surname"
-NAME_KINDS = (FEMALE, MALE, SURNAME)
-NUMBER_KINDS = ("card", "iban", "phone", "ssn")
-
-# Common given names in Latin, Cyrillic and Greek script.
-_GIVEN_NAMES = {
-    FEMALE: """
-        Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Fatima Hannah Isabel
-        Jane Jennifer Jessica Julia Karen Katharina Laura Linda Lisa Lucía Margaret Maria Marie Mary
-        María Monika Nathalie Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan Ursula
-        Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна
-        Ελένη Μαρία Σοφία""",
-    MALE: """
-        Ahmed Andreas Andrew Antonio Carlos Charles Daniel David François George Hans Jacques James
-        Javier John Joseph José Juan Jürgen Klaus Luis Manuel Matthew Michael Michel Miguel Mohammed
-        Nicolas Paul Peter Philippe Pierre Richard Robert Stefan Thomas William Wolfgang
-        Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей
-        Γιάννης Γιώργος Νίκος""",
-}
-# Forms of address, by the gender that they imply.
-_TITLES = {
-    FEMALE: "Mrs Ms Miss Frau Madame Mme Señora Sra Госпожа госпожа",
-    MALE: "Mr Herr Herrn Monsieur Señor Sr Господин господин",
-    SURNAME: "Dr Prof",
-}
-# What people say before their own name, and the particles that can lead a surname.
-_INTRODUCTION = "[Mm]y name is|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Мм]еня зовут"
-_PARTICLE = "da|de|del|den|der|di|du|la|van|von"
-
-_GIVEN = {name.lower(): kind for kind, names in _GIVEN_NAMES.items() for name in names.split()}
-_TITLE = {title: kind for kind, titles in _TITLES.items() for title in titles.split()}
-
-_GIVEN_FORMS = "|".join(form for name in _GIVEN for form in (name.title(), name.upper()))
-_CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{L}{1,30}+(?:-\p{Lu}\p{L}{1,30}+)?\b"
-_TITLE_FORMS = "|".join(_TITLE)
-_ANNOUNCED = rf"(?:(?P<title>{_TITLE_FORMS})\.? ){{1,3}}|(?:{_INTRODUCTION}) "
-_NAME_PART = rf"(?!(?:{_TITLE_FORMS})\b){_CAPITALISED}"
-_FULL_NAME = regex.compile(
-    rf"\b(?:(?:{_ANNOUNCED})(?:(?P<given>{_NAME_PART}) )?|(?P<given>{_GIVEN_FORMS}) )"
-    rf"(?:\p{{Lu}}\. ?){{0,3}}(?:(?:{_PARTICLE}) ){{0,2}}"
-    rf"(?P<surname>{_NAME_PART})(?: (?P<surname>{_NAME_PART}))?"
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkcorpus.llm.name_candidates import (
+    ENOUGH,
+    FEMALE,
+    GIVEN,
+    MALE,
+    NAME_SEARCHES,
+    SURNAME,
+    Candidate,
 )
-_ANY_NAME = regex.compile(rf"\b{_CAPITALISED}")
-# The endings of Russian surnames and patronymics, which show gender and are left in the text.
-_GENDERED_ENDING = regex.compile(r"(?<=..)(?:ова?|ева?|ина?|ский|ская|[ое]вич|[ое]вна)$")
-
-_STRUCTURED = regex.compile(
-    r"""(?<![\w.+-])(?P<email>\w[\w.+-]{0,63}+@(?:[\w-]{1,63}+\.){1,8}\p{L}{2,24})
-    | (?i:token|secret|passw(?:or)?d|api[_-]?key)["']?\ {0,3}[=:]\ {0,3}["']?
-      (?P<secret>[\w/+-]{8,}+)
-    | \b(?:AKIA|gh[pousr]_|xox[bp]-|sk[-_](?:live_)?)(?P<secret>[A-Za-z0-9_-]{16,}+)
-    | \b(?P<iban>[A-Z]{2}[0-9]{2}(?:\ ?[A-Z0-9]{4}){3,7}(?:\ ?[0-9]{1,3})?)\b
-    | (?<![\w.])(?P<ipv4>(?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\w|\.[0-9])
-    | (?<![\w:])(?P<ipv6>(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4})(?![\w:])
-    | (?<![\w-])(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])
-    | (?<![\w+])(?P<card>[0-9]{13,19}
-        |[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})\b
-    | (?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})
-      (?P<phone>(?:\([0-9]{3}\)\ ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}
-        |(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{1,12}+(?:[ .-][0-9]{2,8}+){0,4})\b
-    | (?<![\w.-])(?P<phone>(?:\([0-9]{3}\)\ ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})(?![\w-])""",
-    regex.VERBOSE,
+from linkcorpus.llm.pii_patterns import SEARCHES, Mention
+from linkcorpus.llm.rows import document_key
+from linkcorpus.llm.tasks import chunks, map_batches, with_computed
+from linkcorpus.llm.words import Words, byte_class
+from linkcorpus.runtime.scratch import materialize
+from linkcorpus.runtime.skew import rows_for, skew_join
+
+_MENTION = pa.struct(
+    {"start": pa.int32(), "stop": pa.int32(), "kind": pa.string(), "value": pa.string()}
 )
+_CANDIDATE = pa.struct({"name": pa.string(), "evidence": pa.float64(), "parts": pa.list_(_MENTION)})
+_MENTIONS = "array<struct<start: int, stop: int, kind: string, value: string>>"
+_CANDIDATES = f"array<struct<name: string, evidence: double, parts: {_MENTIONS}>>"
+
+# Addresses and paths spell names in lower case, so their signs do not part words here.
+_LETTERS = byte_class(rb"[0-9A-Za-z@/_.\x80-\xFF]")
+
+# What a word adds by its casing. Many surnames are ordinary words, but few first names are.
+_PROPER, _ORDINARY_FIRST, _ORDINARY_LATER = 1.0, -2.0, -0.5
+# The endings that make a first name female where no title or list says otherwise.
+_FEMALE_ENDING = "(a|ah|ie|ine|lle|tte|yn|а|я|α|η|ة|子)$"
 
-# Cheap tests that every text with such a mention passes.
-_MAY_BE_STRUCTURED = r"@|[0-9][0-9.:]|[0-9A-Fa-f]::?[0-9A-Fa-f]|[A-Za-z_/+-][0-9]|[0-9][A-Za-z_/+-]"
-_MAY_BE_NAMED = rf"(?:{_GIVEN_FORMS}|{_TITLE_FORMS}|{_INTRODUCTION})\.? "
-
-
-class Mention(NamedTuple):
-    """Code points ``start`` to ``stop`` of a text; equal ``kind`` and ``value`` mean one entity."""
-
-    start: int
-    stop: int
-    kind: str
-    value: str
-
-
-def luhn_remainder(digits: str) -> int:
-    """0 for a number whose last digit is its Luhn check digit, as on payment cards."""
-    return sum(sum(divmod(int(d) << (at & 1), 10)) for at, d in enumerate(reversed(digits))) % 10
-
-
-def iban_remainder(account: str) -> int:
-    """1 for an international account number with the right check digits."""
-    return int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97
-
-
-def _value(kind: str, written: str) -> str | None:
-    """The spelling that all mentions of an entity share, or None if this only looks like one."""
-    if kind == "email":
-        return written.lower()
-    if kind == "secret":
-        return written if any(map(str.isdigit, written)) else None
-    if kind in ("ipv4", "ipv6"):
-        try:
-            address = ipaddress.ip_address(written)
-        except ValueError:
-            return None
-        # Python would write the end of such an address with dots.
-        is_mapped = address.version == 6 and address.ipv4_mapped
-        return address.packed.hex(":", 2) if is_mapped else str(address)
-    signs = "".join(filter(str.isalnum, written))
-    if kind == "card":
-        return signs if luhn_remainder(signs) == 0 else None
-    if kind == "iban":
-        return signs if iban_remainder(signs) == 1 else None
-    return signs if len(signs) >= 7 else None
-
-
-def _structured(text: str) -> Iterator[Mention]:
-    for match in _STRUCTURED.finditer(text):
-        kind = match.lastgroup
-        if value := _value(kind, match[kind]):
-            yield Mention(*match.span(kind), kind, value)
-
-
-def _names(text: str) -> Iterator[Mention]:
-    """Every capitalised use of a word that some full or announced name in the text contains."""
-    kinds = {}
-    for match in _FULL_NAME.finditer(text, overlapped=True):
-        given = (match["given"] or "").lower()
-        surnames = [name.lower() for name in match.captures("surname")]
-        if given == surnames[0]:
-            continue
-        for name in surnames:
-            kinds.setdefault(name, _GIVEN.get(name, SURNAME))
-        if given:
-            by_title = min(map(_TITLE.get, match.captures("title")), default=SURNAME)
-            kinds[given] = _GIVEN.get(given, by_title)
-    for match in _ANY_NAME.finditer(text) if kinds else ():
-        word = match[0].lower()
-        if kind := kinds.get(word):
-            stem = _GENDERED_ENDING.sub("", word) if kind == SURNAME else word
-            yield Mention(match.start(), match.end() - len(word) + len(stem), kind, stem)
-
-
-def find_mentions(texts: pa.Array) -> list[list[Mention]]:
-    """The mentions in each text, in order and without overlaps; none in a null text."""
+
+def _search(texts: pa.Array, searches: Iterable[tuple]) -> list[list]:
     found = [[] for _ in range(len(texts))]
-    for trigger, search in ((_MAY_BE_STRUCTURED, _structured), (_MAY_BE_NAMED, _names)):
+    for trigger, search in searches:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, trigger)).to_pylist():
             found[row] += search(texts[row].as_py())
-    for row, mentions in enumerate(found):
-        found[row] = apart = []
-        for mention in sorted(mentions, key=lambda mention: (mention.start, -mention.stop)):
-            if not apart or apart[-1].stop <= mention.start:
-                apart.append(mention)
     return found
+
+
+def apart(mentions: Iterable[Mention]) -> list[Mention]:
+    """In order and without overlaps, of which the first wins, and then the longest."""
+    kept = []
+    for mention in sorted(mentions, key=lambda mention: (mention.start, -mention.stop, mention)):
+        if not kept or kept[-1].stop <= mention.start:
+            kept.append(mention)
+    return kept
+
+
+def find_patterns(texts: pa.Array) -> list[list[Mention]]:
+    """The mentions of everything but names in each text; none in a null text."""
+    return [*map(apart, _search(texts, ((search.trigger, search.mentions) for search in SEARCHES)))]
+
+
+def find_candidates(texts: pa.Array) -> list[list[Candidate]]:
+    """What may be names in each text. Candidates can overlap."""
+    return _search(texts, NAME_SEARCHES.items())
+
+
+def _detect(texts: pa.Array) -> dict:
+    return {
+        "mentions": pa.array(find_patterns(texts), pa.list_(_MENTION)),
+        "candidates": pa.array(find_candidates(texts), pa.list_(_CANDIDATE)),
+    }
+
+
+def _lower_case_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in chunks(batches, size=8 << 20):
+        words = Words(batch["text"], _LETTERS)
+        spellings = pc.utf8_rtrim(words.distinct.view(pa.string()), ".")
+        uses = pa.record_batch({"value": spellings, "uses": np.bincount(words.codes)})
+        yield uses.filter(pc.utf8_is_lower(spellings))
+
+
+def _names(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ``name`` of each candidate that the corpus bears out."""
+    words = materialize(
+        candidates.groupBy("name")
+        .agg(F.expr("max(evidence) AS evidence"), F.expr("count(*) AS as_name"))
+        .selectExpr("*", "posexplode(split(name, ' ')) AS (place, value)"),
+        "name-words",
+    )
+    uses = map_batches(docs.select("text"), _lower_case_uses, "value string, uses bigint")
+    uses = rows_for(uses, words, "value").groupBy("value").agg(F.expr("sum(uses) AS in_lower_case"))
+    ordinary = f"IF(place = 0, {_ORDINARY_FIRST}, {_ORDINARY_LATER})"
+    score = f"max(evidence) + sum(IF(in_lower_case >= as_name, {ordinary}, {_PROPER}))"
+    cased = skew_join(words, uses, "value", "left")
+    scored = cased.groupBy("name").agg(F.expr(f"{score} AS score"))
+    return materialize(scored.where(f"score >= {ENOUGH}").select("name"), "names")
+
+
+def _kinds(parts: DataFrame) -> DataFrame:
+    """One ``kind`` for each word of a name, by the votes of all its mentions."""
+    female, male, given, surname = (
+        f"count_if(kind = '{kind}')" for kind in (FEMALE, MALE, GIVEN, SURNAME)
+    )
+    kind = f"""CASE
+        WHEN {female} + {male} + {given} < {surname} THEN '{SURNAME}'
+        WHEN {female} != {male} THEN IF({female} > {male}, '{FEMALE}', '{MALE}')
+        ELSE IF(value RLIKE '{_FEMALE_ENDING}', '{FEMALE}', '{MALE}') END"""
+    return materialize(parts.groupBy("value").agg(F.expr(f"{kind} AS kind")), "name-kinds")
+
+
+def find_personal_data(docs: DataFrame) -> DataFrame:
+    """A row of ``start, stop, kind, value`` for each mention, with its document's ``key``.
+
+    A name has a mention for each word, and a word one kind throughout the corpus. Rows with the
+    same id and text share their key, and its mentions.
+    """
+    schema = f"mentions {_MENTIONS}, candidates {_CANDIDATES}"
+    found = materialize(
+        with_computed(docs.select("doc_id", "text"), ["text"], _detect, schema)
+        .where("size(mentions) + size(candidates) > 0")
+        .select(document_key().alias("key"), "mentions", "candidates")
+        .distinct(),
+        "personal-data",
+    )
+    candidates = found.select("key", F.inline("candidates"))
+    names = skew_join(candidates, _names(docs, candidates), "name").select("key", F.inline("parts"))
+    names = materialize(names.distinct(), "name-parts")
+    names = skew_join(names.drop("kind"), _kinds(names), "value")
+    return materialize(found.select("key", F.inline("mentions")).unionByName(names), "mentions")

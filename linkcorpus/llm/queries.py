@@ -3,6 +3,7 @@
 The constants state the same results in DuckDB's SQL, where SQL can.
 """
 
+import warnings
 import zlib
 
 import pyarrow as pa
@@ -100,8 +101,11 @@ def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     Put a secret in the setting ``spark.linkcorpus.surrogate.secret``. The fallback is public, so
     anyone could test a guess against its surrogates; it is good only for sample data.
     """
-    key = spark.conf.get(SURROGATE_KEY_SETTING, "sample data only").encode()
-    docs = replace_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    secret = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not secret:
+        warnings.warn(f"{SURROGATE_KEY_SETTING} is not set, so a public key is used", stacklevel=2)
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = replace_personal_data(docs, (secret or "sample data only").encode())
     return docs.selectExpr("doc_id", "text", "size(replaced) AS n_replaced", "replaced")
 
 

@@ -9,15 +9,8 @@ from collections.abc import Sequence
 from itertools import count
 from typing import NamedTuple
 
-from linkcorpus.llm.pii_detection import (
-    FEMALE,
-    MALE,
-    NAME_KINDS,
-    NUMBER_KINDS,
-    SURNAME,
-    iban_remainder,
-    luhn_remainder,
-)
+from linkcorpus.llm.name_candidates import FEMALE, MALE, NAME_KINDS, SURNAME
+from linkcorpus.llm.pii_patterns import NUMBER_KINDS, iban_remainder, luhn_remainder
 
 _ATTEMPTS_PER_WIDTH = 4
 
@@ -41,6 +34,7 @@ _SCRIPTS = {
     "GREEK": _Script(
         "αειου", "βγδκλμνπρτφ", {FEMALE: "α ία ίνα", MALE: "ος ης ας", SURNAME: "άκη ίδη άτου"}
     ),
+    "ARABIC": _Script("اوي", "بتجدرسفكلمن", {FEMALE: "ة ية", MALE: "ان ود ير", SURNAME: "ي اني"}),
 }
 
 
@@ -126,7 +120,7 @@ def invent(key: bytes, kind: str, value: str, attempt: int) -> str:
     if kind == "iban":
         country, account = value[:2], _same_shape(dice, value[4:])
         return f"{country}{98 - iban_remainder(f'{country}00{account}'):02}{account}"
-    if kind in NUMBER_KINDS:
+    if kind in (*NUMBER_KINDS, "house"):
         return dice.pick("2345678") + _same_shape(dice, value[1:])
     for hex_digits in (string.digits, "0123456789abcdef", "0123456789ABCDEF"):
         if not value.strip(hex_digits):

@@ -91,7 +91,8 @@ def test_only_documents_with_personal_data_change(spark, sample_dir, texts):
     planted = re.compile(
         r"[\w.]+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|\b[0-9a-fA-F]{40}\b"
     )
-    rows = queries.pii_surrogates(spark, sample_dir).collect()
+    with pytest.warns(UserWarning, match="public key"):
+        rows = queries.pii_surrogates(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in rows) == list(texts)
     real = {value for text in texts.values() for value in planted.findall(text)}
     assert real and not real & {value for row in rows for value in planted.findall(row.text)}
