@@ -4,6 +4,7 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -67,5 +68,41 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert_same_rows([(row.doc_id, library.decode(row.ids)) for row in docs.collect()], clean)
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_takes_null_empty_and_blank_texts(spark, tmp_path, name):
+    rows = [(1, None), (2, ""), (3, " \n"), (None, None), (4, "a few words")]
+    labels = [(1, 1), (4, 0)]
+    folder = write_tables(tmp_path, documents=rows, labels=labels, benchmark=[(1, QUESTION)])
+    stage = dict(corpus_pipeline.STAGES)[name]
+    kept = stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    expected = [rows[2], rows[4]] if name == "exact_dedup" else rows
+    assert_same_rows(kept.select("doc_id", "lang"), [(doc_id, None) for doc_id, _ in expected])
+    if name == "sentence_pieces":
+        assert_same_rows(kept.where("size(ids) = 0").select("doc_id"), zip([1, 2, None]))
+
+
+def test_a_run_that_broke_off_resumes_from_its_folder(spark, tmp_path, monkeypatch):
+    clean = [(n, prose(n, 120)) for n in range(150)]
+    rows = [*clean, (200, clean[0][1]), (201, clean[1][1] + "more"), (202, QUESTION)]
+    rows += [(n, insulting(n)) for n in range(300, 340)]
+    labels = [(doc_id, int(doc_id >= 300)) for doc_id, _ in rows]
+    folder = write_tables(tmp_path, documents=rows, labels=labels, benchmark=[(1, QUESTION)])
+
+    def broken(spark, docs, folder):
+        raise InterruptedError
+
+    working = corpus_pipeline.STAGES
+    failing = [(name, broken) for name, _ in working]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", working[:2] + failing[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, f"{tmp_path}/out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + working[2:])
+    corpus_pipeline.run(spark, folder, f"{tmp_path}/out")
+
+    library = SentencePieceProcessor(model_file=tokenizer_path("piece_bpe_32k.model"))
+    stored = pq.read_table(tmp_path / "out" / "5_sentence_pieces").to_pylist()
+    assert_same_rows([(row["doc_id"], library.decode(row["ids"])) for row in stored], clean)
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
