@@ -13,16 +13,22 @@ from linkcorpus.llm.exact_dedup import drop_exact_duplicates
 from linkcorpus.llm.fragments import tokenizer_path
 from linkcorpus.llm.jaccard_join import JaccardSettings, drop_near_duplicates
 from linkcorpus.llm.sentence_pieces import encode_pieces
-from linkcorpus.llm.tables import table, training_labels
+from linkcorpus.llm.tables import prefer_small_batches, table, training_labels
 from linkcorpus.llm.toxicity import fit_toxicity, score_toxicity
+from linkcorpus.runtime.files import exists
 from linkcorpus.runtime.scratch import scratch_path, scratch_scope, write_and_read
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _documents(docs: DataFrame) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
+    return docs.select(COLUMNS)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the labelled documents calls toxic. Null and empty texts stay."""
-    docs = docs.select(COLUMNS)
+    docs = _documents(docs)
     model = fit_toxicity(docs, training_labels(spark, sf_dir))
     return score_toxicity(docs, model).where("predicted = 0").select(COLUMNS)
 
@@ -32,7 +38,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null, empty and blank texts are all one text.
     """
-    return drop_exact_duplicates(docs.select(COLUMNS))
+    return drop_exact_duplicates(_documents(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without words link with nothing and stay, once for each id.
     """
-    return drop_near_duplicates(
-        docs.select(COLUMNS), JaccardSettings(shingle_words=5, threshold=0.8)
-    )
+    return drop_near_duplicates(_documents(docs), JaccardSettings(shingle_words=5, threshold=0.8))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,15 +55,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     The whole document goes, since the answer to a leaked question tends to stand beside it. Null
     and empty texts stay.
     """
-    leaks = find_benchmark_leaks(docs.select(COLUMNS), table(spark, sf_dir, "benchmark"))
+    leaks = find_benchmark_leaks(_documents(docs), table(spark, sf_dir, "benchmark"))
     return leaks.where("n_hit = 0").select(COLUMNS)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its four best segmentations; a null or empty text has no ids."""
-    return encode_pieces(
-        docs.select(COLUMNS), tokenizer_path("piece_bpe_32k.model"), n_best=4
-    ).drop("text")
+    model_file = tokenizer_path("piece_bpe_32k.model")
+    return encode_pieces(_documents(docs), model_file, n_best=4).drop("text")
 
 
 STAGES = [
@@ -71,11 +74,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
-    docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = scratch_path(spark, name)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result as Parquet for the next to read.
+
+    The results go to a subfolder of ``output_dir`` for each stage, and a later run with the same
+    folder resumes after the last stage that finished. Without it they last until the session ends.
+    """
+    folder = output_dir or scratch_path(spark, "pipeline")
+    paths = [f"{folder}/{number}_{name}" for number, (name, _) in enumerate(STAGES, 1)]
+    finished = (number for number, path in enumerate(paths, 1) if exists(spark, f"{path}/_SUCCESS"))
+    done = max(finished, default=0)
+    docs = spark.read.parquet(paths[done - 1]) if done else table(spark, sf_dir, "documents")
+    for path, (_, stage) in zip(paths[done:], STAGES[done:]):
         with scratch_scope(spark):
             docs = write_and_read(stage(spark, docs, sf_dir), path)
     return docs
