@@ -49,7 +49,7 @@ def _linked_together(edges: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def club_rounds(
+def club_passes(
     members: DataFrame, count: int, min_shared: int, tile_size: int
 ) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
     """Pair the articles that share list pages, without ever pairing all those on a long list.
@@ -57,9 +57,9 @@ def club_rounds(
     Articles on exactly the same lists form a *club*, named by its least id. Clubs that share
     ``min_shared`` lists share one that is not among the ``min_shared - 1`` fullest of either, so
     only the others pair them, and of those only the lists with few clubs. Then these lists are
-    forgotten, which merges clubs and so empties the crowded lists for the next round.
+    forgotten, which merges clubs and so empties the crowded lists for the next pass.
 
-    Each round gives its members with their ``club_key``, its clubs, and the pairs ``one, two``.
+    Each pass gives its members with their ``club_key``, its clubs, and the pairs ``one, two``.
     """
     crowd = tile_size
     while not members.isEmpty():
@@ -93,7 +93,7 @@ def club_rounds(
 def _list_partners(
     members: DataFrame, clubs: DataFrame, pairs: DataFrame, count: int, min_shared: int
 ) -> DataFrame:
-    """The pairs of one round's members that can be near each other on account of its lists.
+    """The pairs of the members of one pass that can be near each other on account of its lists.
 
     At equal sharing the distance rises with the partner's id. So of a club only the first few
     members can be among anyone's nearest, and of the clubs that share equally with another, the
@@ -159,8 +159,8 @@ def candidate_pairs(
         .drop("shared_lists")
     )
     members = nodes.where(f"size(lists) >= {min_shared}")
-    rounds = club_rounds(members, count, min_shared, tile_size)
-    if by_lists := [_list_partners(*found, count, min_shared) for found in rounds]:
+    passes = club_passes(members, count, min_shared, tile_size)
+    if by_lists := [_list_partners(*found, count, min_shared) for found in passes]:
         pairs = (
             pairs.union(reduce(DataFrame.union, by_lists).selectExpr("*", "0"))
             .groupBy("id", "partner")

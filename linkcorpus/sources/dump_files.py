@@ -85,7 +85,7 @@ def read_records(spark: SparkSession, files: Iterable[str], separator: str) -> D
 
 
 def _tail(file: str, size: int) -> bytes:
-    """The last bytes of a file; none if Arrow has no driver for its file system."""
+    """The last bytes of a file; none if Arrow cannot open its file system."""
     try:
         file_system, location = fs.FileSystem.from_uri(quote(file, safe=":/@"))
         with file_system.open_input_file(location) as stream:

@@ -230,8 +230,8 @@ def test_thousands_of_clubs_on_one_list_are_not_all_paired(spark, tmp_path, long
 
     lists = stored.edges.groupBy("dst").agg(F.sort_array(F.collect_list("src")))
     members = lists.toDF("id", "lists")
-    rounds = list(related.club_rounds(members, count=10, min_shared=3, tile_size=256))
-    assert rounds[0][1].count() > 1990 and sum(pairs.count() for *_, pairs in rounds) < 30 * 2000
+    passes = list(related.club_passes(members, count=10, min_shared=3, tile_size=256))
+    assert passes[0][1].count() > 1990 and sum(pairs.count() for *_, pairs in passes) < 30 * 2000
 
 
 def test_long_redirect_chains_and_loops(spark):
