@@ -19,6 +19,7 @@ from linkcorpus.llm.arrays import Ragged, lists_of, offsets_of, structs_of
 from linkcorpus.llm.fragments import Memo, load_tokenizer, word_fragments
 from linkcorpus.llm.tasks import chunks, kept_in_worker, map_batches, with_computed
 from linkcorpus.runtime.scratch import materialize
+from linkcorpus.runtime.skew import skew_join
 
 _END = b"\xff"
 """Ends a remembered pre-token; UTF-8 never holds this byte."""
@@ -111,8 +112,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, broadcast_rows: int = 300
     """Return ``doc_id``, ``n_bytes`` and ``n_tokens`` for each row, as ``tokenizers`` counts them.
 
     No special tokens are added, and a special string in a text is one token. Up to
-    ``broadcast_rows`` of the most used pre-tokens are joined by broadcast, which settles all hot
-    keys and nearly all uses on the spot; only the rare rest is shuffled.
+    ``broadcast_rows`` of the most used pre-tokens are joined by broadcast, which settles nearly all
+    uses on the spot. The rest are shuffled, with a salt for those that are long but frequent.
 
     Null and empty texts have no tokens. Rows with null or repeated ids each get the count of their
     own text. Other columns are ignored. Executors must be able to open ``tokenizer_file``.
@@ -147,7 +148,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, broadcast_rows: int = 300
         "token-sums",
     )
     settled = partial_sums.where("pre_token IS NULL").select(*document, "n_rows", "n_tokens")
-    rare = partial_sums.join(vocabulary.drop("uses"), "pre_token")
+    unsettled = partial_sums.where("pre_token IS NOT NULL")
+    rare = skew_join(unsettled, vocabulary.drop("uses"), "pre_token")
     return (
         settled.union(rare.selectExpr(*document, "n_rows", "uses * n_pieces"))
         .groupBy(*document)
