@@ -22,7 +22,7 @@ from linkcorpus.llm.presence_masks import BlockSearch
 from linkcorpus.llm.tasks import CHUNK_SIZE, chunks, map_batches, ship_package
 from linkcorpus.llm.words import Words, byte_class
 from linkcorpus.runtime.scratch import ScratchTable, materialize, scratch_path, write_and_read
-from linkcorpus.runtime.skew import best_per_group, skew_join
+from linkcorpus.runtime.skew import best_per_group, rows_for, skew_join
 
 BLOCK_BYTES = 32 << 20
 
@@ -235,7 +235,7 @@ class SearchIndex:
             "count(*)", "nvl(sum(n_docs), 0)", "nvl(sum(n_uses), 0)"
         ).first()
         weight = f"floor(1000 * ln({2 * totals[0] + 2}D / (2 * sum(n_docs) + 1))) AS weight"
-        weights = self.postings.groupBy("term").agg(F.expr(weight))
+        weights = rows_for(self.postings, queries.terms, "term").groupBy("term").agg(F.expr(weight))
 
         batches = max(ceil(queries.n_terms / batch_terms), 1)
         heads = spark.range(batches, numPartitions=1).selectExpr("'' AS term", "id AS batch")
