@@ -134,11 +134,13 @@ class Relay:
         heads = np.flatnonzero(run_heads(digits))
         offsets = np.append(heads, len(digits))
         steps = digits[heads].astype(np.int64) % self.fan - sender // unit % self.fan
+        # Senders differ in the message that carries their note, or one node would get them all.
+        notes = [note if number == sender % len(heads) else None for number in range(len(heads))]
         address = {
             "node": (sender + steps * unit).astype(np.int32),
             "sender": np.full(len(heads), sender, np.int32),
             "size": np.diff(offsets),
-            "note": pa.array([None if head else note for head in heads], pa.binary()),
+            "note": pa.array(notes, pa.binary()),
         }
         packed = (Ragged(values, offsets).to_binary() for values in question.pack(entries, offsets))
         return pa.table(address | dict(zip(question.columns, packed)))
