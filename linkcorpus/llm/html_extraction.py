@@ -1,60 +1,64 @@
-"""Extract the main text of web pages as their maximum-scoring run of tokens.
+"""Extract the main text of web pages as their maximum-scoring run of words and tags.
 
-Every word scores above zero and every tag below, by how often its kind lies in the main text of
-labelled pages. One linear scan finds the contiguous run with the highest sum (Pasternack and Roth,
-2009). Its text is the result, but for adverts and the like that interrupt it.
+Every word scores above zero and every tag below, by weights that labelled pages give the features
+of their blocks. One linear scan finds the contiguous run with the highest sum (Pasternack and Roth,
+2009). Its text is the result, but for blocks that the weights reject even there, such as an advert
+between two paragraphs. No tag, class or id decides anything by itself.
 """
 
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import cache, partial
-from itertools import groupby
+from functools import partial
 from math import ceil
-from operator import attrgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkcorpus.llm.html_tokens import CONTAINERS, TEXT_BLOCKS, Token, page_tokens
+from linkcorpus.llm.arrays import Ragged
+from linkcorpus.llm.fitting import Adam, probability
+from linkcorpus.llm.html_features import block_features, family
+from linkcorpus.llm.html_layouts import Layout
+from linkcorpus.llm.html_tokens import CONTAINERS, Page
 from linkcorpus.llm.tasks import chunks, map_batches, with_computed
-
-Kind = tuple[str, str, bool]
-"""What a weight is learned for: a zone, an element name, and whether the token is a tag."""
+from linkcorpus.runtime.scratch import ScratchTable
+from linkcorpus.runtime.sizes import shuffle_partitions
 
 _TAG_COST = 4.0
-_PRIOR_TOKENS = 50
-_SUREST = 0.998
+_REJECTED = 0.3
+_HOPELESS = 0.02
 
+_FEWEST_SIGHTINGS = 12
+_STEPS, _RATE, _PULL = 150, 0.6, 0.01
+_LABELLED = pa.schema({"html": pa.string(), "text": pa.string()})
+_EXAMPLE = pa.schema({"features": pa.list_(pa.string()), "main": pa.bool_(), "within": pa.bool_()})
 
-def _kind(token: Token) -> Kind:
-    known = token.name in TEXT_BLOCKS or token.name in CONTAINERS or token.name == "a"
-    return token.zone, token.name if known else "span", token.text is None
 
+@dataclass(frozen=True)
+class TokenWeights:
+    """What each feature adds to two log odds: that a block lies in the region of the main text, and
+    that, if it does, it is main text and no interruption."""
 
-def _prior(zone: str, name: str, is_tag: bool) -> float:
-    """The chance that a token is main text, assumed until labelled pages show otherwise."""
-    if is_tag and zone in ("article", "inset"):
-        return _SUREST
-    if zone not in ("article", "unmarked") or name == "a" and not is_tag:
-        return 1 - _SUREST
-    if zone == "unmarked" and name in CONTAINERS:
-        return 0.3 if is_tag else 0.4
-    return 0.98
+    by_feature: dict[str, tuple[float, float]] = field(default_factory=dict)
 
+    def chances(self, blocks: Sequence[tuple[str, ...]]) -> np.ndarray:
+        """Both chances, as two rows, for blocks with the given features."""
+        known = self.by_feature
+        once_each = (dict.fromkeys(f if f in known else family(f) for f in own) for own in blocks)
+        weights = ((known.get(feature, (0.0, 0.0)) for feature in own) for own in once_each)
+        return probability(np.reshape([[*map(sum, zip(*own))] for own in weights], (-1, 2)).T)
 
-@dataclass(frozen=True)
-class TokenWeights:
-    """For each kind of token, how many of labelled pages were main text, and how many in all."""
 
-    counts: dict[Kind, tuple[int, int]] = field(default_factory=dict)
+def token_scores(page: Page, is_within: np.ndarray, belongs: np.ndarray) -> list[float]:
+    """For each block, the score of the tags that lead to it and then that of its words.
 
-    def weight(self, kind: Kind) -> float:
-        """A word gains its chance of being main text; a tag costs by its chance of not being."""
-        inside, total = self.counts.get(kind, (0, 0))
-        chance = min((inside + _PRIOR_TOKENS * _prior(*kind)) / (total + _PRIOR_TOKENS), _SUREST)
-        return _TAG_COST * (chance - 1) if kind[2] else chance
+    A word gains by its chance of being main text. A tag costs by the chance that the block before
+    or after it lies outside the main text's region. Powers of both make doubt count for little.
+    """
+    tags, words = np.reshape([(block.n_tags, block.n_words) for block in page.blocks], (-1, 2)).T
+    is_main, at_edge = is_within * belongs, 1 - np.minimum(is_within, np.roll(is_within, 1))
+    return np.column_stack([-_TAG_COST * tags * at_edge**3, words * is_main**4]).ravel().tolist()
 
 
 def best_run(scores: Iterable[float]) -> slice:
@@ -69,92 +73,134 @@ def best_run(scores: Iterable[float]) -> slice:
     return best
 
 
-def _blocks(tokens: Iterable[Token]) -> Iterator[tuple[int, str]]:
-    """The number and text of each block that has any, apart from furniture."""
-    texts = (token for token in tokens if token.text and token.zone not in ("furniture", "inset"))
-    for block, parts in groupby(texts, attrgetter("block")):
-        if line := " ".join("".join(part.text for part in parts).split()):
-            yield block, line
-
-
-def _main_text(tokens: Iterable[Token]) -> str:
-    return "\n".join(line for _, line in _blocks(tokens))
-
-
-def _article_texts(pages: pa.Array) -> dict:
-    def article(html: str | None) -> str:
-        return _main_text(t for t in page_tokens(html) if t.zone == "article" and t.name != "a")
-
-    return {"text": pa.array(map(article, pages.to_pylist()), pa.string())}
-
-
-def self_labelled_pages(pages: DataFrame, max_pages: int = 2000) -> DataFrame:
-    """About ``max_pages`` pages at most, picked by hash, with their ``<article>`` as ``text``.
-
-    Pages that mark up their article are labels that cost nothing; the others are left out.
+def main_text(html: str | None, weights: TokenWeights) -> str:
+    """The blocks of the page's best run, each on a line; nothing if even that run is hopeless."""
+    page = Page(html)
+    is_within, belongs = weights.chances(block_features(page))
+    run = best_run(token_scores(page, is_within, belongs))
+    inside = range(run.start // 2, run.stop // 2)
+    if not (is_within[inside] > _HOPELESS).any():
+        return ""
+    return "\n".join(page.blocks[number].text for number in inside if belongs[number] > _REJECTED)
+
+
+def _plain_article(page: Page) -> list[str]:
+    """The lines of a page's only ``<article>``, unless anything in it could be furniture."""
+    articles = [element for element in page.elements if element.tag == "article"]
+    inside = set(articles)
+    for element in page.elements:
+        if element.parent in inside:
+            if element.names or element.tag in CONTAINERS:
+                return []
+            inside.add(element)
+    return [block.text for block in page.blocks if block.element in inside and len(articles) == 1]
+
+
+def _label(layouts: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in chunks(batches, "html") for row in batch.to_pylist()):
+        page, labelled = Page(row["html"]), []
+        if article := _plain_article(page):
+            labelled.append({"html": row["unmarked"], "text": "\n".join(article)})
+        if lines := article or [block.text for block in page.blocks if not block.n_linked]:
+            made = (Layout(row["seed"] + number, lines) for number in range(layouts))
+            labelled += ({"html": layout.html, "text": layout.text} for layout in made)
+        yield pa.RecordBatch.from_pylist(labelled, _LABELLED)
+
+
+def self_labelled_pages(pages: DataFrame, max_pages: int = 1000, layouts: int = 8000) -> DataFrame:
+    """Labelled pages, as ``html`` and ``text``, from about ``max_pages`` pages picked by hash.
+
+    A page with one plain ``<article>`` labels itself; the tag is renamed, so that the label is not
+    among the features. The pages' texts are also set into about ``layouts`` other layouts.
     """
-    one_in = max(ceil(pages.count() / max_pages), 1)
-    picked = pages.select("html").where(F.pmod(F.xxhash64("html"), F.lit(one_in)) == 0).distinct()
-    return with_computed(picked, ["html"], _article_texts, "text string").where("text != ''")
-
-
-def _labelled(tokens: Sequence[Token], main_text: str) -> Iterator[tuple[Kind, bool, int]]:
-    """Each token's kind, whether it belongs to the main text or lies within it, and its count."""
-    lines = {" ".join(line.split()) for line in main_text.split("\n")}
-    blocks = {block for block, line in _blocks(tokens) if line in lines}
-    # A closing tag counts towards the block after it.
-    region = range(min(blocks), max(blocks) + 2) if blocks else ()
-    for token in tokens:
-        if token.text is None:
-            yield _kind(token), token.block in region, 1
-        else:
-            yield _kind(token), token.block in blocks, token.n_words
-
-
-def _count_kinds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    inside, total = Counter(), Counter()
+    one_in = max(ceil(pages.select(F.xxhash64("html")).distinct().count() / max_pages), 1)
+    picked = pages.select("html", F.xxhash64("html").alias("seed")).where(f"seed % {one_in} = 0")
+    table = ScratchTable("picked-pages")
+    picked = table.save(picked.distinct(), size=F.count("*"))
+    picked = picked.withColumn("unmarked", F.regexp_replace("html", r"(?i)(</?)article\b", "$1div"))
+    tasks = min(shuffle_partitions(pages.sparkSession), ceil(layouts / 500) + 1)
+    label = partial(_label, ceil(layouts / max(table.metrics["size"], 1)))
+    return map_batches(picked.repartition(tasks), label, "html string, text string")
+
+
+def _examples(html: str, text: str) -> Iterator[dict]:
+    page, lines = Page(html), {" ".join(line.split()) for line in text.split("\n")}
+    main = [block for block in page.blocks if block.text in lines]
+    within = set()
+    if main:
+        around_last = set(main[-1].element.outwards())
+        box = next(element for element in main[0].element.outwards() if element in around_last)
+        elements = {box} if box.tag != "body" else set()
+        elements.update(element for element in page.elements if element.parent in elements)
+        within.update(page.blocks[page.blocks.index(main[0]) : page.blocks.index(main[-1]) + 1])
+        within.update(block for block in page.blocks if block.element in elements)
+    labels = ((block.text in lines, block in within) for block in page.blocks)
+    for features, (is_main, is_within) in set(zip(block_features(page), labels)):
+        yield {"features": features, "main": is_main, "within": is_within}
+
+
+def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "html"):
-        for html, main_text in zip(batch["html"].to_pylist(), batch["text"].to_pylist()):
-            # Read without its marks too, a page teaches how to treat pages that have none.
-            for use_content_marks in (True, False):
-                for kind, is_main, count in _labelled(
-                    page_tokens(html, use_content_marks), main_text
-                ):
-                    inside[kind] += is_main * count
-                    total[kind] += count
-    if total:
-        columns = zip(*((*kind, inside[kind], total[kind]) for kind in total))
-        yield pa.record_batch(list(columns), ["zone", "name", "is_tag", "inside", "total"])
-
-
-def learn_weights(labelled: DataFrame) -> TokenWeights:
+        rows = [example for page in batch.to_pylist() for example in _examples(**page)]
+        yield pa.RecordBatch.from_pylist(rows, _EXAMPLE)
+
+
+def _fit(features: Ragged, positives: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Logistic regression on rows of feature numbers, with weights pulled towards zero."""
+    weights, owners = np.zeros(features.values.max() + 1), features.owners
+    optimiser = Adam([weights])
+    for step in range(_STEPS):
+        log_odds = np.add.reduceat(weights[features.values], features.offsets[:-1])
+        errors = totals * probability(log_odds) - positives
+        slope = np.bincount(features.values, errors[owners]) + _PULL * weights
+        optimiser.step([slope], _RATE * (1 - step / _STEPS))
+    return weights
+
+
+def fit_weights(examples: pa.Table) -> TokenWeights:
+    """Fit weights to distinct ``features``, with how many blocks had them in all and by label."""
+    if not len(examples):
+        return TokenWeights()
+    total, within, main = (examples[name].to_numpy() for name in ("total", "within", "main"))
+    lists = examples["features"].combine_chunks()
+    seen, lengths = lists.flatten().dictionary_encode(), lists.value_lengths().to_numpy()
+    sightings = zip(seen.dictionary.to_pylist(), np.bincount(seen.indices, total.repeat(lengths)))
+    names, numbers = np.unique(
+        [name if count >= _FEWEST_SIGHTINGS else family(name) for name, count in sightings],
+        return_inverse=True,
+    )
+    once_each = np.unique(np.arange(len(lengths)).repeat(lengths) << 32 | numbers[seen.indices])
+    features = Ragged.from_lengths(once_each & 0xFFFFFFFF, np.bincount(once_each >> 32))
+    weights = zip(_fit(features, within, total).tolist(), _fit(features, main, within).tolist())
+    return TokenWeights(dict(zip(names.tolist(), weights)))
+
+
+def learn_weights(labelled: DataFrame, max_examples: int = 200_000) -> TokenWeights:
     """Learn from pages whose ``html`` comes with its main ``text``, a block on each line.
 
-    Rows with a null are ignored. There are only a few hundred kinds of token, whatever the pages.
+    Blocks with the same features are one example, and up to ``max_examples`` of those, picked by
+    hash, are fitted. Rows with a null are ignored.
     """
-    schema = "zone string, name string, is_tag boolean, inside bigint, total bigint"
-    counts = map_batches(labelled.select("html", "text").dropna(), _count_kinds, schema)
-    sums = counts.groupBy("zone", "name", "is_tag").sum("inside", "total").collect()
-    return TokenWeights({row[:3]: row[3:] for row in sums})
+    schema = "features array<string>, main boolean, within boolean"
+    return fit_weights(
+        map_batches(labelled.select("html", "text").dropna(), _describe, schema)
+        .groupBy("features")
+        .agg(F.expr("count(*) AS total"), *(F.count_if(c).alias(c) for c in ("main", "within")))
+        .orderBy(F.xxhash64("features"))
+        .limit(max_examples)
+        .toArrow()
+    )
 
 
 def _extract(weights: TokenWeights, pages: pa.Array) -> dict:
-    weight, texts = cache(weights.weight), []
-    for html in pages.to_pylist():
-        tokens = page_tokens(html)
-        run = tokens[
-            best_run(weight(_kind(t)) * (1 if t.text is None else t.n_words) for t in tokens)
-        ]
-        has_prose = any(token.n_words and token.name != "a" for token in run)
-        texts.append(_main_text(run) if has_prose else "")
-    return {"text": pa.array(texts, pa.string())}
+    return {"text": pa.array([main_text(html, weights) for html in pages.to_pylist()], pa.string())}
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """Add ``text``: the main text of ``html``, a block on each line, with single spaces.
 
-    It is empty for a null or empty page, and for one that has only links and furniture. Unclosed
-    and stray tags are tolerated. Each row is extracted on its own, with no shuffle. A column
-    ``text`` is replaced, and others pass through.
+    It is empty for a null or empty page, and for one that has only links and furniture. Of runs
+    that score alike, the first wins. Unclosed and stray tags are tolerated. Each row is extracted
+    on its own, with no shuffle. A column ``text`` is replaced, and others pass through.
     """
     return with_computed(pages, ["html"], partial(_extract, weights), "text string")

@@ -1,54 +1,24 @@
-"""Read a web page, however broken, as a flat sequence of tags and runs of words.
-
-Each token notes the *zone* that the markup around it suggests:
-
-``article``   inside the page's principal ``<article>``
-``unmarked``  where the article could be, on a page that has no such element
-``outside``   elsewhere, on a page that does mark its content
-``furniture`` in a menu, header, footer, sidebar, notice, advert, form or comment section
-``inset``     furniture that interrupts the content
-"""
+"""Read a web page, however broken, as blocks of words with the tags between them."""
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
-from typing import NamedTuple
 
 # HTML's element names, by the part that they play here.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-TEXT_BLOCKS = HEADINGS | set(
-    "blockquote br caption dd dl dt figcaption figure li ol p pre "
-    "table tbody td tfoot th thead tr ul".split()
-)
+TEXT_BLOCKS = HEADINGS | set("blockquote br caption dd dt figcaption li p pre th".split())
 CONTAINERS = frozenset(
-    "address article aside body center details dialog div fieldset footer form head header hr html "
-    "main menu nav section summary".split()
+    "address article aside body center details dialog div dl fieldset figure footer form head "
+    "header hgroup hr html main menu nav ol section summary "
+    "table tbody td tfoot thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
+_CONTROLS = frozenset("button label select".split())
 _UNSEEN = "script|style|title|textarea|noscript|template|iframe|svg"
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
-
-# Words in the class, id or role of an element that say what it is for.
-_FURNITURE_HINT = re.compile(
-    r"ads?|adsbygoogle|advert\w*|sponsor\w*|promo\w*|banner|(?:top|sub|main|site)?(?:nav|menu)\w*|"
-    r"breadcrumbs?|masthead|header|topbar|toolbar|footer|contentinfo|copyright|side|sidebar|aside|"
-    r"complementary|widgets?|related|recommended|trending|share|sharing|social|newsletter|"
-    r"subscribe|signup|login|search|pager|pagination|cookies?|consent|gdpr|notices?|alert|popup|"
-    r"modal|dialog|comments?|commentlist|reply|replies|respond|responses|disqus|discussion|"
-    r"feedback|foot|legal|disclaimer|rail|tagcloud"
-)
-_CONTENT_HINTS = frozenset("article content entry main post story".split())
-_HINT_ATTRIBUTES = re.compile(
-    r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*|'[^']*|[^\s>]*)""", re.I
-)
-_LAYOUT_STATE = re.compile(r"\b(?:has|with|without|no|category|tag)[-_]\S+")
-_HINT_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(
-    r"""\shidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I
-)
 
 # Whatever opens is matched up to its end or that of the page, so no text is scanned twice.
 _MARKUP = re.compile(
@@ -59,174 +29,112 @@ _MARKUP = re.compile(
     | [!?][^>]*+(?:>|\Z))""",
     re.I | re.S | re.X,
 )
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}")
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
+# Eight digits are past the last code point already, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
 
 
-class Token(NamedTuple):
-    """A tag, or some text with the ``name`` of its block; ``a`` if that block is only links."""
+@dataclass(slots=True, eq=False)
+class Element:
+    """``names`` are its classes and roles after a ``.``, and its id after a ``#``."""
 
-    zone: str
-    name: str
-    text: str | None
-    n_words: int
-    block: int
+    tag: str
+    parent: "Element | None" = None
+    names: tuple[str, ...] = ()
+    in_link: bool = False
+    is_unseen: bool = False
+    block: "Element | None" = None
+
+    def outwards(self) -> Iterator["Element"]:
+        """The element and all that hold it."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 @dataclass(slots=True, eq=False)
-class _Element:
-    name: str
-    role: str | None
-    parent: "_Element | None"
-    block_name: str = "body"
-    in_link: bool = False
+class Block:
+    """Words that stand on one line, the ``element`` around them, and the tags that lead there."""
+
+    element: Element
+    parts: list[str] = field(default_factory=list)
     n_words: int = 0
-    has_title: bool = False
-    has_paragraph: bool = False
-    wraps_content: bool = False
-    zone: str = "outside"
+    n_linked: int = 0
+    n_tags: int = 0
+
+    @property
+    def text(self) -> str:
+        return " ".join("".join(self.parts).split())
 
 
 @lru_cache(maxsize=4096)
-def _role(name: str, attributes: str) -> str | None:
-    """``furniture``, ``header``, ``article``, ``content`` or None, going by one tag alone."""
-    if name in ("html", "body"):
-        return None
-    hints = _LAYOUT_STATE.sub("", " ".join(_HINT_ATTRIBUTES.findall(attributes)))
-    words = {word.lower() for word in _HINT_WORDS.findall(hints)}
-    signs = {word for word in words if _FURNITURE_HINT.fullmatch(word)} | {name} & _FURNITURE_TAGS
-    if signs == {"header"}:
-        return "header"
-    if signs and name != "main" or _HIDDEN.search(attributes):
-        return "furniture"
-    if name == "article":
-        return "article"
-    return "content" if name == "main" or words & _CONTENT_HINTS else None
-
-
-class _Page:
-    """The elements of a page, and its tags and texts in order, each with its element and block."""
-
-    def __init__(self, html: str) -> None:
-        self.elements = [_Element("", None, None)]
-        self.items: list[tuple[_Element, str, str | None, int, int]] = []
-        self._current, self._open, self._block = self.elements[0], Counter(), 0
-        parts = _MARKUP.split(html)
+def _read_attributes(written: str) -> tuple[tuple[str, ...], bool]:
+    """An element's names, and whether it is hidden."""
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)}
+    signs = {"class": ".", "role": ".", "itemprop": ".", "id": "#"}
+    names = (sign + name for key, sign in signs.items() for name in values.get(key, "").split())
+    is_hidden = "hidden" in values or values.get("aria-hidden", "").lower() == "true"
+    return tuple(names), is_hidden or bool(_NOT_DISPLAYED.search(values.get("style", "")))
+
+
+class Page:
+    """The ``elements`` and ``blocks`` of a page in order, with character references decoded.
+
+    Comments, scripts, styles, form controls and hidden elements have no words.
+    """
+
+    def __init__(self, html: str | None) -> None:
+        self._current = root = Element("body")
+        root.block = root
+        self.elements, self.blocks = [root], []
+        self._open, self._line, self._tags = Counter(), None, 0
+        parts = _MARKUP.split(html or "")
         self._text(parts[0])
-        for closes, name, attributes, text in zip(
-            parts[2::5], parts[3::5], parts[4::5], parts[5::5]
-        ):
-            if name:
-                self._tag(name.lower(), bool(closes), attributes)
-            if text:
+        for closes, tag, attributes, text in zip(*(parts[group::5] for group in range(2, 6))):
+            if tag:
+                self._tag(tag.lower(), bool(closes), attributes)
+            if text and not self._current.is_unseen:
                 self._text(text)
 
     def _text(self, text: str) -> None:
         if "&" in text:
-            text = unescape(_OVERLONG_REFERENCE.sub("&#xFFFD", text))
-        n_words = len(text.split())
-        self._current.n_words += n_words
-        self.items.append((self._current, self._current.block_name, text, n_words, self._block))
-
-    def _close(self, name: str) -> _Element:
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+        if n_words := len(text.split()):
+            if self._line is None:
+                self._line = Block(self._current)
+                self.blocks.append(self._line)
+            elif self._line.element is not self._current:
+                self._line.element = self._current.block
+            self._line.n_words += n_words
+            self._line.n_linked += n_words * self._current.in_link
+            self._line.n_tags, self._tags = self._line.n_tags + self._tags, 0
+        if self._line:
+            self._line.parts.append(text)
+
+    def _close(self, tag: str) -> None:
         """End the innermost element of that name, if there is one, and all inside it."""
-        closed = self._current
-        while self._open[name]:
+        while self._open[tag]:
             closed, self._current = self._current, self._current.parent
-            self._open[closed.name] -= 1
-            if closed.name == name:
+            self._open[closed.tag] -= 1
+            if closed.tag == tag:
                 break
-        return closed
 
-    def _tag(self, name: str, closes: bool, attributes: str) -> None:
-        is_block = name in TEXT_BLOCKS or name in CONTAINERS
-        self._block += is_block
+    def _tag(self, tag: str, closes: bool, attributes: str) -> None:
+        self._tags += 1
+        if is_block := tag in TEXT_BLOCKS or tag in CONTAINERS:
+            self._line = None
         if closes:
-            element = self._close(name)
-        elif name in _VOID:
-            element = self._current
-        else:
+            self._close(tag)
+        elif tag not in _VOID:
             if is_block:
                 self._close("p")
-            if name == "a" or name in _ENDED_BY_SIBLING and self._current.block_name == name:
-                self._close(name)
-            parent = self._current
-            parent.has_paragraph |= name == "p"
-            block_name = name if is_block else parent.block_name
-            in_link = parent.in_link or name == "a"
-            element = self._current = _Element(
-                name, _role(name, attributes), parent, block_name, in_link
-            )
-            self.elements.append(element)
-            self._open[name] += 1
-        self.items.append((element, name, None, 0, self._block))
-
-    def _sum_up(self) -> None:
-        """Pass word counts and titles outwards. Furniture that wraps the content is mere layout."""
-        for element in reversed(self.elements[1:]):
-            if element.wraps_content and element.role in ("furniture", "header"):
-                element.role = None
-            parent = element.parent
-            if element.role != "furniture":
-                parent.n_words += element.n_words
-                parent.has_title |= element.has_title or element.name == "h1"
-                is_content = element.role in ("article", "content") and element.has_title
-                is_content = is_content and element.n_words > 20 or element.name == "main"
-                parent.wraps_content |= element.wraps_content or is_content
-
-    def assign_zones(self, use_content_marks: bool) -> None:
-        self._sum_up()
-        furniture = set()
-        for element in self.elements:
-            if element.role in ("furniture", "header") or element.parent in furniture:
-                furniture.add(element)
-        # A mark counts only if it holds the title or a fair share of the page's own words.
-        marked = [
-            element
-            for element in self.elements
-            if use_content_marks and element.role and element not in furniture and element.n_words
-            and (element.has_title or 4 * element.n_words >= self.elements[0].n_words)
-        ]
-        articles = [element for element in marked if element.role == "article"]
-        principal = max(
-            articles, key=lambda article: (article.has_title, article.n_words), default=None
-        )
-        containers = set() if principal else set(marked)
-
-        self.elements[0].zone = "outside" if marked else "unmarked"
-        for element in self.elements[1:]:
-            parent, around = element.parent, element.parent.zone
-            if element is principal:
-                element.zone = "article"
-            elif around == "inset" and parent.role == "header" and element.name in HEADINGS:
-                element.zone = parent.parent.zone
-            elif around in ("furniture", "inset"):
-                element.zone = around
-            elif element in furniture or element.role == "article" and around == "article":
-                in_content = around != "outside" and (
-                    marked or parent.has_paragraph and parent.name != "body"
-                )
-                element.zone = "inset" if in_content else "furniture"
-            else:
-                element.zone = "unmarked" if element in containers else around
-
-
-def page_tokens(html: str | None, use_content_marks: bool = True) -> list[Token]:
-    """The tokens of a page, without comments, scripts and styles, and with references decoded.
-
-    With ``use_content_marks`` off, the page is read as if nothing said where its content is.
-    """
-    page = _Page(html or "")
-    page.assign_zones(use_content_marks)
-    with_prose = {
-        block for element, _, _, n_words, block in page.items if n_words and not element.in_link
-    }
-    return [
-        Token(
-            element.zone,
-            "a" if n_words and block not in with_prose and name != "h1" else name,
-            text,
-            n_words,
-            block,
-        )
-        for element, name, text, n_words, block in page.items
-    ]
+            if tag == "a" or tag in _ENDED_BY_SIBLING and self._current.block.tag == tag:
+                self._close(tag)
+            parent, (names, is_hidden) = self._current, _read_attributes(attributes)
+            is_unseen = parent.is_unseen or is_hidden or tag in _CONTROLS
+            self._current = Element(tag, parent, names, parent.in_link or tag == "a", is_unseen)
+            self._current.block = self._current if is_block else parent.block
+            self.elements.append(self._current)
+            self._open[tag] += 1

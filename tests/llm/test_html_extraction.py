@@ -1,16 +1,23 @@
 """Main text of web pages. The pages are made up for the tests."""
 
 import random
+from itertools import product
 
 import pytest
 
+from linkcorpus.llm import html_extraction
 from linkcorpus.llm.html_extraction import (
     TokenWeights,
     best_run,
     extract_main_text,
     learn_weights,
+    main_text,
     self_labelled_pages,
+    token_scores,
 )
+from linkcorpus.llm.html_features import block_features
+from linkcorpus.llm.html_tokens import Page
+from tests.llm.sites import SITES
 from tests.llm.support import documents
 from tests.support.comparing import assert_same_rows
 
@@ -33,6 +40,20 @@ LAYOUTS = [
     f"<table><tr><td>{LINKS}<td>{STORY}</table><div class='footer'>{SENTENCE}",
     f"<form><div class='content-sidebar-wrap'><article>{STORY}</article></div></form>",
     f"<article>{STORY}<article>{TALK}</article></article><article>{TALK}</article>",
+    f'<nav>{LINKS}</nav><article class="post comments-open">{STORY}</article>',
+    f'<article class="post social-science">{STORY}</article><footer>{SENTENCE}</footer>',
+    f'<main><section id="binary-search">{STORY}</section></main>',
+    f"<div>{LINKS}</div><div>{STORY}</div><div><p>{TALK}</p><p>{TALK}</p></div>",
+    f"<body><div>{STORY}</div><div>{TALK}</div></body>",
+]
+
+# Parts of an article whose markup only resembles that of furniture.
+RESEMBLING = [
+    '<section id="legal-history"><p>{}</p></section>',
+    '<h2 id="side-effects">{}</h2>',
+    '<p class="text-navy">{}</p>',
+    '<pre><code><span class="hljs-comment">{}</span></code></pre>',
+    '<p><a title="a hidden gem" href="/">{}</a></p>',
 ]
 
 PAGES = dict.fromkeys(LAYOUTS, STORY_TEXT) | {
@@ -48,7 +69,15 @@ PAGES = dict.fromkeys(LAYOUTS, STORY_TEXT) | {
     f"<article>{f'<p>{SENTENCE}' * 20_000}": "\n".join([SENTENCE] * 20_000),
     "<div>" * 20_000 + "deep" + "</p><!--" * 20_000: "deep",
     "a &#" + "9" * 5000 + ";" + "<a b='" * 20_000: "a �",
+    "a &#" + "0" * 5000 + "233;": "a é",
+    "<article><header><h1>T</h1><p>A lead.</p></header><p>One.</article>": "T\nA lead.\nOne.",
+    f"<article><h2><a href=/>Linked title</a></h2><p>{SENTENCE}": f"Linked title\n{SENTENCE}",
+    f"<article><p>{SENTENCE}</p></article><div>{f'<p>{TALK}</p>' * 9}</div>": SENTENCE,
 }
+for part in RESEMBLING:
+    last = f"<article>{STORY}{part.format('Kept too')}"
+    PAGES[f"{last}</article>"] = f"{STORY_TEXT}\nKept too"
+    PAGES[f"{last}<p>{SENTENCE}</p></article>"] = f"{STORY_TEXT}\nKept too\n{SENTENCE}"
 
 
 def pages_table(spark, pages, *extra_columns):
@@ -57,27 +86,63 @@ def pages_table(spark, pages, *extra_columns):
     )
 
 
-def test_the_best_run_has_the_highest_sum():
+@pytest.fixture(scope="module")
+def weights(spark, sample_dir):
+    return learn_weights(self_labelled_pages(spark.read.parquet(f"{sample_dir}/pages.parquet")))
+
+
+def test_the_best_run_has_the_highest_sum_and_ends_first_of_those():
     rng = random.Random(0)
-    for size in range(200):
+    for size in range(500):
         scores = [rng.randint(-4, 3) for _ in range(size % 25)]
-        sums = [sum(scores[a:b]) for b in range(len(scores) + 1) for a in range(b + 1)]
-        assert sum(scores[best_run(scores)]) == max(sums)
+        runs = [slice(a, b) for b in range(len(scores) + 1) for a in range(b, -1, -1)]
+        assert best_run(scores) == max(runs, key=lambda run: sum(scores[run]))
+    assert best_run([2, -5, 1, 1, -5, 2]) == slice(0, 1)
 
 
-@pytest.mark.parametrize("trained", [False, True])
-def test_main_text_of_many_layouts(spark, sample_dir, trained):
-    sample = spark.read.parquet(f"{sample_dir}/pages.parquet")
-    weights = learn_weights(self_labelled_pages(sample)) if trained else TokenWeights()
-    assert bool(weights.counts) == trained
-    assert all(
-        (weights.weight(kind) < 0) == kind[2] and weights.weight(kind) for kind in weights.counts
-    )
+def test_words_score_above_zero_and_tags_below(weights):
+    for page in map(Page, LAYOUTS):
+        scores = token_scores(page, *weights.chances(block_features(page)))
+        assert max(scores[::2]) < 0 < min(scores[1::2])
+
+
+def test_main_text_of_many_layouts(spark, weights):
     pages = [*enumerate(PAGES), (None, "plain text"), (None, "plain text")]
     found = extract_main_text(pages_table(spark, pages, "text", "computed"), weights)
     assert_same_rows(found.drop("html"), [(page_id, 1, PAGES[html]) for page_id, html in pages])
 
 
+@pytest.mark.parametrize("name", SITES)
+def test_pages_of_common_site_builders(weights, name):
+    html, text = SITES[name]
+    assert main_text(html, weights) == text
+
+
+def test_unseen_layouts_need_both_the_training_and_the_scan(weights, monkeypatch):
+    blurb = "<div><p>Our shop is open on Sundays.</p></div>"
+    sites = [
+        f"<div>{LINKS}</div><div>%s</div><div>{LINKS}</div>{blurb}",
+        f"{blurb}<div>{LINKS}</div><div><div>%s</div></div>",
+        f"<table><tr><td>{blurb}{LINKS}</td><td>%s</td></tr></table>",
+        f"<div id=page><div class=text>%s</div><div class=related>{LINKS}</div>{blurb}</div>",
+        f"<main><article>%s</article><div class=comment-thread><p>{TALK}</p></div></main>",
+        f"<div class=cookie-wall>{TALK}</div><section>%s</section><aside><p>{TALK}</p></aside>",
+    ]
+
+    def share_right(weights):
+        right = []
+        for site, length, joint in product(sites, range(2, 7), ["", ADVERT]):
+            lines = [f"Part {number}. {SENTENCE}" for number in range(length)]
+            html = site % joint.join(f"<p>{line}</p>" for line in lines)
+            right.append(main_text(html, weights) == "\n".join(lines))
+        return sum(right) / len(right)
+
+    assert share_right(weights) >= 0.95
+    assert share_right(TokenWeights()) <= 0.5
+    monkeypatch.setattr(html_extraction, "best_run", lambda scores: slice(0, len(scores)))
+    assert share_right(weights) <= 0.6
+
+
 def test_labelled_pages_teach_a_layout_without_any_hints(spark):
     def page(number):
         lines = [f"Line {n} of story {number}." for n in range(2 + number % 4)]
