@@ -150,3 +150,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(build_session(), args)
     except FileNotFoundError as error:
         raise SystemExit(f"missing input: {error}") from error
+    except EOFError as error:
+        raise SystemExit(f"damaged input: {error}") from error

@@ -12,17 +12,18 @@ from linkcorpus.sources.page_xml import parse_pages
 
 
 def audit_dump_files(spark: SparkSession, path: str) -> DataFrame:
-    """Account for every file with content, also one without pages. Damage does not fail the job.
+    """Account for every file with content, also one that is cut off or has no sound pages.
 
     Gives its ``page_count``; the ``damaged_count`` of those that are malformed, cut off or lack a
     title, namespace or id; and of the others the ``first_id`` and ``last_id``, the
     ``repeated_count`` of pages whose id the file has had before, and the ``shared_count`` of ids
-    that another file has too. Files of one name in different folders count as one. The dump is read
-    once, and no text is stored or shuffled.
+    that another file has too. All that a cut-off bzip2 file has lost is one damaged page; other
+    faults of compression still fail. Files of one name in different folders count as one. The dump
+    is read once, and no text is stored or shuffled.
     """
     names = sorted({*map(file_name, list_dump_files(spark, path))})
     files = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-    pages = parse_pages(scan_dump(spark, path), strict=False)
+    pages = parse_pages(scan_dump(spark, path, salvage=True), strict=False)
     ids = materialize(pages.groupBy("file_name", "page_id").count(), "page-ids")
     shared = ids.dropna().groupBy("page_id").agg(F.expr("count(*) > 1 AS is_shared"))
     summaries = (

@@ -16,20 +16,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def _matches(spark: SparkSession, file_system, location) -> list:
+    """Hadoop's own matching comes last, since it fails on any name with a colon that it meets."""
+    if file_system.exists(location):
+        return [file_system.getFileStatus(location)]
+    if file_system.isDirectory(location.getParent()):
+        names = spark._jvm.org.apache.hadoop.fs.GlobFilter(location.getName())
+        return list(file_system.listStatus(location.getParent(), names))
+    return list(file_system.globStatus(location) or [])
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The fully qualified paths that match a glob pattern."""
-    file_system, location = hadoop_path(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    """The fully qualified paths that match a glob pattern, in order."""
+    matches = _matches(spark, *hadoop_path(spark, pattern))
+    return sorted(status.getPath().toString() for status in matches)
 
 
 def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
     """The bytes of each file that a glob pattern matches, or that lies in a folder that it does.
 
-    Costs a request for each folder and none for a file. Raises ``FileNotFoundError`` if nothing
-    matches.
+    A path that exists as it is spelt is no pattern. Costs a request for each folder and none for a
+    file. Raises ``FileNotFoundError`` if nothing matches.
     """
     file_system, location = hadoop_path(spark, pattern)
-    matches = file_system.globStatus(location)
+    matches = _matches(spark, file_system, location)
     if not matches:
         raise FileNotFoundError(pattern)
     return {

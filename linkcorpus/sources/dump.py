@@ -4,18 +4,23 @@ import re
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from linkcorpus.runtime.files import exists, matching_paths
-from linkcorpus.sources.dump_files import list_dump_files, maybe_cut_off, read_records
+from linkcorpus.sources.dump_files import (
+    DumpFile,
+    file_name,
+    inspect_files,
+    list_dump_files,
+    read_records,
+)
 
 DEFAULT_WIKI = "enwiki"
 
 # What follows the wiki's name in the file name of a shard: its date, first id and last id.
 _SHARD_NAME = r"-(latest|[0-9]{8})-pages-articles[0-9]*\.xml-p([0-9]+)p([0-9]+)\.bz2"
 
-_PROPER_ENDINGS = (b"</mediawiki>", b"</page>")
-
 
 class Shard(NamedTuple):
     """A dump file that holds the current pages of one range of page ids."""
@@ -49,13 +54,13 @@ def require_shards(spark: SparkSession, folder: str, date: str, wiki: str = DEFA
         raise FileNotFoundError(f"{folder} has no {wiki} shards for {date}; it has {known}")
 
 
-def _pages_of_whole(spark: SparkSession, files: Iterable[str]) -> DataFrame:
+def _pages_of_whole(spark: SparkSession, files: Iterable[DumpFile], **options: str) -> DataFrame:
     page = "concat(substring(value, instr(value, '<page>')), '</page>') AS page_xml"
-    records = read_records(spark, files, "</page>")
+    records = read_records(spark, files, "</page>", **options)
     return records.where("contains(value, '<page>')").selectExpr("file_name", page)
 
 
-def _pages_of_unfinished(spark: SparkSession, files: Iterable[str]) -> DataFrame:
+def _pages_of_unfinished(spark: SparkSession, files: Iterable[DumpFile]) -> DataFrame:
     """Cut at the opening tags instead, which shows whether a page has its end."""
     is_closed = "contains(value, '</page>')"
     page = f"concat('<page>', substring_index(value, '</page>', 1), IF({is_closed}, '</page>', ''))"
@@ -66,25 +71,40 @@ def _pages_of_unfinished(spark: SparkSession, files: Iterable[str]) -> DataFrame
     )
 
 
-def scan_dump(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def _pages_of_broken(spark: SparkSession, files: Sequence[DumpFile]) -> DataFrame:
+    """The pages of all blocks that can be decompressed, and one stump for the rest of each file."""
+    names = [file_name(file.path) for file in files]
+    stumps = spark.createDataFrame(pa.table({"file_name": names})).selectExpr("*", "'<page>'")
+    return _pages_of_whole(spark, files, ignoreCorruptFiles="true").union(stumps)
+
+
+def scan_dump(spark: SparkSession, path: str | Sequence[str], salvage: bool = False) -> DataFrame:
     """Read every page of the given files, folders or globs as ``file_name, page_xml``.
 
     Files are read as text whose lines end at ``</page>``. Spark splits such files between
     tasks, plain or bzip2, whereas its XML reader would give a whole file to one task. If a plain
     file is cut off inside a page, that page comes without its end tag and so parses as malformed.
+    A cut-off bzip2 file raises ``EOFError`` before any page is read. With ``salvage`` it gives the
+    pages that can still be decompressed instead, and one such stump.
 
-    All files count, also those whose names Spark would skip, such as ``_a.xml`` and ``.b.xml``.
-    A path that matches nothing raises ``FileNotFoundError``.
+    All files count, also those whose names Spark would skip or misread, such as ``_a.xml`` and
+    ``b.xml.bz2.1``. Folders inside a folder are read only if a glob names them. A path that matches
+    nothing raises ``FileNotFoundError``.
     """
-    sizes = list_dump_files(spark, path)
-    unfinished = maybe_cut_off(spark, sizes, _PROPER_ENDINGS)
-    pages = _pages_of_whole(spark, sorted(sizes.keys() - unfinished))
-    return pages.union(_pages_of_unfinished(spark, unfinished)) if unfinished else pages
+    whole, unfinished, broken = [], [], []
+    for file in inspect_files(spark, list_dump_files(spark, path)):
+        (whole if not file.seems_cut_off else broken if file.codec else unfinished).append(file)
+    if broken and not salvage:
+        raise EOFError(f"cut off: {', '.join(file.path for file in broken)}")
+    pages = _pages_of_whole(spark, whole)
+    if unfinished:
+        pages = pages.union(_pages_of_unfinished(spark, unfinished))
+    return pages.union(_pages_of_broken(spark, broken)) if broken else pages
 
 
 def scan_shards(
     spark: SparkSession, folder: str, date: str = "latest", wiki: str = DEFAULT_WIKI
 ) -> DataFrame:
     """Read the pages of one dump date from a download folder; other files are never opened."""
-    shards = list_shards(spark, folder, wiki)
-    return _pages_of_whole(spark, [shard.path for shard in shards if shard.dump_date == date])
+    shards = (shard for shard in list_shards(spark, folder, wiki) if shard.dump_date == date)
+    return _pages_of_whole(spark, [DumpFile(shard.path, ".bz2") for shard in shards])

@@ -7,32 +7,63 @@ import hashlib
 import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from linkcorpus.functions.sql import literal
 from linkcorpus.runtime.files import file_sizes
 
-# The look at a file's end travels with its tasks, so executors need not have the package.
+# The look at a file's ends travels with its tasks, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The suffixes by which Spark picks a codec, and the names that its readers pass over in silence.
+# The suffixes by which Spark picks a codec, and the names that its readers skip or fail on.
 _CODEC_SUFFIX = re.compile(r"\.(?:bz2|gz|gzip|zst|zstd|lz4|snappy|deflate)\Z", re.I)
-_SKIPPED_BY_SPARK = re.compile(r"\A[_.]|\._COPYING_\Z")
-
-_TAIL_BYTES = 4096
+_AWKWARD_NAME = re.compile(r"\A[_.]|\._COPYING_\Z|:")
+
+# How files begin, by the suffix of their codec, and how plain dumps and bzip2 streams end.
+_SIGNATURES = {
+    ".bz2": rb"BZh[1-9]",
+    ".gz": rb"\x1f\x8b",
+    ".zst": rb"\x28\xb5\x2f\xfd",
+    "": rb"(?:\xef\xbb\xbf)?\s*<",
+}
+_PROPER_ENDINGS = (b"</mediawiki>", b"</page>")
+_BZIP2_END, _BZIP2_END_BITS = 0x177245385090, 48
+
+# The usual local file system cannot name the checksum of a file that has a colon in its name.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+_END_BYTES = 4096
+_FINDINGS = pa.schema({"path": pa.string(), "codec": pa.string(), "seems_cut_off": pa.bool_()})
 _POSITION = "(_metadata.file_path AS file, _metadata.file_block_start AS start) AS split"
 
 
+class DumpFile(NamedTuple):
+    """A file with the suffix of its ``codec``, which is empty for a plain one."""
+
+    path: str
+    codec: str
+    seems_cut_off: bool = False
+
+
 def file_name(file: str) -> str:
     """A path without its folders."""
     return file.rpartition("/")[2]
 
 
+def _codec_by_name(file: str) -> str:
+    return "".join(_CODEC_SUFFIX.findall(file)).lower()
+
+
 def list_dump_files(spark: SparkSession, path: str | Sequence[str]) -> dict[str, int]:
     """The size of every file with content among the given files, folders or globs.
 
@@ -45,70 +76,84 @@ def list_dump_files(spark: SparkSession, path: str | Sequence[str]) -> dict[str,
     return {file: size for file, size in sizes.items() if size and file not in checksums}
 
 
-def _read_directly(spark: SparkSession, files: Sequence[str], separator: str) -> DataFrame:
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
+def _ends_bzip2_stream(tail: bytes) -> bool:
+    """The end mark starts at any bit. After it come 32 bits of checksum and up to 7 of filling."""
+    bits = int.from_bytes(tail.rstrip(b"\0 \t\r\n"))
+    return any((bits >> after) % 2**_BZIP2_END_BITS == _BZIP2_END for after in range(40))
+
+
+def _inspect(path: str, size: int) -> DumpFile:
+    codec = _codec_by_name(path)
+    try:
+        file_system, location = fs.FileSystem.from_uri(quote(path, safe=":/@"))
+        with file_system.open_input_file(location) as stream:
+            length = min(size, _END_BYTES)
+            head, tail = stream.read_at(length, 0), stream.read_at(length, size - length)
+    except (OSError, pa.ArrowException):
+        return DumpFile(path, codec, seems_cut_off=not codec)
+    codec = next((own for own, start in _SIGNATURES.items() if re.match(start, head)), codec)
+    if codec:
+        return DumpFile(path, codec, codec == ".bz2" and not _ends_bzip2_stream(tail))
+    return DumpFile(path, codec, not tail.rstrip().endswith(_PROPER_ENDINGS))
+
+
+def _inspect_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        findings = [_inspect(**row)._asdict() for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(findings, _FINDINGS)
+
+
+def inspect_files(spark: SparkSession, sizes: dict[str, int]) -> list[DumpFile]:
+    """Let tasks read both ends of each file, to see how it is compressed and whether it is whole.
+
+    Content counts for more than the name, since downloaders number their copies and may unpack
+    them. Only plain and bzip2 files show at their end that they are cut off. On a file system that
+    Arrow cannot open, the name decides, and a plain file is treated as if it were cut off.
+    """
+    if not sizes:
+        return []
+    files = spark.createDataFrame(pa.table({"path": [*sizes], "size": [*sizes.values()]}))
+    findings = files.mapInArrow(_inspect_all, from_arrow_schema(_FINDINGS))
+    return sorted(DumpFile(*row) for row in findings.collect())
+
+
+def _read_directly(reader: DataFrameReader, files: Sequence[DumpFile]) -> DataFrame:
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files]
     name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-    return spark.read.text(literal_paths, lineSep=separator).selectExpr(name, _POSITION, "*")
+    return reader.text(literal_paths).selectExpr(name, _POSITION, "*")
 
 
-def _read_under_aliases(spark: SparkSession, files: Sequence[str], separator: str) -> DataFrame:
+def _read_under_aliases(reader: DataFrameReader, files: Sequence[DumpFile]) -> DataFrame:
     """Show Spark the files under numbers, through Hadoop's view file system; nothing is copied."""
-    view = "dump" + hashlib.sha256("\0".join(files).encode()).hexdigest()[:24]
-    aliases = [
-        str(number) + "".join(_CODEC_SUFFIX.findall(file)).lower()
-        for number, file in enumerate(files)
-    ]
+    view = "dump" + hashlib.sha256(repr(files).encode()).hexdigest()[:24]
+    aliases = [f"{number}{file.codec}" for number, file in enumerate(files)]
     links = {
-        f"fs.viewfs.mounttable.{view}.link./{alias}": quote(file, safe=":/@")
+        f"fs.viewfs.mounttable.{view}.link./{alias}": quote(file.path, safe=":/@")
         for alias, file in zip(aliases, files)
     }
-    names = ", ".join(literal(file_name(file)) for file in files)
-    name = f"array({names})[int(substring_index(_metadata.file_name, '.', 1))] AS file_name"
-    return (
-        spark.read.options(**links)
-        .text([f"viewfs://{view}/{alias}" for alias in aliases], lineSep=separator)
-        .selectExpr(name, _POSITION, "*")
-    )
+    names = [file_name(file.path) for file in files]
+    options = links | _WITHOUT_CHECKSUMS if ":" in "".join(names) else links
+    number = "int(substring_index(_metadata.file_name, '.', 1))"
+    name = f"array({', '.join(map(literal, names))})[{number}] AS file_name"
+    paths = [f"viewfs://{view}/{alias}" for alias in aliases]
+    return reader.options(**options).text(paths).selectExpr(name, _POSITION, "*")
 
 
-def read_records(spark: SparkSession, files: Iterable[str], separator: str) -> DataFrame:
+def read_records(
+    spark: SparkSession, files: Iterable[DumpFile], separator: str, **options: str
+) -> DataFrame:
     """Cut files at each ``separator``, into rows of ``file_name, split, value``.
 
     Plain and bzip2 files are divided between tasks. A ``split`` is the ``file`` and the ``start``
-    of one such part, and its records come in file order.
+    of one such part, and its records come in file order. ``options`` go to Spark's text reader.
     """
-    direct, skipped = [], []
+    direct, aliased = [], []
     for file in files:
-        (skipped if _SKIPPED_BY_SPARK.search(file_name(file)) else direct).append(file)
-    records = _read_directly(spark, direct, separator)
-    return records.union(_read_under_aliases(spark, skipped, separator)) if skipped else records
-
-
-def _tail(file: str, size: int) -> bytes:
-    """The last bytes of a file; none if Arrow cannot open its file system."""
-    try:
-        file_system, location = fs.FileSystem.from_uri(quote(file, safe=":/@"))
-        with file_system.open_input_file(location) as stream:
-            return stream.read_at(min(size, _TAIL_BYTES), max(size - _TAIL_BYTES, 0))
-    except (OSError, pa.ArrowException):
-        return b""
-
-
-def maybe_cut_off(
-    spark: SparkSession, sizes: dict[str, int], endings: tuple[bytes, ...]
-) -> list[str]:
-    """The plain files that tasks, reading only their last bytes, cannot show to end properly.
-
-    A compressed file passes unread: if its download broke off, decompressing it fails.
-    """
-
-    def doubtful(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tails = (_tail(**row) for row in batch.to_pylist())
-            yield batch.filter([not tail.rstrip().endswith(endings) for tail in tails])
-
-    plain = {file: size for file, size in sizes.items() if not _CODEC_SUFFIX.search(file)}
-    if not plain:
-        return []
-    files = spark.createDataFrame(pa.table({"file": [*plain], "size": [*plain.values()]}))
-    return sorted(row.file for row in files.mapInArrow(doubtful, files.schema).collect())
+        name = file_name(file.path)
+        is_misleading = _AWKWARD_NAME.search(name) or _codec_by_name(name) != file.codec
+        (aliased if is_misleading else direct).append(file)
+    options["lineSep"] = separator
+    records = _read_directly(spark.read.options(**options), direct)
+    if aliased:
+        records = records.union(_read_under_aliases(spark.read.options(**options), aliased))
+    return records

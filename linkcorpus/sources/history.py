@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from linkcorpus.functions.sql import literal
 from linkcorpus.runtime.scratch import ScratchTable
 from linkcorpus.runtime.session import SMALL_ARROW_BATCHES, settings
-from linkcorpus.sources.dump_files import list_dump_files, read_records
+from linkcorpus.sources.dump_files import inspect_files, list_dump_files, read_records
 from linkcorpus.sources.page_xml import page_fields
 
 # The walk over the records travels with its tasks, so executors need not have the package.
@@ -163,7 +163,8 @@ def condense_history(
     of its revisions. As in MediaWiki's dumps, texts must escape their ``<``, not only quote it as
     CDATA, where it starts ``</revision>``. Revisions outside any page are passed over.
     """
-    records = _parse_records(read_records(spark, list_dump_files(spark, path), "</revision>"))
+    files = inspect_files(spark, list_dump_files(spark, path))
+    records = _parse_records(read_records(spark, files, "</revision>"))
     if measures:
         records = records.withColumns({name: F.expr(sql) for name, sql in measures.items()})
         records = records.drop("wikitext")

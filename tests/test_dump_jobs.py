@@ -13,10 +13,11 @@ import pytest
 from linkcorpus import cli, process_dump, read_articles, scan_dump, scan_shards
 from linkcorpus.operators.audits import paired_summaries
 from linkcorpus.plans.comparison import compare_dumps
+from linkcorpus.plans.dump_audit import audit_dump_files
 from linkcorpus.plans.loading import load_dump_pages, read_loaded_pages
 from linkcorpus.runtime.session import settings
 from linkcorpus.schemas import DEFAULT_PREFIX
-from linkcorpus.sources.dump_files import maybe_cut_off
+from linkcorpus.sources.dump_files import inspect_files, list_dump_files
 from tests.support.comparing import assert_same_rows
 from tests.support.sessions import physical_plan
 from tests.support.tables import page_xml
@@ -126,16 +127,41 @@ def test_nothing_replaces_a_corpus_only_on_request(spark, tmp_path):
 
 def test_all_files_count_whatever_their_names(spark, tmp_path):
     names = ["a.xml", "b[1].xml", "c.crc", "a.xml.crc", "_b.xml", ".É +%41.xml", "_d.xml.bz2"]
-    names += ["_metadata", "_k=v.xml", "e.xml._COPYING_"]
+    names += ["_metadata", "_k=v.xml", "e.xml._COPYING_", "at 10:00.xml", "11:00.bz2"]
     for name in names:
         write_dump(tmp_path / name, PAGES)
     (tmp_path / "_SUCCESS").touch()
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         assert_same_rows(scan_dump(spark, str(tmp_path)), product(names, PAGES))
-    assert_same_rows(scan_dump(spark, f"{tmp_path}/_b.xml"), product(["_b.xml"], PAGES))
+    for name in ("_b.xml", "b[1].xml", "at 10:00.xml"):
+        assert_same_rows(scan_dump(spark, f"{tmp_path}/{name}"), product([name], PAGES))
     assert_same_rows(scan_dump(spark, f"{tmp_path}/*.crc"), product(names[2:4], PAGES))
 
 
+def test_content_decides_how_a_file_is_decompressed(spark, tmp_path):
+    plain = f"<mediawiki>{''.join(PAGES)}</mediawiki>".encode()
+    contents = {
+        "second copy.xml.bz2.1": bz2.compress(plain),
+        "unpacked.xml.bz2": plain,
+        "repacked.xml.bz2": gzip.compress(plain),
+        "packed.xml": bz2.compress(plain),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert_same_rows(scan_dump(spark, str(tmp_path)), product(contents, PAGES))
+
+
+def test_the_end_of_a_bzip2_file_is_found_at_any_bit(spark, tmp_path):
+    for number in range(200):
+        packed = bz2.compress(random.Random(number).randbytes(number))
+        (tmp_path / f"{number} whole").write_bytes(packed + bytes(number % 3))
+        (tmp_path / f"{number} cut").write_bytes(packed[:-7])
+    files = inspect_files(spark, list_dump_files(spark, str(tmp_path)))
+    assert len(files) == 400
+    assert all(file[1:] == (".bz2", file.path.endswith("cut")) for file in files)
+
+
 def test_only_the_checksum_beside_a_file_is_left_out(spark, tmp_path):
     for name in ("a.xml", ".a.xml.crc", ".alone.crc"):
         write_dump(tmp_path / name, PAGES[:1])
@@ -174,7 +200,11 @@ def test_only_an_end_tag_ends_a_page(spark, tmp_path):
 def test_a_file_whose_end_cannot_be_seen_is_read_with_care(spark, tmp_path):
     sound = write_dump(tmp_path / "a.xml", PAGES)
     sizes = dict.fromkeys([f"file:{sound}", f"other:{sound}", "other:/b.bz2"], getsize(sound))
-    assert maybe_cut_off(spark, sizes, (b"</mediawiki>",)) == [f"other:{sound}"]
+    assert {path: found for path, *found in inspect_files(spark, sizes)} == {
+        f"file:{sound}": ["", False],
+        f"other:{sound}": ["", True],
+        "other:/b.bz2": [".bz2", False],
+    }
 
 
 @pytest.mark.parametrize("stump", ["<page><title>Cut</title><ns>0</ns><id>1</id>", "<page>\n <ti"])
@@ -186,14 +216,39 @@ def test_the_stump_of_a_cut_off_file_is_no_page(spark, tmp_path, stump):
         process_dump(spark, f"{tmp_path}/dump.xml", f"{tmp_path}/out")
 
 
-def test_a_cut_off_bzip2_file_fails_the_scan(spark, tmp_path):
-    dump = tmp_path / "dump.xml.bz2"
-    write_dump(
-        dump, [page_xml(n, "T", wikitext=random.Random(n).randbytes(99).hex()) for n in range(999)]
-    )
+@pytest.fixture
+def broken_download(tmp_path):
+    """A folder whose only shard lacks its last bytes, and the pages that it should have had."""
+    pages = [page_xml(n, "T", wikitext=random.Random(n).randbytes(99).hex()) for n in range(999)]
+    dump = tmp_path / "dump" / shard(1, 0, 998)
+    write_dump(dump, pages)
     dump.write_bytes(dump.read_bytes()[:-5_000])
+    return str(dump.parent), pages
+
+
+def test_a_cut_off_bzip2_file_fails_the_scan(spark, tmp_path, broken_download):
+    folder, _ = broken_download
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        scan_dump(spark, str(dump)).count()
+        scan_shards(spark, folder).count()
+    with pytest.raises(SystemExit, match=f"cut off: .*{shard(1, 0, 998)}"):
+        cli.main(["process-dump", folder, f"{tmp_path}/out"])
+
+
+def test_a_download_of_nothing_but_zeros_is_no_empty_dump(spark, tmp_path):
+    (tmp_path / "dump.xml.bz2").write_bytes(bytes(10_000))
+    with pytest.raises(EOFError, match="dump.xml.bz2"):
+        scan_dump(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("split_bytes", ["20011", "128m"])
+def test_the_whole_blocks_of_a_cut_off_file_can_be_salvaged(spark, broken_download, split_bytes):
+    folder, pages = broken_download
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        saved = [row.page_xml for row in scan_dump(spark, folder, salvage=True).collect()]
+        report = audit_dump_files(spark, folder).collect()
+    sound = len(saved) - 1
+    assert sound > 600 and sorted(saved) == sorted([*pages[:sound], "<page>"])
+    assert_same_rows(report, [(shard(1, 0, 998), sound + 1, 1, 0, sound - 1, 0, 0)])
 
 
 def test_an_audit_accounts_for_every_file_without_failing(spark, tmp_path):
