@@ -76,6 +76,23 @@ def _prose_after(page: Page) -> list[int]:
     return after[::-1]
 
 
+def _stories(page: Page, zones: dict[Element, str]) -> dict[int, int]:
+    """The unmarked headings that share a box with several paragraphs, and the words of those."""
+    paragraphs, holder, stories = defaultdict(lambda: (0, 0)), None, {}
+    for number, block in reversed([*enumerate(page.blocks)]):
+        line = block.element.block
+        if line.tag not in HEADINGS:
+            if _is_prose(block):
+                holder = line.parent if zones[line] == "plain" else None
+                count, n_words = paragraphs[holder]
+                paragraphs[holder] = count + 1, n_words + block.n_words
+        elif holder and paragraphs[holder][0] > 1:
+            box = line.parent.parent if line.parent.tag in _HEAD_TAGS else line.parent
+            if box in (holder, holder.parent):
+                stories[number] = paragraphs[holder][1]
+    return stories
+
+
 def _opening(page: Page) -> tuple[str, int] | None:
     """The kind and number of the block that the main text is likeliest to start with, if any."""
     zones, numbers = _zones(page), defaultdict(list)
@@ -91,6 +108,16 @@ def _opening(page: Page) -> tuple[str, int] | None:
         firsts["plain-h1" if prose[best] else "lone-h1"] = best
     if firsts.get("content-p", len(page.blocks)) < firsts.get("content-h2", 0):
         del firsts["content-h2"]
+    # Teasers and comments are often marked as articles beside a story that is not.
+    stories = _stories(page, zones) if "content-h1" not in firsts else {}
+    if firsts.get("plain-h1") in stories:
+        return "plain-h1", firsts["plain-h1"]
+    if "content-p" in firsts and not {"content-h2", "plain-h1"} & firsts.keys():
+        marked = page.blocks[firsts["content-p"]].element.block.parent
+        n_marked = sum(b.n_words for b in page.blocks if b.element.block.parent is marked)
+        for number in numbers["plain-h2"]:
+            if number < firsts["content-p"] and stories.get(number, 0) > n_marked:
+                return "plain-h2", number
     kinds = ("content-h1", "content-h2", "plain-h1", "content-p", "plain-h2", "lone-h1")
     return next(((kind, firsts[kind]) for kind in kinds if kind in firsts), None)
 
@@ -141,6 +168,7 @@ def block_features(page: Page) -> list[tuple[str, ...]]:
     """The features of each block."""
     kind, opening = _opening(page) or ("none", -1)
     distances = _distances(page, opening) if opening >= 0 else {}
+    in_sections = {element.parent for element in distances if element.tag == "section"}
     places = {None: _Place("", "", ())}
     for element in page.elements:
         fork, branch, features = places[element.parent]
@@ -151,7 +179,8 @@ def block_features(page: Page) -> list[tuple[str, ...]]:
             tag = element.tag if element.tag in (*_CONTENT_TAGS, *_HEAD_TAGS, "body") else "box"
             fork, branch = f"{tag}{distances[element]}", ""
         elif not branch:
-            branch = _ALIKE.get(element.tag, element.tag)
+            is_twin = element.tag == "section" and element.parent in in_sections
+            branch = "twin" if is_twin else _ALIKE.get(element.tag, element.tag)
         new = dict.fromkeys(feature for feature in own if feature not in features)
         places[element] = _Place(fork, branch, (*new, *features)[:_NEAREST_FEATURES])
 

@@ -120,7 +120,7 @@ class Layout:
             tag = rng.choice(["div", *own_article])
             content = f"<{tag}>{content}</{tag}>"
         if not is_named:
-            tag = rng.choice(["div", "div", "div", "section"])
+            tag = rng.choice(["div", "div", "div", "div" if self._tag == "section" else "section"])
             return content if content.startswith("<ul>") else f"<{tag}>{content}</{tag}>"
         if self._chance(0.2):
             tag = rng.choice(_FURNITURE_TAGS + own_article)
@@ -177,7 +177,16 @@ class Layout:
         lead = f"<p>{self._kept(self._phrase(20, '.'))}</p>" if self._chance(0.5) else ""
         return f"<header>{head}{byline}{lead}</header>"
 
+    def _chapters(self) -> str:
+        """A story of sections side by side, of which the first has the headline."""
+        ranks = ["1" if self._has_h1 else "2", *"2" * len(self._lines)]
+        parts = (self._heading(rank) + self._paragraph(self._phrase(30, ".")) for rank in ranks)
+        body = "".join(f"<section{self._topical('id', 0.3)}>{part}</section>" for part in parts)
+        return f"<{self._tag}>{body}</{self._tag}>" if self._tag else body
+
     def _story(self) -> str:
+        if self._has_head and self._chance(0.06):
+            return self._chapters()
         head = self._head() if self._has_head else ""
         if self._is_marked and self._chance(0.25):
             tag = self._rng.choice(["section", "div"])

@@ -53,6 +53,14 @@ _SITES = {
     "teasers first": """<div class=top-stories><article><h2><a href=/>Other</a></h2>
         <p>~</p></article>
         </div><article><h1>[A title]</h1><p>@</p><p>@</p></article>""",
+    "only teasers marked": """<div class=teasers><article><h2><a href=/>Other</a></h2><p>~</p>
+        </article></div><div class=story><h1>[A title]</h1><p>@</p><p>@</p></div>
+        <div class=related><article><h2><a href=/>More</a></h2><p>~</p></article></div>""",
+    "only comments marked": """<div class=story><h2>[A title]</h2><p>@</p><p>@</p><p>@</p></div>
+        <div id=comments><article class=comment><p>~</p></article></div>""",
+    "sections side by side": f"""<nav>{_MENU}</nav><main><section><h1>[A title]</h1><p>@</p>
+        </section><section><h2>[A part]</h2><p>@</p></section><section><h2>[The last]</h2><p>@</p>
+        </section><section class=comments><h2>Comments</h2><p>~ ~</p></section></main>""",
     "comments inside": """<article><h1>[A title]</h1><p>@</p><p>@</p><section class=comments>
         <h2>Comments</h2><div class=comment><p>~ ~ ~ ~ ~ ~</p><p>~ ~ ~</p></div>
         </section></article>""",
