@@ -1,8 +1,9 @@
 """Find what may be a person's name in a text, and weigh what its surroundings say about that.
 
-In scripts with capitals, two capitalised words in a row are a candidate, as is one after a title.
-In others a candidate needs a title or a common name to start from. Whether one is a name is decided
-later, from its best surroundings anywhere in the corpus and from how the corpus writes its words.
+In scripts with capitals, two capitalised words in a row are a candidate, also as "Surname, Given",
+and so is one after a title, a greeting or initials. In others a candidate needs a title or a common
+name to start from. Whether one is a name is decided later, from its best surroundings anywhere in
+the corpus and from how the corpus writes its words.
 """
 
 import unicodedata
@@ -22,7 +23,7 @@ GIVEN = "given_name"
 ENOUGH = 2.0
 """The score of a name. The weights below are on the same scale."""
 
-_ANNOUNCED, _LISTED, _PERSONAL_CUE = 6.0, 3.5, 1.5
+_ANNOUNCED, _LISTED, _PERSONAL_CUE, _INITIAL = 6.0, 3.5, 1.5, 0.5
 _IMPERSONAL_CUE, _WHOLE_SENTENCE = -2.0, -0.5
 
 # Common given names in Latin, Cyrillic, Greek and Arabic script.
@@ -58,6 +59,12 @@ _HONORIFICS = "先生|女士|小姐|教授|博士|医生|老师|さん|さま|
 # What people say before their own name, and the particles that can lead a surname.
 _INTRODUCTION = "(?i:my name is|ich heiße|je m['’]appelle|me llamo|меня зовут|اسمي)"
 _PARTICLES = "da|de|del|den|der|di|du|la|van|von"
+# How letters open and close, whom they address without a name, and the fields that hold people.
+_GREETINGS = "Dear|Hello|Hey|Hi|Thanks|Hallo|Liebe|Lieber|Bonjour|Cher|Chère|Hola|Привет"
+_FAREWELLS = "[Rr]egards|[Ss]incerely|Best|Cheers|Thanks|Yours|Grüßen?|Cordialement|Saludos"
+_NAMELESS = """all colleague colleagues customer diary editor everybody everyone folks friend
+    friends guys madam reader readers team user world"""
+_PERSON_FIELDS = "(?i:authors?|customer|employee|name|patient|signed|student)"
 # Words that tend to stand just before a person, just after one, and just before a thing or place.
 _BEFORE_PERSON = """and ask asked by call called cc contact dear hello hi interviewed married meet
     met regards said says sincerely tell thank thanks told with wrote avec con et mit und y и с"""
@@ -79,6 +86,8 @@ _BEFORE = dict.fromkeys(_BEFORE_PERSON.split(), _PERSONAL_CUE)
 _BEFORE |= dict.fromkeys(_BEFORE_THING.split(), _IMPERSONAL_CUE)
 _AFTER = dict.fromkeys(_AFTER_PERSON.split(), _PERSONAL_CUE)
 _NEVER_NAMES = frozenset([*_BEFORE, *_TITLE, *_FUNCTION_WORDS.split()])
+_NEVER_NAMES |= frozenset(_GREETINGS.lower().split("|"))
+_ADDRESSEES = frozenset(_NAMELESS.split())
 _THING_WORDS = frozenset(_THINGS.split())
 _LONGEST_NAME = 4
 
@@ -96,7 +105,14 @@ _ANNOUNCEMENT = regex.compile(
 )
 _WORD_BEFORE = regex.compile(r"(?r)\b(\p{L}{1,12}),?\s")
 _SENTENCE_END = regex.compile(r"(?r)[.!?]\s")
-
+_LETTER_FORMS = rf"(?:{_GREETINGS}),? |(?:{_FAREWELLS}),\s{{1,4}}"
+_SALUTATION = regex.compile(rf"(?r)\b(?:{_LETTER_FORMS})")
+# At the start of a sentence, a letter with a full stop is more often the mark of a list item.
+_INITIALS = regex.compile(r"(?r)(?<=[\p{L},:;&] |\()(\p{Lu}\. ){1,3}")
+_FIELD = regex.compile(rf"(?r)\b{_PERSON_FIELDS}: (?:[^\n:]{{1,200}}; )?")
+
+_INVERTED = regex.compile(rf"\b({_CAPITALISED}), ({_CAPITALISED})(?! {_CAPITALISED})")
+_END_OF_ADDRESS = regex.compile(r"[,.:!?\r\n]|\Z")
 _WORD_AFTER = regex.compile(r",? (\p{L}{1,12})\b")
 # The endings of Russian surnames and patronymics, which show gender and are left in the text.
 _GENDERED_ENDING = regex.compile(r"(?<=..)(?:ова?|ева?|ина?|ский|ская|[ое]вич|[ое]вна)$")
@@ -140,22 +156,42 @@ def _candidate(evidence: float, parts: list[Mention]) -> Candidate:
     return Candidate(" ".join(part.value for part in parts), evidence, parts)
 
 
+def _cues(text: str, start: int, stop: int) -> float:
+    """What the words on both sides of a span say about its being a person."""
+    before, after = _WORD_BEFORE.match(text, 0, start), _WORD_AFTER.match(text, stop)
+    evidence = _BEFORE.get(before and before[1].lower(), 0) + _AFTER.get(after and after[1], 0)
+    return evidence + _PERSONAL_CUE * bool(_FIELD.match(text, 0, start))
+
+
+def _lone_names(text: str, word: str, start: int) -> Iterator[Candidate]:
+    """A first name that opens or signs a letter, or a surname after initials."""
+    stop = start + len(word)
+    if initials := _INITIALS.match(text, 0, start):
+        evidence = _INITIAL * len(initials.captures(1)) + _cues(text, initials.start(), stop)
+        yield _candidate(evidence, [_part(word, start, SURNAME)])
+    elif _END_OF_ADDRESS.match(text, stop) and _SALUTATION.match(text, 0, start):
+        evidence = _PERSONAL_CUE + _LISTED * (word.lower() in _GIVEN)
+        yield _candidate(evidence, [_part(word, start, GIVEN)])
+
+
 def _weighed(text: str, words: list[tuple[str, int]]) -> Iterator[Candidate]:
     """Each two neighbours of some capitalised words, or the only one if it is announced."""
     start, stop = words[0][1], words[-1][1] + len(words[-1][0])
     announced = _ANNOUNCEMENT.match(text, 0, start)
     names_thing = any(word.lower() in _THING_WORDS for word, _ in words)
     if not announced and (len(words) == 1 or names_thing):
+        word = words[0][0]
+        if not (names_thing or word.isupper() or word.lower() in _ADDRESSEES):
+            yield from _lone_names(text, word, start)
         return
     titles = announced.captures("title") if announced else []
     gender = min({_TITLE.get(title.lower()) for title in titles} & {FEMALE, MALE}, default=GIVEN)
     first_kind = SURNAME if titles and len(words) == 1 else gender
     parts = [_part(*words[0], first_kind), *(_part(*word, SURNAME) for word in words[1:])]
 
-    before, after = _WORD_BEFORE.match(text, 0, start), _WORD_AFTER.match(text, stop)
     has_initials = "." in text[start:stop]
     evidence = _ANNOUNCED * bool(announced) + _PERSONAL_CUE * has_initials
-    evidence += _BEFORE.get(before and before[1].lower(), 0) + _AFTER.get(after and after[1], 0)
+    evidence += _cues(text, start, stop)
     if text.startswith(".", stop) and _SENTENCE_END.match(text, 0, start):
         evidence += _WHOLE_SENTENCE
     scripts = {unicodedata.name(word[0], "").partition(" ")[0] for word, _ in words}
@@ -175,6 +211,20 @@ def _capitalised_names(text: str) -> Iterator[Candidate]:
                 yield from _weighed(text, words)
 
 
+def _inverted_names(text: str) -> Iterator[Candidate]:
+    """Places are written so too. Outside a form, only a listed or known name can reach enough."""
+    for match in _INVERTED.finditer(text):
+        surname, given = words = match[1].lower(), match[2].lower()
+        if surname == given or any(word in _NEVER_NAMES or word in _THING_WORDS for word in words):
+            continue
+        if _FIELD.match(text, 0, match.start()):
+            evidence = _PERSONAL_CUE
+        else:
+            evidence = min(_cues(text, *match.span()), 0) if given in _GIVEN else _IMPERSONAL_CUE
+        parts = [_part(match[2], match.start(2), GIVEN), _part(match[1], match.start(), SURNAME)]
+        yield _candidate(evidence, parts)
+
+
 def _arabic_names(text: str) -> Iterator[Candidate]:
     for match in _ARABIC_NAME.finditer(text):
         kinds = (_TITLE.get(match["title"], GIVEN), SURNAME)
@@ -201,7 +251,9 @@ def _eastern_names(text: str) -> Iterator[Candidate]:
 # Each search after a cheap test that every text with such a name passes.
 NAME_SEARCHES = {
     rf"\p{{Lu}}\pL+ (?:(?:{_PARTICLES}) )*\p{{Lu}}"
-    rf"|(?:{_TITLE_FORMS}|{_INTRODUCTION})\.? ": _capitalised_names,
+    rf"|(?:{_TITLE_FORMS}|{_INTRODUCTION})\.? "
+    rf"|(?:{_LETTER_FORMS}|\p{{Lu}}\. )\p{{Lu}}": _capitalised_names,
+    r"\p{Lu}\pL+, \p{Lu}": _inverted_names,
     r"\p{Arabic}": _arabic_names,
     r"\p{Han}|\p{Hangul}": _eastern_names,
 }

@@ -81,10 +81,10 @@ def _rewrite(texts: pa.Array, mentions: pa.Array) -> dict:
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Rewrite ``text`` with surrogates, and add ``replaced``: their kinds and spans in it.
 
-    Finds e-mail, street and IP addresses; phone, card, bank account and social security numbers;
-    passwords, tokens and private keys; and people's names, with other mentions of their parts in
-    the same text. Surrogates have valid check digits and follow from the secret ``key``; only
-    collisions and the votes on a name make them depend on the rest of the corpus.
+    Finds e-mail, street and IP addresses; phone, card, bank account, social security and labelled
+    document numbers; passwords, tokens and private keys; and people's names, with other mentions of
+    their parts in the same text. Surrogates have valid check digits and follow from the secret
+    ``key``; only collisions and the votes on a name make them depend on the rest of the corpus.
 
     Null, empty and clean texts stay as they are, with no spans. Every row is kept, whatever its id.
     A column ``replaced`` is overwritten, and others pass through.

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import regex
 
-NUMBER_KINDS = ("card", "iban", "phone", "ssn")
+NUMBER_KINDS = ("card", "document", "iban", "phone", "ssn")
 
 # Parts of the names that secrets are assigned to, and what is assigned in place of a secret.
 _SECRET_NAMES = (
@@ -28,6 +28,11 @@ _ROMANCE_STREET = (
 )
 _HOUSE = r"(?P<house>[0-9]{1,5})[A-Za-z]?\b"
 
+# What is written before a phone number, and before the number of a personal document.
+_PHONE_LABELS = "call|cell|fax|mobile|phone|tel|telefon|telephone|téléphone|teléfono"
+_DOCUMENT_LABELS = "passport|driver'?s licen[cs]e|driving licen[cs]e|national id|patient id|tax id"
+_AFTER_LABEL = r"(?i:\ (?:number|no|nr))?\.?\ ?[:\#]?\ ?"
+
 _LOCAL_PHONE = r"(?:\([0-9]{3}\)\ ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
 
 
@@ -62,7 +67,13 @@ _PATTERNS = {
         (?: (?:=>|:=|[=:])\ {{0,3}}(?:"(?P<secret>(?:[^"\\\n]++|\\.)++)"|'(?P<secret>[^'\n]++)')
           | (?:=(?!=)|\bis\ (?=[^\s0-9]{{0,99}}+[0-9])
               |:(?!\ {{0,3}}\p{{L}}\p{{Ll}}*+(?:[ ,;.!?]|(?<!\p{{L}}{{6}})(?!\S))))
-            \ {{0,3}}+["']?+(?P<secret>[^\s"']{{3,}}[^\s"',;.)]))""",
+            \ {{0,3}}+["']?+(?P<secret>[^\s"']{{3,}}[^\s"',;.)]))
+        | --(?i:{_SECRET_NAMES})\ ["']?+(?![-$]|[A-Z_]++\b|[a-z]++\b)(?P<secret>[^\s"']{{4,}}+)""",
+    f"(?i)(?:{_PHONE_LABELS}|{_DOCUMENT_LABELS})[^\n0-9]{{0,16}}[0-9]": rf"""
+        \b(?i:{_PHONE_LABELS}){_AFTER_LABEL}(?![0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\b)
+          (?P<phone>(?:\([0-9]{{2,5}}\)\ ?)?[0-9]{{2,12}}+(?:[ ./-][0-9]{{2,8}}+){{0,4}})\b
+        | \b(?i:(?-x:{_DOCUMENT_LABELS})){_AFTER_LABEL}
+          (?P<document>[A-Z]{{0,5}}+[0-9][A-Z0-9]*+(?:-[A-Z0-9]++)*+)\b""",
     "AKIA|gh[pousr]_|xox[bp]-|sk[-_]|eyJ|Bearer|Basic|PRIVATE KEY": r"""
         \b(?:AKIA|gh[pousr]_|xox[bp]-|sk[-_](?:live_|test_)?(?![a-z_-]*+\b))(?P<secret>[\w-]{16,}+)
         | \beyJ(?P<secret>[\w-]{4,}+\.[\w-]{4,}+\.[\w-]*+)

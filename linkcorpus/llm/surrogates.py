@@ -120,6 +120,8 @@ def invent(key: bytes, kind: str, value: str, attempt: int) -> str:
     if kind == "iban":
         country, account = value[:2], _same_shape(dice, value[4:])
         return f"{country}{98 - iban_remainder(f'{country}00{account}'):02}{account}"
+    if kind == "document":
+        return _same_shape(dice, value)
     if kind in (*NUMBER_KINDS, "house"):
         return dice.pick("2345678") + _same_shape(dice, value[1:])
     for hex_digits in (string.digits, "0123456789abcdef", "0123456789ABCDEF"):
