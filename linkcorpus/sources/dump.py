@@ -42,7 +42,7 @@ def list_shards(spark: SparkSession, folder: str, wiki: str = DEFAULT_WIKI) -> l
     name = re.compile(re.escape(wiki) + _SHARD_NAME)
     return [
         Shard(path, match[0], match[1], int(match[2]), int(match[3]))
-        for path in sorted(matching_paths(spark, f"{folder}/*.bz2"))
+        for path in matching_paths(spark, f"{folder}/*.bz2")
         if (match := name.fullmatch(path.rpartition("/")[2]))
     ]
 
