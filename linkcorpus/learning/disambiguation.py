@@ -2,19 +2,24 @@
 
 The model is naive Bayes over the words of the surrounding passage, smoothed towards the
 language as a whole. Smoothed that way, a word only counts for senses it was seen with, so the
-model is sparse, and prediction is a join that never pairs a mention with all of its senses.
+model is sparse, and prediction never pairs a mention with all of its senses.
+
+The words of a passage, and the clues of a sense, travel as one row. They are only taken apart in
+the task that adds them up.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from linkcorpus.functions.text import excerpt, text_blocks, tokens
 from linkcorpus.functions.titles import page_url
 from linkcorpus.learning.holdout import HELD_OUT
+from linkcorpus.learning.kernels import best_senses
 from linkcorpus.operators.mentions import mentions
 from linkcorpus.runtime.scratch import materialize, reusable, write_and_read
+from linkcorpus.runtime.sizes import task_count
 from linkcorpus.runtime.skew import HotKeys, skew_join
 from linkcorpus.schemas import DEFAULT_PREFIX
 
@@ -24,6 +29,11 @@ _PASSAGE_MARGIN = 250
 # How much a sense's own word frequencies count against those of the language as a whole.
 _SENSE_ODDS = 0.3
 
+# These only divide the work; the model and its predictions are the same whatever they are.
+_TASK_ROWS = 8000
+_BROADCAST_WORDS = 250_000
+_IDLE_WORDS = 300
+
 
 def store_passages(articles: DataFrame) -> DataFrame:
     """Cut texts into overlapping passages and store each one's distinct lower-case ``words``.
@@ -51,15 +61,16 @@ def _passage_words(passages: DataFrame) -> DataFrame:
     return passages.selectExpr("article_id", "passage", portion, "explode(words) AS word")
 
 
-def _telling_words(passages: DataFrame, max_word_share: float) -> DataFrame:
-    """The words that are neither everywhere nor unique, with their ``usual`` portion."""
+def _word_counts(passages: DataFrame, max_word_share: float) -> DataFrame:
+    """Each word's ``passages`` and, unless it is everywhere or unique, its ``usual`` portion."""
     passage_count = passages.count()
+    is_telling = F.col("passages").between(2, max_word_share * passage_count)
+    usual = F.when(is_telling, F.col("portions") / passage_count)
     return (
         _passage_words(passages)
         .groupBy("word")
         .agg(F.expr("count(*) AS passages"), F.expr("sum(portion) AS portions"))
-        .where(F.col("passages").between(2, max_word_share * passage_count))
-        .select("word", (F.col("portions") / passage_count).alias("usual"))
+        .select("word", "passages", usual.alias("usual"))
     )
 
 
@@ -67,11 +78,112 @@ def _placed(spans: DataFrame) -> DataFrame:
     return spans.withColumn("passage", F.expr(f"int(start div {_PASSAGE_LENGTH})")).drop("start")
 
 
-def _with_words(rows: DataFrame, passages: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Repeat each row for every vocabulary word of its passage."""
-    known = skew_join(_passage_words(passages), vocabulary, "word")
-    # The planner underrates exploded words so much that it would broadcast them.
-    return known.join(rows.hint("shuffle_hash"), ["article_id", "passage"])
+def _packed(passages: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The passages that have words, with their ``word_count`` and the ``words`` joined by spaces.
+
+    The most frequent words outside the vocabulary are left out, as they can never be clues.
+    """
+    unknown = _passage_words(passages).groupBy("word").count().join(vocabulary, "word", "left_anti")
+    idle = " ".join(row.word for row in unknown.orderBy(F.desc("count")).take(_IDLE_WORDS))
+    words = F.concat_ws(" ", F.array_except("words", F.split(F.lit(idle), " ")))
+    return passages.where("size(words) > 0").select(
+        "article_id", "passage", F.size("words").alias("word_count"), words.alias("words")
+    )
+
+
+def _with_words(rows: DataFrame, packed: DataFrame) -> DataFrame:
+    """Give each row the words of its passage."""
+    # The planner underrates stored words so much that it would broadcast them.
+    return packed.join(rows.hint("shuffle_hash"), ["article_id", "passage"]).drop("passage")
+
+
+def _listed(clues: DataFrame) -> DataFrame:
+    """Gather rows of one ``word`` and ``weight`` into the ``words`` and ``weights`` of a sense."""
+    return (
+        clues.groupBy("anchor", "entity", "prior")
+        .agg(F.expr("collect_list((word, weight)) AS clues"))
+        .selectExpr("anchor", "entity", "prior", "clues.word AS words", "clues.weight AS weights")
+    )
+
+
+def _clues(
+    contexts: DataFrame, packed: DataFrame, counts: DataFrame, min_weight: float
+) -> DataFrame:
+    """Weigh the words in the contexts of each sense.
+
+    Most senses have all their contexts in one task, which looks the frequent words up in a
+    broadcast. Only the sums for rare words, and for senses cut into ``pieces``, are shuffled.
+    """
+    frequent = counts.orderBy(F.desc("passages"), "word").limit(_BROADCAST_WORDS)
+    frequent = materialize(frequent.selectExpr("word", "usual"), "frequent-words")
+    contexts = materialize(contexts, "contexts")
+    tasks = task_count(contexts.sparkSession, contexts.count(), _TASK_ROWS)
+    sense = ("anchor", "entity", "sense_uses")
+
+    def words(rows: DataFrame, *keys: Column) -> DataFrame:
+        return (
+            _with_words(rows, packed)
+            .repartition(tasks, "anchor", "entity", *keys)
+            .selectExpr(*sense, "share * (1 / word_count) AS portion", "words")
+            .selectExpr(*sense, "portion", "explode_outer(split(words, ' ')) AS word")
+        )
+
+    def weighed(sums: DataFrame) -> DataFrame:
+        weight = f"float(log1p({_SENSE_ODDS} * portions / (sense_uses + 1) / usual)) AS weight"
+        clues = sums.selectExpr("anchor", "entity", "ln(sense_uses) AS prior", "word", weight)
+        return _listed(clues.where(f"weight >= {min_weight}"))
+
+    whole = words(contexts.where("pieces = 1"))
+    cut = words(contexts.where("pieces > 1"), F.expr("pmod(xxhash64(article_id), pieces)"))
+    portions = F.expr("sum(portion) AS portions")
+    at_hand = whole.join(F.broadcast(frequent.where("usual IS NOT NULL")), "word")
+    # No word is hot here: it is rare, or has one row for each of a few senses.
+    rest = (
+        whole.join(F.broadcast(frequent), "word", "left_anti")
+        .unionByName(cut)
+        .groupBy(*sense, "word")
+        .agg(portions)
+        .join(counts.where("usual IS NOT NULL"), "word")
+    )
+    return weighed(at_hand.groupBy(*sense, "word", "usual").agg(portions)).union(weighed(rest))
+
+
+def _votes(places: DataFrame, packed: DataFrame, clues: DataFrame) -> DataFrame:
+    """Bring mentions and clues together by anchor, and give each mention its best ``score``s.
+
+    An anchor with too many mentions or senses for a task has both cut into parts, and every two
+    parts meet in some task.
+    """
+    parts = {"place_parts": "count(*)", "sense_parts": "max(sense_count)"}
+    crowded = places.groupBy("anchor").agg(
+        *(F.expr(f"ceil({size} / {_TASK_ROWS}) AS {name}") for name, size in parts.items())
+    )
+    crowded = materialize(crowded.where("place_parts * sense_parts > 1"), "crowded-anchors")
+    tasks = task_count(places.sparkSession, places.count() + clues.count(), _TASK_ROWS)
+
+    def dealt(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        return (
+            rows.join(F.broadcast(crowded), "anchor", "left")
+            .selectExpr(
+                *rows.columns,
+                f"pmod(xxhash64({key}), nvl({own}s, 1)) AS {own}",
+                f"explode(sequence(0L, nvl({other}s, 1) - 1)) AS {other}",
+            )
+            .selectExpr(
+                *rows.columns, f"pmod(xxhash64(anchor, place_part, sense_part), {tasks}) AS task"
+            )
+            .repartition(tasks, "task")
+            .groupBy("task")
+        )
+
+    asked = _with_words(places, packed).drop("sense_count", "word_count")
+    offered = clues.withColumn("words", F.concat_ws(" ", "words"))
+    voted = asked.selectExpr("article_id", "pos", "string(NULL) AS entity", "double(NULL) AS score")
+    return (
+        dealt(asked, "article_id, pos", "place_part", "sense_part")
+        .cogroup(dealt(offered, "entity", "sense_part", "place_part"))
+        .applyInArrow(best_senses, voted.schema)
+    )
 
 
 @dataclass(frozen=True)
@@ -79,8 +191,8 @@ class Disambiguator:
     """A trained model.
 
     ``anchors`` has each ambiguous ``anchor`` with its most common sense, ``baseline_entity``,
-    and that sense's ``prior``. ``clues`` has the ``weight`` that a ``word`` of the
-    ``vocabulary`` adds, near an ``anchor``, to the ``prior`` of an ``entity``.
+    and that sense's ``prior``. ``clues`` has the ``weights`` that ``words`` of the
+    ``vocabulary`` add, near an ``anchor``, to the ``prior`` of an ``entity``, in one or two rows.
     """
 
     anchors: DataFrame
@@ -89,9 +201,10 @@ class Disambiguator:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Disambiguator":
-        """Read the model that :meth:`train` saved."""
+        """Read the model that :meth:`train` saved, or an older one with a row for each clue."""
         parts = ("anchors", "vocabulary", "clues")
-        return cls(*(spark.read.parquet(f"{path}/{part}") for part in parts))
+        anchors, vocabulary, clues = (spark.read.parquet(f"{path}/{part}") for part in parts)
+        return cls(anchors, vocabulary, _listed(clues) if "word" in clues.columns else clues)
 
     @classmethod
     def train(
@@ -121,7 +234,9 @@ class Disambiguator:
             .where("sense_count > 1"),
             f"{path}/anchors",
         )
-        vocabulary = write_and_read(_telling_words(passages, max_word_share), f"{path}/vocabulary")
+        counts = materialize(_word_counts(passages, max_word_share), "word-counts")
+        telling = counts.where("usual IS NOT NULL").drop("passages")
+        vocabulary = write_and_read(telling, f"{path}/vocabulary")
 
         senses = materialize(skew_join(senses, anchors.select("anchor"), "anchor"), "senses")
         own = passages.selectExpr(f"{page_url('title', prefix)} AS entity", "article_id", "passage")
@@ -133,19 +248,8 @@ class Disambiguator:
         contexts = contexts.unionByName(
             skew_join(own, skew_join(senses, shares, "entity"), "entity")
         )
-        clues = (
-            _with_words(contexts, passages, vocabulary)
-            .groupBy("anchor", "word", "entity", "sense_uses", "usual")
-            .agg(F.expr("sum(share * portion) AS portions"))
-            .selectExpr(
-                "anchor",
-                "word",
-                "entity",
-                "ln(sense_uses) AS prior",
-                f"float(log1p({_SENSE_ODDS} * portions / (sense_uses + 1) / usual)) AS weight",
-            )
-            .where(f"weight >= {min_weight}")
-        )
+        contexts = contexts.withColumn("pieces", F.ceil(F.col("sense_uses") / _TASK_ROWS))
+        clues = _clues(contexts, _packed(passages, vocabulary), counts, min_weight)
         return cls(anchors, vocabulary, write_and_read(clues, f"{path}/clues"))
 
     def predict(self, spans: DataFrame, passages: DataFrame) -> DataFrame:
@@ -153,22 +257,17 @@ class Disambiguator:
 
         ``spans`` needs ``article_id, pos, start, anchor``, with ``pos`` unique in an article.
         """
-        baselines = self.anchors.select("anchor", "baseline_entity", "prior")
-        ambiguous = skew_join(spans, baselines, "anchor")
-        places = _placed(ambiguous.select("article_id", "pos", "start", "anchor"))
-        words = reusable(_with_words(places, passages, self.vocabulary), "context-words")
-        votes = HotKeys(words, "anchor", "word").join(words, self.clues)
+        ambiguous = reusable(skew_join(spans, self.anchors, "anchor"), "ambiguous-spans")
+        places = _placed(ambiguous.select("article_id", "pos", "start", "anchor", "sense_count"))
         # A sense without clues has only its prior, and none has a better one than the baseline.
-        fallback = ambiguous.selectExpr("article_id", "pos", "baseline_entity", "prior", "0")
+        fallback = ambiguous.select("article_id", "pos", "baseline_entity", "prior")
         predictions = (
-            votes.select("article_id", "pos", "entity", "prior", "weight")
+            _votes(places, _packed(passages, self.vocabulary), self.clues)
             .union(fallback)
-            .groupBy("article_id", "pos", "entity")
-            .agg(F.expr("round(max(prior) + sum(weight), 9) AS score"))
             .groupBy("article_id", "pos")
-            .agg(F.expr("min_by(entity, (-score, entity)) AS predicted_entity"))
+            .agg(F.expr("min_by(entity, (-round(score, 9), entity)) AS predicted_entity"))
         )
-        return ambiguous.drop("prior").join(predictions, ["article_id", "pos"])
+        return ambiguous.drop("prior", "sense_count").join(predictions, ["article_id", "pos"])
 
 
 def disambiguate_anchors(

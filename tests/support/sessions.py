@@ -1,6 +1,8 @@
 """The Spark session that tests run in."""
 
+import json
 import uuid
+from collections import Counter
 from contextlib import contextmanager
 
 from linkcorpus.runtime.session import build_session
@@ -40,3 +42,30 @@ def job_count(spark):
         yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+
+
+@contextmanager
+def shuffle_totals(spark, folder):
+    """Give a counter that gets the ``rows`` and ``bytes`` that the block shuffled, once it ends."""
+    context, jvm, name = spark.sparkContext._jsc.sc(), spark._jvm, uuid.uuid4().hex
+    conf = context.getConf()
+    for option in ("compress", "rolling.enabled"):
+        conf.set(f"spark.eventLog.{option}", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    totals = Counter()
+    try:
+        yield totals
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / name).open(encoding="utf-8") as events:
+        for event in map(json.loads, events):
+            if written := event.get("Task Metrics", {}).get("Shuffle Write Metrics"):
+                totals["rows"] += written["Shuffle Records Written"]
+                totals["bytes"] += written["Shuffle Bytes Written"]
