@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from linkcorpus.functions.text import tokens
 from linkcorpus.operators.mentions import unresolved_mentions
 from linkcorpus.runtime.scratch import materialize, reusable
-from linkcorpus.runtime.skew import skew_join
+from linkcorpus.runtime.skew import lookup_join, skew_join
 from linkcorpus.schemas import DEFAULT_PREFIX
 
+_FILTER_SLOTS = 1 << 19
+
 
 def linked_phrases(articles: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """One row per ``article_id`` and ``phrase`` that is the anchor of a mention in it."""
@@ -24,6 +26,22 @@ def linked_phrases(articles: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFra
     )
 
 
+def _may_open(places: DataFrame, openings: DataFrame) -> DataFrame:
+    """Drop most places whose ``opening`` is not among ``openings``, without moving any.
+
+    The openings are folded into a Bloom filter of bounded size, three bits of one slot each.
+    """
+    slot = f"opening & {_FILTER_SLOTS - 1} AS slot"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright(opening, {n}) & 63))" for n in (32, 40, 48))
+    slots = openings.groupBy(F.expr(slot)).agg(F.expr(f"bit_or({mask}) AS bits"))
+    return (
+        places.selectExpr("*", slot)
+        .join(F.broadcast(reusable(slots, "opening-filter")), "slot")
+        .where(f"({mask}) & ~bits = 0")
+        .select(*places.columns)
+    )
+
+
 def phrase_occurrences(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Find every occurrence of a dictionary ``phrase``, of any length, in the articles' texts.
 
@@ -47,12 +65,15 @@ def phrase_occurrences(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
            AS opening""",
     )
     tries = (
-        skew_join(places, openings, "opening")
+        skew_join(_may_open(places, openings), openings, "opening")
         .groupBy("article_id")
         .agg(F.expr("collect_list((place, token_count)) AS tries"))
     )
+    # A text is far smaller than its list of tokens, so it is tokenised again after the shuffle.
     spelt_out = (
-        texts.join(tries, "article_id")
+        articles.select("article_id", "text")
+        .join(tries, "article_id")
+        .selectExpr("article_id", f"{tokens('text')} AS tokens", "tries")
         .selectExpr("article_id", "tokens", "inline(tries)")
         .where("place + token_count <= size(tokens)")
         .selectExpr(
@@ -62,7 +83,7 @@ def phrase_occurrences(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
             "concat_ws(' ', slice(tokens, place + 1, token_count)) AS phrase",
         )
     )
-    return skew_join(reusable(spelt_out, "phrase-tries"), dictionary, "phrase")
+    return lookup_join(materialize(spelt_out, "phrase-tries"), dictionary, "phrase")
 
 
 def anchor_link_probability(articles: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:

@@ -24,6 +24,8 @@ _SMALLEST_SAMPLE_FRACTION = 0.001
 # Pieces land in tasks at random, so they are cut smaller than a task.
 _PIECES_PER_TASK = 4
 
+_BROADCAST_KEYS = 100_000
+
 
 def _scatter(rows: DataFrame) -> str:
     """A number that varies from row to row, yet is the same when a lost task is run again.
@@ -108,6 +110,20 @@ def skew_join(facts: DataFrame, other: DataFrame, key: str, how: str = "inner")
     return HotKeys(facts, key).join(facts, other, how)
 
 
+def lookup_join(facts: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Inner join of stored facts with a table that has one row per key.
+
+    The rows for a bounded number of the most frequent keys are broadcast, so only the facts with
+    rare keys are shuffled.
+    """
+    if fits_broadcast(other):
+        return facts.join(F.broadcast(other), key)
+    frequent = facts.groupBy(key).count().orderBy(F.desc("count"), key).limit(_BROADCAST_KEYS)
+    frequent = F.broadcast(materialize(frequent.select(key), "frequent-keys"))
+    at_hand = facts.join(F.broadcast(other.join(frequent, key, "left_semi")), key)
+    return at_hand.union(facts.join(frequent, key, "left_anti").join(other, key))
+
+
 def rows_for(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Cut a large table down to the keys of a small batch, so that joining them moves little.
 
