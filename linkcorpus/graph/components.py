@@ -9,7 +9,7 @@ from linkcorpus.graph.kernels import connect_locally, connect_strongly
 from linkcorpus.graph.link_graph import ID_BITS, LinkGraph
 from linkcorpus.graph.propagation import spread_least
 from linkcorpus.runtime.scratch import ScratchTable, materialize, reusable
-from linkcorpus.runtime.skew import HotKeys
+from linkcorpus.runtime.skew import HotKeys, skew_join
 
 _LABELS = "id bigint, label bigint"
 
@@ -56,7 +56,7 @@ def link_components(graph: LinkGraph, task_edges: int = 200_000) -> DataFrame:
     return graph.name_groups(labels, "component").drop("id")
 
 
-def _leaders(edges: DataFrame) -> DataFrame:
+def _leaders(edges: DataFrame, rough: bool = False) -> DataFrame:
     """Label each node with the best connected node ``above`` it and the best one ``below`` it.
 
     Both searches run at once: the one against the edges uses negated ids.
@@ -72,7 +72,7 @@ def _leaders(edges: DataFrame) -> DataFrame:
     )
     both_ways = edges.selectExpr("stack(2, src, dst, ~dst, ~src) AS (src, dst)", "0L AS cost")
     return (
-        spread_least(starts, both_ways)
+        spread_least(starts, both_ways, rough)
         .selectExpr("id", f"label & {(1 << ID_BITS) - 1} AS leader")
         .groupBy(F.expr("greatest(id, ~id) AS node"))
         .agg(
@@ -87,13 +87,33 @@ def _leaders(edges: DataFrame) -> DataFrame:
 def strong_link_components(graph: LinkGraph, task_edges: int = 200_000) -> DataFrame:
     """Find the groups of articles that can all reach each other by following links.
 
-    A node with the same leader above and below it is in that leader's component, which settles
-    the giant one at once. Of the rest, only nodes that agree on both leaders can belong
-    together, so the graph falls into parts. A part with at most ``task_edges`` edges is
-    finished in one task; larger ones are split again.
+    A few steps over all edges find the *cores*: nodes that reach a leader and are reached by it.
+    Each core is merged into one node, which changes no component, so the many steps that long
+    trails take only read the few edges that are left.
     """
-    found = []
     edges = graph.edges.select("src", "dst")
+    cores = _leaders(edges, rough=True).where("label.above = label.below")
+    merged = graph.nodes.join(cores, "id", "left").selectExpr("id", "nvl(label.above, id) AS label")
+    merged = materialize(merged, "cores")
+    between = _with_end_labels(edges, merged).where("src_label != dst_label")
+    between = between.selectExpr("src_label AS src", "dst_label AS dst").distinct()
+    outer = _strong_labels(materialize(between, "contracted-edges"), task_edges)
+    labels = skew_join(merged, outer.toDF("label", "outer_label"), "label", "left")
+    labels = labels.selectExpr("id", "coalesce(outer_label, label) AS label")
+    return graph.name_groups(labels, "component").drop("id")
+
+
+def _strong_labels(edges: DataFrame, task_edges: int) -> DataFrame:
+    """Label each ``id`` with a node of its component. Nodes on no cycle may get no row.
+
+    A node with the same leader above and below it is in that leader's component. Of the rest,
+    only nodes that agree on both leaders can belong together, so the graph falls into parts. A
+    part with at most ``task_edges`` edges is finished in one task; larger ones are split again.
+    """
+    if edges.count() <= task_edges:
+        whole = edges.withColumn("part", F.lit(0)).groupBy("part")
+        return materialize(whole.applyInArrow(connect_strongly, _LABELS), "small-components")
+    found = []
     while True:
         leaders = reusable(_leaders(edges), "leaders")
         found.append(leaders.where("label.above = label.below").select("id", "label.above"))
@@ -106,8 +126,7 @@ def strong_link_components(graph: LinkGraph, task_edges: int = 200_000) -> DataF
         finished = small.groupBy("above", "below").applyInArrow(connect_strongly, _LABELS)
         found.append(materialize(finished, "small-components"))
         if large is None:
-            labels = reduce(DataFrame.union, found).toDF("id", "label")
-            return graph.name_groups(labels, "component").drop("id")
+            return reduce(DataFrame.union, found).toDF("id", "label")
         edges = materialize(large.select("src", "dst"), "large-parts")
 
 

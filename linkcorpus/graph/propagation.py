@@ -16,6 +16,7 @@ _MAX_TRAIL_WIDTH = 10
 _MAX_RIM = 2 * _MAX_TRAIL_WIDTH
 
 _ROW_BYTES = 24
+_ROUGH_SHARE = 0.02
 
 
 def _rim(paths: DataFrame, nearby: DataFrame, hops: int) -> DataFrame:
@@ -64,12 +65,15 @@ def _trail_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
         yield paths.drop("hops")
 
 
-def spread_least(labels: DataFrame, edges: DataFrame) -> DataFrame:
+def spread_least(labels: DataFrame, edges: DataFrame, rough: bool = False) -> DataFrame:
     """Give each node the least ``label`` plus path ``cost`` over all paths that lead to it.
 
     ``labels`` has ``id, label`` for the starting nodes and ``edges`` has ``src, dst, cost``.
     With costs of 1 this finds distances, and with costs of 0 it finds who reaches whom. Only
     nodes whose label has just improved pass it on. Nodes that are never reached get no row.
+
+    A ``rough`` search stops once few labels still change, and follows no trails. Each label it
+    gives belongs to a real path, but need not be the least.
     """
     table = ScratchTable("labels")
     hot = HotKeys(edges, "src")
@@ -87,9 +91,11 @@ def spread_least(labels: DataFrame, edges: DataFrame) -> DataFrame:
             .groupBy("id")
             .agg(F.expr("min(offer) AS label"), F.expr("NOT min(offer) <=> min(held) AS is_new"))
         )
-        state = table.save(improved, changed=F.expr("count_if(is_new)"))
-        if table.metrics["changed"] == 0:
+        state = table.save(improved, changed=F.expr("count_if(is_new)"), nodes=F.count("*"))
+        changed = table.metrics["changed"]
+        is_fading = changed <= _ROUGH_SHARE * table.metrics["nodes"]
+        if changed == 0 or (rough and (is_fading or step == _STEPS_BEFORE_SHORTCUTS)):
             return state.select("id", "label")
-        has_few_news = table.metrics["changed"] * _ROW_BYTES <= broadcast_limit(edges.sparkSession)
+        has_few_news = changed * _ROW_BYTES <= broadcast_limit(edges.sparkSession)
         if step >= _STEPS_BEFORE_SHORTCUTS and (longer := next(shortcuts, None)) is not None:
             edges = edges.unionByName(longer)
