@@ -14,21 +14,21 @@ from pyspark.sql import functions as F
 
 from linkcorpus.graph.link_graph import LinkGraph
 from linkcorpus.runtime.scratch import materialize, reusable
-from linkcorpus.runtime.sizes import spread
+from linkcorpus.runtime.sizes import spread, task_count
 from linkcorpus.runtime.skew import HotKeys, best_per_group, number_within, skew_join
 
 # An article on more lists than this takes only their number into the tiles.
 _MOST_LISTS_CARRIED = 64
 _CROWD_GROWTH = 4
+_TASK_PAIRS = 2_000_000
 
 
 def _linked_together(edges: DataFrame, tile_size: int) -> DataFrame:
-    """For each ``src``, every two of its ``node`` structs, as ``one`` and ``two`` by rising id.
+    """For each ``src``, each of its ``node`` structs as ``one``, with the ``later`` ones by id.
 
     A source with more than ``tile_size`` links has them cut into parts, and each two parts are
     a *tile* that any task can multiply. So no group grows with a page's length.
     """
-    edges = materialize(edges, "citations")
     parts = f"int(ceil(count / {tile_size}))"
     tile = ("src", "low", "high")
     return (
@@ -42,10 +42,11 @@ def _linked_together(edges: DataFrame, tile_size: int) -> DataFrame:
             F.expr("collect_list(IF(part = low, node, NULL)) AS lows"),
             F.expr("collect_list(IF(part = high, node, NULL)) AS highs"),
         )
-        .selectExpr("*", "explode(lows) AS a")
-        .selectExpr("*", "explode(highs) AS b")
-        .where("low < high OR a.id < b.id")
-        .selectExpr("IF(a.id < b.id, a, b) AS one", "IF(a.id < b.id, b, a) AS two")
+        .selectExpr("stack(2, lows, highs, IF(low < high, highs, NULL), lows) AS (ones, others)")
+        .selectExpr("ones", "others", "array_max(others.id) AS last_id")
+        .selectExpr("others", "last_id", "explode(ones) AS one")
+        .where("one.id < last_id")
+        .selectExpr("one", "filter(others, two -> two.id > one.id) AS later")
     )
 
 
@@ -81,8 +82,9 @@ def club_passes(
             "struct(club AS id) AS node",
             f"inline(slice(rarest_first, 1, size(rarest_first) - {min_shared - 1}))",
         )
-        pairs = _linked_together(prefixes.where(f"count <= {crowd}").drop("count"), tile_size)
-        yield members, clubs, pairs.selectExpr("one.id AS one", "two.id AS two")
+        uncrowded = materialize(prefixes.where(f"count <= {crowd}").drop("count"), "citations")
+        pairs = _linked_together(uncrowded, tile_size)
+        yield members, clubs, pairs.selectExpr("one.id AS one", "explode(later.id) AS two")
 
         crowded = f"sort_array(filter(rarest_first, list -> list.count > {crowd}).src) AS lists"
         remaining = ranked.selectExpr("club_key", crowded).where(f"size(lists) >= {min_shared}")
@@ -130,6 +132,9 @@ def candidate_pairs(
     Articles get a new ``id`` that sorts by in-degree and title. A pair is ``id < partner`` with its
     ``shared_count`` of ordinary pages. Pairs that their lists cannot lift to ``min_shared`` are
     dropped as soon as they are counted, before any join.
+
+    A pair is counted in the task of its less linked end, to which each page sends that end's
+    partners as one row. So the pairs, most of which occur only once, are never shuffled.
     """
     long_pages = graph.out_degrees().where(f"out_degree > {list_length}")
     long_pages = materialize(long_pages.selectExpr("id AS src", "true AS is_list"), "list-pages")
@@ -149,12 +154,21 @@ def candidate_pairs(
     carried = f"IF(size(lists) <= {_MOST_LISTS_CARRIED}, lists, NULL)"
     ends = nodes.selectExpr("dst", f"(id, size(lists) AS list_count, {carried} AS lists) AS node")
     ordinary = graph.hot_targets.join(edges.where("is_list IS NULL"), ends).select("src", "node")
+    ordinary = materialize(ordinary, "citations")
+    work = ordinary.groupBy("src").count().agg(F.expr("sum(count * (count - 1) div 2)")).first()[0]
     fewer = "least(one.list_count, two.list_count)"
     on_both = f"IF({fewer} = 0, 0, nvl(array_size(array_intersect(one.lists, two.lists)), {fewer}))"
+    overlaps = f"IF(one.list_count > 0, transform(later, two -> {on_both}), NULL) AS overlaps"
     pairs = (
         _linked_together(ordinary, tile_size)
-        .groupBy(F.expr("one.id AS id"), F.expr("two.id AS partner"))
-        .agg(F.expr("count(*) AS shared_count"), F.expr(f"max({on_both}) AS shared_lists"))
+        .selectExpr("one.id AS id", "later.id AS partners", overlaps)
+        .repartition(task_count(nodes.sparkSession, work or 0, _TASK_PAIRS), "id")
+        .selectExpr("id", "overlaps", "posexplode_outer(partners) AS (place, partner)")
+        .groupBy("id", "partner")
+        .agg(
+            F.expr("count(*) AS shared_count"),
+            F.expr("max(nvl(get(overlaps, place), 0)) AS shared_lists"),
+        )
         .where(f"shared_count + shared_lists >= {min_shared}")
         .drop("shared_lists")
     )
